@@ -1,0 +1,27 @@
+"""Loading the day's account export."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldreach.cycle import REPORT_DATE
+from fieldreach.sources.exports import find_export, read_export
+from fieldreach.sources.schemas import LOAN_ACCOUNTS
+from fieldreach.storage.publish import publish_table
+from fieldreach.storage.scratch import output_folder
+
+EXPORT_TITLE = "Account Export"
+
+
+def load_account_export(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Store the report date's text export as the typed table ``account_base``, replacing an earlier load.
+
+    Exports of other dates are ignored. A missing export or column fails the load before anything is written.
+    """
+    export = read_export(spark, find_export(spark, input_dir, EXPORT_TITLE, report_date), LOAN_ACCOUNTS)
+    key, *values = export.columns
+    dated = export.select(key, F.lit(report_date).alias("export_day"), *values)
+    return publish_table(dated, output_folder(spark, output_dir), "account_base")
