@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.numbers import finite
+from fieldreach.jobs import job
 from fieldreach.models.classifier import is_holdout, train_on_traits
 from fieldreach.models.traits import BASE_EXTRAS, LOAN_TRAITS, RISK_TRAITS, doublings, with_loan_traits
 from fieldreach.operators.ordering import number_rows
@@ -92,12 +93,14 @@ def _with_risk_and_activity(accounts: DataFrame, input_dir: str) -> DataFrame:
     return with_activity(accounts, read_contacts(spark, input_dir), REPORT_DATE)
 
 
+@job
 def payment_propensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn which accounts pay within the cycle and score every account; a fifth are held out to judge by."""
     accounts = read_table(spark, input_dir, LOAN_ACCOUNTS, *BASE_EXTRAS)
     return score_payment(_with_risk_and_activity(accounts, input_dir))
 
 
+@job
 def visit_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much a first visit would raise each unvisited open account's chance of paying, best first."""
     accounts = read_held_accounts(spark, input_dir, *BASE_EXTRAS).where(is_in_field())

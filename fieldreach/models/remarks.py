@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.text import is_blank
+from fieldreach.jobs import job
 from fieldreach.models.classifier import is_holdout, train
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
@@ -37,6 +38,7 @@ def suggest_dispositions(log: DataFrame) -> DataFrame:
     )
 
 
+@job
 def disposition_from_remarks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn dispositions from agents' remarks, to suggest one where a contact would read No Feedback."""
     return suggest_dispositions(read_table(spark, input_dir, CONTACT_LOG, "remarks"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.jobs import job
 from fieldreach.models.classifier import is_holdout, train_on_traits
 from fieldreach.models.traits import BASE_EXTRAS, LOAN_TRAITS, with_loan_traits
 from fieldreach.plans.accounts.risk import with_risk
@@ -26,6 +27,7 @@ def impute_tiers(accounts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def risk_tier_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the risk tier from account attributes, and give one to the accounts that have none."""
     accounts = read_table(spark, input_dir, LOAN_ACCOUNTS, *BASE_EXTRAS)

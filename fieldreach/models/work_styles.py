@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import read_open_accounts
 from fieldreach.storage.scratch import checkpoint
 
@@ -41,6 +42,7 @@ def segment_officers(accounts: DataFrame, segments: int = SEGMENTS) -> DataFrame
     return model.transform(as_vector(officers)).select(*officers.columns, segment_no.alias("segment_no"))
 
 
+@job
 def officer_work_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Officers in four working styles, by how they call, visit and return to their open accounts."""
     return segment_officers(read_open_accounts(spark, input_dir))

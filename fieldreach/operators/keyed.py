@@ -25,7 +25,8 @@ def last_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame
 
 def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every other column within the keys."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    summed = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).sum(*summed).toDF(*keys, *summed)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The batch jobs.
 
-Each module has transformations from DataFrames to a DataFrame, and queries that take
+Each module has transformations from DataFrames to a DataFrame, and ``@job`` functions that take
 ``(spark, input_dir, ...)`` and apply them to an input folder.
+
+Building a column expression takes several calls into the JVM per operator. Expressions are immutable, so the
+large ones that many plans share are built once and cached.
 """

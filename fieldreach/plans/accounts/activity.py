@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.status import base_status
 from fieldreach.plans.contacts.log import NO_PROMISE_DAY, read_contacts
 from fieldreach.plans.contacts.profile import (
@@ -48,6 +49,7 @@ def _read_activity(spark: SparkSession, input_dir: str, report_date: date = REPO
     return with_activity(accounts, read_contacts(spark, input_dir), report_date)
 
 
+@job
 def contact_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each account was called or visited, and how often."""
     return _read_activity(spark, input_dir).select(
@@ -61,6 +63,7 @@ def contact_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def dialer_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's dialer attempts and connections."""
     return _read_activity(spark, input_dir).select(
@@ -68,11 +71,13 @@ def dialer_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def ftd_counts(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each account's dialer calls, calls and visits on the day before the report date."""
     return _read_activity(spark, input_dir, report_date).select("application_no", *PREVIOUS_DAY_COUNTS)
 
 
+@job
 def latest_disposition(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's newest feedback from an agent, ignoring the dialer's automatic outcomes."""
     return _read_activity(spark, input_dir).select(
@@ -80,6 +85,7 @@ def latest_disposition(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def ptp_classes(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each account's current promise to pay, classed as future, due today or broken."""
     return _read_activity(spark, input_dir, report_date).select("application_no", "ptp_date", "ptp_type")

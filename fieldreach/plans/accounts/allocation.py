@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import first_per_key, lookup
 from fieldreach.sources.schemas import ALLOCATIONS, LOAN_ACCOUNTS, STAFF_ROSTER
 from fieldreach.sources.tables import read_table
@@ -44,6 +45,7 @@ def with_officer_and_manager(accounts: DataFrame, allocations: DataFrame, roster
     ).drop("is_manager")
 
 
+@job
 def officer_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's officer and manager, and whether field staff hold it."""
     return with_officer_and_manager(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.status import base_status
 from fieldreach.plans.loads.account_updates import payment_updates
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, LOAN_ACCOUNTS
@@ -33,6 +34,7 @@ def status_spells(base: DataFrame, updates: DataFrame, base_day: date) -> DataFr
     )
 
 
+@job
 def payment_status_history(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each account's dated spells of being paid and unpaid, from the base and the later exports."""
     base = read_table(spark, input_dir, LOAN_ACCOUNTS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import first_per_key
 from fieldreach.sources.schemas import LOAN_ACCOUNTS, RISK_SCRUB
 from fieldreach.sources.tables import read_table
@@ -33,6 +34,7 @@ def with_risk(accounts: DataFrame, scrub: DataFrame) -> DataFrame:
     )
 
 
+@job
 def risk_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's risk tier and sub-segment."""
     accounts = read_table(spark, input_dir, LOAN_ACCOUNTS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.jobs import job
 from fieldreach.sources.schemas import DELINQUENCY_BASE, LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 
@@ -21,7 +22,8 @@ def caught_up_accounts(delinquency: DataFrame) -> DataFrame:
 
 def with_status(accounts: DataFrame, caught_up: DataFrame) -> DataFrame:
     """Add ``status``: the base status, overwritten with Paid for the ``caught_up_accounts``."""
-    is_unpaid = (F.col("paid_emi_count") == 0) & F.col("caught_up").isNull()
+    # As the condition is never null, a later filter on the status reaches the scan of the base.
+    is_unpaid = F.col("paid_emi_count").eqNullSafe(0) & F.col("caught_up").isNull()
     return (
         accounts.join(caught_up, "application_no", "left")
         .withColumn("status", F.when(is_unpaid, labels.UNPAID).otherwise(labels.PAID))
@@ -36,6 +38,7 @@ def read_accounts(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame
     return with_status(base.withColumnRenamed("dpd_bucket", "opening_bucket"), caught_up)
 
 
+@job
 def payment_status_update(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's payment status before and after the delinquency base has had its say."""
     return read_accounts(spark, input_dir).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.allocation import with_officer, with_officer_and_manager
 from fieldreach.plans.accounts.risk import with_risk
@@ -95,6 +96,7 @@ def build_account_table(spark: SparkSession, input_dir: str, report_date: date =
     return with_activity(accounts, read_contacts(spark, input_dir), report_date).select(*COLUMNS)
 
 
+@job
 def account_table(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,6 +105,7 @@ def account_table(
     return publish_table(table, output_folder(spark, output_dir), "account_table")
 
 
+@job
 def open_field_accounts(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The account table's rows for the unpaid accounts that field staff hold."""
     return build_account_table(spark, input_dir, report_date).where(is_open())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.functions.dates import SECONDS_PER_HOUR
+from fieldreach.jobs import job
 from fieldreach.operators.asof import with_next_event
 from fieldreach.plans.contacts.log import is_connected, is_from_dialer, is_visit, read_contacts
 
@@ -53,11 +54,13 @@ def follow_up_misses(contacts: DataFrame, within: timedelta = FOLLOWUP_WITHIN) -
     )
 
 
+@job
 def dialer_connect_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weekdays and hours at which dialer attempts connect best."""
     return connect_rates(read_contacts(spark, input_dir))
 
 
+@job
 def missed_call_followup(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every missed dialer attempt, the visit or connected call that followed within three days."""
     return follow_up_misses(read_contacts(spark, input_dir))

@@ -1,12 +1,14 @@
 """What a row of the contact log means: when it happened, what kind it is, and which row is the newest."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.functions.dates import parse_day, parse_second_of_day, utc_timestamp
+from fieldreach.jobs import job
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
 
@@ -14,15 +16,19 @@ from fieldreach.sources.tables import read_table
 NO_PROMISE_DAY = date(1970, 1, 1)
 
 
+@cache
+def _times() -> dict[str, Column]:
+    return {
+        "contact_day": parse_day(F.col("contact_date")),
+        "contact_second": parse_second_of_day(F.col("contact_time")),
+        "ptp_day": parse_day(F.col("ptp_date")),
+    }
+
+
 def with_times(log: DataFrame) -> DataFrame:
     """Add ``contact_day``, ``contact_second``, ``contact_ts`` and ``ptp_day``, null where unreadable."""
-    return log.withColumns(
-        {
-            "contact_day": parse_day(F.col("contact_date")),
-            "contact_second": parse_second_of_day(F.col("contact_time")),
-            "ptp_day": parse_day(F.col("ptp_date")),
-        }
-    ).withColumn("contact_ts", utc_timestamp(F.col("contact_day"), F.col("contact_second")))
+    contact_ts = utc_timestamp(F.col("contact_day"), F.col("contact_second"))
+    return log.withColumns(_times()).withColumn("contact_ts", contact_ts)
 
 
 def read_contacts(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame:
@@ -61,6 +67,7 @@ def newest(*columns: str, where: Column | None = None) -> Column:
     return F.max_by(F.struct(*columns), recency if where is None else F.when(where, recency))
 
 
+@job
 def lenient_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every log row's dates and times, read from their mixed formats without failing on bad values."""
     return read_contacts(spark, input_dir).select(

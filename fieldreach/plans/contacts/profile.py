@@ -5,12 +5,14 @@ account with a third of all contacts crosses the shuffle as one row per task.
 """
 
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.dates import parse_day
 from fieldreach.functions.text import title_case
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import (
     is_call,
     is_connected,
@@ -29,68 +31,91 @@ def per_account(contacts: DataFrame, *aggregates: Column) -> DataFrame:
     return contacts.where(F.col("application_id").isNotNull()).groupBy("application_id").agg(*aggregates)
 
 
-def cycle_counts() -> list[Column]:
+@cache
+def cycle_counts() -> tuple[Column, ...]:
     """Aggregates: calls, visits, dialer connections and dialer attempts. A repeated row counts again."""
-    return [
+    return (
         F.count_if(is_call()).alias("call_intensity"),
         F.count_if(is_visit()).alias("visit_intensity"),
         F.count_if(is_connected()).alias("dialer_contact"),
         F.count_if(is_from_dialer()).alias("dialer_intensity"),
-    ]
+    )
 
 
-def previous_day_counts(report_date: date) -> list[Column]:
-    """Aggregates: dialer calls, all calls and visits "for the day" (FTD), the day before the report date."""
-    on_day = F.col("contact_day") == report_date - timedelta(days=1)
-    return [
+@cache
+def _previous_day_counts() -> tuple[Column, ...]:
+    on_day = F.col("on_previous_day")
+    return (
         F.count_if(on_day & is_call() & is_from_dialer()).alias("click_to_ftd_calls"),
         F.count_if(on_day & is_call()).alias("total_ftd_calls"),
         F.count_if(on_day & is_visit()).alias("ftd_visits"),
-    ]
+    )
+
+
+def count_contacts(contacts: DataFrame, report_date: date, *more: Column) -> DataFrame:
+    """Each account's counts for the cycle and "for the day" (FTD), the day before the report date.
+
+    ``more`` are further aggregates to take in the same pass.
+    """
+    day = report_date - timedelta(days=1)
+    # Every readable form spells out the day's two digits. Looking for those first spares most of the parsing.
+    on_day = F.col("contact_date").contains(f"{day.day:02d}") & (F.col("contact_day") == day)
+    marked = contacts.withColumn("on_previous_day", on_day)
+    return per_account(marked, *cycle_counts(), *_previous_day_counts(), *more)
+
+
+@cache
+def _coverage() -> dict[str, Column]:
+    total = F.col("call_intensity") + F.col("visit_intensity")
+    return {
+        "total_intensity": total,
+        "call_coverage": (F.col("call_intensity") > 0).cast("int"),
+        "visit_coverage": (F.col("visit_intensity") > 0).cast("int"),
+        "total_coverage": (total > 0).cast("int"),
+        "dialer_coverage": (F.col("dialer_intensity") > 0).cast("int"),
+    }
 
 
 def with_coverage(counts: DataFrame) -> DataFrame:
     """Add ``total_intensity`` and the 0/1 flags that tell whether an account was reached at all."""
-    total = F.col("call_intensity") + F.col("visit_intensity")
-    return counts.withColumns(
-        {
-            "total_intensity": total,
-            "call_coverage": (F.col("call_intensity") > 0).cast("int"),
-            "visit_coverage": (F.col("visit_intensity") > 0).cast("int"),
-            "total_coverage": (total > 0).cast("int"),
-            "dialer_coverage": (F.col("dialer_intensity") > 0).cast("int"),
-        }
-    )
+    return counts.withColumns(_coverage())
+
+
+@cache
+def _name_and_promise() -> tuple[Column, Column]:
+    """Those of the struct ``contact``, tidied after the aggregate: once per account, not once per contact."""
+    return title_case(F.col("contact.customer_name")), parse_day(F.col("contact.ptp_date"))
 
 
 def profile_contacts(contacts: DataFrame, report_date: date) -> DataFrame:
     """Per account: its counts, the name and promise on its newest contact, and its newest agent feedback."""
-    return per_account(
+    name, promise = _name_and_promise()
+    return count_contacts(
         contacts,
-        *cycle_counts(),
-        *previous_day_counts(report_date),
+        report_date,
         newest("customer_name", "ptp_date").alias("contact"),
         newest("disposition", "contact_id", where=~is_from_dialer()).alias("feedback"),
     ).select(
         "application_id",
         *CYCLE_COUNTS,
         *PREVIOUS_DAY_COUNTS,
-        # Tidied after the aggregate: once per account instead of once per contact.
-        title_case(F.col("contact.customer_name")).alias("customer_name"),
-        parse_day(F.col("contact.ptp_date")).alias("ptp_date"),
+        name.alias("customer_name"),
+        promise.alias("ptp_date"),
         "feedback.disposition",
         F.col("feedback.contact_id").alias("feedback_id"),
     )
 
 
+@job
 def latest_contact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each logged account's newest contact, which supplies the customer's name and the current promise."""
+    name, promise = _name_and_promise()
     contact = newest("contact_id", "contact_day", "customer_name", "feedback_type", "ptp_date")
     return per_account(read_contacts(spark, input_dir), contact.alias("contact")).select(
         "application_id",
         "contact.contact_id",
         "contact.contact_day",
-        title_case(F.col("contact.customer_name")).alias("customer_name"),
+        name.alias("customer_name"),
         "contact.feedback_type",
-        parse_day(F.col("contact.ptp_date")).alias("ptp_day"),
+        promise.alias("ptp_day"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import NO_PROMISE_DAY, read_contacts
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
@@ -47,6 +48,7 @@ def settle_promises(accounts: DataFrame, contacts: DataFrame, report_date: date)
     )
 
 
+@job
 def ptp_outcomes(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Every promise to pay, not only the newest, followed to its outcome: kept, renewed, open or broken."""
     accounts = read_table(spark, input_dir, LOAN_ACCOUNTS, "last_payment_date")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.dates import utc_day
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
 
 # Two entries of an account are the same contact if these raw cells agree.
@@ -50,11 +51,13 @@ def find_repeats(log: DataFrame) -> DataFrame:
     )
 
 
+@job
 def late_contact_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each day's call and visit counts were understated because entries reached the log late."""
     return restate_days(read_contacts(spark, input_dir, "received_at"))
 
 
+@job
 def repeated_contacts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The accounts whose intensity is inflated by resent rows and double entries."""
     return find_repeats(read_contacts(spark, input_dir, "agent_emp_id"))

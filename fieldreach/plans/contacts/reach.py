@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.operators.frequent import frequent_keys
 from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
 
@@ -46,11 +47,13 @@ def find_overcontacted(log: DataFrame, one_in: int = OVERCONTACTED_ONE_IN) -> Da
     )
 
 
+@job
 def approx_accounts_reached(spark: SparkSession, input_dir: str) -> DataFrame:
     """An estimate of how many different accounts were called or visited on each day and up to that day."""
     return estimate_reach(read_contacts(spark, input_dir))
 
 
+@job
 def approx_overcontacted_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The few accounts that take an outsized share of all calls and visits and so distort intensity."""
     return find_overcontacted(read_contacts(spark, input_dir))

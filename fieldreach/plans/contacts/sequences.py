@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.dates import SECONDS_PER_HOUR
+from fieldreach.jobs import job
 from fieldreach.operators.ordering import with_previous
 from fieldreach.plans.contacts.log import is_call_or_visit, is_from_dialer, read_contacts
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
@@ -70,11 +71,13 @@ def count_transitions(contacts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def contact_gaps(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How evenly each account was worked: contact days, longest silence and streak, days since the last."""
     return measure_gaps(read_table(spark, input_dir, LOAN_ACCOUNTS), read_contacts(spark, input_dir), report_date)
 
 
+@job
 def disposition_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which agent feedback follows which on the same account, and how long the step takes."""
     return count_transitions(read_contacts(spark, input_dir))

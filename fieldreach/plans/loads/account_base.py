@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.sources.exports import find_export, read_export
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.storage.publish import publish_table
@@ -14,6 +15,7 @@ from fieldreach.storage.scratch import output_folder
 EXPORT_TITLE = "Account Export"
 
 
+@job
 def load_account_export(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:

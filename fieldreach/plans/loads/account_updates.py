@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldreach.functions.dates import parse_day_label
 from fieldreach.functions.numbers import parse_amount, parse_count
 from fieldreach.functions.text import is_blank
+from fieldreach.jobs import job
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import ACCOUNT_UPDATES
 from fieldreach.sources.tables import read_table
@@ -51,6 +52,7 @@ def payment_updates(updates: DataFrame) -> DataFrame:
     return stated.select("application_no", "export_day", "row_no", "paid_emi_count")
 
 
+@job
 def load_account_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exports' good rows typed, quarantine the rest raw, and show every row's readable cells."""
     updates = read_table(spark, input_dir, ACCOUNT_UPDATES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.sources.schemas import ALLOCATIONS
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.publish import publish_table
@@ -26,6 +27,7 @@ def settle_allocations(sheet: DataFrame) -> DataFrame:
     )
 
 
+@job
 def load_allocations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sheet's first row per account as ``allocations``, with conflicting entries flagged."""
     settled = settle_allocations(read_table(spark, input_dir, ALLOCATIONS))

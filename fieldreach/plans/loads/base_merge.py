@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.plans.loads.account_updates import VALUES, accepted_updates
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
@@ -56,6 +57,7 @@ def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     return table.read().select("application_no", *VALUES, "last_export_day", action.alias("merge_action"))
 
 
+@job
 def account_base_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the later exports into the stored account base: add new accounts, overwrite with what is present."""
     return merge_exports(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.text import is_blank
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_call_or_visit, with_times
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import CONTACT_LOG
@@ -26,6 +27,7 @@ def screen_contacts(log: DataFrame, report_date: date) -> DataFrame:
     )
 
 
+@job
 def load_contact_log(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,15 @@
 """A check of the inputs' keys, to run before the account table is trusted."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.functions.text import ascii_lower
+from fieldreach.jobs import job
 from fieldreach.sources import schemas
+from fieldreach.sources.schemas import Table
 from fieldreach.sources.tables import read_table
 
 # The sets of keys that count as known: the table and column that hold each.
@@ -40,20 +44,52 @@ def _findings(source: str, known: str) -> Column:
     )
 
 
+def _stacked_keys(spark: SparkSession, input_dir: str, key_columns: Mapping[str, tuple[Table, str]]) -> DataFrame:
+    """The ``key`` of every row of the given tables, with the ``origin`` under which its table is listed."""
+    keys = (
+        read_table(spark, input_dir, table).select(F.col(key).alias("key"), F.lit(origin).alias("origin"))
+        for origin, (table, key) in key_columns.items()
+    )
+    return reduce(DataFrame.unionByName, keys)
+
+
+@job
 def source_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Null, repeated, unknown and missing keys in each of the five tables that are joined to the accounts.
 
     All key columns are stacked and counted side by side, so the audit takes one shuffle and no join.
     """
     key_columns = KNOWN_KEYS | {table.name: (table, key) for table, key, _ in AUDITS}
-    keys = (
-        read_table(spark, input_dir, table).select(F.col(key).alias("key"), F.lit(origin).alias("origin"))
-        for origin, (table, key) in key_columns.items()
-    )
     counts = (
-        reduce(DataFrame.unionByName, keys)
+        _stacked_keys(spark, input_dir, key_columns)
         .groupBy("key")
         .agg(*(F.count_if(F.col("origin") == origin).alias(origin) for origin in key_columns))
     )
     findings = F.array(*(_findings(table.name, known) for table, _, known in AUDITS))
     return counts.agg(findings.alias("findings")).select(F.inline("findings"))
+
+
+@job
+def mistyped_account_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account numbers that match no account as entered, but exactly one if case and outer spaces are ignored.
+
+    The reports match keys exactly, so these rows are lost to them until the source is corrected.
+    """
+
+    def tidied(name: str) -> Column:
+        return ascii_lower(F.trim(name)).alias("tidied")
+
+    key_columns = {table.name: (table, key) for table, key, known in AUDITS if known == "known_accounts"}
+    entered = _stacked_keys(spark, input_dir, key_columns).groupBy("origin", "key").agg(F.count("*").alias("row_count"))
+    unambiguous = (
+        read_table(spark, input_dir, schemas.LOAN_ACCOUNTS)
+        .groupBy(tidied("application_no"))
+        .agg(F.min("application_no").alias("application_no"), F.count("*").alias("accounts"))
+        .where(F.col("accounts") == 1)
+    )
+    return (
+        entered.select("*", tidied("key"))
+        .join(unambiguous, "tidied")
+        .where(F.col("key") != F.col("application_no"))
+        .select(F.col("origin").alias("source_name"), F.col("key").alias("entered_as"), "application_no", "row_count")
+    )

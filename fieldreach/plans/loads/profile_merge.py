@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import newest, read_contacts
 from fieldreach.plans.contacts.profile import CYCLE_COUNTS, cycle_counts, per_account
 from fieldreach.storage.running_table import RunningTable
@@ -49,6 +50,7 @@ def merge_arrivals(contacts: DataFrame, cutoffs: Iterable[datetime], path: str)
     )
 
 
+@job
 def contact_profile_merge(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:

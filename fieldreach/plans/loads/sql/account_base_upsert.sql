@@ -1,6 +1,9 @@
 WITH changes AS (
     SELECT application_no, max(export_day) AS last_export_day,
-        any_value(COLUMNS('nbfc|dpd_bucket|opening_pos|paid_emi_count|city|_name') ORDER BY export_day DESC, row_no DESC)
+        any_value(
+            COLUMNS('nbfc|dpd_bucket|opening_pos|paid_emi_count|city|state_name|zone_name')
+            ORDER BY export_day DESC, row_no DESC
+        )
     FROM ($load_account_updates)
     WHERE outcome = 'accepted'
     GROUP BY application_no

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import FIRST_REPORT_DATE, REPORT_DATE, days_between
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
 from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts
 from fieldreach.plans.reports.lines import COVERAGES
@@ -85,6 +86,7 @@ def _daily_changes(accounts: DataFrame, contacts: DataFrame, last_date: date) ->
     )
 
 
+@job
 def zone_backfill(
     spark: SparkSession,
     input_dir: str,

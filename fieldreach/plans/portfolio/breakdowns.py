@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.numbers import finite, finite_sum
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import with_blank_row
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.risk import with_risk
@@ -103,37 +104,43 @@ def estimate_quantiles(accounts: DataFrame) -> DataFrame:
         .unpivot("zone_name", None, "measure_name", "value")
         .where(F.col("zone_name").isNotNull() & finite(F.col("value")).isNotNull())
     )
-    estimates = F.percentile_approx("value", [quantile / 100 for quantile in QUANTILES], _QUANTILE_ACCURACY)
+    sketched = F.percentile_approx("value", [quantile / 100 for quantile in QUANTILES], _QUANTILE_ACCURACY)
+    estimates = F.map_from_arrays(F.lit(list(QUANTILES)), sketched)
     return (
         values.groupBy("zone_name", "measure_name")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(QUANTILES)), "estimates")).alias("quantile_pct", "estimate"))
+        .select("*", F.explode("estimates").alias("quantile_pct", "estimate"))
         .select("zone_name", "measure_name", "quantile_pct", "value_count", "estimate")
     )
 
 
+@job
 def risk_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether effort goes where risk is: coverage and uncovered principal of the open accounts."""
     scrub = read_table(spark, input_dir, RISK_SCRUB)
     return coverage_by_risk(with_risk(read_open_accounts(spark, input_dir), scrub))
 
 
+@job
 def ptp_summary(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Future, due and broken promises of the open accounts by zone and cluster."""
     return promises_by_cluster(read_open_accounts(spark, input_dir, report_date), report_date)
 
 
+@job
 def resolution_by_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many field accounts have paid, by bucket and by how often they were called and visited."""
     in_field = read_held_accounts(spark, input_dir).where(is_in_field())
     return resolution_by_band(with_activity(in_field, read_contacts(spark, input_dir), REPORT_DATE))
 
 
+@job
 def geography_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Coverage of the open accounts from the whole portfolio down to each city, with true means."""
     return roll_up_places(read_open_accounts(spark, input_dir))
 
 
+@job
 def approx_portfolio_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The median and tail of intensity and principal by zone, where a few accounts distort the means."""
     return estimate_quantiles(read_open_accounts(spark, input_dir))

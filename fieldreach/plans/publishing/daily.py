@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE, month_label
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.publishing.book import Book, Sheet, book_writes
 from fieldreach.plans.publishing.extracts import CALL_EXTRACT, VISIT_EXTRACT
@@ -21,6 +22,7 @@ def summary_name(report_date: date) -> str:
     return f"Coverage Summary {month_label(report_date)}"
 
 
+@job
 def daily_coverage_run(
     spark: SparkSession,
     input_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE, month_label
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import build_account_table, is_open
 from fieldreach.plans.publishing.book import Sheet, publish_book
 from fieldreach.plans.reports.coverage import LOW_INTENSITY
@@ -46,6 +47,7 @@ def publish_extract(
     return rows
 
 
+@job
 def extract_call_01(
     spark: SparkSession,
     input_dir: str,
@@ -58,6 +60,7 @@ def extract_call_01(
     return publish_extract(CALL_EXTRACT, table, report_date, output_folder(spark, output_dir), sheet_format)
 
 
+@job
 def extract_visit_01(
     spark: SparkSession,
     input_dir: str,

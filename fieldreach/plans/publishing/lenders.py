@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE, month_label
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import open_field_accounts
 from fieldreach.plans.reports.coverage import ZONE
 from fieldreach.plans.reports.lines import coverage_report
@@ -49,6 +50,7 @@ def publish_lender_packs(open_accounts: DataFrame, folder: str, name: str) -> Da
     return read(reports, f"{folder}/{name}", ZONE_REPORT)
 
 
+@job
 def lender_packs(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldreach.cycle import REPORT_DATE, month_label
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import build_account_table, is_open
 from fieldreach.plans.publishing.book import Sheet, publish_book
 from fieldreach.plans.reports import coverage
@@ -46,6 +47,7 @@ def monthly_sheets(table: DataFrame, report_date: date) -> list[Sheet]:
     ]
 
 
+@job
 def monthly_book_export(
     spark: SparkSession,
     input_dir: str,
@@ -62,6 +64,7 @@ def monthly_book_export(
     return reduce(DataFrame.unionByName, (book.read_cells(entry) for entry in book.contents if entry.numbered))
 
 
+@job
 def account_sheet(
     spark: SparkSession,
     input_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.numbers import half_even
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.allocation import with_officer_and_manager
 from fieldreach.plans.accounts.status import read_accounts
@@ -43,41 +44,49 @@ def with_low_intensity_keys(accounts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def report_zone(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline report: yesterday's activity, coverage and intensity of open accounts by zone."""
     return coverage_report(read_open_accounts(spark, input_dir, report_date), ZONE)
 
 
+@job
 def report_bucket_zone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Coverage of open accounts by bucket and zone, in whole percent: up on each line, down in the total."""
     return coverage_report(read_open_accounts(spark, input_dir), BUCKET_ZONE)
 
 
+@job
 def report_zone_bucket(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline figures by zone and bucket, with a subtotal per zone."""
     return coverage_report(read_open_accounts(spark, input_dir, report_date), ZONE_BUCKET)
 
 
+@job
 def report_state_bucket(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline figures by state and bucket, with a subtotal per state."""
     return coverage_report(read_open_accounts(spark, input_dir, report_date), STATE_BUCKET)
 
 
+@job
 def report_call_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Open accounts with no call or only one, by zone."""
     return coverage_report(with_low_intensity_keys(read_open_accounts(spark, input_dir)), CALL_INTENSITY)
 
 
+@job
 def report_visit_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Open accounts with no visit or only one, by zone."""
     return coverage_report(with_low_intensity_keys(read_open_accounts(spark, input_dir)), VISIT_INTENSITY)
 
 
+@job
 def report_officer(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline figures for each officer, by name: namesakes share a line."""
     return coverage_report(read_open_accounts(spark, input_dir, report_date), OFFICER)
 
 
+@job
 def report_manager(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline figures for each manager's officers, with a subtotal per manager."""
     accounts = with_officer_and_manager(
@@ -93,11 +102,13 @@ def _read_stress_pool(spark: SparkSession, input_dir: str, report_date: date, bu
     return with_activity(pool, read_contacts(spark, input_dir), report_date)
 
 
+@job
 def report_pool_x(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Stress pool X: effort by zone on all unpaid accounts of bucket 0, whoever holds them."""
     return coverage_report(_read_stress_pool(spark, input_dir, report_date, bucket=0), POOL_X)
 
 
+@job
 def report_pool_30(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Stress pool 30: effort by zone on all unpaid accounts of bucket 30, whoever holds them."""
     return coverage_report(_read_stress_pool(spark, input_dir, report_date, bucket=30), POOL_30)

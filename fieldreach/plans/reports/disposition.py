@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.functions.numbers import divide_half_even, half_even, percent
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import with_blank_row
 from fieldreach.plans.accounts.table import read_open_accounts
 
@@ -71,11 +72,13 @@ def balance_shares(open_accounts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def report_disposition(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spread of the latest feedback on open bucket-0 accounts, within each zone and overall."""
     return disposition_by_zone(read_open_accounts(spark, input_dir))
 
 
+@job
 def disposition_shares_balanced(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spread of the latest feedback in every bucket and zone, in shares that sum to exactly 100%."""
     return balance_shares(read_open_accounts(spark, input_dir))

@@ -7,7 +7,7 @@ reports can share one pass over the accounts, and a stream can keep one current.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,20 +89,28 @@ def _report(cells: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:
 def _rolled_up(cells: DataFrame, keys: Sequence[str], per: Sequence[str]) -> DataFrame:
     """One row per line. A key is null exactly on the lines that total over it."""
     listed = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    # Means are carried as whole tenths, whose sum is exact and the same in any order.
-    tenths = {f"{name}_tenths": F.rint(F.try_divide(name, "accounts") * 10).cast("long") for name in INTENSITIES}
-    summed = {name: F.col(name) for name in MEASURES} | tenths | {"details": F.lit(1)}
-    details = cells.select(*per, *keys, *(F.when(listed, value).alias(name) for name, value in summed.items()))
-
     levels = [[*per, *keys[:depth]] for depth in range(len(keys) + 1)]
     return (
-        (details if per else with_blank_row(details))
+        (cells if per else with_blank_row(cells))
+        .withColumn("listed", listed)
         .groupingSets(levels, *per, *keys)
-        .agg((F.grouping(keys[0]) == 1).alias("is_grand_total"), *(F.sum(name).alias(name) for name in summed))
-        .where(F.col("is_grand_total") | F.col("details").isNotNull())
+        .agg((F.grouping(keys[0]) == 1).alias("is_grand_total"), *_line_sums())
+        .where(F.col("is_grand_total") | (F.col("details") > 0))
     )
 
 
+@cache
+def _line_sums() -> tuple[Column, ...]:
+    """Aggregates over a line's listed cells: their number, their measures, and their means in whole tenths.
+
+    Unlike a sum of rounded doubles, a sum of tenths is exact and so the same in any order.
+    """
+    values = {"details": F.lit(1)} | {name: F.col(name) for name in MEASURES}
+    values |= {f"{name}_tenths": F.rint(F.try_divide(name, "accounts") * 10) for name in INTENSITIES}
+    listed = F.col("listed")
+    return tuple(F.sum(F.when(listed, value).otherwise(0)).alias(name) for name, value in values.items())
+
+
 def _numbered(lines: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:
     order = [F.col("is_grand_total")]
     if layout.group_order is not GroupOrder.BY_KEY:
@@ -131,24 +139,27 @@ def _labels(keys: Sequence[str]) -> list[Column]:
     return [heading.alias(keys[0]), *rest]
 
 
-def _figures(layout: Layout) -> list[Column]:
-    is_grand_total, accounts = F.col("is_grand_total"), F.col("accounts")
+def _figures(layout: Layout) -> list[Column | str]:
+    def share(name: str) -> Column:
+        return _share(name, layout.rounding, layout.total_rounding)
 
-    def count(name: str) -> Column:
-        return F.coalesce(name, F.lit(0)).alias(name)
+    figures = ["accounts"]
+    if layout.day_calls:
+        figures += ["click_to_ftd_calls", "total_ftd_calls", share(layout.day_calls)]
+        figures += ["ftd_visits", share("ftd_visits")]
+    return [*figures, *COVERAGES, *map(_mean, INTENSITIES), *map(share, COVERAGES)]
 
-    def share(name: str) -> Column:
-        exact = percent(F.col(name), accounts)
-        shown = F.when(is_grand_total, layout.total_rounding(exact)).otherwise(layout.rounding(exact))
-        return shown.alias(f"{name}_pct")
 
-    def mean(name: str) -> Column:
-        # The desk's grand total is the plain mean of the detail lines as printed, not of the accounts.
-        of_lines = F.rint(F.try_divide(f"{name}_tenths", "details")) / 10
-        return F.when(is_grand_total, of_lines).otherwise(one_decimal(F.try_divide(name, accounts))).alias(name)
+@cache
+def _share(name: str, rounding: Rounding, total_rounding: Rounding) -> Column:
+    exact = percent(F.col(name), F.col("accounts"))
+    shown = F.when(F.col("is_grand_total"), total_rounding(exact)).otherwise(rounding(exact))
+    return shown.alias(f"{name}_pct")
 
-    figures = [count("accounts")]
-    if layout.day_calls:
-        figures += [count("click_to_ftd_calls"), count("total_ftd_calls"), share(layout.day_calls)]
-        figures += [count("ftd_visits"), share("ftd_visits")]
-    return [*figures, *map(count, COVERAGES), *map(mean, INTENSITIES), *map(share, COVERAGES)]
+
+@cache
+def _mean(name: str) -> Column:
+    """The desk's grand total is the plain mean of the detail lines as printed, not of the accounts."""
+    of_lines = F.rint(F.try_divide(f"{name}_tenths", "details")) / 10
+    of_accounts = one_decimal(F.try_divide(name, "accounts"))
+    return F.when(F.col("is_grand_total"), of_lines).otherwise(of_accounts).alias(name)

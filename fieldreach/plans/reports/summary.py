@@ -1,6 +1,9 @@
-"""The two tables of the daily summary message, and the scores behind their heat map."""
+"""The two tables of the daily summary message, and the scores behind their heat map.
 
-from collections.abc import Mapping
+Both are finished reports, with at most a line per zone and bucket however large the portfolio is.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -8,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import read_open_accounts
 from fieldreach.plans.reports.coverage import ZONE, ZONE_BUCKET
 from fieldreach.plans.reports.headers import header
@@ -36,42 +40,61 @@ def cell(heading: str, text: Column | None = None, number: Column | None = None)
     )
 
 
+def is_highlighted() -> Column:
+    """Whether a line is set off as a total."""
+    return F.col("zone_name").rlike("(?i)total")
+
+
+def with_heat(report: DataFrame) -> DataFrame:
+    """Add ``is_last`` and the struct ``heat``: each heat measure from 0 on its worst line to 1 on its best.
+
+    The last line, the grand total, takes no part. A measure that is equal on all other lines has no heat.
+    """
+    whole_report = Window.partitionBy()
+
+    def heat(name: str) -> Column:
+        value = F.when(~F.col("is_last"), F.col(name))
+        lowest, highest = F.min(value).over(whole_report), F.max(value).over(whole_report)
+        return F.try_divide(value - lowest, highest - lowest).alias(name)
+
+    is_last = F.col("line_no") == F.max("line_no").over(whole_report)
+    return report.withColumn("is_last", is_last).withColumn("heat", F.struct(*map(heat, HEAT_MEASURES)))
+
+
+def _stacked(reports: Mapping[str, DataFrame], reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    titled = (reshape(report).select(F.lit(title).alias("title"), "*") for title, report in reports.items())
+    return reduce(DataFrame.unionByName, titled)
+
+
 def summary_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per cell of the titled reports; the cells of total lines are ``highlighted``."""
 
-    def cells_of(title: str, report: DataFrame) -> DataFrame:
+    def cells_of(report: DataFrame) -> DataFrame:
         cells = [
             cell(header(name), text=F.col(name)) if kind == "string" else cell(header(name), number=F.col(name))
             for name, kind in report.drop("line_no").dtypes
         ]
-        highlighted = F.col("zone_name").rlike("(?i)total").alias("highlighted")
-        return report.select(F.lit(title).alias("title"), "line_no", F.inline(F.array(*cells)), highlighted)
+        return report.select("line_no", F.inline(F.array(*cells)), is_highlighted().alias("highlighted"))
 
-    return reduce(DataFrame.unionByName, (cells_of(title, report) for title, report in reports.items()))
+    return _stacked(reports, cells_of)
 
 
 def heat_scores(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Scale each measure of the titled reports from 0 on its worst line to 1 on its best.
+    """One row per heat measure and line of the titled reports, other than their grand totals."""
+    scores = [
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            "zone_name",
+            F.col(name).alias("measure_value"),
+            F.col("heat")[name].alias("heat"),
+        )
+        for name in HEAT_MEASURES
+    ]
 
-    The grand total takes no part. A measure that is equal on all lines has no heat.
-    """
-    lines = reduce(
-        DataFrame.unionByName,
-        (
-            report.select(F.lit(title).alias("title"), "line_no", "zone_name", *HEAT_MEASURES)
-            for title, report in reports.items()
-        ),
-    )
-    measure = Window.partitionBy("title", "measure_name")
-    value = F.col("measure_value")
-    lowest, highest = F.min(value).over(measure), F.max(value).over(measure)
-    return (
-        lines.withColumn("last_line", F.max("line_no").over(Window.partitionBy("title")))
-        .where(F.col("line_no") < F.col("last_line"))
-        .unpivot(["title", "line_no", "zone_name"], list(HEAT_MEASURES), "measure_name", "measure_value")
-        .withColumn("heat", F.try_divide(value - lowest, highest - lowest))
-        .select("title", "line_no", "measure_name", "zone_name", "measure_value", "heat")
-    )
+    def scores_of(report: DataFrame) -> DataFrame:
+        return with_heat(report).where(~F.col("is_last")).select("line_no", F.inline(F.array(*scores)))
+
+    return _stacked(reports, scores_of)
 
 
 def read_summary_reports(spark: SparkSession, input_dir: str, report_date: date) -> dict[str, DataFrame]:
@@ -80,11 +103,13 @@ def read_summary_reports(spark: SparkSession, input_dir: str, report_date: date)
     return {title: report_from_tally(sums, layout) for title, layout in SUMMARY_LAYOUTS.items()}
 
 
+@job
 def summary_tables(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The cells of the daily summary's two tables under their business headers."""
     return summary_cells(read_summary_reports(spark, input_dir, report_date))
 
 
+@job
 def summary_heat_scores(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The summary tables' key measures scored from worst to best, for the heat map."""
     return heat_scores(read_summary_reports(spark, input_dir, report_date))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import first_per_key
 from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts
 from fieldreach.sources.schemas import ALLOCATIONS
@@ -37,6 +38,7 @@ def agent_days(contacts: DataFrame, allocations: DataFrame) -> DataFrame:
     return days.withColumn("contacts_7d", F.sum(F.col("calls") + F.col("visits")).over(week))
 
 
+@job
 def agent_daily_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each agent's daily calls and visits, how many accounts were their own, and their trailing week."""
     return agent_days(read_contacts(spark, input_dir, "agent_emp_id"), read_table(spark, input_dir, ALLOCATIONS))

@@ -1,4 +1,4 @@
-"""How officers compare, and where each should go next."""
+"""How officers compare, where each should go next, and which accounts have nobody."""
 
 from datetime import date
 
@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
-from fieldreach.plans.accounts.table import read_open_accounts
+from fieldreach.jobs import job
+from fieldreach.operators.keyed import lookup
+from fieldreach.plans.accounts.table import is_open, read_held_accounts, read_open_accounts
+from fieldreach.sources.schemas import STAFF_ROSTER
+from fieldreach.sources.tables import read_table
 from fieldreach.storage.scratch import checkpoint
 
 WORKLIST_LENGTH = 5
@@ -58,11 +62,31 @@ def build_worklists(accounts: DataFrame, length: int = WORKLIST_LENGTH) -> DataF
     )
 
 
+def find_unattended(accounts: DataFrame, roster: DataFrame) -> DataFrame:
+    """The accounts that name no officer, or one who is not on the roster, with that ``reason``."""
+    staff = roster.select(F.col("employee_id").alias("officer_emp_id"), F.lit(True).alias("on_roster")).distinct()
+    reason = F.when(F.col("officer_emp_id").isNull(), "no_officer").otherwise("officer_not_on_roster")
+    return (
+        lookup(accounts, staff, "officer_emp_id")
+        .where(F.col("on_roster").isNull())
+        .select("application_no", "zone_name", "cluster_name", "officer_emp_id", "opening_pos", reason.alias("reason"))
+    )
+
+
+@job
 def officer_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     """Officers ranked within their zone by the share of their open accounts that has been visited."""
     return rank_officers(read_open_accounts(spark, input_dir))
 
 
+@job
 def officer_worklist(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """For each officer, the five largest open accounts that were barely contacted or broke a promise."""
     return build_worklists(read_open_accounts(spark, input_dir, report_date))
+
+
+@job
+def unattended_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Open accounts that count as held in the field though no employee holds them, to be allocated anew."""
+    accounts = read_held_accounts(spark, input_dir).where(is_open())
+    return find_unattended(accounts, read_table(spark, input_dir, STAFF_ROSTER))

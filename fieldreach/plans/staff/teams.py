@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.operators.hierarchy import CYCLE, DANGLING, ROOT, walk_to_roots
 from fieldreach.operators.keyed import first_per_key
 from fieldreach.plans.accounts.table import read_open_accounts
@@ -49,11 +50,13 @@ def roll_up_teams(accounts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+@job
 def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every employee's whole reporting line, and whether it reaches the top, breaks off or loops."""
     return list_superiors(read_table(spark, input_dir, STAFF_ROSTER, "reports_to_id"))
 
 
+@job
 def team_coverage_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Coverage of the open accounts rolled up the management tree, so that each leader sees the whole team."""
     roster = read_table(spark, input_dir, STAFF_ROSTER, "reports_to_id")

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_call, is_connected
 from fieldreach.storage.scratch import output_folder
 from fieldreach.streaming.contacts import stream_contacts
@@ -55,6 +56,7 @@ def find_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_calls: int = B
     return _spans(numbered, ("application_id", "burst")).where(F.col("calls") >= min_calls).drop("burst")
 
 
+@job
 def stream_call_bursts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.dates import utc_day
+from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_from_dialer, newest, with_times
-from fieldreach.plans.contacts.profile import (
-    PREVIOUS_DAY_COUNTS,
-    cycle_counts,
-    per_account,
-    previous_day_counts,
-    with_coverage,
-)
+from fieldreach.plans.contacts.profile import PREVIOUS_DAY_COUNTS, count_contacts, per_account, with_coverage
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import stream_table
 from fieldreach.storage.files import Files
@@ -41,11 +36,6 @@ def stream_contacts(spark: SparkSession, input_dir: str, pace: Pace, *extra: str
     return with_times(stream_table(spark, input_dir, CONTACT_LOG, *extra, files_per_batch=pace.files_per_batch))
 
 
-def running_counts(contacts: DataFrame, report_date: date) -> DataFrame:
-    """Each account's counts so far. On a stream, the state is one row per account."""
-    return per_account(contacts, *cycle_counts(), *previous_day_counts(report_date))
-
-
 def append_unseen(entries: DataFrame, path: str) -> None:
     """Append the entries whose ``contact_id`` is not yet in the table at ``path``, once each.
 
@@ -63,6 +53,7 @@ def append_unseen(entries: DataFrame, path: str) -> None:
     append_partitioned(entries.dropDuplicates(["contact_id"]).join(nearby, "contact_id", "anti"), path, "received_day")
 
 
+@job
 def stream_contact_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -79,6 +70,7 @@ def stream_contact_ingest(
     return spark.read.schema(entries.schema).parquet(path).select(*_LANDED_COLUMNS)
 
 
+@job
 def stream_contact_profile(
     spark: SparkSession,
     input_dir: str,
@@ -90,7 +82,7 @@ def stream_contact_profile(
 
     The previous day is fixed by the report date, so each report date has a table of its own.
     """
-    counts = running_counts(stream_contacts(spark, input_dir, pace), report_date)
+    counts = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
     profile = with_coverage(counts).select(
         "application_id",
         "call_intensity",
@@ -104,6 +96,7 @@ def stream_contact_profile(
     return upsert_aggregate(profile, "application_id", folder, pace)
 
 
+@job
 def stream_latest_disposition(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

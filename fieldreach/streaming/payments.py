@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import last_per_key
 from fieldreach.plans.accounts.status import caught_up_accounts, with_status
 from fieldreach.plans.loads.account_updates import payment_updates
@@ -14,6 +15,7 @@ from fieldreach.storage.scratch import checkpoint, output_folder
 from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
 
 
+@job
 def stream_payment_status(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.jobs import job
 from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
 from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_from_dialer, is_visit
-from fieldreach.plans.contacts.profile import with_coverage
+from fieldreach.plans.contacts.profile import count_contacts, with_coverage
 from fieldreach.plans.reports.coverage import ZONE
 from fieldreach.plans.reports.lines import coverage_report
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.publish import publish_table
 from fieldreach.storage.scratch import checkpoint, output_folder
-from fieldreach.streaming.contacts import running_counts, stream_contacts
+from fieldreach.streaming.contacts import stream_contacts
 from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries, upsert_aggregate
 
 _DAY_AND_ZONE = ("contact_day", "zone_name")
@@ -42,6 +43,7 @@ def daily_zone_activity(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     return sum_per_key(zoned.drop("application_id"), _DAY_AND_ZONE)
 
 
+@job
 def stream_daily_zone_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def stream_daily_zone_activity(
     )
 
 
+@job
 def stream_zone_coverage(
     spark: SparkSession,
     input_dir: str,
@@ -68,7 +71,7 @@ def stream_zone_coverage(
     never the log.
     """
     accounts = checkpoint(_zones_of(read_held_accounts(spark, input_dir).where(is_open())))
-    counts = running_counts(stream_contacts(spark, input_dir, pace), report_date)
+    counts = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
     folder = f"{output_folder(spark, output_dir)}/live_zone_report/{report_date}"
     report = None
 

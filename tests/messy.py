@@ -90,7 +90,7 @@ def _contact_log(rng, accounts, staff):
             "ptp_date": _mostly(rng, _date_text(rng), [None]),
             "agent_emp_id": _key(rng, staff[:8]),
             "remarks": _mostly(rng, rng.choice(["will pay", "WILL PAY", "no answer"]), AWKWARD_TEXT),
-            "received_at": utc(2025, 2, 3) + timedelta(days=rng.randrange(-5, 5), microseconds=rng.choice([-1, 0])),
+            "received_at": utc(2025, 2, rng.randrange(1, 8)) - timedelta(microseconds=rng.choice([0, 1])),
         }
         entered_twice = rows and rng.random() < 0.05
         rows.append({**(rng.choice(rows) if entered_twice else row), "contact_id": contact_id})
