@@ -35,7 +35,8 @@ def segment_officers(accounts: DataFrame, segments: int = SEGMENTS) -> DataFrame
         return officers.withColumn("segment_no", F.lit(0))
 
     as_vector = VectorAssembler(inputCols=list(RATES), outputCol="features").transform
-    model = KMeans(k=segments, weightCol="count", seed=0).fit(as_vector(points))
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, weightCol="count", solver="row", seed=0).fit(as_vector(points))
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment_no = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")

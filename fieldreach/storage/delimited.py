@@ -1,7 +1,7 @@
 """Comma-separated text (RFC 4180) that gives back exactly what was written.
 
-Spark's defaults would trim outer spaces, treat backslashes as escapes, break rows at quoted line breaks and
-read the empty string as null.
+Spark's defaults would trim outer spaces, treat backslashes as escapes, break rows at quoted line breaks, drop
+NUL characters and read the empty string as null.
 """
 
 from uuid import uuid4
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,8 @@ from tests.support import write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many plans once each, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -41,7 +44,16 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
-def input_dir(request):
-    """Each kind of input in turn: realistic, as hostile as the schemas allow, and without rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def input_dir(tmp_path_factory, sample_dir):
+    """The sample tables together with the messy rows: realistic sizes and every hostile case at once."""
+    folder = tmp_path_factory.mktemp("combined")
+    for name, rows in messy_tables(seed=1).items():
+        # Ids are moved out of the sample's range, so that they stay unique.
+        moved = [
+            row | {"row_no": number - 10_000, "contact_id": row.get("contact_id", 0) - 10_000}
+            for number, row in enumerate(rows)
+        ]
+        deliver(folder, name, moved)
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet" / "sample.parquet")
+    return str(folder)

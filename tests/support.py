@@ -1,15 +1,19 @@
 """Helpers for building inputs and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fieldreach.sources import schemas
+from fieldreach.statements import statement
 
 TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 _ARROW_TYPES = {
@@ -56,6 +60,24 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def columns_frame(spark, **columns):
+    return spark.createDataFrame(pa.table(columns))
+
+
+def open_account(number, **values):
+    """A row of the account base that is unpaid."""
+    return {"application_no": number, "paid_emi_count": 0, "dpd_bucket": 0, "zone_name": "East", **values}
+
+
+def held(number, **values):
+    """A row of the allocation sheet that puts an account in the field."""
+    return {"application_no": number, "allocation_logic": "Field ", **values}
+
+
+def contact(number, day="2025-02-01", time="10:00", channel="Call", **values):
+    return {"application_id": number, "contact_date": day, "contact_time": time, "feedback_type": channel, **values}
+
+
 def run_sql(sql, input_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -65,8 +87,9 @@ def run_sql(sql, input_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result, sql, input_dir):
-    assert_same_tables(result.toArrow(), run_sql(sql, input_dir))
+def assert_matches_sql(result, name, input_dir):
+    """The result equals what the library's SQL statement of that name gives on the same inputs."""
+    assert_same_tables(result.toArrow(), run_sql(statement(name), input_dir))
 
 
 def assert_same_rows(result, expected):
@@ -109,6 +132,29 @@ def visible(folder):
     return sorted(path.name for path in Path(folder).iterdir() if path.name[0] not in "_.")
 
 
+def physical_plan(result):
+    """The plan as text: the final one if the result has been collected, else the initial one."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Outage(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def outage(owner, name, on_call=1):
+    """Make the n-th call of ``owner.name`` fail, and expect that failure to end the block."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == on_call:
+            raise Outage("outage caused by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="outage caused by the test"):
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
