@@ -6,7 +6,7 @@ import pytest
 
 from fieldreach.session import build_session
 from tests.messy import messy_tables
-from tests.support import write_inputs
+from tests.support import deliver, write_inputs
 
 
 @pytest.fixture(scope="session")
