@@ -11,6 +11,7 @@ from fieldreach.functions.text import ascii_lower, matches
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+DAY_LABEL_LENGTH = len("23-Jan-2025")
 
 _YEAR_FROM_1900 = r"(?:19|[2-9]\d)\d\d"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -20,34 +21,36 @@ _SECOND = r":[0-5]\d"
 def parse_day(text: Column) -> Column:
     """Read ``2025-01-23``, ``2025-01-23 00:00:00``, ``23-Jan-2025``, ``01/23/2025`` or ``23/01/2025``.
 
-    Outer spaces are ignored. A date with slashes is month-first unless its first number exceeds 12. The
-    form is recognised before anything is cast, since a failed cast costs the JVM an exception.
+    Outer spaces are ignored. A date with slashes is month-first unless its first number exceeds 12. Cheap
+    tests tell the forms apart, so each text is matched against one pattern only.
     """
     text = F.trim(text)
-    first, second, year = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
-    from_slashes = F.when(first > "12", F.concat_ws("-", year, second, first)).otherwise(
-        F.concat_ws("-", year, first, second)
-    )
-    is_iso = matches(text, rf"{_YEAR_FROM_1900}-\d\d-\d\d(?: {_HOUR_AND_MINUTE}{_SECOND})?")
-    return (
-        F.when(is_iso, text.substr(1, 10))
-        .when(matches(text, rf"\d\d/\d\d/{_YEAR_FROM_1900}"), from_slashes)
-        .otherwise(_day_label_as_iso(text))
-        .try_cast("date")
+    return F.try_to_date(
+        F.when(F.octet_length(text) == DAY_LABEL_LENGTH, _day_label_as_iso(text))
+        .when(text.contains("/"), _slashed_day_as_iso(text))
+        .when(matches(text, rf"{_YEAR_FROM_1900}-\d\d-\d\d(?: {_HOUR_AND_MINUTE}{_SECOND})?"), text)
     )
 
 
 def parse_day_label(text: Column) -> Column:
     """Read exactly the form ``23-Jan-2025``, with the month in any case."""
-    return _day_label_as_iso(text).try_cast("date")
+    return F.try_to_date(_day_label_as_iso(text))
 
 
 def _day_label_as_iso(text: Column) -> Column:
-    month = F.find_in_set(ascii_lower(text.substr(4, 3)), F.lit(",".join(MONTHS).lower()))
-    iso = F.concat_ws("-", text.substr(8, 4), month.cast("string"), text.substr(1, 2))
+    day, month_name, year = text.substr(1, 2), text.substr(4, 3), text.substr(8, 4)
+    month = F.find_in_set(ascii_lower(month_name), F.lit(",".join(MONTHS).lower()))
+    iso = F.concat_ws("-", year, month.cast("string"), day)
     return F.when(matches(text, rf"\d\d-[A-Za-z]{{3}}-{_YEAR_FROM_1900}"), iso)
 
 
+def _slashed_day_as_iso(text: Column) -> Column:
+    first, second, year = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
+    day_first, month_first = F.concat_ws("-", year, second, first), F.concat_ws("-", year, first, second)
+    iso = F.when(first > "12", day_first).otherwise(month_first)
+    return F.when(matches(text, rf"\d\d/\d\d/{_YEAR_FROM_1900}"), iso)
+
+
 def parse_second_of_day(text: Column) -> Column:
     """Read ``13:48:21`` or ``13:48`` as seconds since midnight. Outer spaces are ignored."""
     text = F.trim(text)

@@ -1,13 +1,15 @@
 """A suggested disposition from the agent's note."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
 from fieldreach.models.classifier import is_holdout, train
+from fieldreach.operators.keyed import lookup
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.scratch import checkpoint
@@ -17,25 +19,29 @@ _WORD = r"[\p{L}\p{M}]+"
 _WORD_SLOTS = 2**13
 
 
+def _bag_of_words() -> PipelineModel:
+    """Which words occur in the remarks, in any case and however often."""
+    words = RegexTokenizer(inputCol="remarks", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True)
+    slots = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    return PipelineModel([words, slots])
+
+
 def suggest_dispositions(log: DataFrame) -> DataFrame:
-    """For each contact with remarks, the disposition that naive Bayes reads from all of their words."""
+    """For each contact with remarks, the disposition that naive Bayes reads from all of their words.
+
+    Agents use stock phrases, so each different text is read once and its answer joined to the contacts.
+    """
     notes = log.where(~is_blank(F.col("remarks"))).select("contact_id", "disposition", "remarks").distinct()
-    cases = checkpoint(notes).withColumns(
-        {
-            "is_holdout": is_holdout("contact_id", "disposition"),
-            "words": F.array_distinct(F.regexp_extract_all(F.lower("remarks"), F.lit(_WORD), 0)),
-        }
-    )
+    cases = checkpoint(notes).withColumn("is_holdout", is_holdout("contact_id", "disposition"))
     model = train(
         cases.where(~F.col("is_holdout")),
-        inputs=["words"],
+        inputs=["remarks"],
         label="disposition",
-        encoder=HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS),
+        encoder=_bag_of_words(),
         learner_for=lambda _: NaiveBayes(weightCol="weight", smoothing=0.1),
     )
-    return model.with_prediction(cases, "predicted_disposition").select(
-        "contact_id", "disposition", "is_holdout", "predicted_disposition"
-    )
+    suggestions = model.with_prediction(cases.select("remarks").distinct(), "predicted_disposition")
+    return lookup(cases, suggestions, "remarks").drop("remarks")
 
 
 @job

@@ -22,4 +22,4 @@ def with_loan_traits(accounts: DataFrame, bucket: str) -> DataFrame:
 
 def doublings(contacts: Column) -> Column:
     """A count of contacts in bands that double: 0, 1, 2-3, 4-7 and so on give 0, 1, 2, 3, up to 6."""
-    return F.least(F.length(F.bin(contacts)), contacts, F.lit(6))
+    return F.least(F.ceil(F.log2(contacts + 1)), F.lit(6))

@@ -1 +1 @@
-"""General DataFrame operators that stay balanced when one key holds a large share of all rows."""
+"""General DataFrame operators. Those that shuffle stay balanced when one key holds a large share of all rows."""

@@ -1,40 +1,38 @@
 """A forward as-of join whose work per key is bounded by time, not by the key's rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next_event(
-    rows: DataFrame, events: DataFrame, key: str, second: str, event_id: str, horizon: int
+def next_events(
+    rows: DataFrame, is_start: Column, is_event: Column, key: str, second: str, row_id: str, horizon: int
 ) -> DataFrame:
-    """Add the struct ``next_event``: the ``second`` and ``event_id`` of the key's first later event.
+    """For each distinct start in a timeline, the struct ``next_event``: the first later event of its key.
 
-    The event is strictly later than the row, by at most ``horizon`` seconds, and has the lowest id of its
-    second. The struct is null if there is none.
+    The event is strictly later, by at most ``horizon`` seconds, and has the lowest ``row_id`` of its second.
+    The struct holds its ``second`` and ``row_id``, and is null if there is no such event.
 
-    No row is ever paired with an event. Both sides shrink to one mark per key and second, and time is cut
-    into blocks as long as the horizon. A row's event lies in its own block or the next, so each window holds
-    at most two marks for every second of the horizon, however busy the key is.
+    No start is ever paired with an event. The timeline shrinks to one mark per key and second, and is cut into
+    blocks as long as the horizon. A start's event lies in its own block or the next, so each window holds at
+    most two marks for every second of the horizon, however busy the key is.
     """
     marks = (
-        rows.select(key, second, F.lit(True).alias("asked"))
-        .unionByName(events.select(key, second, event_id), allowMissingColumns=True)
+        rows.where(is_start | is_event)
         .groupBy(key, second)
-        .agg(F.bool_or("asked").alias("asked"), F.min(event_id).alias(event_id))
+        .agg(F.bool_or(is_start).alias("has_start"), F.min(F.when(is_event, F.col(row_id))).alias(row_id))
     )
     own_block = F.floor(F.col(second) / horizon)
-    is_event = F.col(event_id).isNotNull()
-    seen_from = F.when(is_event, F.array(own_block, own_block - 1)).otherwise(F.array(own_block))
+    has_event = F.col(row_id).isNotNull()
+    seen_from = F.when(has_event, F.array(own_block, own_block - 1)).otherwise(F.array(own_block))
 
     # Walking backwards in time lets the frame grow, which Spark evaluates in one pass.
-    later_marks = (
-        Window.partitionBy(key, "block").orderBy(F.desc(second)).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_marks = Window.partitionBy(key, "block").orderBy(F.desc(second)).rowsBetween(Window.unboundedPreceding, -1)
     answers = (
         marks.withColumn("block", F.explode(seen_from))
-        .withColumn("next_event", F.min(F.when(is_event, F.struct(second, event_id))).over(later_marks))
-        .where(F.col("asked") & (F.col("block") == own_block))
+        .withColumn("next_event", F.min(F.when(has_event, F.struct(second, row_id))).over(later_marks))
+        .where(F.col("has_start") & (F.col("block") == own_block))
         .where(F.col("next_event")[second] - F.col(second) <= horizon)
         .select(key, second, "next_event")
     )
-    return rows.join(answers, [key, second], "left")
+    starts = rows.where(is_start).select(key, second, row_id).distinct()
+    return starts.join(answers, [key, second], "left")

@@ -1,0 +1,15 @@
+"""Keeping costly column expressions from being evaluated more than once per row."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named derived columns fixed before any later filter looks at them.
+
+    Spark pushes a filter below the projection that it reads by copying the column's whole expression into it,
+    so text would be parsed again for every condition. It pushes no filter below the generator of a column,
+    and a generator of one row is nearly free. Filters on other columns still reach the scan.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)

@@ -11,21 +11,26 @@ from fieldreach.sources.tables import read_table
 
 # The ways in which the sheet's allocation_logic says that an officer holds the account.
 OFFICER_LOGIC = ("Field ", "Bucket Allocation", labels.OFFICER_ALLOCATION)
+# The values of allocation_status under which field staff hold it.
+FIELD_STATUSES = (labels.OFFICER_ALLOCATION, labels.MANAGERS_ALLOCATION)
 
 
 def with_officer(accounts: DataFrame, allocations: DataFrame) -> DataFrame:
     """Add the columns of the account's first allocation row, tidied, and ``field_allocation``."""
     by_officer = F.col("allocation_logic").isin(*OFFICER_LOGIC)
-    in_field = by_officer | F.col("allocation_status").isin(
-        labels.OFFICER_ALLOCATION, labels.MANAGERS_ALLOCATION
-    )
     officer_label = F.when(by_officer, labels.OFFICER_ALLOCATION)
-    return accounts.join(first_per_key(allocations, "application_no"), "application_no", "left").withColumns(
-        {
-            "allocation_logic": F.coalesce(officer_label, "allocation_logic", F.lit(labels.DASH)),
-            "allocation_status": F.coalesce(officer_label, "allocation_status"),
-            "field_allocation": F.when(in_field, labels.YES).otherwise(labels.NO),
-        }
+    # Most reports need only this flag. Unlike text, a flag is aggregated without sorting the sheet.
+    sheet = allocations.withColumn("in_field", by_officer | F.col("allocation_status").isin(*FIELD_STATUSES))
+    return (
+        accounts.join(first_per_key(sheet, "application_no"), "application_no", "left")
+        .withColumns(
+            {
+                "allocation_logic": F.coalesce(officer_label, "allocation_logic", F.lit(labels.DASH)),
+                "allocation_status": F.coalesce(officer_label, "allocation_status"),
+                "field_allocation": F.when(F.col("in_field"), labels.YES).otherwise(labels.NO),
+            }
+        )
+        .drop("in_field")
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.functions.dates import SECONDS_PER_HOUR
 from fieldreach.jobs import job
-from fieldreach.operators.asof import with_next_event
-from fieldreach.plans.contacts.log import is_connected, is_from_dialer, is_visit, read_contacts
+from fieldreach.operators.asof import next_events
+from fieldreach.plans.contacts.log import is_connected, is_from_dialer, is_visit, read_contacts, readable
 
 FOLLOWUP_WITHIN = timedelta(hours=72)
 
@@ -17,8 +17,7 @@ FOLLOWUP_WITHIN = timedelta(hours=72)
 def connect_rates(contacts: DataFrame) -> DataFrame:
     """Dialer attempts and connections by weekday (Monday is 1) and hour."""
     return (
-        contacts.where(is_from_dialer())
-        .dropna(subset=["contact_day", "contact_second"])
+        readable(contacts.where(is_from_dialer()), "contact_day", "contact_second")
         .groupBy(
             (F.weekday("contact_day") + 1).alias("weekday_no"),
             F.floor(F.col("contact_second") / SECONDS_PER_HOUR).cast("int").alias("hour_no"),
@@ -34,16 +33,14 @@ def connect_rates(contacts: DataFrame) -> DataFrame:
 
 def follow_up_misses(contacts: DataFrame, within: timedelta = FOLLOWUP_WITHIN) -> DataFrame:
     """Each missed attempt with the account's first later visit or connected call, if one came in time."""
-    timed = contacts.withColumn("second", F.unix_seconds("contact_ts")).dropna(
-        subset=["application_id", "second"]
-    )
-    misses = timed.where(F.col("disposition") == labels.MISSED).select("contact_id", "application_id", "second")
-    return with_next_event(
-        misses.distinct(),
-        timed.where(is_visit() | is_connected()),
+    timed = readable(contacts.where(F.col("application_id").isNotNull()), "contact_ts")
+    return next_events(
+        timed.withColumn("second", F.unix_seconds("contact_ts")),
+        is_start=F.col("disposition") == labels.MISSED,
+        is_event=is_visit() | is_connected(),
         key="application_id",
         second="second",
-        event_id="contact_id",
+        row_id="contact_id",
         horizon=int(within.total_seconds()),
     ).select(
         "contact_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.functions.dates import parse_day, parse_second_of_day, utc_timestamp
 from fieldreach.jobs import job
+from fieldreach.operators.columns import computed_once
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
 
@@ -36,6 +37,11 @@ def read_contacts(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame
     return with_times(read_table(spark, input_dir, CONTACT_LOG, *extra))
 
 
+def readable(contacts: DataFrame, *times: str) -> DataFrame:
+    """The contacts for which all the named columns of ``with_times`` could be read."""
+    return computed_once(contacts, *times).dropna(subset=times)
+
+
 def is_call() -> Column:
     return F.col("feedback_type") == labels.CALL
 
@@ -58,13 +64,13 @@ def is_from_dialer() -> Column:
 
 
 def newest(*columns: str, where: Column | None = None) -> Column:
-    """Aggregate: a struct of the columns of the newest contact that passes ``where``.
+    """Aggregate: a struct with the day, the time and the named columns of the newest contact that passes ``where``.
 
     Newest means the latest day, then the latest time, then the lowest contact_id; an unreadable day or time
     loses to any readable one. When a row arrived plays no part.
     """
-    recency = F.struct("contact_day", "contact_second", F.bitwise_not("contact_id"))
-    return F.max_by(F.struct(*columns), recency if where is None else F.when(where, recency))
+    contact = F.struct("contact_day", "contact_second", F.bitwise_not("contact_id").alias("tie_break"), *columns)
+    return F.max(contact if where is None else F.when(where, contact))
 
 
 @job

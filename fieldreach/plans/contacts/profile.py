@@ -110,7 +110,7 @@ def profile_contacts(contacts: DataFrame, report_date: date) -> DataFrame:
 def latest_contact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each logged account's newest contact, which supplies the customer's name and the current promise."""
     name, promise = _name_and_promise()
-    contact = newest("contact_id", "contact_day", "customer_name", "feedback_type", "ptp_date")
+    contact = newest("contact_id", "customer_name", "feedback_type", "ptp_date")
     return per_account(read_contacts(spark, input_dir), contact.alias("contact")).select(
         "application_id",
         "contact.contact_id",

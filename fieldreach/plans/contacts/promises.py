@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
-from fieldreach.plans.contacts.log import NO_PROMISE_DAY, read_contacts
+from fieldreach.plans.contacts.log import NO_PROMISE_DAY, read_contacts, readable
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 
@@ -23,7 +23,8 @@ def settle_promises(accounts: DataFrame, contacts: DataFrame, report_date: date)
     """
     made, due = F.col("contact_day"), F.col("ptp_day")
     promises = (
-        contacts.where(F.col("application_id").isNotNull() & (due >= made) & (due != NO_PROMISE_DAY))
+        readable(contacts.dropna(subset=["application_id", "ptp_date"]), "contact_day", "ptp_day")
+        .where((due >= made) & (due != NO_PROMISE_DAY))
         .groupBy("application_id", "contact_day", "ptp_day")
         .agg(F.count_distinct("contact_id").alias("contacts"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fieldreach.functions.dates import utc_day
 from fieldreach.jobs import job
-from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
+from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts, readable
+from fieldreach.plans.contacts.profile import per_account
 
 # Two entries of an account are the same contact if these raw cells agree.
 _SAME_CONTACT = ("contact_date", "contact_time", "feedback_type", "disposition", "agent_emp_id")
@@ -17,13 +18,12 @@ def restate_days(contacts: DataFrame) -> DataFrame:
     ``accounts_missed`` counts the accounts that looked uncontacted that day only because of the delay.
     """
     delay = F.datediff(utc_day(F.col("received_at")), "contact_day")
-    per_account = (
-        contacts.where(is_call_or_visit())
-        .dropna(subset=["application_id", "contact_day"])
+    account_days = (
+        readable(contacts.where(is_call_or_visit() & F.col("application_id").isNotNull()), "contact_day")
         .groupBy("contact_day", "feedback_type", "application_id")
         .agg(F.count("*").alias("entries"), F.count_if(delay > 0).alias("late"), F.max(delay).alias("delay"))
     )
-    return per_account.groupBy("contact_day", "feedback_type").agg(
+    return account_days.groupBy("contact_day", "feedback_type").agg(
         F.sum("entries").alias("final_count"),
         F.sum(F.col("entries") - F.col("late")).alias("on_time_count"),
         F.sum("late").alias("late_count"),
@@ -34,20 +34,15 @@ def restate_days(contacts: DataFrame) -> DataFrame:
 
 def find_repeats(log: DataFrame) -> DataFrame:
     """The accounts with more rows than contacts; a row is resent under the same id, or entered under two."""
-    per_contact = (
-        log.where(is_call_or_visit() & F.col("application_id").isNotNull())
-        .groupBy("application_id", *_SAME_CONTACT)
-        .agg(F.count("*").alias("copies"), F.count_distinct("contact_id").alias("ids"))
-    )
+    entries = log.where(is_call_or_visit())
+    logged = per_account(entries, F.count("*").alias("logged_rows"), F.count_distinct("contact_id").alias("ids"))
+    made = per_account(entries.select("application_id", *_SAME_CONTACT).distinct(), F.count("*").alias("true_contacts"))
+    rows, ids, contacts = F.col("logged_rows"), F.col("ids"), F.col("true_contacts")
     return (
-        per_contact.groupBy("application_id")
-        .agg(
-            F.sum("copies").alias("logged_rows"),
-            F.count("*").alias("true_contacts"),
-            F.sum(F.col("copies") - F.col("ids")).alias("resent_rows"),
-            F.sum(F.col("ids") - 1).alias("double_entries"),
-        )
-        .where(F.col("logged_rows") > F.col("true_contacts"))
+        logged.join(made, "application_id")
+        .where(rows > contacts)
+        .withColumns({"resent_rows": rows - ids, "double_entries": ids - contacts})
+        .drop("ids")
     )
 
 

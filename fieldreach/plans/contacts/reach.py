@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
 from fieldreach.operators.frequent import frequent_keys
-from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
+from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts, readable
 
 ANY_CHANNEL = "Any"
 # An account is over-contacted if it takes more than one in this many of all calls and visits.
@@ -21,8 +21,7 @@ def estimate_reach(contacts: DataFrame) -> DataFrame:
     Only one HyperLogLog sketch per day and channel leaves a task; all other figures are unions of those.
     """
     daily = (
-        contacts.where(is_call_or_visit())
-        .dropna(subset=["application_id", "contact_day"])
+        readable(contacts.where(is_call_or_visit() & F.col("application_id").isNotNull()), "contact_day")
         .groupBy("contact_day", "feedback_type")
         # Hashed first, because the sketch would pass over an empty string.
         .agg(F.hll_sketch_agg(F.xxhash64("application_id"), _SKETCH_BITS).alias("sketch"))

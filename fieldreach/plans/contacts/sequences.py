@@ -9,7 +9,7 @@ from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.dates import SECONDS_PER_HOUR
 from fieldreach.jobs import job
 from fieldreach.operators.ordering import with_previous
-from fieldreach.plans.contacts.log import is_call_or_visit, is_from_dialer, read_contacts
+from fieldreach.plans.contacts.log import is_call_or_visit, is_from_dialer, read_contacts, readable
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 
@@ -20,7 +20,8 @@ def measure_gaps(accounts: DataFrame, contacts: DataFrame, report_date: date) ->
     The window sees one row per account and day, so its size is bounded by the calendar.
     """
     days = (
-        contacts.where(is_call_or_visit() & (F.col("contact_day") <= report_date))
+        readable(contacts.where(is_call_or_visit()), "contact_day")
+        .where(F.col("contact_day") <= report_date)
         .select(F.col("application_id").alias("application_no"), "contact_day")
         .distinct()
     )
@@ -49,9 +50,8 @@ def measure_gaps(accounts: DataFrame, contacts: DataFrame, report_date: date) ->
 def count_transitions(contacts: DataFrame) -> DataFrame:
     """How often one agent feedback directly follows another on an account, and after how many hours."""
     feedback = (
-        contacts.where(~is_from_dialer())
+        readable(contacts.where(~is_from_dialer()).dropna(subset=["application_id", "disposition"]), "contact_ts")
         .select("application_id", F.unix_seconds("contact_ts").alias("second"), "contact_id", "disposition")
-        .dropna()
         .distinct()
     )
     pairs = (

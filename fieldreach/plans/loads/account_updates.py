@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldreach.functions.dates import parse_day_label
+from fieldreach.functions.dates import DAY_LABEL_LENGTH, parse_day_label
 from fieldreach.functions.numbers import parse_amount, parse_count
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
+from fieldreach.operators.columns import computed_once
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import ACCOUNT_UPDATES
 from fieldreach.sources.tables import read_table
@@ -16,7 +17,6 @@ from fieldreach.storage.scratch import output_folder
 VALUES = ("nbfc", "dpd_bucket", "opening_pos", "paid_emi_count", "city", "state_name", "zone_name")
 
 _NUMBER_READERS = {"dpd_bucket": parse_count, "opening_pos": parse_amount, "paid_emi_count": parse_count}
-_DAY_LABEL_LENGTH = len("11-Feb-2025")
 
 
 def screen_updates(updates: DataFrame) -> DataFrame:
@@ -25,9 +25,10 @@ def screen_updates(updates: DataFrame) -> DataFrame:
     A blank number cell is no fault; it restates nothing.
     """
     numbers = [read(F.col(name)).alias(name) for name, read in _NUMBER_READERS.items()]
-    export_day = parse_day_label(F.right("file_name", F.lit(_DAY_LABEL_LENGTH)))
+    export_day = parse_day_label(F.right("file_name", F.lit(DAY_LABEL_LENGTH)))
     unreadable = [F.col("numbers")[name].isNull() & ~is_blank(F.col(name)) for name in _NUMBER_READERS]
-    return updates.withColumns({"export_day": export_day, "numbers": F.struct(*numbers)}).withColumn(
+    parsed = updates.withColumns({"export_day": export_day, "numbers": F.struct(*numbers)})
+    return computed_once(parsed, "export_day", "numbers").withColumn(
         "outcome",
         F.when(F.col("export_day").isNull(), "bad_file")
         .when(is_blank(F.col("application_no")), "no_account")

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
@@ -14,27 +14,23 @@ from fieldreach.storage.scratch import output_folder
 
 
 def _stamped(rows: DataFrame, in_base: bool) -> DataFrame:
-    """Give each value that is present a ``<column>_as_of``: the export day and row that stated it.
+    """Wrap each value that is present in a struct that begins with the export day and row that stated it.
 
-    The stamps are stored, so that an export which comes late cannot overwrite a newer one's values.
+    So the greatest struct of a column holds its newest value. The stamps are stored, so that an export which
+    comes late cannot overwrite a newer one's values.
     """
-    stamp = F.struct("export_day", "row_no")
-    return rows.select(
-        "application_no",
-        *VALUES,
-        *(F.when(F.col(name).isNotNull(), stamp).alias(f"{name}_as_of") for name in VALUES),
-        F.col("export_day").alias("last_export_day"),
-        F.lit(in_base).alias("in_base"),
-    )
+
+    def stamped(name: str) -> Column:
+        value = F.col(name)
+        return F.when(value.isNotNull(), F.struct("export_day", "row_no", value.alias("value"))).alias(name)
+
+    last_export_day = F.col("export_day").alias("last_export_day")
+    return rows.select("application_no", *map(stamped, VALUES), last_export_day, F.lit(in_base).alias("in_base"))
 
 
 def _newest_values(stamped: DataFrame) -> DataFrame:
-    return stamped.groupBy("application_no").agg(
-        *(F.max_by(name, f"{name}_as_of").alias(name) for name in VALUES),
-        *(F.max(f"{name}_as_of").alias(f"{name}_as_of") for name in VALUES),
-        F.max("last_export_day").alias("last_export_day"),
-        F.bool_or("in_base").alias("in_base"),
-    )
+    greatest = (F.max(name).alias(name) for name in (*VALUES, "last_export_day", "in_base"))
+    return stamped.groupBy("application_no").agg(*greatest)
 
 
 def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
@@ -54,7 +50,8 @@ def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
         .when(F.col("last_export_day").isNotNull(), "updated")
         .otherwise("untouched")
     )
-    return table.read().select("application_no", *VALUES, "last_export_day", action.alias("merge_action"))
+    values = (F.col(f"{name}.value").alias(name) for name in VALUES)
+    return table.read().select("application_no", *values, "last_export_day", action.alias("merge_action"))
 
 
 @job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
+from fieldreach.operators.columns import computed_once
 from fieldreach.plans.contacts.log import is_call_or_visit, with_times
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import CONTACT_LOG
@@ -17,7 +18,7 @@ from fieldreach.storage.scratch import output_folder
 
 def screen_contacts(log: DataFrame, report_date: date) -> DataFrame:
     """Add the rows' times and ``outcome``, their first fault. An unreadable time or promise is no fault."""
-    return with_times(log).withColumn(
+    return computed_once(with_times(log), "contact_day").withColumn(
         "outcome",
         F.when(is_blank(F.col("application_id")), "no_account")
         .when(F.col("contact_day").isNull(), "bad_date")

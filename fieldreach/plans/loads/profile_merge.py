@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
@@ -13,20 +13,23 @@ from fieldreach.plans.contacts.profile import CYCLE_COUNTS, cycle_counts, per_ac
 from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import output_folder
 
-# The newest contact is stored with all that ranks it, so that a late row cannot displace it.
-_LAST_CONTACT = ("contact_id", "contact_day", "contact_second")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def _counts_and_last_contact(rows: DataFrame, counts: Iterable[Column]) -> DataFrame:
+    """The newest contact is kept with all that ranks it, so that a late row cannot displace it."""
+    profiles = per_account(rows, *counts, newest("contact_id").alias("last"))
+    return profiles.select(
+        "application_id", *CYCLE_COUNTS, "last.contact_id", "last.contact_day", "last.contact_second"
+    )
+
+
 def _profile(contacts: DataFrame) -> DataFrame:
-    profiles = per_account(contacts, *cycle_counts(), newest(*_LAST_CONTACT).alias("last"))
-    return profiles.select("application_id", *CYCLE_COUNTS, "last.*")
+    return _counts_and_last_contact(contacts, cycle_counts())
 
 
 def _add_up(profiles: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in CYCLE_COUNTS)
-    merged = per_account(profiles, *sums, newest(*_LAST_CONTACT).alias("last"))
-    return merged.select("application_id", *CYCLE_COUNTS, "last.*")
+    return _counts_and_last_contact(profiles, (F.sum(name).alias(name) for name in CYCLE_COUNTS))
 
 
 def merge_arrivals(contacts: DataFrame, cutoffs: Iterable[datetime], path: str) -> DataFrame:

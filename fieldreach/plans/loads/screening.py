@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldreach.storage.publish import append_partitioned, replacing, write_together
+from fieldreach.storage.publish import write_partitioned, replacing, write_together
 
 ACCEPTED = "accepted"
 
@@ -24,7 +24,7 @@ def publish_screened(
 
     def write_accepted(path: str) -> None:
         if partition_by:
-            append_partitioned(accepted, path, *partition_by)
+            write_partitioned(accepted, path, *partition_by)
         else:
             accepted.write.parquet(path)
 

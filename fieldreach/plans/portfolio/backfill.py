@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fieldreach.cycle import FIRST_REPORT_DATE, REPORT_DATE, days_between
 from fieldreach.jobs import job
+from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
-from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts
+from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts, readable
 from fieldreach.plans.reports.lines import COVERAGES
-from fieldreach.storage.publish import append_partitioned, replacing
-from fieldreach.storage.scratch import output_folder
+from fieldreach.storage.publish import write_partitioned, replacing
+from fieldreach.storage.scratch import checkpoint, output_folder
 
 
 def zone_history(accounts: DataFrame, contacts: DataFrame, first_date: date, last_date: date) -> DataFrame:
@@ -19,52 +20,36 @@ def zone_history(accounts: DataFrame, contacts: DataFrame, first_date: date, las
 
     The log is read once however long the range: coverage is the running sum of first contacts.
     """
-    changes = _daily_changes(accounts, contacts, last_date)
-    zone = Window.partitionBy("zone_name")
-    in_order = zone.orderBy("shown_on")
-    # Each row stands for the report dates from its own until the zone's next change. The zone's first row
-    # also stands in, with zeros, for the dates before it.
-    is_first = F.row_number().over(in_order) == 1
-    spans = changes.withColumns(
-        {
-            "accounts": F.sum("accounts").over(zone),
-            **{name: F.sum(name).over(in_order) for name in COVERAGES},
-            "start": F.greatest(F.lit(first_date), F.when(~is_first, F.col("shown_on"))),
-            "stop": F.least(F.lit(last_date), F.date_sub(F.lead("shown_on").over(in_order), 1)),
-        }
-    )
-
-    def figure(name: str, applies: Column) -> Column:
-        return F.when(applies, F.col(name)).otherwise(0).alias(name)
+    changes = checkpoint(_daily_changes(accounts, contacts, last_date))
+    # A row without figures for every zone and date, so that days without contacts are reported too.
+    calendar = changes.select("zone_name").distinct()
+    calendar = calendar.withColumn("report_date", F.explode(F.sequence(F.lit(first_date), F.lit(last_date))))
+    days = sum_per_key(changes.unionByName(calendar, allowMissingColumns=True), ["report_date", "zone_name"])
 
-    report_date, shown_on = F.col("report_date"), F.col("shown_on")
+    zone = Window.partitionBy("zone_name")
+    so_far = {name: F.sum(name).over(zone.orderBy("report_date")) for name in COVERAGES}
     return (
-        spans.where(F.col("start") <= F.col("stop"))
-        .withColumn("report_date", F.explode(F.sequence("start", "stop")))
-        .select(
-            "report_date",
-            "zone_name",
-            "accounts",
-            *(figure(name, shown_on == report_date) for name in ("total_ftd_calls", "ftd_visits")),
-            *(figure(name, shown_on <= report_date) for name in COVERAGES),
-        )
+        days.fillna(0)
+        .withColumns({"accounts": F.sum("accounts").over(zone), **so_far})
+        .where(F.col("report_date") >= first_date)
     )
 
 
 def _daily_changes(accounts: DataFrame, contacts: DataFrame, last_date: date) -> DataFrame:
-    """Per zone and ``shown_on``, the day after a contact: the contacts, and the accounts new to each count.
+    """Per zone and ``report_date``, the day after a contact: the contacts, and the accounts new to each count.
 
     Accounts without contacts are counted under a null day.
     """
     account_days = (
-        contacts.where(is_call_or_visit() & (F.col("contact_day") < last_date))
-        .groupBy(F.col("application_id").alias("application_no"), F.date_add("contact_day", 1).alias("shown_on"))
+        readable(contacts.where(is_call_or_visit()), "contact_day")
+        .where(F.col("contact_day") < last_date)
+        .groupBy(F.col("application_id").alias("application_no"), F.date_add("contact_day", 1).alias("report_date"))
         .agg(F.count_if(is_call()).alias("calls"), F.count_if(is_visit()).alias("visits"))
     )
 
     def is_first_day(contacted: Column) -> Column:
-        first = F.min(F.when(contacted, F.col("shown_on"))).over(Window.partitionBy("application_no"))
-        return F.col("shown_on") == first
+        first = F.min(F.when(contacted, F.col("report_date"))).over(Window.partitionBy("application_no"))
+        return F.col("report_date") == first
 
     return (
         accounts.where(F.col("zone_name").isNotNull())
@@ -76,9 +61,9 @@ def _daily_changes(accounts: DataFrame, contacts: DataFrame, last_date: date) ->
                 "total_coverage": is_first_day(F.lit(True)),
             }
         )
-        .groupBy("zone_name", "shown_on")
+        .groupBy("zone_name", "report_date")
         .agg(
-            F.count_if(F.col("shown_on").isNull() | F.col("total_coverage")).alias("accounts"),
+            F.count_if(F.col("report_date").isNull() | F.col("total_coverage")).alias("accounts"),
             F.sum("calls").alias("total_ftd_calls"),
             F.sum("visits").alias("ftd_visits"),
             *(F.count_if(name).alias(name) for name in COVERAGES),
@@ -103,6 +88,6 @@ def zone_backfill(
     history = zone_history(accounts, read_contacts(spark, input_dir), first_date, last_date)
     path = f"{output_folder(spark, output_dir)}/zone_history"
     with replacing(spark, path, partitions) as stage:
-        append_partitioned(history, stage, "report_date")
+        write_partitioned(history, stage, "report_date")
     stored = spark.read.schema(history.schema).parquet(path)
     return stored.where(F.col("report_date").between(first_date, last_date)).select(*history.columns)

@@ -7,7 +7,7 @@ since a table that is spread over many files has no order of its own.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,26 +70,27 @@ class Book:
 
     def read_cells(self, entry: Entry) -> DataFrame:
         """One row per cell of a report sheet, with the figures as numbers again."""
-
-        def typed(name: str) -> Column:
-            heading = entry.headers[name]
-            text = F.col(f"`{heading}`")
-            if entry.types[name] == "string":
-                return cell(heading, text=text)
-            return cell(heading, text=F.when(text == labels.DASH, text), number=text.try_cast("double"))
-
-        cells = F.inline(F.array(*map(typed, entry.types)))
+        cells = F.inline(F.array(*(_read_back(entry.headers[name], kind) for name, kind in entry.types.items())))
         return self.read(entry).select(F.lit(entry.title).alias("sheet_name"), "line_no", cells)
 
 
 def for_readers(rows: DataFrame) -> DataFrame:
     """The rows as a sheet shows them: text under business headers, with a dash for a missing value."""
+    return rows.select(*(name if name == "line_no" else _shown(name, kind) for name, kind in rows.dtypes))
+
+
+@cache
+def _shown(name: str, kind: str) -> Column:
+    text = decimal_text(F.col(name)) if kind == "double" else F.col(name).cast("string")
+    return F.coalesce(text, F.lit(labels.DASH)).alias(header(name))
 
-    def shown(name: str, kind: str) -> Column:
-        text = decimal_text(F.col(name)) if kind == "double" else F.col(name).cast("string")
-        return F.coalesce(text, F.lit(labels.DASH)).alias(header(name))
 
-    return rows.select(*(name if name == "line_no" else shown(name, kind) for name, kind in rows.dtypes))
+@cache
+def _read_back(heading: str, kind: str) -> Column:
+    text = F.col(f"`{heading}`")
+    if kind == "string":
+        return cell(heading, text=text)
+    return cell(heading, text=F.when(text == labels.DASH, text), number=text.try_cast("double"))
 
 
 def book_writes(

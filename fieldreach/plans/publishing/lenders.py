@@ -10,7 +10,7 @@ from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import open_field_accounts
 from fieldreach.plans.reports.coverage import ZONE
 from fieldreach.plans.reports.lines import coverage_report
-from fieldreach.storage.publish import append_partitioned, replacing
+from fieldreach.storage.publish import write_partitioned, replacing
 from fieldreach.storage.scratch import output_folder
 
 ACCOUNTS = "open_accounts"
@@ -36,7 +36,7 @@ def publish_lender_packs(open_accounts: DataFrame, folder: str, name: str) -> Da
 
     def write(rows: DataFrame, packs: str, sheet: str) -> None:
         placed = rows.withColumns({"lender": lender_folder(F.col("nbfc")), "sheet": F.lit(sheet)})
-        append_partitioned(placed, packs, "lender", "sheet")
+        write_partitioned(placed, packs, "lender", "sheet")
 
     def read(like: DataFrame, packs: str, sheet: str) -> DataFrame:
         stored = spark.read.schema(f"{like.schema.toNullable().toDDL()}, lender string, sheet string")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
 from fieldreach.operators.keyed import first_per_key
-from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts
+from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_visit, read_contacts, readable
 from fieldreach.sources.schemas import ALLOCATIONS
 from fieldreach.sources.tables import read_table
 
@@ -13,8 +13,7 @@ from fieldreach.sources.tables import read_table
 def agent_days(contacts: DataFrame, allocations: DataFrame) -> DataFrame:
     """Per agent and day: calls, visits, accounts, the agent's own among them, and the trailing week's total."""
     per_account = (
-        contacts.where(is_call_or_visit())
-        .dropna(subset=["agent_emp_id", "contact_day"])
+        readable(contacts.where(is_call_or_visit() & F.col("agent_emp_id").isNotNull()), "contact_day")
         .groupBy("agent_emp_id", "contact_day", "application_id")
         .agg(F.count_if(is_call()).alias("calls"), F.count_if(is_visit()).alias("visits"))
     )

@@ -15,6 +15,11 @@ class Table:
     core: dict[str, str]
     extra: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder within an input folder."""
+        return f"{self.name}.parquet"
+
     def columns(self, *extra: str) -> dict[str, str]:
         """The core columns and the named extra ones."""
         return self.core | {name: self.extra[name] for name in extra}

@@ -1,5 +1,6 @@
 """Readers for an input folder, where each table is a Parquet file or folder named ``<table>.parquet``."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,32 +21,33 @@ def require_columns(path: str, found: Iterable[str], needed: Iterable[str]) -> N
 
 
 def read_table(spark: SparkSession, input_dir: str, table: Table, *extra: str) -> DataFrame:
-    """Read a table's core columns and the named extra ones, with their declared types.
-
-    Parquet would fill a declared but absent column with nulls and the reports would be quietly wrong, so a
-    file footer is checked first.
-    """
-    path = _existing_path(spark, input_dir, table)
-    columns = table.columns(*extra)
-    require_columns(path, spark.read.parquet(path).columns, columns)
+    """Read a table's core columns and the named extra ones, with their declared types."""
+    path, columns = f"{input_dir}/{table.file_name}", table.columns(*extra)
+    _check_table(spark, path, columns, may_be_empty=False)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, input_dir: str, table: Table, *extra: str, files_per_batch: int
-) -> DataFrame:
+def stream_table(spark: SparkSession, input_dir: str, table: Table, *extra: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files, those that are there and those that arrive later."""
-    path = _existing_path(spark, input_dir, table)
     columns = table.columns(*extra)
-    if Files(spark).names_in(path):
-        require_columns(path, spark.read.parquet(path).columns, columns)
+    _check_table(spark, f"{input_dir}/{table.file_name}", columns, may_be_empty=True)
     # As a one-name pattern, the path may be a single file; a plain path would have to be a folder.
-    pattern = f"{input_dir}/{{{table.name}.parquet}}"
+    pattern = f"{input_dir}/{{{table.file_name}}}"
     return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def _existing_path(spark: SparkSession, input_dir: str, table: Table) -> str:
-    path = f"{input_dir}/{table.name}.parquet"
-    if not Files(spark).exists(path):
+def _check_table(spark: SparkSession, path: str, columns: Iterable[str], may_be_empty: bool) -> None:
+    """Fail unless the table is there and has the columns, in its files or as partition folders.
+
+    Parquet would fill a declared but absent column with nulls and the reports would be quietly wrong. One
+    footer is read, which spares a second listing of all the table's files.
+    """
+    files = Files(spark)
+    if not files.exists(path):
         raise InputError(f"the input {path} is missing")
-    return path
+    file = files.any_file(path)
+    if file:
+        partition_columns = re.findall(r"/([^/=]+)=", file.removeprefix(path))
+        require_columns(path, files.parquet_columns(file) + partition_columns, columns)
+    elif not may_be_empty:
+        raise InputError(f"the input {path} holds no file")

@@ -1,15 +1,18 @@
 """Folder operations on whichever file system Spark itself uses for a path (local, HDFS, object store)."""
 
+from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The few file system calls that publishing needs. Rows never pass through here."""
+    """The few file system calls that reading and publishing need. Rows never pass through here."""
 
     def __init__(self, spark: SparkSession):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -20,12 +23,33 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        system, located = self._locate(folder)
+        entries = system.listStatus(located)
+        for index in range(len(entries)):
+            name = entries[index].getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries, without those that Spark hides; none if it is absent."""
-        system, located = self._locate(folder)
-        entries = system.listStatus(located) if system.exists(located) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder)) if self.exists(folder) else []
+
+    def any_file(self, path: str) -> str | None:
+        """One of the files that Spark would read at ``path``, or None if there is none."""
+        system, located = self._locate(path)
+        if system.getFileStatus(located).isFile():
+            return path
+        found = (self.any_file(f"{path}/{name}") for name in self._visible_names(path))
+        return next(filter(None, found), None)
+
+    def parquet_columns(self, file: str) -> list[str]:
+        """The column names in a Parquet file's footer."""
+        parquet = self._apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._new_path(file), self._configuration)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
     def make_folder(self, folder: str) -> None:
         system, located = self._locate(folder)
@@ -44,19 +68,13 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Create a small file; an existing one is never overwritten."""
         system, located = self._locate(path)
-        stream = system.create(located, False)
-        try:
+        with closing(system.create(located, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
-        stream = system.open(located)
-        try:
+        with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
 
 class OwnFolder:
@@ -67,7 +85,8 @@ class OwnFolder:
 
     def __init__(self, files: Files, parent: str, prefix: str):
         self._files = files
-        self.name = f"{prefix}-{uuid4().hex}"
+        self.unique_id = uuid4().hex
+        self.name = f"{prefix}-{self.unique_id}"
         self.path = f"{parent}/{self.name}"
         files.make_folder(self.path)
 

@@ -1,5 +1,6 @@
 """All-or-nothing publishing: readers see a finished table or book at its usual path, never a partial one."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldreach.storage.files import Files, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 REPLACED = "_replaced"
 _WRITES_AT_ONCE = 8
 
@@ -30,6 +33,7 @@ def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterato
         for name in names:
             moves += [(f"{folder}/{name}", f"{archive}/{name}"), (f"{stage}/{name}", f"{folder}/{name}")]
         _move_all_or_none(files, [move for move in moves if files.exists(move[0])])
+    logger.info("Published in %s: %s", folder, ", ".join(names))
 
 
 def _move_all_or_none(files: Files, moves: Iterable[tuple[str, str]]) -> None:
@@ -52,8 +56,8 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def append_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
-    """Add the rows to a Parquet table that has a folder for each value of ``columns``.
+def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write the rows into the staging folder ``path``, as Parquet with a folder for each value of ``columns``.
 
     Rebalancing gathers a small value into one file and spreads a large one over many tasks.
     """

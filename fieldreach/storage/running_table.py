@@ -1,6 +1,7 @@
 """Upserts on plain Parquet: a stored table that absorbs each batch exactly once."""
 
 import json
+import logging
 from collections.abc import Callable
 from urllib.parse import quote, unquote
 
@@ -9,34 +10,26 @@ from pyspark.sql.types import StructType
 
 from fieldreach.storage.files import Files, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 
 class RunningTable:
-    """A table that is kept current by merging batches into it. It takes one writer at a time.
+    """A table that is kept current by merging batches into it. It takes one writer and any number of readers.
 
     ``combine`` reduces rows to one per key and keeps their schema, for instance by summing counts or by
     taking the newest row. It must give the same result however its input is grouped into batches.
 
     Each merge writes a new Parquet folder and then a small commit file, which is named after the batch and
     lists the folders that now make up the table. A merge that stops before its commit has changed nothing.
-
-    With ``rewrite_every=1`` each merge rewrites the table into one folder. With a larger value the batches
-    in between are only stored beside it and are combined on reading, so that a frequent small batch costs
-    its own size and not the table's.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        combine: Callable[[DataFrame], DataFrame],
-        rewrite_every: int = 1,
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._schema = schema
         self._combine = combine
-        self._rewrite_every = rewrite_every
         self._files = Files(spark)
         self._own_parts: list[OwnFolder] = []
 
@@ -53,28 +46,35 @@ class RunningTable:
         """The table as of its last commit, one row per key."""
         return self._combine(self._stored_rows()) if len(self._parts) > 1 else self._stored_rows()
 
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Merge a batch that holds one row per key. Returns False if one of that name is already in."""
+    def merge(self, batch: str, rows: DataFrame, rewrite_every: int = 1) -> bool:
+        """Merge a batch that holds one row per key. Returns False if one of that name is already in.
+
+        With ``rewrite_every=1`` each merge rewrites the table into one folder. With a larger value the batches
+        in between are only stored beside it and are combined on reading, so that a frequent small batch costs
+        its own size and not the table's.
+        """
         if batch in self._batches:
+            logger.info("Skipped batch %s, which %s already holds", batch, self.path)
             return False
         kept = self._parts
-        if len(kept) >= self._rewrite_every:
+        if len(kept) >= rewrite_every:
             kept, rows = [], self._combine(self._stored_rows().unionByName(rows))
             self._discard_superseded_parts()
 
-        part = OwnFolder(self._files, f"{self._path}/parts", f"{len(self._batches):09d}")
+        part = OwnFolder(self._files, f"{self.path}/parts", f"{len(self._batches):09d}")
         rows.write.mode("append").parquet(part.path)
         self._commit(batch, part, [*kept, part.name])
+        logger.info("Merged batch %s into %s", batch, self.path)
         return True
 
     def _stored_rows(self) -> DataFrame:
-        folders = [f"{self._path}/parts/{name}" for name in self._parts]
+        folders = [f"{self.path}/parts/{name}" for name in self._parts]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, batch: str, part: OwnFolder, parts: list[str]) -> None:
         draft = f"{part.path}/_commit"
         self._files.write_text(draft, json.dumps(parts))
-        self._files.rename(draft, f"{self._path}/commits/{len(self._batches):09d}-{quote(batch, safe='')}")
+        self._files.rename(draft, f"{self.path}/commits/{len(self._batches):09d}-{quote(batch, safe='')}")
         self._batches.append(batch)
         self._parts = parts
         self._own_parts.append(part)

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored results current as files arrive in the input folder.
 
-Each job works off what has arrived and returns its stored result, or keeps running if its ``Pace`` says so.
-Started again with the same ``output_dir``, it resumes where it stopped.
+Each ``stream_*`` job works off what has arrived and returns its stored result, or keeps running if its ``Pace``
+says so. Started again with the same ``output_dir``, it resumes where it stopped. The ``read_live_*`` function
+beside it gives that result to any other session, also while the job runs.
 
 None uses a watermark. Entries come days late and some are dated in the future, so a watermark would drop
 good rows. Instead every result is built from sums and maxima, which do not care about the order of arrival.

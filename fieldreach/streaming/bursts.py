@@ -6,13 +6,13 @@ burst, so a burst is a run of slots, and a late call can unite two bursts just b
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
-from fieldreach.plans.contacts.log import is_call, is_connected
+from fieldreach.plans.contacts.log import is_call, is_connected, readable
+from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import output_folder
 from fieldreach.streaming.contacts import stream_contacts
 from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
@@ -20,11 +20,13 @@ from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
 BURST_GAP = timedelta(minutes=30)
 BURST_CALLS = 3
 
-_SLOT = ("application_id", "slot")
+_SLOT_COLUMNS = (
+    "application_id string, slot bigint, first_ts timestamp, last_ts timestamp, calls bigint, connected bigint"
+)
 
 
-def _spans(pieces: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return pieces.groupBy(*keys).agg(
+def _joined_up(spans: DataFrame, within: str = "slot") -> DataFrame:
+    return spans.groupBy("application_id", within).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("calls").alias("calls"),
@@ -32,10 +34,10 @@ def _spans(pieces: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def call_slots(contacts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Per account and slot: the first and last call, and how many calls there were and how many connected."""
-    calls = contacts.where(is_call()).dropna(subset=["application_id", "contact_ts"])
-    pieces = calls.select(
+def calls_as_spans(contacts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Each call as a span of its own, in the ``slot`` of time that it falls in."""
+    calls = readable(contacts.where(is_call() & F.col("application_id").isNotNull()), "contact_ts")
+    return calls.select(
         "application_id",
         F.floor(F.unix_seconds("contact_ts") / gap.total_seconds()).alias("slot"),
         F.col("contact_ts").alias("first_ts"),
@@ -43,7 +45,6 @@ def call_slots(contacts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         F.lit(1).alias("calls"),
         F.when(is_connected(), 1).otherwise(0).alias("connected"),
     )
-    return _spans(pieces, _SLOT)
 
 
 def find_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_calls: int = BURST_CALLS) -> DataFrame:
@@ -53,7 +54,16 @@ def find_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_calls: int = B
     numbered = slots.withColumn("breaks", silence > gap.total_seconds()).withColumn(
         "burst", F.count_if("breaks").over(in_order)
     )
-    return _spans(numbered, ("application_id", "burst")).where(F.col("calls") >= min_calls).drop("burst")
+    return _joined_up(numbered, within="burst").where(F.col("calls") >= min_calls).drop("burst")
+
+
+def _stored_slots(spark: SparkSession, output_dir: str) -> RunningTable:
+    return RunningTable(spark, f"{output_dir}/live_call_slots", _SLOT_COLUMNS, _joined_up)
+
+
+def read_live_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bursts among the calls that ``stream_call_bursts`` has seen so far."""
+    return find_bursts(_stored_slots(spark, output_dir).read())
 
 
 @job
@@ -61,11 +71,7 @@ def stream_call_bursts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Detect runs of three or more calls on an account, each within half an hour of the one before."""
-    slots = merge_summaries(
-        stream_contacts(spark, input_dir, pace),
-        summarise=call_slots,
-        combine=partial(_spans, keys=_SLOT),
-        folder=f"{output_folder(spark, output_dir)}/live_call_slots",
-        pace=pace,
-    )
-    return find_bursts(slots)
+    spans = calls_as_spans(stream_contacts(spark, input_dir, pace))
+    folder = output_folder(spark, output_dir)
+    merge_summaries(spans, _joined_up, _stored_slots(spark, folder), pace)
+    return read_live_bursts(spark, folder)

@@ -1,34 +1,24 @@
-"""Arriving contacts: landed once each, and kept up as a profile and a latest feedback per account."""
+"""Arriving contacts, kept up as a profile and a latest feedback per account."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
-from fieldreach.functions.dates import utc_day
 from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_from_dialer, newest, with_times
-from fieldreach.plans.contacts.profile import PREVIOUS_DAY_COUNTS, count_contacts, per_account, with_coverage
+from fieldreach.plans.contacts.profile import (
+    CYCLE_COUNTS,
+    PREVIOUS_DAY_COUNTS,
+    count_contacts,
+    per_account,
+    with_coverage,
+)
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import stream_table
-from fieldreach.storage.files import Files
-from fieldreach.storage.publish import append_partitioned
 from fieldreach.storage.scratch import output_folder
-from fieldreach.streaming.sinks import CATCH_UP, Pace, run_batches, upsert_aggregate
-
-_LANDED_COLUMNS = (
-    "contact_id",
-    "application_id",
-    "contact_day",
-    "contact_ts",
-    "feedback_type",
-    "disposition",
-    "ptp_day",
-    "agent_emp_id",
-    "received_at",
-)
+from fieldreach.streaming.sinks import CATCH_UP, Pace, StoredAggregate
 
 
 def stream_contacts(spark: SparkSession, input_dir: str, pace: Pace, *extra: str) -> DataFrame:
@@ -36,38 +26,27 @@ def stream_contacts(spark: SparkSession, input_dir: str, pace: Pace, *extra: str
     return with_times(stream_table(spark, input_dir, CONTACT_LOG, *extra, files_per_batch=pace.files_per_batch))
 
 
-def append_unseen(entries: DataFrame, path: str) -> None:
-    """Append the entries whose ``contact_id`` is not yet in the table at ``path``, once each.
+def stored_counts(spark: SparkSession, path: str) -> StoredAggregate:
+    """A table for what ``count_contacts`` gives."""
+    counts = dict.fromkeys(CYCLE_COUNTS + PREVIOUS_DAY_COUNTS, "bigint")
+    return StoredAggregate(spark, path, {"application_id": "string", **counts}, key="application_id")
 
-    The table itself is the record of what has been seen, so there is no state to outgrow, no limit on how
-    late a copy may come, and a replay adds only what is still missing. Copies agree in every column, so only
-    the batch's own days of arrival and range of ids need to be searched.
-    """
-    days, lowest, highest = entries.agg(
-        F.collect_set("received_day"), F.min("contact_id"), F.max("contact_id")
-    ).first()
-    if not days:
-        return
-    stored = entries.sparkSession.read.schema(entries.schema).parquet(path)
-    nearby = stored.where(F.col("received_day").isin(days) & F.col("contact_id").between(lowest, highest))
-    append_partitioned(entries.dropDuplicates(["contact_id"]).join(nearby, "contact_id", "anti"), path, "received_day")
 
+def _stored_profiles(spark: SparkSession, output_dir: str, report_date: date) -> StoredAggregate:
+    return stored_counts(spark, f"{output_dir}/live_contact_profile/{report_date}")
 
-@job
-def stream_contact_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Land arriving contact entries in a typed table, each entry exactly once."""
-    entries = (
-        stream_contacts(spark, input_dir, pace, "agent_emp_id", "received_at")
-        .select(*_LANDED_COLUMNS)
-        .withColumn("received_day", utc_day(F.col("received_at")))
+
+def read_live_profiles(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
+    """What ``stream_contact_profile`` has stored so far."""
+    return with_coverage(_stored_profiles(spark, output_dir, report_date).read()).select(
+        "application_id",
+        "call_intensity",
+        "visit_intensity",
+        "total_coverage",
+        "dialer_contact",
+        "dialer_intensity",
+        *PREVIOUS_DAY_COUNTS,
     )
-    folder = f"{output_folder(spark, output_dir)}/landed_contacts"
-    path = f"{folder}/table"
-    Files(spark).make_folder(path)
-    run_batches(entries, lambda batch, _: append_unseen(batch, path), folder, pace)
-    return spark.read.schema(entries.schema).parquet(path).select(*_LANDED_COLUMNS)
 
 
 @job
@@ -83,17 +62,19 @@ def stream_contact_profile(
     The previous day is fixed by the report date, so each report date has a table of its own.
     """
     counts = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
-    profile = with_coverage(counts).select(
-        "application_id",
-        "call_intensity",
-        "visit_intensity",
-        "total_coverage",
-        "dialer_contact",
-        "dialer_intensity",
-        *PREVIOUS_DAY_COUNTS,
-    )
-    folder = f"{output_folder(spark, output_dir)}/live_contact_profile/{report_date}"
-    return upsert_aggregate(profile, "application_id", folder, pace)
+    folder = output_folder(spark, output_dir)
+    _stored_profiles(spark, folder, report_date).follow(counts, pace)
+    return read_live_profiles(spark, folder, report_date)
+
+
+def _stored_feedback(spark: SparkSession, output_dir: str) -> StoredAggregate:
+    columns = {"application_id": "string", "contact_id": "bigint", "contact_day": "date", "disposition": "string"}
+    return StoredAggregate(spark, f"{output_dir}/live_disposition", columns, key="application_id")
+
+
+def read_live_feedback(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What ``stream_latest_disposition`` has stored so far."""
+    return _stored_feedback(spark, output_dir).read()
 
 
 @job
@@ -103,8 +84,10 @@ def stream_latest_disposition(
     """Keep each account's newest agent feedback current, even when older entries arrive late."""
     feedback = stream_contacts(spark, input_dir, pace).where(~is_from_dialer())
     latest = (
-        per_account(feedback, newest("contact_id", "contact_day", "disposition").alias("latest"))
-        .select("application_id", "latest.*")
+        per_account(feedback, newest("contact_id", "disposition").alias("latest"))
+        .select("application_id", "latest.contact_id", "latest.contact_day", "latest.disposition")
         .fillna({"disposition": labels.NO_FEEDBACK})
     )
-    return upsert_aggregate(latest, "application_id", f"{output_folder(spark, output_dir)}/live_disposition", pace)
+    folder = output_folder(spark, output_dir)
+    _stored_feedback(spark, folder).follow(latest, pace)
+    return read_live_feedback(spark, folder)

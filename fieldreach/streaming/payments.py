@@ -1,7 +1,5 @@
 """Payment status, kept current from arriving account exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,25 @@ from fieldreach.plans.accounts.status import caught_up_accounts, with_status
 from fieldreach.plans.loads.account_updates import payment_updates
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, DELINQUENCY_BASE, LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table, stream_table
+from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import checkpoint, output_folder
 from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
 
+_COLUMNS = "application_no string, export_day date, row_no bigint, paid_emi_count int, status string"
+
+
+def _newest_statements(statements: DataFrame) -> DataFrame:
+    return last_per_key(statements, "application_no", version=["export_day", "row_no"])
+
+
+def _stored_statuses(spark: SparkSession, output_dir: str) -> RunningTable:
+    return RunningTable(spark, f"{output_dir}/live_payment_status", _COLUMNS, _newest_statements)
+
+
+def read_live_statuses(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What ``stream_payment_status`` has stored so far."""
+    return _stored_statuses(spark, output_dir).read().select("application_no", "paid_emi_count", "export_day", "status")
+
 
 @job
 def stream_payment_status(
@@ -24,19 +38,18 @@ def stream_payment_status(
     The table starts from the account base. The newest export decides, whenever it arrives, so a reversed
     payment makes an account unpaid again and a late export changes nothing.
     """
-    caught_up = checkpoint(caught_up_accounts(read_table(spark, input_dir, DELINQUENCY_BASE)))
-    newest_statement = partial(last_per_key, key="application_no", version=["export_day", "row_no"])
+    statements = payment_updates(stream_table(spark, input_dir, ACCOUNT_UPDATES, files_per_batch=pace.files_per_batch))
+    # The base has no export day, which makes it older than any export.
     base = read_table(spark, input_dir, LOAN_ACCOUNTS).select(
         "application_no",
         F.lit(None).cast("date").alias("export_day"),
         F.lit(None).cast("long").alias("row_no"),
         "paid_emi_count",
     )
-    return merge_summaries(
-        stream_table(spark, input_dir, ACCOUNT_UPDATES, files_per_batch=pace.files_per_batch),
-        summarise=lambda updates: with_status(newest_statement(payment_updates(updates)), caught_up),
-        combine=newest_statement,
-        folder=f"{output_folder(spark, output_dir)}/live_payment_status",
-        pace=pace,
-        start=with_status(base, caught_up),
-    ).select("application_no", "paid_emi_count", "export_day", "status")
+    caught_up = checkpoint(caught_up_accounts(read_table(spark, input_dir, DELINQUENCY_BASE)))
+
+    folder = output_folder(spark, output_dir)
+    table = _stored_statuses(spark, folder)
+    table.merge("base", with_status(base, caught_up))
+    merge_summaries(statements, lambda batch: with_status(_newest_statements(batch), caught_up), table, pace)
+    return read_live_statuses(spark, folder)

@@ -4,14 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.operators.keyed import last_per_key
+from fieldreach.sources.schemas import ddl
 from fieldreach.storage.running_table import RunningTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,7 +31,11 @@ CATCH_UP = Pace()
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand every batch and its number to ``handle``. After a stop, the last batch may be handed over again."""
+    """Hand every batch and its number to ``handle``. After a stop, the last batch may be handed over again.
+
+    Spark does not optimise across the handover, so the stream should already be cut to the rows and columns
+    that ``handle`` needs.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
@@ -47,56 +50,41 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], fol
         query.stop()
 
 
-def upsert_aggregate(
-    aggregate: DataFrame,
-    key: str,
-    folder: str,
-    pace: Pace,
-    after_batch: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Mirror a streaming aggregate in a stored table by upserting the rows that each batch changed.
+def merge_summaries(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: RunningTable, pace: Pace
+) -> None:
+    """Summarise each batch and combine it into the table.
 
-    Returns the table; ``after_batch`` is given it as of the end of each batch.
+    The table is the only state. That suits a summary which joins after aggregating, so that a busy key never
+    reaches the join, or whose keys would pile up in a state store for ever.
     """
 
-    def versioned(rows: DataFrame, batch_no: int) -> DataFrame:
-        return rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        table.merge(str(batch_no), summarise(batch), pace.rewrite_every)
 
-    latest = partial(last_per_key, key=key, version=["batch_no"])
-    schema = versioned(aggregate, 0).schema
-    table = RunningTable(aggregate.sparkSession, f"{folder}/table", schema, latest, pace.rewrite_every)
+    run_batches(stream, merge, table.path, pace)
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        if not table.merge(str(batch_no), versioned(changed, batch_no)):
-            # Spark advances the aggregate's state only by computing the batch, even a replayed one.
-            changed.write.format("noop").mode("append").save()
-        if after_batch:
-            after_batch(table.read().drop("batch_no"))
 
-    run_batches(aggregate, upsert, folder, pace)
-    return table.read().drop("batch_no")
+class StoredAggregate:
+    """A stored copy of a streaming aggregate, kept current by upserting the rows that each batch changed."""
 
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], key: str):
+        latest = partial(last_per_key, key=key, version=["batch_no"])
+        self._table = RunningTable(spark, path, ddl(columns | {"batch_no": "bigint"}), latest)
 
-def merge_summaries(
-    stream: DataFrame,
-    summarise: Transform,
-    combine: Transform,
-    folder: str,
-    pace: Pace,
-    start: DataFrame | None = None,
-) -> DataFrame:
-    """Summarise each batch and combine it into a stored table, which begins as ``start``; return the table.
+    def read(self) -> DataFrame:
+        """The aggregate as of the last finished batch."""
+        return self._table.read().drop("batch_no")
 
-    The table is the only state. That suits a summary which joins after aggregating, so that a busy key never
-    reaches the join, or whose keys would pile up in a state store for ever.
-    """
-    spark = stream.sparkSession
-    table = RunningTable(spark, f"{folder}/table", summarise(stream).schema, combine, pace.rewrite_every)
-    if start is not None:
-        table.merge("start", start)
+    def follow(self, aggregate: DataFrame, pace: Pace, after_batch: Callable[[], None] | None = None) -> None:
+        """Run the streaming aggregate into the table, calling ``after_batch`` once each batch is stored."""
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        table.merge(str(batch_no), summarise(batch))
+        def upsert(changed: DataFrame, batch_no: int) -> None:
+            versioned = changed.withColumn("batch_no", F.lit(batch_no).cast("long"))
+            if not self._table.merge(str(batch_no), versioned, pace.rewrite_every):
+                # Spark advances the aggregate's state only by computing the batch, even a replayed one.
+                changed.write.format("noop").mode("append").save()
+            if after_batch:
+                after_batch()
 
-    run_batches(stream, merge, folder, pace)
-    return table.read()
+        run_batches(aggregate, upsert, self._table.path, pace)

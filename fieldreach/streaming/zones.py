@@ -1,7 +1,6 @@
 """The zones' figures, kept live as contacts arrive."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,37 +9,46 @@ from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
 from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
-from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_from_dialer, is_visit
+from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_from_dialer, is_visit, readable
 from fieldreach.plans.contacts.profile import count_contacts, with_coverage
 from fieldreach.plans.reports.coverage import ZONE
 from fieldreach.plans.reports.lines import coverage_report
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.publish import publish_table
+from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import checkpoint, output_folder
-from fieldreach.streaming.contacts import stream_contacts
-from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries, upsert_aggregate
+from fieldreach.streaming.contacts import stored_counts, stream_contacts
+from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
 
-_DAY_AND_ZONE = ("contact_day", "zone_name")
+_ACTIVITY_COLUMNS = "contact_day date, zone_name string, calls bigint, dialer_calls bigint, visits bigint"
 
 
 def _zones_of(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.col("application_no").alias("application_id"), "zone_name")
 
 
+def _per_day_and_zone(counts: DataFrame) -> DataFrame:
+    return sum_per_key(counts, ["contact_day", "zone_name"])
+
+
 def daily_zone_activity(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Calls, dialer calls and visits per day and zone; contacts of unknown accounts go under a null zone."""
-    account_days = (
-        contacts.where(is_call_or_visit() & F.col("contact_day").isNotNull())
-        .groupBy("application_id", "contact_day")
-        .agg(
-            F.count_if(is_call()).alias("calls"),
-            F.count_if(is_call() & is_from_dialer()).alias("dialer_calls"),
-            F.count_if(is_visit()).alias("visits"),
-        )
+    account_days = contacts.groupBy("application_id", "contact_day").agg(
+        F.count_if(is_call()).alias("calls"),
+        F.count_if(is_call() & is_from_dialer()).alias("dialer_calls"),
+        F.count_if(is_visit()).alias("visits"),
     )
-    zoned = account_days.join(_zones_of(accounts), "application_id", "left")
-    return sum_per_key(zoned.drop("application_id"), _DAY_AND_ZONE)
+    return _per_day_and_zone(account_days.join(_zones_of(accounts), "application_id", "left").drop("application_id"))
+
+
+def _stored_activity(spark: SparkSession, output_dir: str) -> RunningTable:
+    return RunningTable(spark, f"{output_dir}/live_zone_activity", _ACTIVITY_COLUMNS, _per_day_and_zone)
+
+
+def read_live_zone_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What ``stream_daily_zone_activity`` has stored so far."""
+    return _stored_activity(spark, output_dir).read()
 
 
 @job
@@ -48,13 +56,22 @@ def stream_daily_zone_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count calls, dialer calls and visits per day and zone as they arrive, each on the day it was made."""
-    return merge_summaries(
-        stream_contacts(spark, input_dir, pace),
-        summarise=partial(daily_zone_activity, accounts=read_table(spark, input_dir, LOAN_ACCOUNTS)),
-        combine=partial(sum_per_key, keys=_DAY_AND_ZONE),
-        folder=f"{output_folder(spark, output_dir)}/live_zone_activity",
-        pace=pace,
-    )
+    accounts = read_table(spark, input_dir, LOAN_ACCOUNTS)
+    dated = readable(stream_contacts(spark, input_dir, pace).where(is_call_or_visit()), "contact_day")
+    contacts = dated.select("application_id", "contact_day", "feedback_type", "disposition")
+    folder = output_folder(spark, output_dir)
+    table = _stored_activity(spark, folder)
+    merge_summaries(contacts, lambda batch: daily_zone_activity(batch, accounts), table, pace)
+    return table.read()
+
+
+def _report_folder(output_dir: str, report_date: date) -> str:
+    return f"{output_dir}/live_zone_report/{report_date}"
+
+
+def read_live_zone_report(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
+    """The report that ``stream_zone_coverage`` published last."""
+    return spark.read.parquet(f"{_report_folder(output_dir, report_date)}/report")
 
 
 @job
@@ -70,17 +87,19 @@ def stream_zone_coverage(
     Which accounts are open is settled when the job starts. A refresh reads one row of counts per account,
     never the log.
     """
+    arriving = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
     accounts = checkpoint(_zones_of(read_held_accounts(spark, input_dir).where(is_open())))
-    counts = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
-    folder = f"{output_folder(spark, output_dir)}/live_zone_report/{report_date}"
+    folder = _report_folder(output_folder(spark, output_dir), report_date)
+    counts = stored_counts(spark, f"{folder}/counts")
     report = None
 
-    def refresh(counts_so_far: DataFrame) -> None:
+    def refresh() -> None:
         nonlocal report
-        covered = with_coverage(accounts.join(counts_so_far, "application_id", "left").fillna(0))
+        covered = with_coverage(accounts.join(counts.read(), "application_id", "left").fillna(0))
         report = publish_table(coverage_report(covered, ZONE), folder, "report")
 
-    stored_counts = upsert_aggregate(counts, "application_id", folder, pace, after_batch=refresh)
+    counts.follow(arriving, pace, after_batch=refresh)
     if report is None:
-        refresh(stored_counts)
+        # No contact has arrived since the last run, but the open accounts may have changed.
+        refresh()
     return report

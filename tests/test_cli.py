@@ -35,7 +35,7 @@ def test_a_query_is_run_for_the_given_date_and_stored_under_its_name(spark, inpu
 
 def test_a_stream_keeps_its_state_in_the_output_folder(inputs, tmp_path):
     assert main(["stream_latest_disposition", "--input", inputs, "--output", str(tmp_path), "--show", "0"]) == 0
-    assert visible(tmp_path / "live_disposition") == ["checkpoint", "table"]
+    assert visible(tmp_path / "live_disposition") == ["checkpoint", "commits", "parts"]
 
 
 def test_the_report_date_is_never_assumed(inputs, capsys):

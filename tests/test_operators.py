@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fieldreach.operators.asof import with_next_event
+from fieldreach.operators.asof import next_events
 from fieldreach.operators.frequent import frequent_keys
 from fieldreach.operators.hierarchy import CYCLE, DANGLING, ROOT, walk_to_roots
 from fieldreach.operators.keyed import first_per_key, last_per_key, lookup
@@ -69,17 +69,21 @@ def test_previous_rows_are_found_across_slices_but_not_across_keys(many_slices):
 @pytest.mark.parametrize("horizon", [1, 10])
 def test_the_next_event_is_strictly_later_and_within_the_horizon(spark, horizon):
     rng = random.Random(2)
-    asked = {"key": skewed_keys(rng, 300, others=9), "at": [rng.randrange(-80, 80) for _ in range(300)]}
-    events = {"key": skewed_keys(rng, 150, others=9), "at": [rng.randrange(-80, 80) for _ in range(150)]}
-    events["id"] = rng.sample(range(150), 150)
+    timeline = [
+        (key, rng.randrange(-80, 80), row_id, rng.choice(["start", "start", "event", "both", None]))
+        for key, row_id in zip(skewed_keys(rng, 500, others=9), rng.sample(range(500), 500))
+    ]
+    events = [(key, at, row_id) for key, at, row_id, kind in timeline if kind in ("event", "both")]
 
     def next_id(key, at):
-        later = [(when, event) for k, when, event in zip(*events.values()) if k == key and 0 < when - at <= horizon]
+        later = [(when, event) for k, when, event in events if k == key and 0 < when - at <= horizon]
         return min(later)[1] if later else None
 
-    result = with_next_event(columns_frame(spark, **asked), columns_frame(spark, **events), "key", "at", "id", horizon)
-    expected = Counter((key, at, next_id(key, at)) for key, at in zip(*asked.values()))
-    assert Counter(tuples(result, "key", "at", "next_event.id")) == expected
+    rows = spark.createDataFrame(timeline + timeline[:50], "key string, at long, id long, kind string")
+    is_start, is_event = F.col("kind").isin("start", "both"), F.col("kind").isin("event", "both")
+    result = next_events(rows, is_start, is_event, "key", "at", "id", horizon)
+    expected = [(row_id, key, at, next_id(key, at)) for key, at, row_id, kind in timeline if kind in ("start", "both")]
+    assert tuples(result, "id", "key", "at", "next_event.id") == sorted(expected)
 
 
 def test_walks_end_at_a_root_a_gap_or_a_loop(spark):

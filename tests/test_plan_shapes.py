@@ -6,6 +6,8 @@ import pytest
 
 from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.contacts.dialer import missed_call_followup
+from fieldreach.plans.contacts.promises import ptp_outcomes
+from fieldreach.plans.contacts.sequences import contact_gaps
 from fieldreach.plans.loads.key_audit import source_key_audit
 from fieldreach.plans.reports.coverage import report_bucket_zone, report_pool_30
 from fieldreach.plans.staff.officers import officer_worklist
@@ -47,6 +49,16 @@ def test_a_report_reads_only_the_columns_it_shows(plan_of):
     }
 
 
+def test_a_report_of_counts_aggregates_without_sorting(plan_of):
+    assert "SortAggregate" not in plan_of(report_bucket_zone)
+
+
+@pytest.mark.parametrize("query", [contact_gaps, ptp_outcomes, missed_call_followup])
+def test_filtering_on_a_date_does_not_parse_it_again(plan_of, query):
+    filters = re.findall(r"Filter .*", plan_of(query))
+    assert filters and not any("RLIKE" in condition for condition in filters)
+
+
 def test_a_pool_filters_at_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan_of(report_pool_30)))
     for condition in ("EqualTo(dpd_bucket,30)", "EqualNullSafe(paid_emi_count,0)", "EqualTo(pending_emi_count,0)"):

@@ -24,6 +24,20 @@ def test_a_missing_column_fails_only_the_jobs_that_need_it(spark, tmp_path):
         stream_table(spark, str(tmp_path), LOAN_ACCOUNTS, "mob", files_per_batch=1)
 
 
+def test_a_table_that_holds_only_unfinished_files_is_refused(spark, tmp_path):
+    unfinished = tmp_path / "risk_scrub.parquet" / "_temporary"
+    unfinished.mkdir(parents=True)
+    pq.write_table(arrow_table("risk_scrub", [{}]), unfinished / "part-0.parquet")
+    with pytest.raises(InputError, match="holds no file"):
+        read_table(spark, str(tmp_path), RISK_SCRUB)
+
+
+def test_a_needed_column_may_be_a_partition_folder(spark, tmp_path):
+    scrub = arrow_table("risk_scrub", [{"loan_acc_no": "A", "prediction": "L1"}])
+    pq.write_to_dataset(scrub, tmp_path / "risk_scrub.parquet", partition_cols=["prediction"])
+    assert tuples(read_table(spark, str(tmp_path), RISK_SCRUB)) == [(1, "A", "L1")]
+
+
 def test_an_export_is_found_by_its_date(spark, tmp_path):
     (tmp_path / "Scrub 04-Feb-2025.csv").touch()
     (tmp_path / "Scrub 05-Feb-2025").mkdir()

@@ -3,7 +3,6 @@ from functools import partial
 from unittest import mock
 
 import pytest
-from pyspark.sql.types import StructType
 
 from fieldreach.operators.keyed import sum_per_key
 from fieldreach.storage.delimited import read_csv, write_csv
@@ -62,26 +61,26 @@ def test_a_table_can_be_replaced_by_one_derived_from_it(spark, tmp_path):
     assert tuples(publish_table(first.where("id > 2"), str(tmp_path), "numbers")) == [(3,), (4,)]
 
 
-def counts_table(spark, folder, rewrite_every):
-    schema = StructType.fromDDL("key string, n bigint")
-    return RunningTable(spark, str(folder), schema, partial(sum_per_key, keys=["key"]), rewrite_every)
+def counts_table(spark, folder):
+    return RunningTable(spark, str(folder), "key string, n bigint", partial(sum_per_key, keys=["key"]))
 
 
 @pytest.mark.parametrize("rewrite_every", [1, 3])
 def test_batches_add_up_and_storage_stays_bounded(spark, tmp_path, rewrite_every):
-    table = counts_table(spark, tmp_path, rewrite_every)
+    table = counts_table(spark, tmp_path)
     assert tuples(table.read()) == []
     for number in range(1, 9):
-        assert table.merge(f"day {number}/8", columns_frame(spark, key=["all", f"k{number}"], n=[1, number]))
+        batch = columns_frame(spark, key=["all", f"k{number}"], n=[1, number])
+        assert table.merge(f"day {number}/8", batch, rewrite_every)
         assert tuples(table.read()) == [("all", number), *((f"k{n}", n) for n in range(1, number + 1))]
         assert len(visible(tmp_path / "parts")) <= 2 * rewrite_every
 
 
 def test_a_batch_is_merged_once_even_by_a_later_writer(spark, tmp_path):
     batch = columns_frame(spark, key=["a"], n=[1])
-    counts_table(spark, tmp_path, 1).merge("09:00-10:00", batch)
+    counts_table(spark, tmp_path).merge("09:00-10:00", batch)
     earlier_parts = visible(tmp_path / "parts")
-    reopened = counts_table(spark, tmp_path, 1)
+    reopened = counts_table(spark, tmp_path)
     assert [reopened.merge(name, batch) for name in ("09:00-10:00", "b", "c", "b")] == [False, True, True, False]
     assert reopened.batches == ("09:00-10:00", "b", "c")
     assert tuples(reopened.read()) == [("a", 3)]
@@ -90,10 +89,10 @@ def test_a_batch_is_merged_once_even_by_a_later_writer(spark, tmp_path):
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path):
     batch = columns_frame(spark, key=["a"], n=[1])
-    counts_table(spark, tmp_path, 1).merge("first", batch)
+    counts_table(spark, tmp_path).merge("first", batch)
     with outage(Files, "rename"):
-        counts_table(spark, tmp_path, 1).merge("second", batch)
-    restarted = counts_table(spark, tmp_path, 1)
+        counts_table(spark, tmp_path).merge("second", batch)
+    restarted = counts_table(spark, tmp_path)
     assert tuples(restarted.read()) == [("a", 1)]
     assert restarted.merge("second", batch)
     assert tuples(restarted.read()) == [("a", 2)]

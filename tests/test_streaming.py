@@ -1,16 +1,29 @@
 import random
+import shutil
 
 import pytest
 
+from fieldreach.cycle import REPORT_DATE
 from fieldreach.storage.files import Files
-from fieldreach.streaming import bursts, contacts, payments, sinks, zones
+from fieldreach.streaming import bursts, contacts, ingest, payments, sinks, zones
 from fieldreach.streaming.sinks import Pace
 from tests.messy import messy_tables
-from tests.support import Outage, assert_matches_sql, contact, deliver, open_account, outage, tuples, write_inputs
+from tests.support import (
+    Outage,
+    assert_matches_sql,
+    contact,
+    deliver,
+    held,
+    open_account,
+    outage,
+    tuples,
+    utc,
+    write_inputs,
+)
 
 # Each stream, the table that it reads as a stream, and the SQL statement of its final result.
 STREAMS = [
-    (contacts.stream_contact_ingest, "contact_log", "distinct_contacts"),
+    (ingest.stream_contact_ingest, "contact_log", "distinct_contacts"),
     (contacts.stream_contact_profile, "contact_log", "contact_counts"),
     (contacts.stream_latest_disposition, "contact_log", "latest_feedback"),
     (zones.stream_daily_zone_activity, "contact_log", "daily_zone_activity"),
@@ -20,10 +33,23 @@ STREAMS = [
 ]
 FILE_BY_FILE = Pace(files_per_batch=1, rewrite_every=2)
 
+# How another session reads each stream's stored result: the function, and its arguments after the folder.
+READERS = {
+    ingest.stream_contact_ingest: (ingest.read_live_contacts,),
+    contacts.stream_contact_profile: (contacts.read_live_profiles, REPORT_DATE),
+    contacts.stream_latest_disposition: (contacts.read_live_feedback,),
+    zones.stream_daily_zone_activity: (zones.read_live_zone_activity,),
+    zones.stream_zone_coverage: (zones.read_live_zone_report, REPORT_DATE),
+    bursts.stream_call_bursts: (bursts.read_live_bursts,),
+    payments.stream_payment_status: (payments.read_live_statuses,),
+}
+
 
 @pytest.mark.parametrize(("stream", "expected"), [(stream, expected) for stream, _, expected in STREAMS])
-def test_matches_sql(spark, sample_dir, stream, expected):
-    assert_matches_sql(stream(spark, sample_dir), expected, sample_dir)
+def test_the_stored_result_matches_sql(spark, sample_dir, tmp_path, stream, expected):
+    assert_matches_sql(stream(spark, sample_dir, output_dir=str(tmp_path)), expected, sample_dir)
+    read, *arguments = READERS[stream]
+    assert_matches_sql(read(spark.newSession(), str(tmp_path), *arguments), expected, sample_dir)
 
 
 def stop_after_storing(patch, last_batch):
@@ -39,7 +65,7 @@ def stop_after_storing(patch, last_batch):
         run_batches(stream, handle_then_stop, folder, pace)
 
     patch.setattr(sinks, "run_batches", run_until_stopped)
-    patch.setattr(contacts, "run_batches", run_until_stopped)
+    patch.setattr(ingest, "run_batches", run_until_stopped)
 
 
 @pytest.mark.parametrize(("stream", "source", "expected"), STREAMS)
@@ -66,10 +92,33 @@ def test_a_batch_that_failed_to_commit_is_not_lost(spark, tmp_path):
     assert tuples(profile, "application_id", "call_intensity") == [("A", 1)]
 
 
+def test_an_ingest_that_stops_between_two_days_lands_the_rest_once(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", contact_log=[contact("A", received_at=utc(2025, 2, day)) for day in (1, 2)])
+    with outage(Files, "rename", on_call=2):
+        ingest.stream_contact_ingest(spark, inputs, str(tmp_path))
+    assert tuples(ingest.read_live_contacts(spark, str(tmp_path)), "contact_id") == [(1,)]
+    assert tuples(ingest.stream_contact_ingest(spark, inputs, str(tmp_path)), "contact_id") == [(1,), (2,)]
+
+
+def test_files_that_a_killed_ingest_left_uncommitted_are_never_landed(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", contact_log=[contact("A")])
+    ingest.stream_contact_ingest(spark, inputs, str(tmp_path / "clean"))
+    finished_task = tmp_path / "killed/landed_contacts/table/_temporary/0/task_1_0000_m_000000"
+    shutil.copytree(tmp_path / "clean/landed_contacts/table", finished_task)
+    assert tuples(ingest.stream_contact_ingest(spark, inputs, str(tmp_path / "killed")), "contact_id") == [(1,)]
+
+
+def test_a_restart_without_new_contacts_still_picks_up_new_accounts(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", loan_accounts=[open_account("A")], contact_log=[contact("A")])
+    assert tuples(zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path)), "call_coverage") == [(0,)]
+    deliver(inputs, "allocations", [held("A")])
+    assert tuples(zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path)), "call_coverage") == [(1,), (1,)]
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     (tmp_path / "contact_log.parquet").mkdir()
     assert contacts.stream_latest_disposition(spark, str(tmp_path)).count() == 0
-    assert contacts.stream_contact_ingest(spark, str(tmp_path)).count() == 0
+    assert ingest.stream_contact_ingest(spark, str(tmp_path)).count() == 0
 
 
 def test_a_late_call_unites_two_bursts(spark, tmp_path):
