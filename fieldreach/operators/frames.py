@@ -1,9 +1,22 @@
-"""Keeping costly column expressions from being evaluated more than once per row."""
+"""Ways to shape a DataFrame that need no shuffle."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a rollup yields its overall total even when there are no rows."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named derived columns fixed before any later filter looks at them.
 

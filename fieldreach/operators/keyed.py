@@ -37,8 +37,3 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     partitioned by the key would be joined in place. Rebalancing makes it take the shuffle.
     """
     return rows.join(per_key.hint("rebalance"), key, "left")
-
-
-def with_blank_row(rows: DataFrame) -> DataFrame:
-    """Add one row of nulls, so that a rollup yields its overall total even when there are no rows."""
-    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

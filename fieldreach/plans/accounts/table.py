@@ -79,6 +79,15 @@ def read_held_accounts(spark: SparkSession, input_dir: str, *extra: str) -> Data
     return with_officer(read_accounts(spark, input_dir, *extra), read_table(spark, input_dir, ALLOCATIONS))
 
 
+def read_managed_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """As ``read_held_accounts``, plus what the roster says of each account's officer."""
+    return with_officer_and_manager(
+        read_accounts(spark, input_dir),
+        read_table(spark, input_dir, ALLOCATIONS),
+        read_table(spark, input_dir, STAFF_ROSTER),
+    )
+
+
 def read_open_accounts(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The open accounts with their activity. Needs neither the risk scrub nor the roster."""
     accounts = read_held_accounts(spark, input_dir).where(is_open())
@@ -87,12 +96,7 @@ def read_open_accounts(spark: SparkSession, input_dir: str, report_date: date =
 
 def build_account_table(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The account table as a plan. Fails at once if one of the six inputs or a needed column is missing."""
-    accounts = with_officer_and_manager(
-        read_accounts(spark, input_dir),
-        read_table(spark, input_dir, ALLOCATIONS),
-        read_table(spark, input_dir, STAFF_ROSTER),
-    )
-    accounts = with_risk(accounts, read_table(spark, input_dir, RISK_SCRUB))
+    accounts = with_risk(read_managed_accounts(spark, input_dir), read_table(spark, input_dir, RISK_SCRUB))
     return with_activity(accounts, read_contacts(spark, input_dir), report_date).select(*COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.functions.dates import parse_day, parse_second_of_day, utc_timestamp
 from fieldreach.jobs import job
-from fieldreach.operators.columns import computed_once
+from fieldreach.operators.frames import computed_once
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
 

@@ -7,7 +7,7 @@ from fieldreach.functions.dates import DAY_LABEL_LENGTH, parse_day_label
 from fieldreach.functions.numbers import parse_amount, parse_count
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
-from fieldreach.operators.columns import computed_once
+from fieldreach.operators.frames import computed_once
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import ACCOUNT_UPDATES
 from fieldreach.sources.tables import read_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
-from fieldreach.operators.columns import computed_once
+from fieldreach.operators.frames import computed_once
 from fieldreach.plans.contacts.log import is_call_or_visit, with_times
 from fieldreach.plans.loads.screening import ACCEPTED, publish_screened
 from fieldreach.sources.schemas import CONTACT_LOG

@@ -1,13 +1,13 @@
 """A check of the inputs' keys, to run before the account table is trusted."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.text import ascii_lower
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.sources import schemas
 from fieldreach.sources.schemas import Table
 from fieldreach.sources.tables import read_table
@@ -46,11 +46,10 @@ def _findings(source: str, known: str) -> Column:
 
 def _stacked_keys(spark: SparkSession, input_dir: str, key_columns: Mapping[str, tuple[Table, str]]) -> DataFrame:
     """The ``key`` of every row of the given tables, with the ``origin`` under which its table is listed."""
-    keys = (
+    return stacked(
         read_table(spark, input_dir, table).select(F.col(key).alias("key"), F.lit(origin).alias("origin"))
         for origin, (table, key) in key_columns.items()
     )
-    return reduce(DataFrame.unionByName, keys)
 
 
 @job

@@ -12,7 +12,7 @@ from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.numbers import finite, finite_sum
 from fieldreach.jobs import job
-from fieldreach.operators.keyed import with_blank_row
+from fieldreach.operators.frames import with_blank_row
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.risk import with_risk
 from fieldreach.plans.accounts.table import is_in_field, is_unpaid, read_held_accounts, read_open_accounts

@@ -5,7 +5,7 @@ since a table that is spread over many files has no order of its own.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cache, partial
 
@@ -16,10 +16,10 @@ from fieldreach import labels
 from fieldreach.functions.numbers import decimal_text
 from fieldreach.plans.reports.headers import header
 from fieldreach.plans.reports.summary import cell
-from fieldreach.sources.schemas import ddl
+from fieldreach.sources.schemas import ddl, quoted
 from fieldreach.storage.delimited import read_csv, write_csv
 from fieldreach.storage.files import Files
-from fieldreach.storage.publish import replacing, write_together
+from fieldreach.storage.publish import Write, replacing, write_together
 
 SHEET_FORMATS = ("parquet", "csv")
 _CONTENTS = "_contents.json"
@@ -87,15 +87,13 @@ def _shown(name: str, kind: str) -> Column:
 
 @cache
 def _read_back(heading: str, kind: str) -> Column:
-    text = F.col(f"`{heading}`")
+    text = F.col(quoted(heading))
     if kind == "string":
         return cell(heading, text=text)
     return cell(heading, text=F.when(text == labels.DASH, text), number=text.try_cast("double"))
 
 
-def book_writes(
-    spark: SparkSession, path: str, sheets: Sequence[Sheet], sheet_format: str
-) -> list[Callable[[], None]]:
+def book_writes(spark: SparkSession, path: str, sheets: Sequence[Sheet], sheet_format: str) -> list[Write]:
     """The independent writes that together make a book at ``path``."""
     if sheet_format not in SHEET_FORMATS:
         raise ValueError(f"sheet_format must be one of {SHEET_FORMATS}, not {sheet_format!r}")

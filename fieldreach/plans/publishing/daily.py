@@ -1,25 +1,22 @@
 """The daily run: from the six inputs to everything that the desk hands out."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE, month_label
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.publishing.book import Book, Sheet, book_writes
-from fieldreach.plans.publishing.extracts import CALL_EXTRACT, VISIT_EXTRACT
+from fieldreach.plans.publishing.extracts import EXTRACTS
+from fieldreach.plans.publishing.message import message_lines, write_message
 from fieldreach.plans.publishing.monthly import monthly_book_name, monthly_sheets
 from fieldreach.plans.reports.summary import SUMMARY_LAYOUTS, heat_scores, summary_cells
-from fieldreach.storage.publish import replacing, write_together
-from fieldreach.storage.scratch import materialize, output_folder, scratch_folder
-
-
-def summary_name(report_date: date) -> str:
-    return f"Coverage Summary {month_label(report_date)}"
+from fieldreach.storage.publish import Write, replacing, write_together
+from fieldreach.storage.scratch import materialize, output_folder
 
 
 @job
@@ -32,40 +29,40 @@ def daily_coverage_run(
 ) -> DataFrame:
     """Publish the monthly book, both extracts and the summary; list the written sheets with their sizes.
 
-    The inputs are checked before anything is written, and are scanned once. Nothing is published until
-    everything has been written, and only the report month's outputs are replaced.
+    The inputs are checked before anything is written. They are scanned once, into the typed account table,
+    which is published as well. Nothing is published until everything has been written, and only the report
+    month's outputs are replaced.
     """
     plan = build_account_table(spark, input_dir, report_date)
+    month = month_label(report_date)
+    table_name, summary_name = f"Account Table {month}", f"Coverage Summary {month}"
+    book_names = [monthly_book_name(report_date), *(extract.book_name(report_date) for extract in EXTRACTS)]
+
     folder = output_folder(spark, output_dir)
-    with scratch_folder(spark) as scratch:
-        table = materialize(plan, f"{scratch}/account_table")
-        books = {monthly_book_name(report_date): monthly_sheets(table, report_date)}
-        for extract in (CALL_EXTRACT, VISIT_EXTRACT):
-            books[extract.book_name(report_date)] = [extract.sheet(extract.select(table))]
-        _publish(spark, folder, books, report_date, sheet_format)
-    return sheet_sizes(spark, folder, books)
+    with replacing(spark, folder, [table_name, summary_name, *book_names]) as stage:
+        table = materialize(plan, f"{stage}/{table_name}")
+        monthly = monthly_sheets(table, report_date)
+        books = [monthly, *([extract.sheet(extract.select(table))] for extract in EXTRACTS)]
+        writes = _summary_writes(monthly, f"{stage}/{summary_name}")
+        for name, sheets in zip(book_names, books):
+            writes += book_writes(spark, f"{stage}/{name}", sheets, sheet_format)
+        write_together(spark, writes)
+    return sheet_sizes(spark, folder, book_names)
 
 
-def _publish(
-    spark: SparkSession, folder: str, books: Mapping[str, Sequence[Sheet]], report_date: date, sheet_format: str
-) -> None:
-    monthly = books[monthly_book_name(report_date)]
+def _summary_writes(monthly: Sequence[Sheet], path: str) -> list[Write]:
     reports = {sheet.title: sheet.rows for sheet in monthly if sheet.title in SUMMARY_LAYOUTS}
-    summary = summary_name(report_date)
-    with replacing(spark, folder, [*books, summary]) as stage:
-        writes = [
-            lambda: summary_cells(reports).write.parquet(f"{stage}/{summary}/tables"),
-            lambda: heat_scores(reports).write.parquet(f"{stage}/{summary}/heat_scores"),
-        ]
-        for name, sheets in books.items():
-            writes += book_writes(spark, f"{stage}/{name}", sheets, sheet_format)
-        write_together(spark, writes)
+    return [
+        lambda: write_message(message_lines(reports), f"{path}/message"),
+        lambda: summary_cells(reports).write.parquet(f"{path}/tables"),
+        lambda: heat_scores(reports).write.parquet(f"{path}/heat_scores"),
+    ]
 
 
 def sheet_sizes(spark: SparkSession, folder: str, book_names: Iterable[str]) -> DataFrame:
     """One row per sheet of the published books, with its rows counted from the files."""
     books = {name: Book(spark, f"{folder}/{name}") for name in book_names}
-    sizes = (
+    return stacked(
         book.read(entry).select(
             F.lit(name).alias("book"),
             F.lit(entry.sheet_no).alias("sheet_no"),
@@ -75,4 +72,3 @@ def sheet_sizes(spark: SparkSession, folder: str, book_names: Iterable[str]) ->
         for name, book in books.items()
         for entry in book.contents
     )
-    return reduce(DataFrame.unionByName, sizes)

@@ -36,6 +36,7 @@ class Extract:
 
 CALL_EXTRACT = Extract(labels.CALL, "call_intensity", "extract_call_01")
 VISIT_EXTRACT = Extract(labels.VISIT, "visit_intensity", "extract_visit_01")
+EXTRACTS = (CALL_EXTRACT, VISIT_EXTRACT)
 
 
 def publish_extract(

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 from html import escape
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE, day_label
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.plans.reports.headers import header
 from fieldreach.plans.reports.summary import HEAT_MEASURES, is_highlighted, read_summary_reports, with_heat
 from fieldreach.storage.publish import replacing
@@ -61,7 +61,12 @@ def _table_rows(table_no: int, title: str, report: DataFrame) -> DataFrame:
 def message_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
     """A piece of HTML for each line of the titled reports. Joined in order, the pieces are the message."""
     tables = (_table_rows(number, title, report) for number, (title, report) in enumerate(reports.items(), start=1))
-    return reduce(DataFrame.unionByName, tables)
+    return stacked(tables)
+
+
+def write_message(lines: DataFrame, path: str) -> None:
+    """Write the ``message_lines`` as one text file. There is a line per zone and bucket, so it is always small."""
+    lines.repartition(1).sortWithinPartitions("table_no", "line_no").select("html").write.text(path)
 
 
 @job
@@ -69,8 +74,8 @@ def summary_message(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the day's two summary tables as HTML text, with total lines marked and the heat map coloured."""
-    pieces = checkpoint(message_lines(read_summary_reports(spark, input_dir, report_date)))
-    lines, name = pieces.orderBy("table_no", "line_no"), f"Coverage Message {day_label(report_date)}"
+    lines = checkpoint(message_lines(read_summary_reports(spark, input_dir, report_date)))
+    name = f"Coverage Message {day_label(report_date)}"
     with replacing(spark, output_folder(spark, output_dir), [name]) as stage:
-        lines.select("html").write.text(f"{stage}/{name}")
+        write_message(lines, f"{stage}/{name}")
     return lines

@@ -1,12 +1,12 @@
 """The monthly book: eight reports and the account table."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldreach.cycle import REPORT_DATE, month_label
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.plans.accounts.table import build_account_table, is_open
 from fieldreach.plans.publishing.book import Sheet, publish_book
 from fieldreach.plans.reports import coverage
@@ -61,7 +61,7 @@ def monthly_book_export(
     with scratch_folder(spark) as scratch:
         sheets = monthly_sheets(materialize(plan, f"{scratch}/account_table"), report_date)
         book = publish_book(spark, folder, monthly_book_name(report_date), sheets, sheet_format)
-    return reduce(DataFrame.unionByName, (book.read_cells(entry) for entry in book.contents if entry.numbered))
+    return stacked(book.read_cells(entry) for entry in book.contents if entry.numbered)
 
 
 @job

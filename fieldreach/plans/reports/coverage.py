@@ -9,13 +9,10 @@ from fieldreach.cycle import REPORT_DATE
 from fieldreach.functions.numbers import half_even
 from fieldreach.jobs import job
 from fieldreach.plans.accounts.activity import with_activity
-from fieldreach.plans.accounts.allocation import with_officer_and_manager
 from fieldreach.plans.accounts.status import read_accounts
-from fieldreach.plans.accounts.table import is_open, is_unpaid, read_open_accounts
+from fieldreach.plans.accounts.table import is_open, is_unpaid, read_managed_accounts, read_open_accounts
 from fieldreach.plans.contacts.log import read_contacts
 from fieldreach.plans.reports.lines import GroupOrder, Layout, coverage_report
-from fieldreach.sources.schemas import ALLOCATIONS, STAFF_ROSTER
-from fieldreach.sources.tables import read_table
 
 BUCKET_ZONE = Layout(("opening_bucket", "zone_name"), day_calls=None, rounding=F.ceil, total_rounding=F.floor)
 ZONE = Layout(("zone_name",))
@@ -89,11 +86,7 @@ def report_officer(spark: SparkSession, input_dir: str, report_date: date = REPO
 @job
 def report_manager(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The headline figures for each manager's officers, with a subtotal per manager."""
-    accounts = with_officer_and_manager(
-        read_accounts(spark, input_dir),
-        read_table(spark, input_dir, ALLOCATIONS),
-        read_table(spark, input_dir, STAFF_ROSTER),
-    ).where(is_open())
+    accounts = read_managed_accounts(spark, input_dir).where(is_open())
     return coverage_report(with_activity(accounts, read_contacts(spark, input_dir), report_date), MANAGER)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.functions.numbers import divide_half_even, half_even, percent
 from fieldreach.jobs import job
-from fieldreach.operators.keyed import with_blank_row
+from fieldreach.operators.frames import with_blank_row
 from fieldreach.plans.accounts.table import read_open_accounts
 
 # The zones that have a column in the disposition report.

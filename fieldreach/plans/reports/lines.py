@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreach.functions.numbers import half_even, percent
-from fieldreach.operators.keyed import sum_per_key, with_blank_row
+from fieldreach.operators.frames import with_blank_row
+from fieldreach.operators.keyed import sum_per_key
 from fieldreach.operators.ordering import number_rows
 from fieldreach.plans.contacts.profile import PREVIOUS_DAY_COUNTS
 
@@ -63,6 +64,11 @@ class Layout:
     long: bool = False
 
 
+def has_keys(keys: Sequence[str]) -> Column:
+    """Whether none of the keys is null. Only then does an account belong on a line of the report."""
+    return reduce(and_, (F.col(key).isNotNull() for key in keys))
+
+
 def tally(accounts: DataFrame, *keys: str) -> DataFrame:
     """Count the accounts and sum their measures within the keys."""
     return sum_per_key(accounts.withColumn("accounts", F.lit(1)).select(*keys, *MEASURES), keys)
@@ -88,11 +94,10 @@ def _report(cells: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:
 
 def _rolled_up(cells: DataFrame, keys: Sequence[str], per: Sequence[str]) -> DataFrame:
     """One row per line. A key is null exactly on the lines that total over it."""
-    listed = reduce(and_, (F.col(key).isNotNull() for key in keys))
     levels = [[*per, *keys[:depth]] for depth in range(len(keys) + 1)]
     return (
         (cells if per else with_blank_row(cells))
-        .withColumn("listed", listed)
+        .withColumn("listed", has_keys(keys))
         .groupingSets(levels, *per, *keys)
         .agg((F.grouping(keys[0]) == 1).alias("is_grand_total"), *_line_sums())
         .where(F.col("is_grand_total") | (F.col("details") > 0))

@@ -5,13 +5,13 @@ Both are finished reports, with at most a line per zone and bucket however large
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.plans.accounts.table import read_open_accounts
 from fieldreach.plans.reports.coverage import ZONE, ZONE_BUCKET
 from fieldreach.plans.reports.headers import header
@@ -61,9 +61,8 @@ def with_heat(report: DataFrame) -> DataFrame:
     return report.withColumn("is_last", is_last).withColumn("heat", F.struct(*map(heat, HEAT_MEASURES)))
 
 
-def _stacked(reports: Mapping[str, DataFrame], reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    titled = (reshape(report).select(F.lit(title).alias("title"), "*") for title, report in reports.items())
-    return reduce(DataFrame.unionByName, titled)
+def _under_titles(reports: Mapping[str, DataFrame], reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return stacked(reshape(report).select(F.lit(title).alias("title"), "*") for title, report in reports.items())
 
 
 def summary_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,7 +75,7 @@ def summary_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
         ]
         return report.select("line_no", F.inline(F.array(*cells)), is_highlighted().alias("highlighted"))
 
-    return _stacked(reports, cells_of)
+    return _under_titles(reports, cells_of)
 
 
 def heat_scores(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +93,7 @@ def heat_scores(reports: Mapping[str, DataFrame]) -> DataFrame:
     def scores_of(report: DataFrame) -> DataFrame:
         return with_heat(report).where(~F.col("is_last")).select("line_no", F.inline(F.array(*scores)))
 
-    return _stacked(reports, scores_of)
+    return _under_titles(reports, scores_of)
 
 
 def read_summary_reports(spark: SparkSession, input_dir: str, report_date: date) -> dict[str, DataFrame]:

@@ -1,32 +1,149 @@
-"""Daily text exports, found by the date that ends their name."""
+"""The desk's sheets as it saves them: comma-separated text under their own titles and headers."""
 
+from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldreach.cycle import day_label
-from fieldreach.sources.schemas import Table, ddl
+from fieldreach.sources import schemas
+from fieldreach.sources.schemas import Table, ddl, quoted
 from fieldreach.sources.tables import InputError, require_columns
 from fieldreach.storage.delimited import read_csv
 from fieldreach.storage.files import Files
 
+# Spark counts a task's rows in the lower 33 bits of monotonically_increasing_id.
+_ROWS_PER_TASK = 2**33
 
-def find_export(spark: SparkSession, export_dir: str, title: str, day: date) -> str:
-    """The path of the file or folder ``<title> 05-Feb-2025``, with or without ``.csv``."""
+
+@dataclass(frozen=True)
+class Export:
+    """How an input table arrives as text.
+
+    Attributes:
+        table: The table whose core columns the export holds.
+        title: The name of its file or folder.
+        headers: The desk's header for each column. The column's own name is accepted too.
+        dated: Whether there is one for every day, with the day after the title.
+        position: A column that the export does not hold, because it is the row's place in the export.
+    """
+
+    table: Table
+    title: str
+    headers: dict[str, str]
+    dated: bool = False
+    position: str | None = None
+
+
+ACCOUNT_EXPORT = Export(
+    schemas.LOAN_ACCOUNTS,
+    "Account Export",
+    headers={
+        "application_no": "ApplicationNo",
+        "nbfc": "Nbfc",
+        "dpd_bucket": "DpdBucket",
+        "opening_pos": "OpeningPos",
+        "paid_emi_count": "NoOfPaidEmiInCurrentMonth",
+        "city": "City",
+        "state_name": "State",
+        "zone_name": "Zone",
+    },
+    dated=True,
+)
+CONTACT_EXPORT = Export(
+    schemas.CONTACT_LOG,
+    "Contact Export",
+    headers={
+        "application_id": "Application Id",
+        "customer_name": "Name",
+        "contact_date": "Date Of Call Or Visit",
+        "contact_time": "Time of Call/Visit",
+        "feedback_type": "Feedback Type",
+        "disposition": "Disposition",
+        "ptp_date": "Ptp Date",
+    },
+    dated=True,
+    position="contact_id",
+)
+ALLOCATION_SHEET = Export(
+    schemas.ALLOCATIONS,
+    "Allocation Sheet",
+    headers={
+        "application_no": "ApplicationNo",
+        "officer_name": "Officer Name",
+        "officer_mobile": "Officer mobile",
+        "officer_emp_id": "Officer EMP ID",
+        "cluster_name": "Cluster",
+        "allocation_logic": "Allocation Logic",
+        "allocation_status": "Allocation Status",
+    },
+    position="row_no",
+)
+RISK_SHEET = Export(
+    schemas.RISK_SCRUB,
+    "Risk Scrub",
+    headers={"loan_acc_no": "loanaccno", "prediction": "Prediction"},
+    position="row_no",
+)
+ROSTER_SHEET = Export(
+    schemas.STAFF_ROSTER,
+    "Staff Roster",
+    headers={"employee_id": "Employee Id", "job_role": "Job Role", "reports_to": "Reports To"},
+    position="row_no",
+)
+DELINQUENCY_SHEET = Export(
+    schemas.DELINQUENCY_BASE,
+    "Delinquency Base",
+    headers={"application_no": "ApplicationNo", "pending_emi_count": "PendingEmiCount"},
+)
+EXPORTS = (ACCOUNT_EXPORT, CONTACT_EXPORT, ALLOCATION_SHEET, RISK_SHEET, ROSTER_SHEET, DELINQUENCY_SHEET)
+
+
+def export_name(export: Export, day: date) -> str:
+    """The export's name on a report date: ``Account Export 05-Feb-2025``, or just ``Staff Roster``."""
+    return f"{export.title} {day_label(day)}" if export.dated else export.title
+
+
+def find_export(spark: SparkSession, export_dir: str, export: Export, day: date) -> str:
+    """The path of the export's file or folder, whose name may end in ``.csv``."""
     files = Files(spark)
-    name = f"{export_dir}/{title} {day_label(day)}"
+    name = f"{export_dir}/{export_name(export, day)}"
     for path in (name, f"{name}.csv"):
-        if files.exists(path):
+        if files.exists(path) and files.any_file(path):
             return path
     raise InputError(f"the export {name} is missing")
 
 
-def read_export(spark: SparkSession, path: str, table: Table, *extra: str) -> DataFrame:
-    """Read a table's columns from comma-separated text, with their declared types.
+def read_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """Read the core columns of the export's table, with their declared types.
 
-    Columns are found by their header, so the export may order them freely and carry any others.
+    Columns are found by their header, so the export may order them freely and carry any others. A cell may
+    hold line breaks, so each file is read by one task: a large export should be a folder of many.
     """
-    columns = table.columns(*extra)
-    header = read_csv(spark, path).columns
-    require_columns(path, header, columns)
-    return read_csv(spark, path, ddl({name: columns.get(name, "string") for name in header})).select(*columns)
+    as_text = read_csv(spark, path)
+    found = as_text.columns
+    headers = {name: name if name in found else header for name, header in export.headers.items()}
+    require_columns(path, found, headers.values())
+
+    types = dict.fromkeys(found, "string") | {header: export.table.core[name] for name, header in headers.items()}
+    # Several files must agree on their header. A single one may have stray columns, nameless or named alike.
+    rows = read_csv(spark, path, ddl(types), check_headers=len(as_text.inputFiles()) > 1)
+    values = [F.col(quoted(header)).alias(name) for name, header in headers.items()]
+    if export.position is None:
+        return rows.select(*values)
+
+    row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    position = F.col("file_no") * _ROWS_PER_TASK + F.col("row_in_task") + 1
+    return (
+        rows.select(*values, "_metadata.file_name", row_in_task.alias("row_in_task"))
+        .join(_numbered_files(rows), "file_name")
+        .select(position.alias(export.position), *headers)
+    )
+
+
+def _numbered_files(rows: DataFrame) -> DataFrame:
+    """The files behind the rows, in order of name. Positions rise from file to file, and may leave gaps there."""
+    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
+    return rows.sparkSession.createDataFrame(pa.table({"file_name": names, "file_no": range(len(names))}))

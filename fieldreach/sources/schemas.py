@@ -25,9 +25,14 @@ class Table:
         return self.core | {name: self.extra[name] for name in extra}
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, whatever spaces, dots or backticks it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: dict[str, str]) -> str:
     """Columns and types as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 # The account base on the report date. application_no is unique and never null.

@@ -22,13 +22,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read the files, failing on a header that differs from the schema or a cell that is not of its type.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, check_headers: bool = True) -> DataFrame:
+    """Read the files, failing on a cell that is not of its type and on a header that differs from the schema.
 
-    Without a schema, the columns are those of the first header and hold text.
+    Without a schema, the columns are those of the first header and hold text. Without ``check_headers``, the
+    schema is applied by position.
     """
     # With a null marker that no cell holds, a bare empty cell is still null but a quoted one is not.
     reader = spark.read.options(
-        **_DIALECT, nullValue=uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, nullValue=uuid4().hex, multiLine=True, enforceSchema=not check_headers, mode="FAILFAST"
     )
     return reader.csv(path, schema=schema)

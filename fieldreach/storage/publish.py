@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 REPLACED = "_replaced"
 _WRITES_AT_ONCE = 8
 
+# A write that is ready to run, but has not started yet.
+Write = Callable[[], None]
+
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
@@ -64,7 +67,7 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
     rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(path)
 
 
-def write_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
+def write_together(spark: SparkSession, writes: Iterable[Write]) -> None:
     """Submit independent writes side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]

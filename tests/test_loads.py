@@ -3,15 +3,18 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from fieldreach.cycle import REPORT_DATE
+from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.loads import (
-    account_base,
     account_updates,
     allocations,
     base_merge,
     contact_log,
     key_audit,
     profile_merge,
+    text_exports,
 )
+from fieldreach.sources.exports import EXPORTS, export_name
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import InputError
 from fieldreach.storage.delimited import write_csv
@@ -57,7 +60,7 @@ def test_the_export_of_the_report_date_is_loaded_exactly(spark, tmp_path):
     write_csv(accounts.repartition(3), str(tmp_path / "Account Export 05-Feb-2025"))
 
     def load(day):
-        return account_base.load_account_export(spark, str(tmp_path), date(2025, 2, day), str(tmp_path / "out"))
+        return text_exports.load_account_export(spark, str(tmp_path), date(2025, 2, day), str(tmp_path / "out"))
 
     load(4)
     loaded = load(5)
@@ -67,6 +70,23 @@ def test_the_export_of_the_report_date_is_loaded_exactly(spark, tmp_path):
     assert tuples(loaded.select("export_day").distinct()) == [(date(2025, 2, 5),)]
 
 
+def test_the_desks_exports_give_the_same_account_table_and_load_only_all_together(spark, messy_dir, tmp_path):
+    exports, inputs = str(tmp_path / "exports"), tmp_path / "inputs"
+    for export in EXPORTS:
+        with pytest.raises(InputError, match=export.title):
+            text_exports.load_desk_exports(spark, exports, REPORT_DATE, str(inputs))
+        rows = spark.read.parquet(f"{messy_dir}/{export.table.file_name}")
+        if export.position:
+            rows = rows.repartitionByRange(3, export.position).sortWithinPartitions(export.position)
+        as_saved = rows.select(*export.headers).toDF(*export.headers.values())
+        write_csv(as_saved, f"{exports}/{export_name(export, REPORT_DATE)}")
+    assert not inputs.exists()
+
+    counts = dict(tuples(text_exports.load_desk_exports(spark, exports, REPORT_DATE, str(inputs))))
+    assert counts == {name: len(rows) for name, rows in messy_tables(seed=1).items() if name != "account_updates"}
+    assert_matches_sql(build_account_table(spark, str(inputs)), "account_table", messy_dir)
+
+
 def test_contacts_are_stored_by_day_or_quarantined_raw_and_a_rerun_adds_none(spark, tmp_path):
     log = [
         contact("A", "01-Feb-2025", time="noon"),

@@ -25,12 +25,14 @@ from tests.support import (
 )
 
 MONTHLY_BOOK = "Monthly Collection Coverage Feb-2025"
-FEBRUARY = [
-    "Coverage Summary Feb-2025",
-    MONTHLY_BOOK,
-    "Zero and One Call Intensity Feb-2025",
-    "Zero and One Visit Intensity Feb-2025",
-]
+BOOKS = [MONTHLY_BOOK, "Zero and One Call Intensity Feb-2025", "Zero and One Visit Intensity Feb-2025"]
+ACCOUNT_TABLE, SUMMARY = "Account Table Feb-2025", "Coverage Summary Feb-2025"
+FEBRUARY = [ACCOUNT_TABLE, SUMMARY, *BOOKS]
+
+
+def html_body(folder):
+    (file,) = folder.glob("part-*")
+    return ElementTree.fromstring(f"<body>{file.read_text(encoding='utf-8')}</body>")
 
 
 @pytest.mark.parametrize(
@@ -53,13 +55,15 @@ def test_the_daily_run_writes_each_query_into_its_sheet(spark, messy_dir, tmp_pa
     assert visible(tmp_path) == FEBRUARY
     assert visible(tmp_path / MONTHLY_BOOK)[::8] == ["01 Bucket and Zone Level", "09 Feb-2025 Data"]
 
-    for name in FEBRUARY[1:]:
+    for name in BOOKS:
         published = book.Book(spark, str(tmp_path / name))
         for entry in published.contents:
             expected = spark.createDataFrame(run_sql(statement(entry.query_name), messy_dir))
             assert_same_rows(published.read(entry), book.for_readers(expected))
     for part in ("tables", "heat_scores"):
-        assert_matches_sql(spark.read.parquet(str(tmp_path / FEBRUARY[0] / part)), f"summary_{part}", messy_dir)
+        assert_matches_sql(spark.read.parquet(str(tmp_path / SUMMARY / part)), f"summary_{part}", messy_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / ACCOUNT_TABLE)), "account_table", messy_dir)
+    assert len(html_body(tmp_path / SUMMARY / "message").findall("table")) == 2
 
 
 def test_a_stopped_run_changes_nothing_and_a_rerun_replaces_only_its_month(spark, empty_dir, tmp_path):
@@ -152,8 +156,7 @@ def test_the_message_is_well_formed_and_escapes_the_data(spark, tmp_path):
         contact_log=[contact("B")],
     )
     message.summary_message(spark, inputs, output_dir=str(tmp_path))
-    parts = sorted((tmp_path / "Coverage Message 05-Feb-2025").glob("part-*"))
-    body = ElementTree.fromstring(f"<body>{''.join(part.read_text() for part in parts)}</body>")
+    body = html_body(tmp_path / "Coverage Message 05-Feb-2025")
     assert [title.text for title in body.iter("h3")] == ["Zone Level", "Zone and Bucket Level"]
     assert [len(table) for table in body.iter("table")] == [4, 6]
 

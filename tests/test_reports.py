@@ -3,9 +3,10 @@ from dataclasses import replace
 import pyarrow as pa
 import pytest
 
-from fieldreach.plans.reports import coverage, disposition, summary
+from fieldreach.plans.reports import coverage, disposition, reconciliation, summary
 from fieldreach.plans.reports.lines import MEASURES, coverage_report, report_from_tally, tally
-from tests.support import assert_matches_sql, assert_same_rows, columns_frame, settings, tuples
+from fieldreach.statements import statement
+from tests.support import assert_matches_sql, assert_same_rows, columns_frame, run_sql, settings, tuples
 
 
 @pytest.mark.parametrize(
@@ -23,6 +24,7 @@ from tests.support import assert_matches_sql, assert_same_rows, columns_frame, s
         coverage.report_manager,
         disposition.report_disposition,
         disposition.disposition_shares_balanced,
+        reconciliation.report_reconciliation,
         summary.summary_tables,
         summary.summary_heat_scores,
     ],
@@ -31,6 +33,12 @@ def test_matches_sql(spark, query, input_dir):
     assert_matches_sql(query(spark, input_dir), query.__name__, input_dir)
 
 
+def test_the_reconciliation_explains_each_reports_grand_total(spark, messy_dir):
+    for report, listed in tuples(reconciliation.report_reconciliation(spark, messy_dir), "report", "listed_accounts"):
+        grand_total = run_sql(statement(report), messy_dir).sort_by("line_no").to_pylist()[-1]
+        assert listed == grand_total["accounts"]
+
+
 def accounts_frame(spark, rows):
     defaults = dict.fromkeys(MEASURES, 0) | {"zone_name": "East", "opening_bucket": 0}
     return spark.createDataFrame(pa.Table.from_pylist([defaults | row for row in rows]))

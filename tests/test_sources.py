@@ -3,10 +3,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from fieldreach.sources.exports import find_export, read_export
+from fieldreach.sources.exports import ACCOUNT_EXPORT, DELINQUENCY_SHEET, RISK_SHEET, find_export, read_export
 from fieldreach.sources.schemas import LOAN_ACCOUNTS, RISK_SCRUB
 from fieldreach.sources.tables import InputError, read_table, stream_table
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, settings, tuples
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -39,29 +39,60 @@ def test_a_needed_column_may_be_a_partition_folder(spark, tmp_path):
 
 
 def test_an_export_is_found_by_its_date(spark, tmp_path):
-    (tmp_path / "Scrub 04-Feb-2025.csv").touch()
-    (tmp_path / "Scrub 05-Feb-2025").mkdir()
-    assert find_export(spark, str(tmp_path), "Scrub", date(2025, 2, 4)).endswith("/Scrub 04-Feb-2025.csv")
-    assert find_export(spark, str(tmp_path), "Scrub", date(2025, 2, 5)).endswith("/Scrub 05-Feb-2025")
-    with pytest.raises(InputError, match="06-Feb-2025"):
-        find_export(spark, str(tmp_path), "Scrub", date(2025, 2, 6))
+    def find(day):
+        return find_export(spark, str(tmp_path), ACCOUNT_EXPORT, date(2025, 2, day))
 
+    (tmp_path / "Account Export 04-Feb-2025.csv").touch()
+    for day in (5, 6):
+        (tmp_path / f"Account Export 0{day}-Feb-2025").mkdir()
+    (tmp_path / "Account Export 05-Feb-2025" / "part-0.csv").touch()
+    assert find(4).endswith("/Account Export 04-Feb-2025.csv")
+    assert find(5).endswith("/Account Export 05-Feb-2025")
+    for empty_or_absent in (6, 7):
+        with pytest.raises(InputError, match=f"0{empty_or_absent}-Feb-2025"):
+            find(empty_or_absent)
 
-def test_export_columns_are_matched_by_header(spark, tmp_path):
+
+def test_export_columns_are_matched_by_the_desks_header_or_their_own_name(spark, tmp_path):
     export = tmp_path / "scrub.csv"
-    export.write_bytes(b'prediction,a.note,loan_acc_no,row_no\r\nL1,"x,\r\n""y""",A,1\r\n"",z,,2\r\n')
-    assert tuples(read_export(spark, str(export), RISK_SCRUB)) == [(1, "A", "L1"), (2, None, "")]
+    export.write_bytes(b'\xef\xbb\xbfPrediction,a.note,loan_acc_no\r\nL1,"x,\r\n""y""",A\r\n"",z,\r\n')
+    assert tuples(read_export(spark, str(export), RISK_SHEET)) == [(1, "A", "L1"), (2, None, "")]
+
+
+def test_positions_follow_the_order_of_the_files_whatever_their_size(spark, tmp_path):
+    sizes = {"part 1 é%.csv": 2, "part 2.csv": 300, "part 3 +&.csv": 1, "part 4.csv": 0, "part 5.csv": 20}
+    accounts = {name: [f"{name} {row:03d}" for row in range(size)] for name, size in sizes.items()}
+    for name, numbers in accounts.items():
+        lines = ["loanaccno,Prediction", *(f"{number},L1" for number in numbers)]
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+        positions, numbers = zip(*tuples(read_export(spark, str(tmp_path), RISK_SHEET), "row_no", "loan_acc_no"))
+    assert list(numbers) == sum(accounts.values(), [])
+    assert len(set(positions)) == len(positions)
 
 
 def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):
     export = tmp_path / "scrub.csv"
-    export.write_text("row_no,loan_acc_no\n1,A\n")
-    with pytest.raises(InputError, match="prediction"):
-        read_export(spark, str(export), RISK_SCRUB)
+    export.write_text("loanaccno\nA\n")
+    with pytest.raises(InputError, match="Prediction"):
+        read_export(spark, str(export), RISK_SHEET)
 
 
 def test_an_export_cell_of_the_wrong_type_is_an_error_not_a_null(spark, tmp_path):
-    export = tmp_path / "scrub.csv"
-    export.write_text("row_no,loan_acc_no,prediction\nfirst,A,L1\n")
+    export = tmp_path / "delinquency.csv"
+    export.write_text("ApplicationNo,PendingEmiCount\nA,none\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_export(spark, str(export), RISK_SCRUB).collect()
+        read_export(spark, str(export), DELINQUENCY_SHEET).collect()
+
+
+def test_stray_columns_without_a_header_of_their_own_are_ignored(spark, tmp_path):
+    export = tmp_path / "delinquency.csv"
+    export.write_text("ApplicationNo,,Note,Note,PendingEmiCount\nA,stray,x,y,2\n")
+    assert tuples(read_export(spark, str(export), DELINQUENCY_SHEET)) == [("A", 2)]
+
+
+def test_files_of_one_export_that_order_their_columns_differently_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("loanaccno,Prediction\nA,L1\n")
+    (tmp_path / "2.csv").write_text("Prediction,loanaccno\nL1,B\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_export(spark, str(tmp_path), RISK_SHEET).collect()
