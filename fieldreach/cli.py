@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "pace" in parameters:
         arguments["pace"] = Pace(options.files_per_batch, options.every)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fieldreach").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
         result = options.function(spark, **arguments)

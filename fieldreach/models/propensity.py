@@ -95,7 +95,7 @@ def _with_risk_and_activity(accounts: DataFrame, input_dir: str) -> DataFrame:
 
 @job
 def payment_propensity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn which accounts pay within the cycle and score every account; a fifth are held out to judge by."""
+    """Learn which accounts pay within the cycle and score every account; a fifth are held out to check it by."""
     accounts = read_table(spark, input_dir, LOAN_ACCOUNTS, *BASE_EXTRAS)
     return score_payment(_with_risk_and_activity(accounts, input_dir))
 

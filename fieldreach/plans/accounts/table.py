@@ -62,10 +62,12 @@ COLUMNS = (
 
 
 def is_unpaid() -> Column:
+    """Whether the final status is Unpaid, after the delinquency base has had its say."""
     return F.col("status") == labels.UNPAID
 
 
 def is_in_field() -> Column:
+    """Whether an officer or a manager holds the account, rather than an agency or nobody."""
     return F.col("field_allocation") == labels.YES
 
 

@@ -43,18 +43,22 @@ def readable(contacts: DataFrame, *times: str) -> DataFrame:
 
 
 def is_call() -> Column:
+    """Whether the contact is a call, by the dialer or by hand."""
     return F.col("feedback_type") == labels.CALL
 
 
 def is_visit() -> Column:
+    """Whether the contact is a visit."""
     return F.col("feedback_type") == labels.VISIT
 
 
 def is_call_or_visit() -> Column:
+    """Whether the contact counts towards coverage; text messages and mistyped channels do not."""
     return F.col("feedback_type").isin(labels.CALL, labels.VISIT)
 
 
 def is_connected() -> Column:
+    """Whether the dialer got through."""
     return F.col("disposition") == labels.CONNECTED
 
 

@@ -32,19 +32,32 @@ def _add_up(profiles: DataFrame) -> DataFrame:
     return _counts_and_last_contact(profiles, (F.sum(name).alias(name) for name in CYCLE_COUNTS))
 
 
+def _unread(contacts: DataFrame, table: RunningTable) -> DataFrame:
+    """A batch is named after the instant before which it ends, so the table knows how far it has read."""
+    if not table.batches:
+        return contacts
+    return contacts.where(F.col("received_at") >= datetime.fromisoformat(table.batches[-1]))
+
+
+def _batch_ends(unread: DataFrame, cutoffs: Iterable[datetime]) -> list[datetime]:
+    """The cutoffs that fall among the unread rows, then their end. Beyond that end, rows may still come."""
+    arrival = F.unix_micros("received_at")
+    span = unread.agg(F.min(arrival), F.max(arrival) + 1).first()
+    if span[0] is None:
+        return []
+    start, end = (_EPOCH + timedelta(microseconds=micros) for micros in span)
+    return [*sorted(cutoff for cutoff in cutoffs if start < cutoff < end), end]
+
+
 def merge_arrivals(contacts: DataFrame, cutoffs: Iterable[datetime], path: str) -> DataFrame:
-    """Bring the profile at ``path`` up to each cutoff of ``received_at`` in turn, and return it.
+    """Merge the rows that arrived since the last merge into the profile at ``path``, and return the profile.
 
-    A batch runs from the previous cutoff to just before its own and is named after it. So the table knows
-    how far it has read, and a cutoff that it has already passed is skipped.
+    They are split into batches at the cutoffs of ``received_at``, and a stopped run resumes at the first batch
+    that is missing. Every scan is filtered on that column, so Parquet skips what has been merged before.
     """
     table = RunningTable(contacts.sparkSession, path, _profile(contacts).schema, _add_up)
-    received = F.col("received_at")
-    for cutoff in sorted(cutoffs):
-        reached = datetime.fromisoformat(table.batches[-1]) if table.batches else None
-        if reached is None or cutoff > reached:
-            unread = contacts if reached is None else contacts.where(received >= reached)
-            table.merge(cutoff.isoformat(), _profile(unread.where(received < cutoff)))
+    for end in _batch_ends(_unread(contacts, table), cutoffs):
+        table.merge(end.isoformat(), _profile(_unread(contacts, table).where(F.col("received_at") < end)))
     return table.read().select(
         "application_id",
         *CYCLE_COUNTS,
@@ -63,11 +76,6 @@ def contact_profile_merge(
     since. The log is expected to grow in order of ``received_at``.
     """
     contacts = read_contacts(spark, input_dir, "received_at")
-    last_arrival = contacts.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    cutoffs = []
-    if last_arrival is not None:
-        # The profile never claims to have read beyond the log's end, where rows may still come.
-        end = _EPOCH + timedelta(microseconds=last_arrival + 1)
-        midnight = datetime.combine(report_date, time(), timezone.utc)
-        cutoffs = [end, *(min(midnight - timedelta(days=back), end) for back in range(3))]
+    midnight = datetime.combine(report_date, time(), timezone.utc)
+    cutoffs = [midnight - timedelta(days=back) for back in (2, 1, 0)]
     return merge_arrivals(contacts, cutoffs, f"{output_folder(spark, output_dir)}/contact_profile")

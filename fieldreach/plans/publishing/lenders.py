@@ -18,6 +18,7 @@ ZONE_REPORT = "zone_report"
 
 
 def packs_name(report_date: date) -> str:
+    """The folder that holds all packs of the report month."""
     return f"Lender Packs {month_label(report_date)}"
 
 

@@ -26,6 +26,7 @@ _PLACE_SHEETS = (
 
 
 def monthly_book_name(report_date: date) -> str:
+    """Named by month, so each day's edition replaces the one before."""
     return f"Monthly Collection Coverage {month_label(report_date)}"
 
 

@@ -30,6 +30,7 @@ Rounding = Callable[[Column], Column]
 
 
 def one_decimal(value: Column) -> Column:
+    """How the reports round unless their layout says otherwise."""
     return half_even(value, 1)
 
 

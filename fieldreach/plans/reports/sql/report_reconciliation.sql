@@ -1,7 +1,7 @@
 WITH reports(report) AS (
     VALUES ('report_zone'), ('report_bucket_zone'), ('report_zone_bucket'), ('report_state_bucket'),
         ('report_officer'), ('report_manager')
-), judged AS (
+), marked AS (
     SELECT report, application_no, opening_pos,
         CASE report
             WHEN 'report_zone' THEN zone_name IS NOT NULL
@@ -16,5 +16,5 @@ SELECT report, count(application_no) AS open_accounts,
     count(application_no) FILTER (listed) AS listed_accounts,
     count(application_no) FILTER (NOT listed) AS unlisted_accounts,
     coalesce(sum(opening_pos) FILTER (NOT listed AND isfinite(opening_pos)), 0) AS unlisted_principal
-FROM judged
+FROM marked
 GROUP BY report

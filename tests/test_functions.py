@@ -1,5 +1,7 @@
 import math
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
 from fractions import Fraction
 
 import numpy as np
@@ -35,6 +37,37 @@ def test_every_date_form_is_read_and_all_else_is_null(either_mode):
     check(either_mode, dates.parse_day, cases)
 
 
+def typos(*texts):
+    """The texts with one character dropped, replaced or added, in every way. These slips are made up for the test."""
+    strays = ["", *"01239 -/:.+Tax\n\t\0é٣"]
+    edits = ((text[:at], text[at + cut :]) for text in texts for at in range(len(text) + 1) for cut in (0, 1))
+    return sorted({before + stray + after for before, after in edits for stray in strays})
+
+
+def read_strictly(entry, *forms):
+    """The entry in the first form that fits it exactly, by Python's own calendar."""
+    entry = entry.strip(" ")
+    for form in forms:
+        shape = re.sub("%[dmHMS]", "[0-9]{2}", form).replace("%Y", "[0-9]{4}").replace("%b", "[A-Za-z]{3}")
+        with suppress(ValueError):
+            if re.fullmatch(shape, entry) and (moment := datetime.strptime(entry, form)).year >= 1900:
+                return moment
+    return None
+
+
+def test_mistyped_dates_are_read_as_python_reads_them(spark):
+    forms = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%d-%b-%Y", "%m/%d/%Y", "%d/%m/%Y")
+    entries = typos("2024-02-29", "1900-10-31 23:59:10", "30-Jun-2025", "12/11/2025", "13/02/1999")
+    moments = {entry: read_strictly(entry, *forms) for entry in entries}
+    check(spark, dates.parse_day, {entry: moment and moment.date() for entry, moment in moments.items()})
+
+
+def test_mistyped_times_are_read_as_python_reads_them(spark):
+    moments = {entry: read_strictly(entry, "%H:%M:%S", "%H:%M") for entry in typos("23:59:10", "09:30")}
+    seconds = {entry: moment and (moment - datetime(1900, 1, 1)).seconds for entry, moment in moments.items()}
+    check(spark, dates.parse_second_of_day, seconds)
+
+
 def test_a_day_label_reads_back_on_every_day_of_a_leap_year(spark):
     year = days_between(date(2024, 1, 1), date(2024, 12, 31))
     check(spark, dates.parse_day_label, {day_label(day): day for day in year} | {"2024-01-01": None})
