@@ -11,6 +11,8 @@ from fieldreach.storage.scratch import checkpoint
 
 SEGMENTS = 4
 RATES = ("call_rate", "visit_rate", "repeat_rate")
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+_STARTS = 3
 
 
 def segment_officers(accounts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -36,7 +38,9 @@ def segment_officers(accounts: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
     as_vector = VectorAssembler(inputCols=list(RATES), outputCol="features").transform
     # The default block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, weightCol="count", solver="row", seed=0).fit(as_vector(points))
+    learner = KMeans(k=segments, weightCol="count", solver="row")
+    fitted = (learner.fit(as_vector(points), {learner.seed: seed}) for seed in range(_STARTS))
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment_no = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")

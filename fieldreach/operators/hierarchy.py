@@ -16,7 +16,7 @@ def walk_to_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     In every pass an unfinished walk takes over the whole path of the node it has got to, doubling its
     length, so a hierarchy of depth d takes about log2(d) joins. A row holds one path, never a node's
-    descendants.
+    descendants, and where many walks get to the same node, adaptive execution splits the join.
     """
     walks = checkpoint(
         nodes.select(

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldreach.sources.schemas import Table, ddl
 from fieldreach.storage.files import Files
 
+# By default a stream passes over a file that is dated more than a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class InputError(ValueError):
     """An input is missing, or lacks a column that the job needs."""
@@ -33,7 +36,8 @@ def stream_table(spark: SparkSession, input_dir: str, table: Table, *extra: str,
     _check_table(spark, f"{input_dir}/{table.file_name}", columns, may_be_empty=True)
     # As a one-name pattern, the path may be a single file; a plain path would have to be a folder.
     pattern = f"{input_dir}/{{{table.file_name}}}"
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(ddl(columns)).parquet(pattern)
 
 
 def _check_table(spark: SparkSession, path: str, columns: Iterable[str], may_be_empty: bool) -> None:

@@ -5,7 +5,7 @@ WITH calls AS (
     WHERE feedback_type = 'Call' AND application_id IS NOT NULL AND contact_ts IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (silence > INTERVAL 30 MINUTE)
+    SELECT *, sum(if(silence > INTERVAL 30 MINUTE, 1, 0))
         OVER (PARTITION BY application_id ORDER BY contact_ts) AS burst
     FROM calls
 )

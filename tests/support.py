@@ -42,10 +42,12 @@ def arrow_table(name, rows):
 
 
 def deliver(folder, name, rows):
-    """Add one file of rows to a table of the input folder."""
+    """Add one file of rows to a table of the input folder. A running stream never sees it half-written."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+    unfinished = table_dir / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table_dir / f"part-{len(visible(table_dir)):03d}.parquet")
 
 
 def write_inputs(folder, **tables):

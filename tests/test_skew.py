@@ -128,3 +128,12 @@ def test_a_busy_account_and_a_much_repeated_row_are_spread(busiest_task, busy_ac
 def test_a_busy_officer_and_a_dominant_lender_are_spread(busiest_task, busy_officer, name):
     input_dir, hot_rows = busy_officer
     assert busiest_task(all_jobs()[name], input_dir) < hot_rows / 2
+
+
+@pytest.mark.parametrize("name", ["management_chain", "team_coverage_rollup"])
+def test_a_manager_of_nearly_everyone_is_spread(busiest_task, sample_dir, tmp_path, name):
+    chiefs = [{"employee_id": "deputy", "reports_to_id": "head"}, {"employee_id": "head"}]
+    staff = [{"employee_id": f"E{number}", "reports_to_id": "deputy"} for number in range(12_000)]
+    roster = [row | {"row_no": number} for number, row in enumerate(chiefs + staff)]
+    lopsided(sample_dir, tmp_path, staff_roster=lambda rows: roster)
+    assert busiest_task(all_jobs()[name], str(tmp_path)) < len(staff) / 2

@@ -1,5 +1,8 @@
+import os
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from time import monotonic, sleep
 
 import pytest
 
@@ -115,6 +118,38 @@ def test_a_restart_without_new_contacts_still_picks_up_new_accounts(spark, tmp_p
     assert tuples(zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path)), "call_coverage") == [(1,), (1,)]
 
 
+def test_a_file_that_was_written_weeks_before_it_is_delivered_still_counts(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", contact_log=[contact("A")])
+    ingest.stream_contact_ingest(spark, inputs, str(tmp_path))
+    deliver(inputs, "contact_log", [contact("B", contact_id=2)])
+    late_file = tmp_path / "in/contact_log.parquet/part-001.parquet"
+    a_month_ago = late_file.stat().st_mtime - 30 * 24 * 3600
+    os.utime(late_file, (a_month_ago, a_month_ago))
+    assert tuples(ingest.stream_contact_ingest(spark, inputs, str(tmp_path)), "application_id") == [("A",), ("B",)]
+
+
+def test_a_running_stream_can_be_read_as_files_arrive(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", contact_log=[contact("A", disposition="Call Back")])
+
+    def wait_for(disposition):
+        deadline = monotonic() + 120
+        while tuples(contacts.read_live_feedback(spark, str(tmp_path)), "disposition") != [(disposition,)]:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(contacts.stream_latest_disposition, spark, inputs, str(tmp_path), Pace(every="1 second"))
+        try:
+            wait_for("Call Back")
+            deliver(inputs, "contact_log", [contact("A", "2025-02-02", contact_id=2, disposition="Dispute")])
+            wait_for("Dispute")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "disposition") == [("Dispute",)]
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     (tmp_path / "contact_log.parquet").mkdir()
     assert contacts.stream_latest_disposition(spark, str(tmp_path)).count() == 0
