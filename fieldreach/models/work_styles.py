@@ -1,10 +1,13 @@
 """Officers grouped by how they work their accounts."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.concurrency import side_by_side
 from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import read_open_accounts
 from fieldreach.storage.scratch import checkpoint
@@ -37,9 +40,13 @@ def segment_officers(accounts: DataFrame, segments: int = SEGMENTS) -> DataFrame
         return officers.withColumn("segment_no", F.lit(0))
 
     as_vector = VectorAssembler(inputCols=list(RATES), outputCol="features").transform
-    # The default block solver fails when there are fewer distinct points than segments.
-    learner = KMeans(k=segments, weightCol="count", solver="row")
-    fitted = (learner.fit(as_vector(points), {learner.seed: seed}) for seed in range(_STARTS))
+    vectors = as_vector(points)
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, weightCol="count", solver="row", seed=seed).fit(vectors)
+
+    fitted = side_by_side(accounts.sparkSession, [partial(fit, seed) for seed in range(_STARTS)])
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

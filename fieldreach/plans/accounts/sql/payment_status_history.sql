@@ -1,12 +1,12 @@
 WITH stated AS (
-    SELECT application_no, DATE '2025-02-05' AS day, NULL AS row_no, paid_emi_count FROM loan_accounts
+    SELECT application_no, DATE '2025-02-05' AS day, false AS is_update, 0 AS row_no, paid_emi_count FROM loan_accounts
     UNION ALL
-    SELECT application_no, export_day, row_no, paid_emi_count FROM ($load_account_updates)
+    SELECT application_no, export_day, true, row_no, paid_emi_count FROM ($load_account_updates)
     WHERE outcome = 'accepted' AND paid_emi_count IS NOT NULL
 ),
 daily AS (
     SELECT application_no, day, if(paid_emi_count = 0, 'Unpaid', 'Paid') AS status FROM stated
-    QUALIFY row_number() OVER (PARTITION BY application_no, day ORDER BY row_no DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY application_no, day ORDER BY is_update DESC, row_no DESC) = 1
 ),
 ended AS (
     SELECT *, (

@@ -20,22 +20,23 @@ def caught_up_accounts(delinquency: DataFrame) -> DataFrame:
     return caught_up.withColumn("caught_up", F.lit(True))
 
 
-def with_status(accounts: DataFrame, caught_up: DataFrame) -> DataFrame:
-    """Add ``status``: the base status, overwritten with Paid for the ``caught_up_accounts``."""
+def final_status() -> Column:
+    """The base status, overwritten with Paid where the flag of ``caught_up_accounts`` is set."""
     # As the condition is never null, a later filter on the status reaches the scan of the base.
     is_unpaid = F.col("paid_emi_count").eqNullSafe(0) & F.col("caught_up").isNull()
-    return (
-        accounts.join(caught_up, "application_no", "left")
-        .withColumn("status", F.when(is_unpaid, labels.UNPAID).otherwise(labels.PAID))
-        .drop("caught_up")
-    )
+    return F.when(is_unpaid, labels.UNPAID).otherwise(labels.PAID)
+
+
+def with_status(accounts: DataFrame, delinquency: DataFrame) -> DataFrame:
+    """Add the final ``status``."""
+    flagged = accounts.join(caught_up_accounts(delinquency), "application_no", "left")
+    return flagged.withColumn("status", final_status()).drop("caught_up")
 
 
 def read_accounts(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame:
     """The account base with its ``status``, and ``dpd_bucket`` under its report name ``opening_bucket``."""
-    base = read_table(spark, input_dir, LOAN_ACCOUNTS, *extra)
-    caught_up = caught_up_accounts(read_table(spark, input_dir, DELINQUENCY_BASE))
-    return with_status(base.withColumnRenamed("dpd_bucket", "opening_bucket"), caught_up)
+    base = read_table(spark, input_dir, LOAN_ACCOUNTS, *extra).withColumnRenamed("dpd_bucket", "opening_bucket")
+    return with_status(base, read_table(spark, input_dir, DELINQUENCY_BASE))
 
 
 @job

@@ -53,6 +53,11 @@ def payment_updates(updates: DataFrame) -> DataFrame:
     return stated.select("application_no", "export_day", "row_no", "paid_emi_count")
 
 
+def as_oldest_update(base: DataFrame) -> DataFrame:
+    """The account base with a null ``export_day`` and ``row_no``, which rank it before any export's row."""
+    return base.withColumns({"export_day": F.lit(None).cast("date"), "row_no": F.lit(None).cast("long")})
+
+
 @job
 def load_account_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exports' good rows typed, quarantine the rest raw, and show every row's readable cells."""

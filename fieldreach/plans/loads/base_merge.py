@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
-from fieldreach.plans.loads.account_updates import VALUES, accepted_updates
+from fieldreach.plans.loads.account_updates import VALUES, accepted_updates, as_oldest_update
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.running_table import RunningTable
@@ -38,9 +38,7 @@ def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
 
     Each column takes its newest value that is present, so exports may come in any order and more than once.
     """
-    # The base has no export day, which makes it older than any export.
-    undated = base.withColumns({"export_day": F.lit(None).cast("date"), "row_no": F.lit(None).cast("long")})
-    start = _stamped(undated, in_base=True)
+    start = _stamped(as_oldest_update(base), in_base=True)
     table = RunningTable(base.sparkSession, path, start.schema, _newest_values)
     table.merge("base", start)
     table.merge(f"exports-{uuid4().hex}", _newest_values(_stamped(accepted_updates(updates), in_base=False)))

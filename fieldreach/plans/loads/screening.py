@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldreach.storage.publish import write_partitioned, replacing, write_together
+from fieldreach.concurrency import side_by_side
+from fieldreach.storage.publish import write_partitioned, replacing
 
 ACCEPTED = "accepted"
 
@@ -33,7 +34,7 @@ def publish_screened(
             lambda: write_accepted(f"{stage}/{name}/accepted"),
             lambda: quarantined.write.parquet(f"{stage}/{name}/quarantine"),
         ]
-        write_together(spark, writes)
+        side_by_side(spark, writes)
     return (
         spark.read.schema(accepted.schema).parquet(f"{folder}/{name}/accepted"),
         spark.read.schema(quarantined.schema).parquet(f"{folder}/{name}/quarantine"),

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.concurrency import side_by_side
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
 from fieldreach.operators.frames import stacked
 from fieldreach.sources.exports import ACCOUNT_EXPORT, EXPORTS, find_export, read_export
 from fieldreach.sources.tables import read_table
-from fieldreach.storage.publish import publish_table, replacing, write_together
+from fieldreach.storage.publish import publish_table, replacing
 from fieldreach.storage.scratch import output_folder
 
 
@@ -43,7 +44,7 @@ def load_desk_exports(
     }
     folder = output_folder(spark, output_dir)
     with replacing(spark, folder, list(tables)) as stage:
-        write_together(spark, [partial(rows.write.parquet, f"{stage}/{name}") for name, rows in tables.items()])
+        side_by_side(spark, [partial(rows.write.parquet, f"{stage}/{name}") for name, rows in tables.items()])
     return stacked(
         read_table(spark, folder, export.table).select(
             F.lit(export.table.name).alias("table_name"), F.count("*").alias("row_count")

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.concurrency import side_by_side
 from fieldreach.functions.numbers import decimal_text
 from fieldreach.plans.reports.headers import header
 from fieldreach.plans.reports.summary import cell
 from fieldreach.sources.schemas import ddl, quoted
 from fieldreach.storage.delimited import read_csv, write_csv
 from fieldreach.storage.files import Files
-from fieldreach.storage.publish import Write, replacing, write_together
+from fieldreach.storage.publish import Write, replacing
 
 SHEET_FORMATS = ("parquet", "csv")
 _CONTENTS = "_contents.json"
@@ -125,5 +126,5 @@ def publish_book(
 ) -> Book:
     """Write the sheets as the book ``folder/name``, replacing an earlier edition, and open it."""
     with replacing(spark, folder, [name]) as stage:
-        write_together(spark, book_writes(spark, f"{stage}/{name}", sheets, sheet_format))
+        side_by_side(spark, book_writes(spark, f"{stage}/{name}", sheets, sheet_format))
     return Book(spark, f"{folder}/{name}")

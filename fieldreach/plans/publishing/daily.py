@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreach.concurrency import side_by_side
 from fieldreach.cycle import REPORT_DATE, month_label
 from fieldreach.jobs import job
 from fieldreach.operators.frames import stacked
@@ -15,7 +16,7 @@ from fieldreach.plans.publishing.extracts import EXTRACTS
 from fieldreach.plans.publishing.message import message_lines, write_message
 from fieldreach.plans.publishing.monthly import monthly_book_name, monthly_sheets
 from fieldreach.plans.reports.summary import SUMMARY_LAYOUTS, heat_scores, summary_cells
-from fieldreach.storage.publish import Write, replacing, write_together
+from fieldreach.storage.publish import Write, replacing
 from fieldreach.storage.scratch import materialize, output_folder
 
 
@@ -46,7 +47,7 @@ def daily_coverage_run(
         writes = _summary_writes(monthly, f"{stage}/{summary_name}")
         for name, sheets in zip(book_names, books):
             writes += book_writes(spark, f"{stage}/{name}", sheets, sheet_format)
-        write_together(spark, writes)
+        side_by_side(spark, writes)
     return sheet_sizes(spark, folder, book_names)
 
 

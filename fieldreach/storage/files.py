@@ -25,9 +25,9 @@ class Files:
 
     def _visible_names(self, folder: str) -> Iterator[str]:
         system, located = self._locate(folder)
-        entries = system.listStatus(located)
-        for index in range(len(entries)):
-            name = entries[index].getPath().getName()
+        entries = system.listStatusIterator(located)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
             if not name.startswith(("_", ".")):
                 yield name
 

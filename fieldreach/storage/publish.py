@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldreach.storage.files import Files, OwnFolder
@@ -14,7 +12,6 @@ from fieldreach.storage.files import Files, OwnFolder
 logger = logging.getLogger(__name__)
 
 REPLACED = "_replaced"
-_WRITES_AT_ONCE = 8
 
 # A write that is ready to run, but has not started yet.
 Write = Callable[[], None]
@@ -65,11 +62,3 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
     Rebalancing gathers a small value into one file and spreads a large one over many tasks.
     """
     rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(path)
-
-
-def write_together(spark: SparkSession, writes: Iterable[Write]) -> None:
-    """Submit independent writes side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()

@@ -1,32 +1,52 @@
-"""Payment status, kept current from arriving account exports."""
+"""Payment status, kept current from arriving account exports.
+
+The stored table holds both things that decide an account's status: its newest statement, and whether the
+delinquency base shows it as caught up. So a batch of exports is merged without reading any other table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
-from fieldreach.operators.keyed import last_per_key
-from fieldreach.plans.accounts.status import caught_up_accounts, with_status
-from fieldreach.plans.loads.account_updates import payment_updates
-from fieldreach.sources.schemas import ACCOUNT_UPDATES, DELINQUENCY_BASE, LOAN_ACCOUNTS
+from fieldreach.plans.accounts.status import caught_up_accounts, final_status
+from fieldreach.plans.loads.account_updates import as_oldest_update, payment_updates
+from fieldreach.sources.schemas import ACCOUNT_UPDATES, DELINQUENCY_BASE, LOAN_ACCOUNTS, ddl
 from fieldreach.sources.tables import read_table, stream_table
 from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import checkpoint, output_folder
+from fieldreach.storage.scratch import output_folder
 from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
 
-_COLUMNS = "application_no string, export_day date, row_no bigint, paid_emi_count int, status string"
+_COLUMNS = {
+    "application_no": "string",
+    # The greatest statement is the newest. It is null for an account that only the delinquency base knows.
+    "statement": "struct<export_day: date, row_no: bigint, paid_emi_count: int>",
+    "caught_up": "boolean",
+}
+
+
+def _statements(updates: DataFrame) -> DataFrame:
+    return updates.select("application_no", F.struct("export_day", "row_no", "paid_emi_count").alias("statement"))
 
 
-def _newest_statements(statements: DataFrame) -> DataFrame:
-    return last_per_key(statements, "application_no", version=["export_day", "row_no"])
+def _per_account(rows: DataFrame) -> DataFrame:
+    newest, caught_up = F.max("statement").alias("statement"), F.bool_or("caught_up").alias("caught_up")
+    return rows.groupBy("application_no").agg(newest, caught_up)
 
 
-def _stored_statuses(spark: SparkSession, output_dir: str) -> RunningTable:
-    return RunningTable(spark, f"{output_dir}/live_payment_status", _COLUMNS, _newest_statements)
+def _stored_accounts(spark: SparkSession, output_dir: str) -> RunningTable:
+    return RunningTable(spark, f"{output_dir}/live_payment_status", ddl(_COLUMNS), _per_account)
 
 
 def read_live_statuses(spark: SparkSession, output_dir: str) -> DataFrame:
     """What ``stream_payment_status`` has stored so far."""
-    return _stored_statuses(spark, output_dir).read().select("application_no", "paid_emi_count", "export_day", "status")
+    return (
+        _stored_accounts(spark, output_dir)
+        .read()
+        .where(F.col("statement").isNotNull())
+        .select("application_no", "statement.paid_emi_count", "statement.export_day", "caught_up")
+        .withColumn("status", final_status())
+        .drop("caught_up")
+    )
 
 
 @job
@@ -38,18 +58,13 @@ def stream_payment_status(
     The table starts from the account base. The newest export decides, whenever it arrives, so a reversed
     payment makes an account unpaid again and a late export changes nothing.
     """
-    statements = payment_updates(stream_table(spark, input_dir, ACCOUNT_UPDATES, files_per_batch=pace.files_per_batch))
-    # The base has no export day, which makes it older than any export.
-    base = read_table(spark, input_dir, LOAN_ACCOUNTS).select(
-        "application_no",
-        F.lit(None).cast("date").alias("export_day"),
-        F.lit(None).cast("long").alias("row_no"),
-        "paid_emi_count",
-    )
-    caught_up = checkpoint(caught_up_accounts(read_table(spark, input_dir, DELINQUENCY_BASE)))
+    exports = stream_table(spark, input_dir, ACCOUNT_UPDATES, files_per_batch=pace.files_per_batch)
+    arriving = _statements(payment_updates(exports)).withColumn("caught_up", F.lit(None).cast("boolean"))
+    base = _statements(as_oldest_update(read_table(spark, input_dir, LOAN_ACCOUNTS)))
+    caught_up = caught_up_accounts(read_table(spark, input_dir, DELINQUENCY_BASE))
 
     folder = output_folder(spark, output_dir)
-    table = _stored_statuses(spark, folder)
-    table.merge("base", with_status(base, caught_up))
-    merge_summaries(statements, lambda batch: with_status(_newest_statements(batch), caught_up), table, pace)
+    table = _stored_accounts(spark, folder)
+    table.merge("base", base.join(caught_up, "application_no", "full"))
+    merge_summaries(arriving, _per_account, table, pace)
     return read_live_statuses(spark, folder)

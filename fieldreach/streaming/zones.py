@@ -33,7 +33,10 @@ def _per_day_and_zone(counts: DataFrame) -> DataFrame:
 
 
 def daily_zone_activity(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Calls, dialer calls and visits per day and zone; contacts of unknown accounts go under a null zone."""
+    """Count dated calls and visits per day and zone; those of unknown accounts go under a null zone.
+
+    They are counted per account and day first, so the busiest account meets the join with a row per day.
+    """
     account_days = contacts.groupBy("application_id", "contact_day").agg(
         F.count_if(is_call()).alias("calls"),
         F.count_if(is_call() & is_from_dialer()).alias("dialer_calls"),

@@ -172,3 +172,11 @@ def test_a_reversal_reopens_an_account_and_a_late_export_changes_nothing(spark,
         export = {"row_no": row_no, "file_name": f"Export {day}-Feb-2025", "application_no": "A"}
         deliver(inputs, "account_updates", [export | {"paid_emi_count": paid}])
         assert tuples(payments.stream_payment_status(spark, inputs, str(tmp_path)), "status") == [(status,)]
+
+
+def test_a_caught_up_account_appears_with_its_first_export_and_is_paid(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", delinquency_base=[{"application_no": "A", "pending_emi_count": 0}])
+    assert tuples(payments.stream_payment_status(spark, inputs, str(tmp_path))) == []
+    export = {"file_name": "Export 06-Feb-2025", "application_no": "A", "paid_emi_count": "0"}
+    deliver(inputs, "account_updates", [export])
+    assert tuples(payments.stream_payment_status(spark, inputs, str(tmp_path)), "status") == [("Paid",)]
