@@ -24,8 +24,8 @@ def event_log_dir(tmp_path_factory):
 def spark(tmp_path_factory, event_log_dir):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run many plans once each, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests compile many small plans. These four settings keep that code around and describe it briefly.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
