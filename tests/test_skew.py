@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldreach.jobs import all_jobs
+from fieldreach.plans.staff.officers import rank_officers
 from tests.support import TABLES, settings
 
 # Spark is made to plan as for large tables: nothing is small enough to broadcast, and partitions are merged
@@ -137,3 +138,13 @@ def test_a_manager_of_nearly_everyone_is_spread(busiest_task, sample_dir, tmp_pa
     roster = [row | {"row_no": number} for number, row in enumerate(chiefs + staff)]
     lopsided(sample_dir, tmp_path, staff_roster=lambda rows: roster)
     assert busiest_task(all_jobs()[name], str(tmp_path)) < len(staff) / 2
+
+
+def test_a_zone_full_of_officers_with_equal_figures_is_spread(busiest_task):
+    officers = 12_000
+
+    def ranked(spark, input_dir):
+        ids = spark.range(officers, numPartitions=FILES)
+        return rank_officers(ids.selectExpr("'East' AS zone_name", "id AS officer_emp_id", "id % 2 AS visit_coverage"))
+
+    assert busiest_task(ranked, None) < officers / 4
