@@ -92,15 +92,18 @@ def _crossing_pairs(
     hosts = tiled(in_mixed, "host", "columns", "rows")
     visitor, host = F.col("visitor"), F.col("host")
     differences = sum(F.bit_count(visitor["sketch"][i].bitwiseXOR(host["sketch"][i])) for i in range(SKETCH_WORDS))
+    # Two sets may swap roles from one bucket to the next, and both meetings must count for the pair.
+    pair = F.least(visitor["set_id"], host["set_id"]), F.greatest(visitor["set_id"], host["set_id"])
+    roles = F.struct(~host["is_outsider"], "host.set_id", "host.component", visitor["set_id"].alias("visitor"))
     return (
         visitors.join(hosts, ["bucket", "rows", "columns"])
         .where(~host["is_outsider"] | (visitor["component"] < host["component"]))
         .where((visitor["probes"] | host["probes"]) & _within_reach(visitor, host))
         .where(differences * (100 + percent) <= (visitor["size"] + host["size"]) * (100 - percent))
-        .groupBy("host.set_id", "host.component", visitor["set_id"].alias("visitor"))
-        .agg(F.sum("host.common").alias("common"))
+        .groupBy(*pair)
+        .agg(F.sum("host.common").alias("common"), F.max(roles).alias("roles"))
         .where(F.col("common") >= OVERLAP)
-        .drop("common")
+        .select("roles.set_id", "roles.component", "roles.visitor")
     )
 
 
