@@ -135,3 +135,33 @@ ACCOUNT_UPDATES = Table(
         "zone_name": "string",
     },
 )
+
+# Receipts and reversals. payment_id is never null; rows that share one are copies. A reversal has a reverses_id.
+PAYMENTS = Table(
+    "payments",
+    core={
+        "payment_id": "bigint",
+        "application_no": "string",
+        "paid_on": "date",
+        "amount": "double",
+        "pay_mode": "string",
+        "reverses_id": "bigint",
+    },
+)
+
+# A past trial in which unvisited accounts were drawn for a first visit or for none, with their traits at the time.
+VISIT_TRIAL = Table(
+    "visit_trial",
+    core={
+        "row_no": "bigint",
+        "application_no": "string",
+        "assigned_on": "date",
+        "arm": "string",
+        "visited_on": "date",
+        "dpd_bucket": "int",
+        "bounce_status": "string",
+        "category": "string",
+        "mob": "int",
+    },
+    extra={"opening_pos": "double"},
+)

@@ -23,24 +23,30 @@ def require_columns(path: str, found: Iterable[str], needed: Iterable[str]) -> N
         raise InputError(f"{path} lacks the column(s) {', '.join(missing)}")
 
 
+def require_other_folder(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fail if a job that writes a table of an input's name would replace the one that it was given."""
+    if Files(spark).are_same(input_dir, output_dir):
+        raise InputError(f"the output folder must not be the input folder {input_dir}")
+
+
 def read_table(spark: SparkSession, input_dir: str, table: Table, *extra: str) -> DataFrame:
     """Read a table's core columns and the named extra ones, with their declared types."""
     path, columns = f"{input_dir}/{table.file_name}", table.columns(*extra)
-    _check_table(spark, path, columns, may_be_empty=False)
+    check_table(spark, path, columns, may_be_empty=False)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: Table, *extra: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files, those that are there and those that arrive later."""
     columns = table.columns(*extra)
-    _check_table(spark, f"{input_dir}/{table.file_name}", columns, may_be_empty=True)
+    check_table(spark, f"{input_dir}/{table.file_name}", columns, may_be_empty=True)
     # As a one-name pattern, the path may be a single file; a plain path would have to be a folder.
     pattern = f"{input_dir}/{{{table.file_name}}}"
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     return reader.schema(ddl(columns)).parquet(pattern)
 
 
-def _check_table(spark: SparkSession, path: str, columns: Iterable[str], may_be_empty: bool) -> None:
+def check_table(spark: SparkSession, path: str, columns: Iterable[str], may_be_empty: bool) -> None:
     """Fail unless the table is there and has the columns, in its files or as partition folders.
 
     Parquet would fill a declared but absent column with nulls and the reports would be quietly wrong. One

@@ -11,6 +11,7 @@ class Files:
     """The few file system calls that reading and publishing need. Rows never pass through here."""
 
     def __init__(self, spark: SparkSession):
+        self._java = spark._jvm.java
         self._apache = spark._jvm.org.apache
         self._new_path = self._apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
@@ -51,6 +52,19 @@ class Files:
             schema = reader.getFileMetaData().getSchema()
         return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
+    def first_line(self, file: str) -> str | None:
+        """The first line of a text file, compressed or not, that is given by its URI. None if the file is empty."""
+        located = self._new_path(self._java.net.URI(file))
+        codec = self._apache.hadoop.io.compress.CompressionCodecFactory(self._configuration).getCodec(located)
+        with closing(located.getFileSystem(self._configuration).open(located)) as stream:
+            text = self._java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return self._java.io.BufferedReader(text).readLine()
+
+    def are_same(self, path: str, other: str) -> bool:
+        """Whether two spellings name the same path."""
+        qualified = (system.makeQualified(located).toString() for system, located in map(self._locate, (path, other)))
+        return len(set(qualified)) == 1
+
     def make_folder(self, folder: str) -> None:
         system, located = self._locate(folder)
         if not system.mkdirs(located):
@@ -90,8 +104,9 @@ class OwnFolder:
         self.path = f"{parent}/{self.name}"
         files.make_folder(self.path)
 
-    def discard(self) -> None:
-        system, located = self._files._locate(self.path)
+    def discard(self, entry: str | None = None) -> None:
+        """Remove the folder, or just one entry that was written into it."""
+        system, located = self._files._locate(f"{self.path}/{entry}" if entry else self.path)
         system.delete(located, True)
 
     def __enter__(self) -> str:

@@ -2,16 +2,25 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldreach.storage.files import Files, OwnFolder
+from fieldreach.storage.publish import write_partitioned
 
 logger = logging.getLogger(__name__)
 
+# Into how many pieces the jobs let a table or section fall before they rewrite it.
+REWRITE_EVERY = 16
+
+_SECTION = "section"
+
 
 class RunningTable:
     """A table that is kept current by merging batches into it. It takes one writer and any number of readers.
@@ -19,34 +28,53 @@ class RunningTable:
     ``combine`` reduces rows to one per key and keeps their schema, for instance by summing counts or by
     taking the newest row. It must give the same result however its input is grouped into batches.
 
+    ``section`` is a plain name, such as a day, that follows from the key. Each section is stored, read and rewritten
+    by itself, so that a batch never costs more than the sections that it touches.
+
     Each merge writes a new Parquet folder and then a small commit file, which is named after the batch and
     lists the folders that now make up the table. A merge that stops before its commit has changed nothing.
+    The commit also holds the writer's ``notes``, such as which files it has read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame],
+        section: Column | None = None,
     ):
         self.path = path
         self._spark = spark
         self._schema = schema
         self._combine = combine
+        self._section = section
         self._files = Files(spark)
-        self._own_parts: list[OwnFolder] = []
+        self._own_parts: dict[str, OwnFolder] = {}
 
         commits = self._files.names_in(f"{path}/commits")
         self._batches = [unquote(commit.partition("-")[2]) for commit in commits]
-        self._parts = json.loads(self._files.read_text(f"{path}/commits/{commits[-1]}")) if commits else []
+        last = json.loads(self._files.read_text(f"{path}/commits/{commits[-1]}")) if commits else {}
+        self._parts: list[str] = last.get("parts", [])
+        self.notes: Mapping[str, Any] = last.get("notes", {})
 
     @property
     def batches(self) -> tuple[str, ...]:
         """The names of the batches merged so far, oldest first."""
         return tuple(self._batches)
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit, one row per key."""
-        return self._combine(self._stored_rows()) if len(self._parts) > 1 else self._stored_rows()
+    @property
+    def sections(self) -> set[str]:
+        """The sections that hold rows."""
+        return set(map(_section_of, self._parts))
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its sections, as of its last commit: one row per key."""
+        parts = self._parts_of(sections)
+        is_in_pieces = len(parts) > len(set(map(_section_of, parts)))
+        return self._combine(self._rows_in(parts)) if is_in_pieces else self._rows_in(parts)
 
-    def merge(self, batch: str, rows: DataFrame, rewrite_every: int = 1) -> bool:
+    def merge(self, batch: str, rows: DataFrame, rewrite_every: int = 1, **notes: Any) -> bool:
         """Merge a batch that holds one row per key. Returns False if one of that name is already in.
 
         With ``rewrite_every=1`` each merge rewrites the table into one folder. With a larger value the batches
@@ -56,31 +84,49 @@ class RunningTable:
         if batch in self._batches:
             logger.info("Skipped batch %s, which %s already holds", batch, self.path)
             return False
-        kept = self._parts
-        if len(kept) >= rewrite_every:
-            kept, rows = [], self._combine(self._stored_rows().unionByName(rows))
-            self._discard_superseded_parts()
-
-        part = OwnFolder(self._files, f"{self.path}/parts", f"{len(self._batches):09d}")
-        rows.write.mode("append").parquet(part.path)
-        self._commit(batch, part, [*kept, part.name])
-        logger.info("Merged batch %s into %s", batch, self.path)
+        crowded = [name for name, parts in Counter(map(_section_of, self._parts)).items() if parts >= rewrite_every]
+        if crowded:
+            joins_them = F.lit(True) if self._section is None else self._section.isin(crowded)
+            rewritten = self._combine(self._rows_in(self._parts_of(crowded)).unionByName(rows.where(joins_them)))
+            rows = rewritten.unionByName(rows.where(~joins_them))
+        self.replace(batch, rows, crowded, **notes)
         return True
 
-    def _stored_rows(self) -> DataFrame:
-        folders = [f"{self.path}/parts/{name}" for name in self._parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _commit(self, batch: str, part: OwnFolder, parts: list[str]) -> None:
-        draft = f"{part.path}/_commit"
-        self._files.write_text(draft, json.dumps(parts))
+    def replace(self, batch: str, rows: DataFrame, sections: Collection[str] | None = None, **notes: Any) -> None:
+        """Commit the rows in place of the whole table, or of some of its sections."""
+        replaced = set(self._parts_of(sections))
+        if replaced:
+            self._discard_superseded_parts()
+        folder = OwnFolder(self._files, f"{self.path}/parts", f"{len(self._batches):09d}")
+        if self._section is None:
+            rows.write.mode("append").parquet(folder.path)
+            written = [folder.name]
+        else:
+            write_partitioned(rows.withColumn(_SECTION, self._section), folder.path, _SECTION)
+            written = [f"{folder.name}/{name}" for name in self._files.names_in(folder.path)]
+
+        parts, notes = [part for part in self._parts if part not in replaced] + written, {**self.notes, **notes}
+        draft = f"{folder.path}/_commit"
+        self._files.write_text(draft, json.dumps({"parts": parts, "notes": notes}))
         self._files.rename(draft, f"{self.path}/commits/{len(self._batches):09d}-{quote(batch, safe='')}")
         self._batches.append(batch)
-        self._parts = parts
-        self._own_parts.append(part)
+        self._parts, self.notes = parts, notes
+        self._own_parts |= dict.fromkeys(written or [folder.name], folder)
+        logger.info("Merged batch %s into %s", batch, self.path)
+
+    def _parts_of(self, sections: Collection[str] | None) -> list[str]:
+        wanted = self.sections if sections is None else set(sections)
+        return [part for part in self._parts if _section_of(part) in wanted]
+
+    def _rows_in(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/parts/{part}" for part in parts))
 
     def _discard_superseded_parts(self) -> None:
-        """Remove what this writer wrote and its previous rewrite replaced; readers have had until now."""
-        for part in [part for part in self._own_parts if part.name not in self._parts]:
-            part.discard()
-            self._own_parts.remove(part)
+        """Remove what this writer wrote and an earlier rewrite replaced; readers have had until now."""
+        for part in self._own_parts.keys() - set(self._parts):
+            folder = self._own_parts.pop(part)
+            folder.discard(part.partition("/")[2] if folder in self._own_parts.values() else None)
+
+
+def _section_of(part: str) -> str:
+    return part.partition("=")[2]

@@ -22,7 +22,7 @@ BAD_NUMBERS = ["30-60", "#N/A", "12.5k", "1e3", "+1", "1.", "1234567890123456",
 
 
 def messy_tables(seed):
-    """Rows for all input tables. One account holds a third of the log and of the updates."""
+    """Rows for all input tables. One account holds a third of the log, the updates and the payments."""
     rng = random.Random(seed)
     accounts = [f"LN{number:03d}" for number in range(260)] + ["", " ", "ln001", "LN001 "]
     staff = [f"E{number:02d}" for number in range(30)] + [""]
@@ -37,6 +37,8 @@ def messy_tables(seed):
             for _ in range(200)
         ],
         "account_updates": [_update(rng, accounts) for _ in range(600)],
+        "payments": _payments(rng, accounts[50:]),
+        "visit_trial": [_draw(rng, accounts) for _ in range(400)],
     }
 
 
@@ -140,3 +142,31 @@ def _update(rng, accounts):
         "state_name": rng.choice(["Nord", None]),
         "zone_name": rng.choice(ZONES),
     }
+
+
+def _payments(rng, accounts):
+    rows = [
+        {
+            "payment_id": payment_id,
+            "application_no": _mostly(rng, _key(rng, accounts), accounts[10:11], share=0.67),
+            "paid_on": _mostly(rng, _day(rng), [None, date(2026, 1, 20)], share=0.95),
+            "amount": _mostly(rng, rng.randrange(1, 9) * 250.25, [None, NAN, INF, -INF, 0.0, -250.25]),
+            "pay_mode": rng.choice(["Cash", "", None]),
+            "reverses_id": _mostly(rng, None, [payment_id, -7, rng.randrange(-1000, 0), rng.randrange(-1000, 0)]),
+        }
+        for payment_id in rng.sample(range(-1000, 0), 800)
+    ]
+    return rows + rng.choices(rows, k=80)
+
+
+def _draw(rng, accounts):
+    return {
+        "application_no": _key(rng, accounts),
+        "assigned_on": _mostly(rng, _day(rng) - timedelta(days=rng.choice([0, 7, 14])), [None]),
+        "arm": _mostly(rng, rng.choice(["Visit", "Control"]), ["visit", "Control ", None]),
+        "visited_on": rng.choice([None, _day(rng)]),
+        "dpd_bucket": rng.choice([0, 30, None, rng.randrange(-99, 0)]),
+        "bounce_status": rng.choice(["Cleared", "", None]),
+        "category": rng.choice(["Salaried", "all", None]),
+        "mob": rng.choice([None, -1, 7]),
+    }

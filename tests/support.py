@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -35,7 +36,7 @@ def arrow_table(name, rows):
     table = TABLES[name]
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.columns(*table.extra).items()})
     filled = [
-        {"row_no": number, "contact_id": number, "received_at": utc(2025, 2, 1), **row}
+        {"row_no": number, "contact_id": number, "payment_id": number, "received_at": utc(2025, 2, 1), **row}
         for number, row in enumerate(rows, start=1)
     ]
     return pa.Table.from_pylist(filled, schema)
@@ -57,6 +58,15 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def spoil(folder, name):
+    """Overwrite the rows of a table's files but keep their footer, size and time, so that reading them again fails."""
+    for file in Path(folder, f"{name}.parquet").glob("part-*"):
+        stat, data = file.stat(), file.read_bytes()
+        footer = data[-8 - int.from_bytes(data[-8:-4], "little") :]
+        file.write_bytes(footer.rjust(len(data), b"\xff"))
+        os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+
+
 def frame(spark, name, rows):
     """Rows of an input table as a DataFrame."""
     return spark.createDataFrame(arrow_table(name, rows))

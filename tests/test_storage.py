@@ -3,6 +3,7 @@ from functools import partial
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldreach.operators.keyed import sum_per_key
 from fieldreach.storage.delimited import read_csv, write_csv
@@ -76,6 +77,19 @@ def test_batches_add_up_and_storage_stays_bounded(spark, tmp_path, rewrite_every
         assert len(visible(tmp_path / "parts")) <= 2 * rewrite_every
 
 
+def test_only_crowded_sections_are_rewritten_and_a_reader_outlasts_the_next_batch(spark, tmp_path):
+    table = RunningTable(spark, str(tmp_path), "key string, n bigint", partial(sum_per_key, keys=["key"]), F.col("key"))
+    table.merge("first", columns_frame(spark, key=["quiet", "busy"], n=[7, 0]), 3, note="kept")
+    quiet_files = table.read(["quiet"]).inputFiles()
+    for number in range(20):
+        reader = table.read()
+        table.merge(str(number), columns_frame(spark, key=["busy"], n=[1]), 3)
+        assert tuples(reader) == [("busy", number), ("quiet", 7)]
+        assert len(list(tmp_path.glob("parts/*/section=busy"))) <= 6 and len(visible(tmp_path / "parts")) <= 7
+    assert table.read(["quiet"]).inputFiles() == quiet_files
+    assert counts_table(spark, tmp_path).notes == {"note": "kept"}
+
+
 def test_a_batch_is_merged_once_even_by_a_later_writer(spark, tmp_path):
     batch = columns_frame(spark, key=["a"], n=[1])
     counts_table(spark, tmp_path).merge("09:00-10:00", batch)
