@@ -1,15 +1,14 @@
 """Keeping a stored account base current from the later exports."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.jobs import job
 from fieldreach.plans.loads.account_updates import VALUES, accepted_updates, as_oldest_update
+from fieldreach.sources.deliveries import fingerprint, read_files, unseen_files
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
-from fieldreach.storage.running_table import RunningTable
+from fieldreach.storage.running_table import REWRITE_EVERY, RunningTable
 from fieldreach.storage.scratch import output_folder
 
 
@@ -33,15 +32,32 @@ def _newest_values(stamped: DataFrame) -> DataFrame:
     return stamped.groupBy("application_no").agg(*greatest)
 
 
-def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Merge raw exports into the table at ``path``, which starts as ``base``, and return the table.
+def _without_base(stored: DataFrame) -> DataFrame:
+    """What the exports alone have stated."""
+    exported = {name: F.when(F.col(name)["export_day"].isNotNull(), F.col(name)) for name in VALUES}
+    return stored.where(F.col("last_export_day").isNotNull()).withColumns({**exported, "in_base": F.lit(False)})
+
+
+@job
+def account_base_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the later exports into the stored account base: add new accounts, overwrite with what is present.
 
-    Each column takes its newest value that is present, so exports may come in any order and more than once.
+    Each column takes its newest value that is present, so exports may come in any order and more than once. Only
+    files that are new or changed are read. A changed base takes the place of the old one, beneath all exports.
     """
-    start = _stamped(as_oldest_update(base), in_base=True)
-    table = RunningTable(base.sparkSession, path, start.schema, _newest_values)
-    table.merge("base", start)
-    table.merge(f"exports-{uuid4().hex}", _newest_values(_stamped(accepted_updates(updates), in_base=False)))
+    base = _stamped(as_oldest_update(read_table(spark, input_dir, LOAN_ACCOUNTS)), in_base=True)
+    table = RunningTable(spark, f"{output_folder(spark, output_dir)}/current_accounts", base.schema, _newest_values)
+    merged = table.notes.get("files", {})
+    files = unseen_files(spark, input_dir, ACCOUNT_UPDATES, merged)
+
+    edition = fingerprint(spark, input_dir, LOAN_ACCOUNTS)
+    if table.notes.get("base") != edition:
+        rebased = _newest_values(_without_base(table.read()).unionByName(base)) if table.batches else base
+        table.replace("base", rebased, base=edition)
+    if files:
+        updates = accepted_updates(read_files(spark, input_dir, ACCOUNT_UPDATES, files))
+        batch = _newest_values(_stamped(updates, in_base=False))
+        table.merge(f"exports {len(table.batches)}", batch, REWRITE_EVERY, files=merged | files)
 
     action = (
         F.when(~F.col("in_base"), "inserted")
@@ -50,13 +66,3 @@ def merge_exports(base: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     )
     values = (F.col(f"{name}.value").alias(name) for name in VALUES)
     return table.read().select("application_no", *values, "last_export_day", action.alias("merge_action"))
-
-
-@job
-def account_base_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the later exports into the stored account base: add new accounts, overwrite with what is present."""
-    return merge_exports(
-        read_table(spark, input_dir, LOAN_ACCOUNTS),
-        read_table(spark, input_dir, ACCOUNT_UPDATES),
-        f"{output_folder(spark, output_dir)}/current_accounts",
-    )

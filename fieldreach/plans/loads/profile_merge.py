@@ -1,81 +1,81 @@
-"""Keeping a stored contact profile current from the log's new rows alone."""
+"""Keeping a stored contact profile current from the log's new files alone."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
-from fieldreach.plans.contacts.log import newest, read_contacts
-from fieldreach.plans.contacts.profile import CYCLE_COUNTS, cycle_counts, per_account
-from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import output_folder
+from fieldreach.plans.contacts.log import newest, with_times
+from fieldreach.plans.contacts.profile import CYCLE_COUNTS, cycle_counts
+from fieldreach.sources.deliveries import read_files, unseen_files
+from fieldreach.sources.schemas import CONTACT_LOG, ddl
+from fieldreach.sources.tables import InputError
+from fieldreach.storage.running_table import REWRITE_EVERY, RunningTable
+from fieldreach.storage.scratch import checkpoint, output_folder
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# The newest contact is kept with all that ranks it, so that a late row cannot displace it.
+_LAST_CONTACT = {"contact_id": "bigint", "contact_day": "date", "contact_second": "int"}
+_COLUMNS = {"application_id": "string", **dict.fromkeys(CYCLE_COUNTS, "bigint"), **_LAST_CONTACT}
 
 
-def _counts_and_last_contact(rows: DataFrame, counts: Iterable[Column]) -> DataFrame:
-    """The newest contact is kept with all that ranks it, so that a late row cannot displace it."""
-    profiles = per_account(rows, *counts, newest("contact_id").alias("last"))
-    return profiles.select(
-        "application_id", *CYCLE_COUNTS, "last.contact_id", "last.contact_day", "last.contact_second"
-    )
+def _counts_and_last_contact(rows: DataFrame, counts: Iterable[Column], *within: str) -> DataFrame:
+    accounts = rows.where(F.col("application_id").isNotNull()).groupBy("application_id", *within)
+    return accounts.agg(*counts, *(newest("contact_id")[name].alias(name) for name in _LAST_CONTACT))
 
 
-def _profile(contacts: DataFrame) -> DataFrame:
-    return _counts_and_last_contact(contacts, cycle_counts())
+def _profile(contacts: DataFrame, *within: str) -> DataFrame:
+    return _counts_and_last_contact(contacts, cycle_counts(), *within)
 
 
 def _add_up(profiles: DataFrame) -> DataFrame:
     return _counts_and_last_contact(profiles, (F.sum(name).alias(name) for name in CYCLE_COUNTS))
 
 
-def _unread(contacts: DataFrame, table: RunningTable) -> DataFrame:
-    """A batch is named after the instant before which it ends, so the table knows how far it has read."""
-    if not table.batches:
-        return contacts
-    return contacts.where(F.col("received_at") >= datetime.fromisoformat(table.batches[-1]))
-
-
-def _batch_ends(unread: DataFrame, cutoffs: Iterable[datetime]) -> list[datetime]:
-    """The cutoffs that fall among the unread rows, then their end. Beyond that end, rows may still come."""
-    arrival = F.unix_micros("received_at")
-    span = unread.agg(F.min(arrival), F.max(arrival) + 1).first()
-    if span[0] is None:
-        return []
-    start, end = (_EPOCH + timedelta(microseconds=micros) for micros in span)
-    return [*sorted(cutoff for cutoff in cutoffs if start < cutoff < end), end]
-
-
-def merge_arrivals(contacts: DataFrame, cutoffs: Iterable[datetime], path: str) -> DataFrame:
-    """Merge the rows that arrived since the last merge into the profile at ``path``, and return the profile.
+def _merge_delivery(spark: SparkSession, input_dir: str, table: RunningTable, delivery: dict[str, Any]) -> None:
+    """Merge a delivery's files as one batch per stretch between its cutoffs, skipping those that are already in.
 
-    They are split into batches at the cutoffs of ``received_at``, and a stopped run resumes at the first batch
-    that is missing. Every scan is filtered on that column, so Parquet skips what has been merged before.
+    Each commit records the unfinished delivery, so a later run splits the same files in the same way. The files are
+    read once, and batches are stored beside the profile, which is rewritten only now and then.
     """
-    table = RunningTable(contacts.sparkSession, path, _profile(contacts).schema, _add_up)
-    for end in _batch_ends(_unread(contacts, table), cutoffs):
-        table.merge(end.isoformat(), _profile(_unread(contacts, table).where(F.col("received_at") < end)))
-    return table.read().select(
-        "application_id",
-        *CYCLE_COUNTS,
-        F.col("contact_id").alias("last_contact_id"),
-        F.col("contact_day").alias("last_contact_day"),
-    )
+    contacts = with_times(read_files(spark, input_dir, CONTACT_LOG, delivery["files"], "received_at"))
+    last = len(delivery["cutoffs"])
+    passed = [(F.col("received_at") >= datetime.fromisoformat(cutoff)).cast("int") for cutoff in delivery["cutoffs"]]
+    profiles = checkpoint(_profile(contacts.withColumn("stretch", F.coalesce(sum(passed), F.lit(last))), "stretch"))
+    for stretch in range(last + 1):
+        finished = {"unfinished": None, "files": table.notes.get("files", {}) | delivery["files"]}
+        notes = finished if stretch == last else {"unfinished": delivery}
+        batch = profiles.where(F.col("stretch") == stretch).drop("stretch")
+        table.merge(f"delivery {delivery['number']} stretch {stretch}", batch, REWRITE_EVERY, **notes)
 
 
 @job
 def contact_profile_merge(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the log rows that the stored contact profile has not seen yet.
+    """Merge the log's files that the stored contact profile has not seen yet, whenever their rows were received.
 
     Each of the two days before the report date is a batch, as is all that came earlier and all that came
-    since. The log is expected to grow in order of ``received_at``.
+    since. A file that has changed since it was merged is refused, as its rows cannot be told from those counted.
     """
-    contacts = read_contacts(spark, input_dir, "received_at")
-    midnight = datetime.combine(report_date, time(), timezone.utc)
-    cutoffs = [midnight - timedelta(days=back) for back in (2, 1, 0)]
-    return merge_arrivals(contacts, cutoffs, f"{output_folder(spark, output_dir)}/contact_profile")
+    table = RunningTable(spark, f"{output_folder(spark, output_dir)}/contact_profile", ddl(_COLUMNS), _add_up)
+    if unfinished := table.notes.get("unfinished"):
+        _merge_delivery(spark, input_dir, table, unfinished)
+
+    merged = table.notes.get("files", {})
+    files = unseen_files(spark, input_dir, CONTACT_LOG, merged)
+    if changed := files.keys() & merged.keys():
+        raise InputError(f"{min(changed)} has changed since it was merged; deliver new rows in new files")
+    if files:
+        midnight = datetime.combine(report_date, time(), timezone.utc)
+        cutoffs = [(midnight - timedelta(days=back)).isoformat() for back in (2, 1, 0)]
+        _merge_delivery(spark, input_dir, table, {"number": len(table.batches), "files": files, "cutoffs": cutoffs})
+    return table.read().select(
+        "application_id",
+        *CYCLE_COUNTS,
+        F.col("contact_id").alias("last_contact_id"),
+        F.col("contact_day").alias("last_contact_day"),
+    )
