@@ -61,6 +61,30 @@ def parse_second_of_day(text: Column) -> Column:
     )
 
 
+def padded_day(text: Column) -> Column:
+    """A date as a spreadsheet saves it, in a form that ``parse_day`` reads. Other text is only trimmed.
+
+    It takes ``2/4/2025``, ``4-Feb-2025``, ``04-Feb-25`` and ``2025-02-04T10:00:00``. Two-digit years mean 1969 to 2068.
+    """
+    text = F.trim(text)
+    two_digits = F.regexp_replace(text, r"\b(\d)\b", "0$1")
+    short_year = F.right(text, F.lit(2))
+    century = F.when(short_year >= "69", "19").otherwise("20")
+    return (
+        F.when(matches(text, r"\d\d?(?:/\d\d?/|-[A-Za-z]{3}-)\d{4}"), two_digits)
+        .when(matches(text, r"\d\d?-[A-Za-z]{3}-\d\d"), F.concat(two_digits.substr(1, 7), century, short_year))
+        .otherwise(F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d)T(?=\d)", "$1 "))
+    )
+
+
+def plain_time(text: Column) -> Column:
+    """A time that ``parse_second_of_day`` reads, or one like ``9:30:00``, spelt as ``09:30:00``; otherwise null."""
+    text = F.trim(text)
+    with_seconds = matches(text, rf"(?:{_HOUR_AND_MINUTE}|\d:[0-5]\d){_SECOND}")
+    without_seconds = matches(text, _HOUR_AND_MINUTE)
+    return F.when(with_seconds, F.lpad(text, 8, "0")).when(without_seconds, F.concat(text, F.lit(":00")))
+
+
 def utc_timestamp(day: Column, second_of_day: Column) -> Column:
     """The instant of a UTC day and a second within it; null if either is."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + second_of_day)

@@ -52,6 +52,19 @@ def parse_amount(cell: Column) -> Column:
     return F.when(matches(digits, r"-?\d{1,15}(?:\.\d+)?"), digits.cast("double"))
 
 
+def parse_integer(cell: Column) -> Column:
+    """Read what ``parse_count`` does, and any other whole number that fits an int, such as ``-1``."""
+    cell = F.trim(cell)
+    return F.when(matches(cell, r"-?\d+(?:\.0)?"), F.substring_index(cell, ".", 1).try_cast("int"))
+
+
+def parse_double(cell: Column) -> Column:
+    """Read what ``parse_amount`` does, and any double as programs write it, such as ``2.5E7`` or ``NaN``."""
+    plain = F.trim(cell)
+    is_plain = matches(plain, r"[-+]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|Inf(?:inity)?)|NaN")
+    return F.when(is_plain, plain.try_cast("double")).otherwise(parse_amount(cell))
+
+
 def decimal_text(value: Column) -> Column:
     """A double as text that reads back as the same number, as ``25000000.5`` rather than ``2.50000005E7``.
 

@@ -1,5 +1,6 @@
-"""Loading the desk's text exports."""
+"""Loading the desk's text exports. Every row is either stored or kept in quarantine with its raw cells."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -10,10 +11,35 @@ from fieldreach.concurrency import side_by_side
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
 from fieldreach.operators.frames import stacked
-from fieldreach.sources.exports import ACCOUNT_EXPORT, EXPORTS, find_export, read_export
-from fieldreach.sources.tables import read_table
-from fieldreach.storage.publish import publish_table, replacing
-from fieldreach.storage.scratch import output_folder
+from fieldreach.plans.loads.date_repair import repair_dates
+from fieldreach.sources.exports import ACCOUNT_EXPORT, CONTACT_EXPORT, EXPORTS, Export, find_export, read_export
+from fieldreach.storage.publish import replacing
+from fieldreach.storage.scratch import materialize, output_folder
+
+logger = logging.getLogger(__name__)
+
+QUARANTINE = "quarantine"
+_SUMMARY = "load_summary"
+
+
+def _read(spark: SparkSession, export_dir: str, export: Export, report_date: date) -> DataFrame:
+    rows = read_export(spark, find_export(spark, export_dir, export, report_date), export)
+    if export is not CONTACT_EXPORT:
+        return rows
+    return repair_dates(rows).withColumn("unreadable_cells", F.size("unreadable")).drop("unreadable")
+
+
+def _store(rows: DataFrame, stage: str, table: str, quarantine: str) -> DataFrame:
+    """Parse the text once, write its good and its faulty rows into the staging folder, and count both."""
+    parsed = materialize(rows, f"{stage}/parsed/{table}")
+    is_good = F.col("fault").isNull()
+    parsed.where(is_good).drop("fault", "unreadable_cells").write.parquet(f"{stage}/{table}")
+    parsed.where(~is_good).select("fault.*").write.parquet(f"{stage}/{quarantine}")
+    return parsed.agg(
+        F.count_if(is_good).alias("row_count"),
+        F.count_if(~is_good).alias("quarantined_rows"),
+        F.coalesce(F.sum(F.when(is_good, F.col("unreadable_cells"))), F.lit(0)).alias("unreadable_cells"),
+    )
 
 
 @job
@@ -23,31 +49,35 @@ def load_account_export(
     """Store the report date's account export as the typed table ``account_base``, replacing an earlier load.
 
     Exports of other dates are ignored. A missing export or column fails the load before anything is written.
+    Faulty rows go to ``account_base_quarantine``.
     """
-    export = read_export(spark, find_export(spark, input_dir, ACCOUNT_EXPORT, report_date), ACCOUNT_EXPORT)
-    key, *values = export.columns
-    dated = export.select(key, F.lit(report_date).alias("export_day"), *values)
-    return publish_table(dated, output_folder(spark, output_dir), "account_base")
+    key, *values = ACCOUNT_EXPORT.headers
+    export = _read(spark, input_dir, ACCOUNT_EXPORT, report_date)
+    dated = export.select(key, F.lit(report_date).alias("export_day"), *values, "fault", "unreadable_cells")
+    folder, names = output_folder(spark, output_dir), ["account_base", f"account_base_{QUARANTINE}"]
+    with replacing(spark, folder, names) as stage:
+        if faulty := _store(dated, stage, *names).first().quarantined_rows:
+            logger.warning("%d rows of the account export are in %s/%s", faulty, folder, names[1])
+    return spark.read.parquet(f"{folder}/account_base")
 
 
 @job
 def load_desk_exports(
     spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the desk's six text exports into an input folder for the daily run, and count the stored rows.
+    """Turn the desk's six text exports into an input folder, and count each one's stored and quarantined rows.
 
-    The six tables replace an earlier load together, so a run never mixes one day's accounts with another's log.
+    Dates and times are accepted as spreadsheets save them; ``unreadable_cells`` counts those that are not, in stored
+    rows. The six tables replace an earlier load together, so a run never mixes one day's accounts with another's log.
     """
-    tables = {
-        export.table.file_name: read_export(spark, find_export(spark, input_dir, export, report_date), export)
-        for export in EXPORTS
-    }
+    tables = {export.table.name: _read(spark, input_dir, export, report_date) for export in EXPORTS}
     folder = output_folder(spark, output_dir)
-    with replacing(spark, folder, list(tables)) as stage:
-        side_by_side(spark, [partial(rows.write.parquet, f"{stage}/{name}") for name, rows in tables.items()])
-    return stacked(
-        read_table(spark, folder, export.table).select(
-            F.lit(export.table.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for export in EXPORTS
-    )
+    with replacing(spark, folder, [*(export.table.file_name for export in EXPORTS), QUARANTINE, _SUMMARY]) as stage:
+
+        def load(name: str, file_name: str) -> DataFrame:
+            counts = _store(tables[name], stage, file_name, f"{QUARANTINE}/{name}")
+            return counts.select(F.lit(name).alias("table_name"), "*")
+
+        counts = side_by_side(spark, [partial(load, export.table.name, export.table.file_name) for export in EXPORTS])
+        stacked(counts).write.parquet(f"{stage}/{_SUMMARY}")
+    return spark.read.parquet(f"{folder}/{_SUMMARY}")

@@ -1,19 +1,29 @@
 """The desk's sheets as it saves them: comma-separated text under their own titles and headers."""
 
-from dataclasses import dataclass
+import csv
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import day_label
+from fieldreach.functions.dates import padded_day, parse_day
+from fieldreach.functions.numbers import parse_double, parse_integer
+from fieldreach.functions.text import is_blank
 from fieldreach.sources import schemas
-from fieldreach.sources.schemas import Table, ddl, quoted
+from fieldreach.sources.schemas import Table
 from fieldreach.sources.tables import InputError, require_columns
-from fieldreach.storage.delimited import read_csv
+from fieldreach.storage.delimited import read_cells, read_headers
 from fieldreach.storage.files import Files
 
+_CELL_READERS = {"int": parse_integer, "double": parse_double, "date": lambda cell: parse_day(padded_day(cell))}
+# Spark spells a file's scheme and host differently in a listing and in a row.
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 # Spark counts a task's rows in the lower 33 bits of monotonically_increasing_id.
 _ROWS_PER_TASK = 2**33
 
@@ -26,6 +36,7 @@ class Export:
         table: The table whose core columns the export holds.
         title: The name of its file or folder.
         headers: The desk's header for each column. The column's own name is accepted too.
+        optional: Likewise for extra columns of the table, which are loaded if the export has them.
         dated: Whether there is one for every day, with the day after the title.
         position: A column that the export does not hold, because it is the row's place in the export.
     """
@@ -33,6 +44,7 @@ class Export:
     table: Table
     title: str
     headers: dict[str, str]
+    optional: dict[str, str] = field(default_factory=dict)
     dated: bool = False
     position: str | None = None
 
@@ -50,6 +62,12 @@ ACCOUNT_EXPORT = Export(
         "state_name": "State",
         "zone_name": "Zone",
     },
+    optional={
+        "last_payment_date": "LastPaymentDate",
+        "bounce_status": "BounceStatus",
+        "category": "Category",
+        "mob": "MOB",
+    },
     dated=True,
 )
 CONTACT_EXPORT = Export(
@@ -117,33 +135,60 @@ def find_export(spark: SparkSession, export_dir: str, export: Export, day: date)
 
 
 def read_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
-    """Read the core columns of the export's table, with their declared types.
+    """Every row of an export once, with the columns of its table in their declared types, and two more.
+
+    ``fault`` is null for a good row. For one with too many or too few cells, or whose cell in a core column is no
+    number, it holds the ``reason``, the ``file`` and the raw ``cells``. An unreadable cell in an optional column
+    costs no row; it is null and counts in ``unreadable_cells``.
 
-    Columns are found by their header, so the export may order them freely and carry any others. A cell may
-    hold line breaks, so each file is read by one task: a large export should be a folder of many.
+    Columns are found by their header, so the export may order them freely and carry any others, even nameless ones.
+    It may be a folder with subfolders, whose files must agree on the header line. A cell may hold line breaks, so
+    each file is read by one task: a large export should be a folder of many.
     """
-    as_text = read_csv(spark, path)
-    found = as_text.columns
-    headers = {name: name if name in found else header for name, header in export.headers.items()}
-    require_columns(path, found, headers.values())
-
-    types = dict.fromkeys(found, "string") | {header: export.table.core[name] for name, header in headers.items()}
-    # Several files must agree on their header. A single one may have stray columns, nameless or named alike.
-    rows = read_csv(spark, path, ddl(types), check_headers=len(as_text.inputFiles()) > 1)
-    values = [F.col(quoted(header)).alias(name) for name, header in headers.items()]
-    if export.position is None:
-        return rows.select(*values)
-
-    row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    position = F.col("file_no") * _ROWS_PER_TASK + F.col("row_in_task") + 1
-    return (
-        rows.select(*values, "_metadata.file_name", row_in_task.alias("row_in_task"))
-        .join(_numbered_files(rows), "file_name")
-        .select(position.alias(export.position), *headers)
+    found, files = read_headers(spark, path)
+    _require_equal_headers(spark, files)
+    wanted = {name: name if name in found else header for name, header in (export.headers | export.optional).items()}
+    require_columns(path, found, (wanted[name] for name in export.headers))
+    cells = {name: F.col(f"cell_{found.index(header)}") for name, header in wanted.items() if header in found}
+
+    types = export.table.columns(*export.optional)
+    typed = {name: _CELL_READERS[types[name]](cell) for name, cell in cells.items() if types[name] != "string"}
+
+    def unreadable(names: dict[str, str]) -> Column:
+        failures = [typed[name].isNull() & ~is_blank(cells[name]) for name in names if name in typed]
+        return sum((failure.cast("int") for failure in failures), F.lit(0))
+
+    def fault(reason: str, raw: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), "file", raw.alias("cells"))
+
+    rows = read_cells(spark, path, len(found)).select(
+        "*",
+        F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "").alias("file"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_in_task"),
+    )
+    values = cells | typed
+    if export.position:
+        rows = rows.join(_numbered_files(spark, files), "file", "left")
+        file_no = F.coalesce("file_no", F.raise_error(F.concat("file", F.lit(" appeared while it was being read"))))
+        values = {export.position: file_no * _ROWS_PER_TASK + F.col("row_in_task") + 1} | values
+
+    all_cells = F.to_json(F.array(*(f"cell_{place}" for place in range(len(found)))))
+    first_fault = F.when(F.col("misfit").isNotNull(), fault("bad_width", F.col("misfit"))).when(
+        unreadable(export.headers) > 0, fault("bad_number", all_cells)
     )
+    values |= {"fault": first_fault, "unreadable_cells": unreadable(export.optional)}
+    return rows.select(*(value.alias(name) for name, value in values.items()))
+
+
+def _require_equal_headers(spark: SparkSession, files: Sequence[str]) -> None:
+    lines = zip(files, map(Files(spark).first_line, files))
+    file_of_header = {tuple(next(csv.reader([line.removeprefix("\ufeff")]))): file for file, line in lines if line}
+    if len(file_of_header) > 1:
+        one, other, *_ = file_of_header.values()
+        raise InputError(f"in {other}, the header does not conform to that of {one}")
 
 
-def _numbered_files(rows: DataFrame) -> DataFrame:
-    """The files behind the rows, in order of name. Positions rise from file to file, and may leave gaps there."""
-    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
-    return rows.sparkSession.createDataFrame(pa.table({"file_name": names, "file_no": range(len(names))}))
+def _numbered_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The files in order of their whole path. Positions rise from file to file, and may leave gaps there."""
+    paths = sorted((re.sub(_SCHEME_AND_HOST, "", file) for file in files), key=unquote)
+    return spark.createDataFrame(pa.table({"file": paths, "file_no": range(len(paths))}))

@@ -6,7 +6,7 @@ NUL characters and read the empty string as null.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _DIALECT = {
     "header": True,
@@ -22,14 +22,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, check_headers: bool = True) -> DataFrame:
-    """Read the files, failing on a cell that is not of its type and on a header that differs from the schema.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the files, failing on a cell that is not of its type and on a header that differs from the schema."""
+    return _reader(spark).csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
-    Without a schema, the columns are those of the first header and hold text. Without ``check_headers``, the
-    schema is applied by position.
-    """
+
+def read_headers(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The column names in the first file at ``path``, and the URIs of all files there, in subfolders too."""
+    found = _reader(spark).csv(path)
+    return found.columns, found.inputFiles()
+
+
+def read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Read all rows by position, as the texts ``cell_0`` and on. ``misfit`` is the text of a row of another width."""
+    schema = ", ".join(f"{name} string" for name in [*(f"cell_{place}" for place in range(width)), "misfit"])
+    return _reader(spark).csv(path, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord="misfit")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # With a null marker that no cell holds, a bare empty cell is still null but a quoted one is not.
-    reader = spark.read.options(
-        **_DIALECT, nullValue=uuid4().hex, multiLine=True, enforceSchema=not check_headers, mode="FAILFAST"
-    )
-    return reader.csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, nullValue=uuid4().hex, multiLine=True, recursiveFileLookup=True)

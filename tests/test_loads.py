@@ -4,12 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.models.propensity import payment_propensity, visit_uplift
+from fieldreach.models.risk_tier import risk_tier_imputation
 from fieldreach.plans.accounts.table import build_account_table
+from fieldreach.plans.contacts.promises import ptp_outcomes
 from fieldreach.plans.loads import (
     account_updates,
     allocations,
     base_merge,
     contact_log,
+    date_repair,
     key_audit,
     profile_merge,
     text_exports,
@@ -21,14 +25,16 @@ from fieldreach.storage.delimited import write_csv
 from fieldreach.storage.files import Files
 from tests.messy import messy_tables
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     contact,
     deliver,
     frame,
+    open_account,
     outage,
+    spoil,
     tuples,
-    utc,
     visible,
     write_inputs,
 )
@@ -82,9 +88,55 @@ def test_the_desks_exports_give_the_same_account_table_and_load_only_all_togethe
         write_csv(as_saved, f"{exports}/{export_name(export, REPORT_DATE)}")
     assert not inputs.exists()
 
-    counts = dict(tuples(text_exports.load_desk_exports(spark, exports, REPORT_DATE, str(inputs))))
-    assert counts == {name: len(rows) for name, rows in messy_tables(seed=1).items() if name != "account_updates"}
-    assert_matches_sql(build_account_table(spark, str(inputs)), "account_table", messy_dir)
+    tables = messy_tables(seed=1)
+    counts = text_exports.load_desk_exports(spark, exports, REPORT_DATE, str(inputs)).drop("unreadable_cells")
+    assert tuples(counts) == sorted((export.table.name, len(tables[export.table.name]), 0) for export in EXPORTS)
+    # This is the one spelling among the messy dates that only the loader reads.
+    tables["contact_log"] = [
+        {name: "2025-02-05" if cell == "5-Feb-2025" else cell for name, cell in row.items()}
+        for row in tables["contact_log"]
+    ]
+    expected = write_inputs(tmp_path / "expected", **tables)
+    assert_matches_sql(build_account_table(spark, str(inputs)), "account_table", expected)
+
+
+def test_what_a_spreadsheet_saves_is_loaded_for_the_counts_and_the_models(spark, tmp_path):
+    lines = {export.title: [",".join((export.headers | export.optional).values())] for export in EXPORTS}
+    lines["Account Export"] += ['A,X,30.0,"12,345.60",0,,,East,4-Feb-25,Cleared,Salaried,n/a', "B,X,30-60,1,0,,,,,,,"]
+    days = ["2/4/2025", "4-Feb-2025", "04-Feb-25", "2025-02-04T10:00:00", "Tuesday"]
+    lines["Contact Export"] += [f"A,,{day},9:30:00,Call,,2/6/2025" for day in days]
+    lines["Allocation Sheet"] += ["A,,,,,Field ,"]
+    for export in EXPORTS:
+        (tmp_path / f"{export_name(export, REPORT_DATE)}.csv").write_text("\n".join(lines[export.title]))
+
+    inputs = str(tmp_path / "inputs")
+    counts = {name: rest for name, *rest in tuples(text_exports.load_desk_exports(spark, str(tmp_path), output_dir=inputs))}
+    assert (counts["loan_accounts"], counts["contact_log"]) == ([1, 1, 1], [5, 0, 1])
+    (faulty,) = pq.read_table(f"{inputs}/quarantine/loan_accounts").to_pylist()
+    assert faulty["reason"] == "bad_number" and '"30-60"' in faulty["cells"]
+    table = build_account_table(spark, inputs)
+    assert tuples(table, "opening_bucket", "opening_pos", "total_ftd_calls") == [(30, 12345.6, 4)]
+    assert tuples(ptp_outcomes(spark, inputs), "contacts", "outcome") == [(4, "kept")]
+    assert [model(spark, inputs).count() for model in (payment_propensity, risk_tier_imputation, visit_uplift)] == [1] * 3
+
+
+def test_respelt_cells_are_repaired_once_and_the_rest_are_counted(spark, tmp_path):
+    days = {" 2/4/2025 ": "2025-02-04", "13/2/2025": "2025-02-13", "1-JAN-69": "1969-01-01", "9-feb-68": "2068-02-09"}
+    times = {"9:30:00": "09:30:00", " 13:48": "13:48:00"}
+    days |= {text: text for text in ("2025-2-4", "2/4/25", "30-Feb-25", "1/1/1899", "2025-02-04T24:00:00", " ", None)}
+    times |= {text: text for text in ("9:30", "24:00:00", "")}
+    log = [contact("A", day, None, ptp_date=day) for day in days] + [contact("A", None, time) for time in times]
+    inputs = write_inputs(tmp_path / "in", contact_log=log)
+    for source in (inputs, str(tmp_path)):
+        repaired = tuples(date_repair.repair_log_dates(spark, source, str(tmp_path)))
+        assert [row[1:4] for row in repaired] == [
+            *((day, None, day) for day in days.values()),
+            *((None, time, None) for time in times.values()),
+        ]
+        assert sum(row[4] for row in repaired) == 12
+    counts = spark.read.parquet(str(tmp_path / "unreadable_cells"))
+    assert tuples(counts) == [("contact_date", 5), ("contact_time", 2), ("ptp_date", 5)]
+    assert "remarks" in spark.read.parquet(str(tmp_path / "contact_log.parquet")).columns
 
 
 def test_contacts_are_stored_by_day_or_quarantined_raw_and_a_rerun_adds_none(spark, tmp_path):
@@ -120,33 +172,50 @@ def test_a_faulty_update_keeps_its_raw_cells_in_quarantine(spark, tmp_path):
     assert (rejected["dpd_bucket"], rejected["opening_pos"]) == ("30.0", "12.5k")
 
 
-def test_exports_may_be_merged_late_twice_and_after_a_stop(spark, messy_dir, tmp_path):
-    base = spark.read.parquet(f"{messy_dir}/loan_accounts.parquet")
-    updates = spark.read.parquet(f"{messy_dir}/account_updates.parquet")
-    newer, older = updates.where("file_name >= 'Account Export 06'"), updates.where("file_name < 'Account Export 06'")
-
-    after_newer = base_merge.merge_exports(base, newer, str(tmp_path))
+def test_exports_may_be_merged_late_twice_and_after_a_stop(spark, tmp_path):
+    tables = messy_tables(seed=1)
+    updates = sorted(
+        ({"row_no": number, **row} for number, row in enumerate(tables["account_updates"])),
+        key=lambda row: row["file_name"],
+    )
+    inputs = write_inputs(tmp_path / "in", **tables | {"account_updates": updates[300:]})
+    after_newer = base_merge.account_base_upsert(spark, inputs, str(tmp_path))
     size = after_newer.count()
-    with outage(Files, "rename"):
-        base_merge.merge_exports(base, older, str(tmp_path))
-    assert after_newer.count() == size
     for _ in range(2):
-        assert_matches_sql(base_merge.merge_exports(base, older, str(tmp_path)), "account_base_upsert", messy_dir)
+        deliver(inputs, "account_updates", updates[:300])
+        with outage(Files, "rename"):
+            base_merge.account_base_upsert(spark, inputs, str(tmp_path))
+        assert after_newer.count() == size
+        assert_matches_sql(base_merge.account_base_upsert(spark, inputs, str(tmp_path)), "account_base_upsert", inputs)
 
+    parts = visible(tmp_path / "current_accounts/parts")
+    base_merge.account_base_upsert(spark, inputs, str(tmp_path))
+    assert visible(tmp_path / "current_accounts/parts") == parts
 
-def test_the_profile_resumes_after_a_stop_and_follows_a_growing_log(spark, tmp_path):
-    log, split = messy_tables(seed=3)["contact_log"], utc(2025, 2, 4, 12)
-    inputs = write_inputs(tmp_path / "in", contact_log=[row for row in log if row["received_at"] < split])
+    other_base = [*messy_tables(seed=2)["loan_accounts"][::2], open_account("new")]
+    pq.write_table(arrow_table("loan_accounts", other_base), f"{inputs}/loan_accounts.parquet/part-000.parquet")
+    assert_matches_sql(base_merge.account_base_upsert(spark, inputs, str(tmp_path)), "account_base_upsert", inputs)
+
+
+def test_the_profile_takes_files_in_any_order_resumes_after_a_stop_and_reads_none_twice(spark, tmp_path):
+    log = messy_tables(seed=3)["contact_log"]
+    inputs = write_inputs(tmp_path / "in", contact_log=log[0::3])
 
     def merge(day):
         return profile_merge.contact_profile_merge(spark, inputs, date(2025, 2, day), str(tmp_path))
 
     with outage(Files, "rename", on_call=2):
         merge(5)
-    assert_matches_sql(merge(5), "contact_profile_merge", inputs)
+    deliver(inputs, "contact_log", log[1::3])
+    assert_matches_sql(merge(6), "contact_profile_merge", inputs)
     commits = visible(tmp_path / "contact_profile/commits")
-    merge(5)
+    merge(6)
     assert visible(tmp_path / "contact_profile/commits") == commits
 
-    deliver(inputs, "contact_log", [row for row in log if row["received_at"] >= split])
-    assert_matches_sql(merge(6), "contact_profile_merge", inputs)
+    spoil(inputs, "contact_log")
+    deliver(inputs, "contact_log", log[2::3])
+    assert_matches_sql(merge(7), "contact_profile_merge", write_inputs(tmp_path / "whole", contact_log=log))
+
+    pq.write_table(arrow_table("contact_log", log), f"{inputs}/contact_log.parquet/part-002.parquet")
+    with pytest.raises(InputError, match="has changed since it was merged"):
+        merge(7)

@@ -1,8 +1,10 @@
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from fieldreach.sources.deliveries import file_stamps, read_files, unseen_files
 from fieldreach.sources.exports import ACCOUNT_EXPORT, DELINQUENCY_SHEET, RISK_SHEET, find_export, read_export
 from fieldreach.sources.schemas import LOAN_ACCOUNTS, RISK_SCRUB
 from fieldreach.sources.tables import InputError, read_table, stream_table
@@ -56,7 +58,7 @@ def test_an_export_is_found_by_its_date(spark, tmp_path):
 def test_export_columns_are_matched_by_the_desks_header_or_their_own_name(spark, tmp_path):
     export = tmp_path / "scrub.csv"
     export.write_bytes(b'\xef\xbb\xbfPrediction,a.note,loan_acc_no\r\nL1,"x,\r\n""y""",A\r\n"",z,\r\n')
-    assert tuples(read_export(spark, str(export), RISK_SHEET)) == [(1, "A", "L1"), (2, None, "")]
+    assert tuples(read_export(spark, str(export), RISK_SHEET), *RISK_SCRUB.core) == [(1, "A", "L1"), (2, None, "")]
 
 
 def test_positions_follow_the_order_of_the_files_whatever_their_size(spark, tmp_path):
@@ -78,21 +80,53 @@ def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):
         read_export(spark, str(export), RISK_SHEET)
 
 
-def test_an_export_cell_of_the_wrong_type_is_an_error_not_a_null(spark, tmp_path):
+def test_a_cell_of_the_wrong_type_or_a_row_of_the_wrong_width_is_a_fault_not_a_null(spark, tmp_path):
     export = tmp_path / "delinquency.csv"
-    export.write_text("ApplicationNo,PendingEmiCount\nA,none\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_export(spark, str(export), DELINQUENCY_SHEET).collect()
-
-
-def test_stray_columns_without_a_header_of_their_own_are_ignored(spark, tmp_path):
-    export = tmp_path / "delinquency.csv"
-    export.write_text("ApplicationNo,,Note,Note,PendingEmiCount\nA,stray,x,y,2\n")
-    assert tuples(read_export(spark, str(export), DELINQUENCY_SHEET)) == [("A", 2)]
+    export.write_text("ApplicationNo,Note,PendingEmiCount\nA,,none\nB,,30.0\nC,,-1\nD,, \nE,x,y,2\nF,x\n")
+    rows = read_export(spark, str(export), DELINQUENCY_SHEET)
+    assert tuples(rows, "application_no", "pending_emi_count", "fault.reason") == [
+        ("A", None, "bad_number"),
+        ("B", 30, None),
+        ("C", -1, None),
+        ("D", None, None),
+        ("E", None, "bad_width"),
+        ("F", None, "bad_width"),
+    ]
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_stray_columns_without_a_header_of_their_own_are_ignored(spark, tmp_path, files):
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text("ApplicationNo,,Note,Note,PendingEmiCount\nA,stray,x,y,2\n")
+    assert tuples(read_export(spark, str(tmp_path), DELINQUENCY_SHEET)) == [("A", 2, None, 0)] * files
+
+
+def test_files_of_equal_name_in_any_kind_of_subfolder_are_each_read_once(spark, tmp_path):
+    names = ["later/part-0.csv", "part-0.csv.gz", "zone=a/part-0.csv", "zone=b c/part-0.csv"]
+    for name in names:
+        text = f"loanaccno,Prediction\n{name},L1\n".encode()
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    positions, numbers = zip(*tuples(read_export(spark, str(tmp_path), RISK_SHEET), "row_no", "loan_acc_no"))
+    assert list(numbers) == names and len(set(positions)) == len(names)
+
+
+def test_only_unseen_files_are_read_with_their_partition_columns(spark, tmp_path):
+    def deliver_as(name):
+        scrub = arrow_table("risk_scrub", [{"loan_acc_no": name}]).drop_columns("prediction")
+        pq.write_table(scrub, folder / name)
+
+    folder = tmp_path / "risk_scrub.parquet" / "prediction=L1"
+    folder.mkdir(parents=True)
+    deliver_as("a 1%20")
+    seen = file_stamps(spark, str(tmp_path), RISK_SCRUB)
+    deliver_as("a [1]%20")
+    unseen = unseen_files(spark, str(tmp_path), RISK_SCRUB, seen)
+    assert tuples(read_files(spark, str(tmp_path), RISK_SCRUB, unseen)) == [(1, "a [1]%20", "L1")]
 
 
 def test_files_of_one_export_that_order_their_columns_differently_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("loanaccno,Prediction\nA,L1\n")
     (tmp_path / "2.csv").write_text("Prediction,loanaccno\nL1,B\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path), RISK_SHEET).collect()
+    with pytest.raises(InputError, match="header does not conform"):
+        read_export(spark, str(tmp_path), RISK_SHEET)
