@@ -42,9 +42,8 @@ def cycle_counts() -> tuple[Column, ...]:
     )
 
 
-@cache
-def _previous_day_counts() -> tuple[Column, ...]:
-    on_day = F.col("on_previous_day")
+def day_counts(on_day: Column) -> tuple[Column, ...]:
+    """Aggregates: the dialer calls, calls and visits among the contacts that pass ``on_day``."""
     return (
         F.count_if(on_day & is_call() & is_from_dialer()).alias("click_to_ftd_calls"),
         F.count_if(on_day & is_call()).alias("total_ftd_calls"),
@@ -52,6 +51,11 @@ def _previous_day_counts() -> tuple[Column, ...]:
     )
 
 
+@cache
+def _previous_day_counts() -> tuple[Column, ...]:
+    return day_counts(F.col("on_previous_day"))
+
+
 def count_contacts(contacts: DataFrame, report_date: date, *more: Column) -> DataFrame:
     """Each account's counts for the cycle and "for the day" (FTD), the day before the report date.
 

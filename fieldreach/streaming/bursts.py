@@ -3,30 +3,42 @@
 A session window would need a watermark, and would bring all calls of the busiest account into one task.
 Instead calls are summed up in time slots as long as the gap. The calls of one slot always belong to one
 burst, so a burst is a run of slots, and a late call can unite two bursts just by landing between them.
+
+Slots and runs are both stored by day. A batch works out the runs of the accounts and days that it touches, before and
+after its calls, and stores the difference. Only bursts and the runs beside midnight are kept, and only the latter are
+joined up on reading.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldreach.functions.dates import utc_day
 from fieldreach.jobs import job
+from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.contacts.log import is_call, is_connected, readable
+from fieldreach.sources.schemas import ddl
 from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import output_folder
+from fieldreach.storage.scratch import materialize, output_folder, scratch_folder
 from fieldreach.streaming.contacts import stream_contacts
-from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
+from fieldreach.streaming.sinks import CATCH_UP, Pace, run_batches
 
+# The gap divides a day, so that no slot crosses midnight.
 BURST_GAP = timedelta(minutes=30)
 BURST_CALLS = 3
 
-_SLOT_COLUMNS = (
-    "application_id string, slot bigint, first_ts timestamp, last_ts timestamp, calls bigint, connected bigint"
-)
+_SPAN = {
+    "application_id": "string",
+    "first_ts": "timestamp",
+    "last_ts": "timestamp",
+    "calls": "bigint",
+    "connected": "bigint",
+}
 
 
-def _joined_up(spans: DataFrame, within: str = "slot") -> DataFrame:
-    return spans.groupBy("application_id", within).agg(
+def _joined_up(spans: DataFrame, *within: str) -> DataFrame:
+    return spans.groupBy("application_id", *within).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("calls").alias("calls"),
@@ -34,12 +46,26 @@ def _joined_up(spans: DataFrame, within: str = "slot") -> DataFrame:
     )
 
 
-def calls_as_spans(contacts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Each call as a span of its own, in the ``slot`` of time that it falls in."""
+def _per_slot(spans: DataFrame) -> DataFrame:
+    return _joined_up(spans, "day", "slot")
+
+
+def _net_runs(runs: DataFrame) -> DataFrame:
+    """A run that has grown or been united with another is taken back by a copy with the ``sign`` -1."""
+    return sum_per_key(runs, ["day", *_SPAN]).where(F.col("sign") != 0)
+
+
+def _is_beside_midnight() -> Column:
+    return utc_day(F.col("first_ts") - BURST_GAP) != utc_day(F.col("last_ts") + BURST_GAP)
+
+
+def calls_as_spans(contacts: DataFrame) -> DataFrame:
+    """Each call as a span of its own, in the ``day`` and ``slot`` of time that it falls in."""
     calls = readable(contacts.where(is_call() & F.col("application_id").isNotNull()), "contact_ts")
     return calls.select(
         "application_id",
-        F.floor(F.unix_seconds("contact_ts") / gap.total_seconds()).alias("slot"),
+        utc_day(F.col("contact_ts")).alias("day"),
+        F.floor(F.unix_seconds("contact_ts") / BURST_GAP.total_seconds()).alias("slot"),
         F.col("contact_ts").alias("first_ts"),
         F.col("contact_ts").alias("last_ts"),
         F.lit(1).alias("calls"),
@@ -47,23 +73,36 @@ def calls_as_spans(contacts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame
     )
 
 
-def find_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_calls: int = BURST_CALLS) -> DataFrame:
-    """Join up an account's slots as long as each call comes at most ``gap`` after the one before."""
-    in_order = Window.partitionBy("application_id").orderBy("slot")
-    silence = F.unix_seconds("first_ts") - F.unix_seconds(F.lag("last_ts").over(in_order))
-    numbered = slots.withColumn("breaks", silence > gap.total_seconds()).withColumn(
-        "burst", F.count_if("breaks").over(in_order)
-    )
-    return _joined_up(numbered, within="burst").where(F.col("calls") >= min_calls).drop("burst")
+def find_runs(spans: DataFrame, *within: str) -> DataFrame:
+    """Join up an account's spans, which may overlap, as long as each call comes at most the gap after another."""
+    in_order = Window.partitionBy("application_id", *within).orderBy("first_ts")
+    busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("breaks", F.col("first_ts") > busy_until + BURST_GAP)
+    return _joined_up(marked.withColumn("run", F.count_if("breaks").over(in_order)), *within, "run").drop("run")
+
+
+def _changed_runs(stored_slots: DataFrame, new_slots: DataFrame) -> DataFrame:
+    touched = stored_slots.join(new_slots, ["application_id", "day"], "semi")
+    before_and_after = touched.withColumn("sign", F.explode(F.lit([-1, 1])))
+    runs = find_runs(before_and_after.unionByName(new_slots.withColumn("sign", F.lit(1))), "day", "sign")
+    return _net_runs(runs.where((F.col("calls") >= BURST_CALLS) | _is_beside_midnight()))
 
 
 def _stored_slots(spark: SparkSession, output_dir: str) -> RunningTable:
-    return RunningTable(spark, f"{output_dir}/live_call_slots", _SLOT_COLUMNS, _joined_up)
+    schema = ddl(_SPAN | {"day": "date", "slot": "bigint"})
+    return RunningTable(spark, f"{output_dir}/live_call_slots", schema, _per_slot, F.col("day").cast("string"))
+
+
+def _stored_runs(spark: SparkSession, output_dir: str) -> RunningTable:
+    schema = ddl(_SPAN | {"day": "date", "sign": "bigint"})
+    return RunningTable(spark, f"{output_dir}/live_call_runs", schema, _net_runs, F.col("day").cast("string"))
 
 
 def read_live_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The bursts among the calls that ``stream_call_bursts`` has seen so far."""
-    return find_bursts(_stored_slots(spark, output_dir).read())
+    runs = _stored_runs(spark, output_dir).read().select(*_SPAN)
+    across_midnight = find_runs(runs.where(_is_beside_midnight()))
+    return runs.where(~_is_beside_midnight()).unionByName(across_midnight).where(F.col("calls") >= BURST_CALLS)
 
 
 @job
@@ -73,5 +112,15 @@ def stream_call_bursts(
     """Detect runs of three or more calls on an account, each within half an hour of the one before."""
     spans = calls_as_spans(stream_contacts(spark, input_dir, pace))
     folder = output_folder(spark, output_dir)
-    merge_summaries(spans, _joined_up, _stored_slots(spark, folder), pace)
+    slots, runs = _stored_slots(spark, folder), _stored_runs(spark, folder)
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        with scratch_folder(spark) as scratch:
+            new_slots = materialize(_per_slot(batch), f"{scratch}/slots")
+            days = new_slots.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+            # The runs go first: if the job stops in between, the slots are still those that they were worked out from.
+            runs.merge(str(batch_no), _changed_runs(slots.read(days), new_slots), pace.rewrite_every)
+            slots.merge(str(batch_no), new_slots, pace.rewrite_every)
+
+    run_batches(spans, merge, slots.path, pace)
     return read_live_bursts(spark, folder)

@@ -8,17 +8,13 @@ from fieldreach import labels
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import is_from_dialer, newest, with_times
-from fieldreach.plans.contacts.profile import (
-    CYCLE_COUNTS,
-    PREVIOUS_DAY_COUNTS,
-    count_contacts,
-    per_account,
-    with_coverage,
-)
+from fieldreach.plans.contacts.profile import PREVIOUS_DAY_COUNTS, per_account, with_coverage
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import stream_table
+from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import output_folder
-from fieldreach.streaming.sinks import CATCH_UP, Pace, StoredAggregate
+from fieldreach.streaming.counts import count_by_day, countable, counts_on, stored_counts
+from fieldreach.streaming.sinks import CATCH_UP, Pace, StoredAggregate, merge_summaries
 
 
 def stream_contacts(spark: SparkSession, input_dir: str, pace: Pace, *extra: str) -> DataFrame:
@@ -26,19 +22,13 @@ def stream_contacts(spark: SparkSession, input_dir: str, pace: Pace, *extra: str
     return with_times(stream_table(spark, input_dir, CONTACT_LOG, *extra, files_per_batch=pace.files_per_batch))
 
 
-def stored_counts(spark: SparkSession, path: str) -> StoredAggregate:
-    """A table for what ``count_contacts`` gives."""
-    counts = dict.fromkeys(CYCLE_COUNTS + PREVIOUS_DAY_COUNTS, "bigint")
-    return StoredAggregate(spark, path, {"application_id": "string", **counts}, key="application_id")
-
-
-def _stored_profiles(spark: SparkSession, output_dir: str, report_date: date) -> StoredAggregate:
-    return stored_counts(spark, f"{output_dir}/live_contact_profile/{report_date}")
+def _stored_profiles(spark: SparkSession, output_dir: str) -> RunningTable:
+    return stored_counts(spark, f"{output_dir}/live_contact_profile")
 
 
 def read_live_profiles(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
-    """What ``stream_contact_profile`` has stored so far."""
-    return with_coverage(_stored_profiles(spark, output_dir, report_date).read()).select(
+    """What ``stream_contact_profile`` has stored so far, as it stands on any report date."""
+    return with_coverage(counts_on(_stored_profiles(spark, output_dir), report_date)).select(
         "application_id",
         "call_intensity",
         "visit_intensity",
@@ -59,11 +49,11 @@ def stream_contact_profile(
 ) -> DataFrame:
     """Keep each account's coverage, intensity, dialer and previous-day counts current.
 
-    The previous day is fixed by the report date, so each report date has a table of its own.
+    Counts are stored for every day, so the report date only picks which of them are returned.
     """
-    counts = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
+    contacts = countable(stream_contacts(spark, input_dir, pace))
     folder = output_folder(spark, output_dir)
-    _stored_profiles(spark, folder, report_date).follow(counts, pace)
+    merge_summaries(contacts, count_by_day, _stored_profiles(spark, folder), pace)
     return read_live_profiles(spark, folder, report_date)
 
 

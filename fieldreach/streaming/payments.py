@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldreach.jobs import job
 from fieldreach.plans.accounts.status import caught_up_accounts, final_status
 from fieldreach.plans.loads.account_updates import as_oldest_update, payment_updates
+from fieldreach.sources.deliveries import fingerprint
 from fieldreach.sources.schemas import ACCOUNT_UPDATES, DELINQUENCY_BASE, LOAN_ACCOUNTS, ddl
 from fieldreach.sources.tables import read_table, stream_table
 from fieldreach.storage.running_table import RunningTable
@@ -56,7 +57,8 @@ def stream_payment_status(
     """Apply arriving exports to a stored status table, so that paid accounts leave the field lists promptly.
 
     The table starts from the account base. The newest export decides, whenever it arrives, so a reversed
-    payment makes an account unpaid again and a late export changes nothing.
+    payment makes an account unpaid again and a late export changes nothing. If the account base or the delinquency
+    base has changed by the next start, it takes the place of the old one, beneath all exports.
     """
     exports = stream_table(spark, input_dir, ACCOUNT_UPDATES, files_per_batch=pace.files_per_batch)
     arriving = _statements(payment_updates(exports)).withColumn("caught_up", F.lit(None).cast("boolean"))
@@ -65,6 +67,10 @@ def stream_payment_status(
 
     folder = output_folder(spark, output_dir)
     table = _stored_accounts(spark, folder)
-    table.merge("base", base.join(caught_up, "application_no", "full"))
+    edition = fingerprint(spark, input_dir, LOAN_ACCOUNTS, DELINQUENCY_BASE)
+    if table.notes.get("base") != edition:
+        exported = table.read().where(F.col("statement.export_day").isNotNull()).drop("caught_up")
+        rebased = exported.unionByName(base).unionByName(caught_up, allowMissingColumns=True)
+        table.replace("base", _per_account(rebased), base=edition)
     merge_summaries(arriving, _per_account, table, pace)
     return read_live_statuses(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.operators.keyed import last_per_key
 from fieldreach.sources.schemas import ddl
-from fieldreach.storage.running_table import RunningTable
+from fieldreach.storage.running_table import REWRITE_EVERY, RunningTable
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Pace:
 
     files_per_batch: int = 10_000
     every: str | None = None
-    rewrite_every: int = 16
+    rewrite_every: int = REWRITE_EVERY
 
 
 CATCH_UP = Pace()
@@ -76,15 +76,13 @@ class StoredAggregate:
         """The aggregate as of the last finished batch."""
         return self._table.read().drop("batch_no")
 
-    def follow(self, aggregate: DataFrame, pace: Pace, after_batch: Callable[[], None] | None = None) -> None:
-        """Run the streaming aggregate into the table, calling ``after_batch`` once each batch is stored."""
+    def follow(self, aggregate: DataFrame, pace: Pace) -> None:
+        """Run the streaming aggregate into the table."""
 
         def upsert(changed: DataFrame, batch_no: int) -> None:
             versioned = changed.withColumn("batch_no", F.lit(batch_no).cast("long"))
             if not self._table.merge(str(batch_no), versioned, pace.rewrite_every):
                 # Spark advances the aggregate's state only by computing the batch, even a replayed one.
                 changed.write.format("noop").mode("append").save()
-            if after_batch:
-                after_batch()
 
         run_batches(aggregate, upsert, self._table.path, pace)

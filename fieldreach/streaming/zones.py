@@ -1,25 +1,27 @@
 """The zones' figures, kept live as contacts arrive."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
+from fieldreach.operators.frames import stacked
 from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
 from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_from_dialer, is_visit, readable
-from fieldreach.plans.contacts.profile import count_contacts, with_coverage
+from fieldreach.plans.contacts.profile import with_coverage
 from fieldreach.plans.reports.coverage import ZONE
-from fieldreach.plans.reports.lines import coverage_report
-from fieldreach.sources.schemas import LOAN_ACCOUNTS
+from fieldreach.plans.reports.lines import MEASURES, report_from_tally
+from fieldreach.sources.deliveries import fingerprint
+from fieldreach.sources.schemas import ALLOCATIONS, DELINQUENCY_BASE, LOAN_ACCOUNTS, ddl
 from fieldreach.sources.tables import read_table
-from fieldreach.storage.publish import publish_table
 from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import checkpoint, output_folder
-from fieldreach.streaming.contacts import stored_counts, stream_contacts
-from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries
+from fieldreach.storage.scratch import checkpoint, materialize, output_folder, scratch_folder
+from fieldreach.streaming.contacts import stream_contacts
+from fieldreach.streaming.counts import CYCLE, count_by_day, countable, stored_counts
+from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries, run_batches
 
 _ACTIVITY_COLUMNS = "contact_day date, zone_name string, calls bigint, dialer_calls bigint, visits bigint"
 
@@ -68,13 +70,38 @@ def stream_daily_zone_activity(
     return table.read()
 
 
-def _report_folder(output_dir: str, report_date: date) -> str:
-    return f"{output_dir}/live_zone_report/{report_date}"
+def _stored_tally(spark: SparkSession, output_dir: str) -> RunningTable:
+    """Each zone's measures: for the cycle in a row without a day, and "for the day" in a row for each day."""
+    schema = ddl({"contact_day": "date", "zone_name": "string", **dict.fromkeys(MEASURES, "bigint")})
+    return RunningTable(spark, f"{output_dir}/live_zone_report/tally", schema, _per_day_and_zone)
+
+
+def _tally(counts: DataFrame, sign: int = 1) -> DataFrame:
+    """The measures of stored counts that have a zone. Coverage shows in the cycle's rows alone."""
+    covered = with_coverage(counts).withColumn("accounts", F.lit(0).cast("long"))
+    return covered.select("contact_day", "zone_name", *((sign * F.col(name)).alias(name) for name in MEASURES))
+
+
+def _whole_tally(accounts: DataFrame, counts: DataFrame) -> DataFrame:
+    heads = accounts.select("zone_name", F.lit(1).alias("accounts"))
+    measured = _tally(counts.join(accounts, "application_id")).unionByName(heads, allowMissingColumns=True)
+    return _per_day_and_zone(measured.fillna(0))
+
+
+def _tally_change(accounts: DataFrame, cycle_counts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What a batch adds: the measures of the open accounts that it reaches, less those that they had before."""
+    reached = accounts.join(arrived, "application_id", "semi")
+    before = cycle_counts.join(arrived, "application_id", "semi")
+    after = sum_per_key(before.unionByName(arrived), ["application_id", "contact_day"])
+    changes = (_tally(counts.join(reached, "application_id"), sign) for counts, sign in ((after, 1), (before, -1)))
+    return _per_day_and_zone(stacked(changes))
 
 
 def read_live_zone_report(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
-    """The report that ``stream_zone_coverage`` published last."""
-    return spark.read.parquet(f"{_report_folder(output_dir, report_date)}/report")
+    """The report for any date, as of the last batch that ``stream_zone_coverage`` has committed."""
+    day = F.col("contact_day")
+    tally = _stored_tally(spark, output_dir).read().where(day.isNull() | (day == report_date - timedelta(days=1)))
+    return report_from_tally(tally, ZONE)
 
 
 @job
@@ -85,24 +112,28 @@ def stream_zone_coverage(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the headline zone report live: it is published anew after every batch of contacts.
+    """Keep the headline zone report live: every batch of contacts adds what it changes to the stored sums.
 
-    Which accounts are open is settled when the job starts. A refresh reads one row of counts per account,
-    never the log.
+    Which accounts are open is settled when the job starts. If the tables that decide it have changed, the sums are
+    taken anew from the stored counts per account. Neither that nor a new report date reads the log again.
     """
-    arriving = count_contacts(stream_contacts(spark, input_dir, pace), report_date)
+    contacts = countable(stream_contacts(spark, input_dir, pace))
+    folder = output_folder(spark, output_dir)
+    counts, tally = stored_counts(spark, f"{folder}/live_zone_report/counts"), _stored_tally(spark, folder)
+    edition = fingerprint(spark, input_dir, LOAN_ACCOUNTS, DELINQUENCY_BASE, ALLOCATIONS)
     accounts = checkpoint(_zones_of(read_held_accounts(spark, input_dir).where(is_open())))
-    folder = _report_folder(output_folder(spark, output_dir), report_date)
-    counts = stored_counts(spark, f"{folder}/counts")
-    report = None
-
-    def refresh() -> None:
-        nonlocal report
-        covered = with_coverage(accounts.join(counts.read(), "application_id", "left").fillna(0))
-        report = publish_table(coverage_report(covered, ZONE), folder, "report")
-
-    counts.follow(arriving, pace, after_batch=refresh)
-    if report is None:
-        # No contact has arrived since the last run, but the open accounts may have changed.
-        refresh()
-    return report
+    if tally.notes.get("accounts") != edition:
+        tally.replace("accounts", _whole_tally(accounts, counts.read()), accounts=edition, start=len(tally.batches))
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        if str(batch_no) in counts.batches:
+            return
+        with scratch_folder(spark) as scratch:
+            arrived = materialize(count_by_day(batch), f"{scratch}/counts")
+            # The sums go first, while the counts still lack the batch. Sums that are taken anew lack it again.
+            change = _tally_change(accounts, counts.read([CYCLE]), arrived)
+            tally.merge(f"{batch_no} after {tally.notes['start']}", change, pace.rewrite_every)
+            counts.merge(str(batch_no), arrived, pace.rewrite_every)
+
+    run_batches(contacts, merge, counts.path, pace)
+    return read_live_zone_report(spark, folder, report_date)

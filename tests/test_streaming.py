@@ -2,11 +2,13 @@ import os
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from time import monotonic, sleep
 
 import pytest
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.plans.reports.coverage import report_zone
 from fieldreach.storage.files import Files
 from fieldreach.streaming import bursts, contacts, ingest, payments, sinks, zones
 from fieldreach.streaming.sinks import Pace
@@ -14,11 +16,13 @@ from tests.messy import messy_tables
 from tests.support import (
     Outage,
     assert_matches_sql,
+    assert_same_tables,
     contact,
     deliver,
     held,
     open_account,
     outage,
+    spoil,
     tuples,
     utc,
     write_inputs,
@@ -67,8 +71,8 @@ def stop_after_storing(patch, last_batch):
 
         run_batches(stream, handle_then_stop, folder, pace)
 
-    patch.setattr(sinks, "run_batches", run_until_stopped)
-    patch.setattr(ingest, "run_batches", run_until_stopped)
+    for module in (sinks, ingest, zones, bursts):
+        patch.setattr(module, "run_batches", run_until_stopped)
 
 
 @pytest.mark.parametrize(("stream", "source", "expected"), STREAMS)
@@ -180,3 +184,52 @@ def test_a_caught_up_account_appears_with_its_first_export_and_is_paid(spark, tm
     export = {"file_name": "Export 06-Feb-2025", "application_no": "A", "paid_emi_count": "0"}
     deliver(inputs, "account_updates", [export])
     assert tuples(payments.stream_payment_status(spark, inputs, str(tmp_path)), "status") == [("Paid",)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "batch_job"),
+    [(zones.stream_zone_coverage, report_zone), (contacts.stream_contact_profile, contacts.stream_contact_profile)],
+)
+def test_a_new_report_date_reads_no_log_row_again(spark, tmp_path, stream, batch_job):
+    inputs, other_day = write_inputs(tmp_path / "in", **messy_tables(seed=4)), date(2025, 2, 6)
+    expected = batch_job(spark, inputs, other_day).toArrow()
+    stream(spark, inputs, REPORT_DATE, str(tmp_path))
+    spoil(inputs, "contact_log")
+    assert_same_tables(stream(spark, inputs, other_day, str(tmp_path)).toArrow(), expected)
+
+
+def test_the_zone_report_survives_a_stop_between_its_tables_and_an_open_reader_survives_a_batch(spark, tmp_path):
+    accounts = {"loan_accounts": [open_account("A"), open_account("B")], "allocations": [held("A")]}
+    inputs = write_inputs(tmp_path / "in", **accounts, contact_log=[contact("A"), contact("B")])
+    with outage(Files, "rename", on_call=3):
+        zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path), pace=FILE_BY_FILE)
+    earlier = zones.read_live_zone_report(spark, str(tmp_path), REPORT_DATE)
+
+    deliver(inputs, "allocations", [held("B", row_no=2)])
+    deliver(inputs, "contact_log", [contact("A", "2025-02-04", contact_id=3)])
+    report = zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path), pace=FILE_BY_FILE)
+    assert_matches_sql(report, "report_zone", inputs)
+    assert tuples(earlier, "accounts", "call_coverage") == [(1, 1)] * 2
+
+
+def test_a_batch_of_one_day_writes_only_that_day_and_reading_opens_no_slots(spark, tmp_path):
+    calls = [contact("A", f"2025-02-0{day}", time) for day in (1, 2, 3) for time in ("10:00", "10:10", "10:20", "15:00")]
+    inputs = write_inputs(tmp_path / "in", contact_log=calls)
+    bursts.stream_call_bursts(spark, inputs, str(tmp_path))
+    deliver(inputs, "contact_log", [contact("A", "2025-02-02", "10:50", contact_id=99)])
+    with outage(Files, "rename", on_call=2):
+        bursts.stream_call_bursts(spark, inputs, str(tmp_path))
+    found = bursts.stream_call_bursts(spark, inputs, str(tmp_path))
+    assert tuples(found, "calls") == [(3,), (3,), (4,)]
+    assert {part.name for part in tmp_path.glob("live_call_*/parts/000000001-*/section=*")} == {"section=2025-02-02"}
+    assert all("live_call_runs" in file for file in found.inputFiles())
+
+
+def test_a_changed_base_is_merged_beneath_the_exports(spark, tmp_path):
+    export = {"file_name": "Export 06-Feb-2025", "application_no": "B", "paid_emi_count": "1"}
+    inputs = write_inputs(tmp_path / "in", loan_accounts=[open_account("A")], account_updates=[export])
+    assert tuples(payments.stream_payment_status(spark, inputs, str(tmp_path)), "status") == [("Paid",), ("Unpaid",)]
+    deliver(inputs, "loan_accounts", [open_account("B"), open_account("C")])
+    deliver(inputs, "delinquency_base", [{"application_no": "A", "pending_emi_count": 0}])
+    statuses = tuples(payments.stream_payment_status(spark, inputs, str(tmp_path)), "application_no", "status")
+    assert statuses == [("A", "Paid"), ("B", "Paid"), ("C", "Unpaid")]
