@@ -35,6 +35,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.join(shifts, "_slice").select(*rows.columns, number.alias(name))
 
 
+def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts each key's rows from 1 along ``order``. Null is a key of its own."""
+    sliced = _sorted_slices(rows, [key, *order]).withColumn("_run", F.struct(key, "_slice"))
+    runs = sliced.groupBy("_run").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy(F.col("_run")[key]).orderBy("_run._slice"))
+    shifts = runs.select("_run", (rows_so_far - F.col("last")).alias("_shift"))
+    return sliced.join(shifts, "_run").select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: the key's row before this one, null for its first.
 

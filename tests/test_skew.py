@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from fieldreach.jobs import all_jobs
 from fieldreach.plans.staff.officers import rank_officers
+from fieldreach.plans.staff.reallocation import plan_moves
 from tests.support import TABLES, settings
 
 # Spark is made to plan as for large tables: nothing is small enough to broadcast, and partitions are merged
@@ -131,6 +133,26 @@ def test_a_busy_officer_and_a_dominant_lender_are_spread(busiest_task, busy_offi
     assert busiest_task(all_jobs()[name], input_dir) < hot_rows / 2
 
 
+@pytest.mark.parametrize("name", ["daily_collection_run", "payment_attribution", "visit_trial_effect"])
+def test_an_account_with_a_third_of_all_payments_on_one_day_is_spread(busiest_task, sample_dir, tmp_path, name):
+    to_one_account = every_third(application_no="fallback", paid_on=date(2025, 2, 1))
+    sizes = lopsided(sample_dir, tmp_path, payments=to_one_account, contact_log=every_third(application_id="fallback"))
+    assert busiest_task(all_jobs()[name], str(tmp_path)) < sizes["payments"] / 3 / 2
+
+
+def test_a_cluster_with_all_accounts_is_reallocated_across_tasks(busiest_task):
+    accounts = 12_000
+
+    def moves(spark, input_dir):
+        ids = spark.range(accounts, numPartitions=FILES)
+        officer = "CAST(if(id % 2 = 0, -1, id % 40) AS string)"
+        cells = [f"{officer} AS officer_{cell}" for cell in ("emp_id", "name", "mobile")]
+        roster = spark.range(40).selectExpr("CAST(id AS string) AS employee_id")
+        return plan_moves(ids.selectExpr("id AS application_no", "'One' AS cluster_name", *cells), roster)
+
+    assert busiest_task(moves, None) < accounts / 4
+
+
 @pytest.mark.parametrize("name", ["management_chain", "team_coverage_rollup"])
 def test_a_manager_of_nearly_everyone_is_spread(busiest_task, sample_dir, tmp_path, name):
     chiefs = [{"employee_id": "deputy", "reports_to_id": "head"}, {"employee_id": "head"}]
