@@ -17,6 +17,7 @@ from fieldreach.storage.publish import publish_table
 from fieldreach.streaming.sinks import CATCH_UP, Pace
 
 _DATES = {
+    "cycle_start": "the first day of the collection cycle",
     "report_date": "the day that is reported on",
     "first_date": "the first report date to recompute",
     "last_date": "the last report date to recompute",
@@ -71,6 +72,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
             add(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD", help=meaning)
     if "sheet_format" in parameters:
         add("--sheet-format", choices=SHEET_FORMATS, default=parameters["sheet_format"].default)
+    if "stored_table" in parameters:
+        add("--stored-table", metavar="DIR", help="read the day's stored account table instead of the inputs")
     if "pace" in parameters:
         add("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or the like')
         add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="N")

@@ -18,7 +18,7 @@ from fieldreach.plans.accounts.risk import with_risk
 from fieldreach.plans.accounts.status import read_accounts
 from fieldreach.plans.contacts.log import read_contacts
 from fieldreach.sources.schemas import ALLOCATIONS, RISK_SCRUB, STAFF_ROSTER
-from fieldreach.sources.tables import read_table
+from fieldreach.sources.tables import check_table, read_table
 from fieldreach.storage.publish import publish_table
 from fieldreach.storage.scratch import output_folder
 
@@ -90,14 +90,28 @@ def read_managed_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def read_open_accounts(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The open accounts with their activity. Needs neither the risk scrub nor the roster."""
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """An account table that ``account_table`` or the daily run has stored. Its figures are those of its own day."""
+    check_table(spark, path, COLUMNS, may_be_empty=False)
+    return spark.read.parquet(path).select(*COLUMNS)
+
+
+def read_open_accounts(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
+    """The open accounts with their activity: from the stored table, or else without risk scrub and roster."""
+    if stored_table:
+        return read_stored_table(spark, stored_table).where(is_open())
     accounts = read_held_accounts(spark, input_dir).where(is_open())
     return with_activity(accounts, read_contacts(spark, input_dir), report_date)
 
 
-def build_account_table(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The account table as a plan. Fails at once if one of the six inputs or a needed column is missing."""
+def build_account_table(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
+    """The stored account table, or else its plan. Fails at once if an input or a needed column is missing."""
+    if stored_table:
+        return read_stored_table(spark, stored_table)
     accounts = with_risk(read_managed_accounts(spark, input_dir), read_table(spark, input_dir, RISK_SCRUB))
     return with_activity(accounts, read_contacts(spark, input_dir), report_date).select(*COLUMNS)
 

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach import labels
+from fieldreach.concurrency import side_by_side
 from fieldreach.cycle import REPORT_DATE, month_label
 from fieldreach.jobs import job
 from fieldreach.plans.accounts.table import build_account_table, is_open
-from fieldreach.plans.publishing.book import Sheet, publish_book
+from fieldreach.plans.publishing.book import Sheet, book_writes
 from fieldreach.plans.reports.coverage import LOW_INTENSITY
+from fieldreach.storage.publish import replacing
 from fieldreach.storage.scratch import materialize, output_folder
 
+_TYPED_ROWS = "_rows/typed"
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -42,10 +46,15 @@ EXTRACTS = (CALL_EXTRACT, VISIT_EXTRACT)
 def publish_extract(
     extract: Extract, table: DataFrame, report_date: date, folder: str, sheet_format: str = "parquet"
 ) -> DataFrame:
-    """Publish an extract of the account table and return its rows with their types and nulls."""
-    rows = materialize(extract.select(table))
-    publish_book(table.sparkSession, folder, extract.book_name(report_date), [extract.sheet(rows)], sheet_format)
-    return rows
+    """Publish an extract of the account table and return its rows with their types and nulls.
+
+    Those are kept in the book's own ``_rows``, so that the next edition replaces them too.
+    """
+    spark, name = table.sparkSession, extract.book_name(report_date)
+    with replacing(spark, folder, [name]) as stage:
+        rows = materialize(extract.select(table), f"{stage}/{name}/{_TYPED_ROWS}")
+        side_by_side(spark, book_writes(spark, f"{stage}/{name}", [extract.sheet(rows)], sheet_format))
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}/{_TYPED_ROWS}")
 
 
 @job
@@ -55,9 +64,10 @@ def extract_call_01(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
     sheet_format: str = "parquet",
+    stored_table: str | None = None,
 ) -> DataFrame:
     """Publish the open accounts that have had no call or only one."""
-    table = build_account_table(spark, input_dir, report_date)
+    table = build_account_table(spark, input_dir, report_date, stored_table)
     return publish_extract(CALL_EXTRACT, table, report_date, output_folder(spark, output_dir), sheet_format)
 
 
@@ -68,7 +78,8 @@ def extract_visit_01(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
     sheet_format: str = "parquet",
+    stored_table: str | None = None,
 ) -> DataFrame:
     """Publish the open accounts that have had no visit or only one."""
-    table = build_account_table(spark, input_dir, report_date)
+    table = build_account_table(spark, input_dir, report_date, stored_table)
     return publish_extract(VISIT_EXTRACT, table, report_date, output_folder(spark, output_dir), sheet_format)

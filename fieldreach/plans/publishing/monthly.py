@@ -55,12 +55,13 @@ def monthly_book_export(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
     sheet_format: str = "parquet",
+    stored_table: str | None = None,
 ) -> DataFrame:
     """Publish the month's book and read back every cell of its eight reports."""
-    plan = build_account_table(spark, input_dir, report_date)
+    plan = build_account_table(spark, input_dir, report_date, stored_table)
     folder = output_folder(spark, output_dir)
     with scratch_folder(spark) as scratch:
-        sheets = monthly_sheets(materialize(plan, f"{scratch}/account_table"), report_date)
+        sheets = monthly_sheets(plan if stored_table else materialize(plan, f"{scratch}/account_table"), report_date)
         book = publish_book(spark, folder, monthly_book_name(report_date), sheets, sheet_format)
     return stacked(book.read_cells(entry) for entry in book.contents if entry.numbered)
 
@@ -72,9 +73,10 @@ def account_sheet(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
     sheet_format: str = "parquet",
+    stored_table: str | None = None,
 ) -> DataFrame:
     """Publish the account table alone for business readers, and read its text back by column name."""
-    table = build_account_table(spark, input_dir, report_date)
+    table = build_account_table(spark, input_dir, report_date, stored_table)
     folder, name = output_folder(spark, output_dir), f"Account Data {month_label(report_date)}"
     book = publish_book(spark, folder, name, [data_sheet(table, report_date)], sheet_format)
     return book.read(book.contents[0]).toDF(*table.columns)

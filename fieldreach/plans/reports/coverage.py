@@ -10,11 +10,19 @@ from fieldreach.functions.numbers import half_even
 from fieldreach.jobs import job
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.status import read_accounts
-from fieldreach.plans.accounts.table import is_open, is_unpaid, read_managed_accounts, read_open_accounts
+from fieldreach.plans.accounts.table import (
+    is_open,
+    is_unpaid,
+    read_managed_accounts,
+    read_open_accounts,
+    read_stored_table,
+)
 from fieldreach.plans.contacts.log import read_contacts
 from fieldreach.plans.reports.lines import GroupOrder, Layout, coverage_report
 
-BUCKET_ZONE = Layout(("opening_bucket", "zone_name"), day_calls=None, rounding=F.ceil, total_rounding=F.floor)
+BUCKET_ZONE = Layout(
+    ("opening_bucket", "zone_name"), day_calls=None, rounding=F.ceil, total_rounding=F.floor, whole_subtotals=True
+)
 ZONE = Layout(("zone_name",))
 ZONE_BUCKET = Layout(("zone_name", "opening_bucket"), group_order=GroupOrder.SHORTEST_FIRST)
 STATE_BUCKET = Layout(("state_name", "opening_bucket"), group_order=GroupOrder.LONGEST_FIRST)
@@ -42,66 +50,88 @@ def with_low_intensity_keys(accounts: DataFrame) -> DataFrame:
 
 
 @job
-def report_zone(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_zone(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The headline report: yesterday's activity, coverage and intensity of open accounts by zone."""
-    return coverage_report(read_open_accounts(spark, input_dir, report_date), ZONE)
+    return coverage_report(read_open_accounts(spark, input_dir, report_date, stored_table), ZONE)
 
 
 @job
-def report_bucket_zone(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_bucket_zone(spark: SparkSession, input_dir: str, stored_table: str | None = None) -> DataFrame:
     """Coverage of open accounts by bucket and zone, in whole percent: up on each line, down in the total."""
-    return coverage_report(read_open_accounts(spark, input_dir), BUCKET_ZONE)
+    return coverage_report(read_open_accounts(spark, input_dir, stored_table=stored_table), BUCKET_ZONE)
 
 
 @job
-def report_zone_bucket(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_zone_bucket(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The headline figures by zone and bucket, with a subtotal per zone."""
-    return coverage_report(read_open_accounts(spark, input_dir, report_date), ZONE_BUCKET)
+    return coverage_report(read_open_accounts(spark, input_dir, report_date, stored_table), ZONE_BUCKET)
 
 
 @job
-def report_state_bucket(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_state_bucket(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The headline figures by state and bucket, with a subtotal per state."""
-    return coverage_report(read_open_accounts(spark, input_dir, report_date), STATE_BUCKET)
+    return coverage_report(read_open_accounts(spark, input_dir, report_date, stored_table), STATE_BUCKET)
 
 
 @job
-def report_call_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_call_intensity(spark: SparkSession, input_dir: str, stored_table: str | None = None) -> DataFrame:
     """Open accounts with no call or only one, by zone."""
-    return coverage_report(with_low_intensity_keys(read_open_accounts(spark, input_dir)), CALL_INTENSITY)
+    accounts = read_open_accounts(spark, input_dir, stored_table=stored_table)
+    return coverage_report(with_low_intensity_keys(accounts), CALL_INTENSITY)
 
 
 @job
-def report_visit_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_visit_intensity(spark: SparkSession, input_dir: str, stored_table: str | None = None) -> DataFrame:
     """Open accounts with no visit or only one, by zone."""
-    return coverage_report(with_low_intensity_keys(read_open_accounts(spark, input_dir)), VISIT_INTENSITY)
+    accounts = read_open_accounts(spark, input_dir, stored_table=stored_table)
+    return coverage_report(with_low_intensity_keys(accounts), VISIT_INTENSITY)
 
 
 @job
-def report_officer(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_officer(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The headline figures for each officer, by name: namesakes share a line."""
-    return coverage_report(read_open_accounts(spark, input_dir, report_date), OFFICER)
+    return coverage_report(read_open_accounts(spark, input_dir, report_date, stored_table), OFFICER)
 
 
 @job
-def report_manager(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_manager(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The headline figures for each manager's officers, with a subtotal per manager."""
+    if stored_table:
+        return coverage_report(read_stored_table(spark, stored_table).where(is_open()), MANAGER)
     accounts = read_managed_accounts(spark, input_dir).where(is_open())
     return coverage_report(with_activity(accounts, read_contacts(spark, input_dir), report_date), MANAGER)
 
 
-def _read_stress_pool(spark: SparkSession, input_dir: str, report_date: date, bucket: int) -> DataFrame:
-    pool = read_accounts(spark, input_dir).where(is_unpaid() & (F.col("opening_bucket") == bucket))
-    return with_activity(pool, read_contacts(spark, input_dir), report_date)
+def _read_stress_pool(
+    spark: SparkSession, input_dir: str, report_date: date, stored_table: str | None, bucket: int
+) -> DataFrame:
+    in_pool = is_unpaid() & (F.col("opening_bucket") == bucket)
+    if stored_table:
+        return read_stored_table(spark, stored_table).where(in_pool)
+    return with_activity(read_accounts(spark, input_dir).where(in_pool), read_contacts(spark, input_dir), report_date)
 
 
 @job
-def report_pool_x(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_pool_x(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """Stress pool X: effort by zone on all unpaid accounts of bucket 0, whoever holds them."""
-    return coverage_report(_read_stress_pool(spark, input_dir, report_date, bucket=0), POOL_X)
+    return coverage_report(_read_stress_pool(spark, input_dir, report_date, stored_table, bucket=0), POOL_X)
 
 
 @job
-def report_pool_30(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def report_pool_30(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """Stress pool 30: effort by zone on all unpaid accounts of bucket 30, whoever holds them."""
-    return coverage_report(_read_stress_pool(spark, input_dir, report_date, bucket=30), POOL_30)
+    return coverage_report(_read_stress_pool(spark, input_dir, report_date, stored_table, bucket=30), POOL_30)

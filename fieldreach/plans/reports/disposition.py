@@ -73,12 +73,12 @@ def balance_shares(open_accounts: DataFrame) -> DataFrame:
 
 
 @job
-def report_disposition(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_disposition(spark: SparkSession, input_dir: str, stored_table: str | None = None) -> DataFrame:
     """The spread of the latest feedback on open bucket-0 accounts, within each zone and overall."""
-    return disposition_by_zone(read_open_accounts(spark, input_dir))
+    return disposition_by_zone(read_open_accounts(spark, input_dir, stored_table=stored_table))
 
 
 @job
-def disposition_shares_balanced(spark: SparkSession, input_dir: str) -> DataFrame:
+def disposition_shares_balanced(spark: SparkSession, input_dir: str, stored_table: str | None = None) -> DataFrame:
     """The spread of the latest feedback in every bucket and zone, in shares that sum to exactly 100%."""
-    return balance_shares(read_open_accounts(spark, input_dir))
+    return balance_shares(read_open_accounts(spark, input_dir, stored_table=stored_table))

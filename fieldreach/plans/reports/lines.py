@@ -55,6 +55,8 @@ class Layout:
         group_order: The order of the first key's values.
         long: Whether the lines grow in number with the portfolio, as they do for staff but not for places
             and buckets. Long reports are numbered across the cluster.
+        whole_subtotals: Whether a subtotal also counts the accounts whose second key is null. They stay off the
+            detail lines and the grand total.
     """
 
     keys: tuple[str, ...]
@@ -63,6 +65,7 @@ class Layout:
     total_rounding: Rounding = one_decimal
     group_order: GroupOrder = GroupOrder.BY_KEY
     long: bool = False
+    whole_subtotals: bool = False
 
 
 def has_keys(keys: Sequence[str]) -> Column:
@@ -78,7 +81,7 @@ def tally(accounts: DataFrame, *keys: str) -> DataFrame:
 def coverage_report(accounts: DataFrame, layout: Layout, per: Sequence[str] = ()) -> DataFrame:
     """The report over the accounts, or with ``per`` a report of its own for each value of those columns.
 
-    An account with a null key is on no line and in no total. The grand total is there even without accounts.
+    An account with a null key is on no detail line. The grand total is there even without accounts.
     """
     return _report(tally(accounts, *per, *layout.keys), layout, per)
 
@@ -89,24 +92,30 @@ def report_from_tally(finer: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _report(cells: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:
-    numbered = _numbered(_rolled_up(cells, layout.keys, per), layout, per)
+    numbered = _numbered(_rolled_up(cells, layout, per), layout, per)
     return numbered.select(*per, "line_no", *_labels(layout.keys), *_figures(layout))
 
 
-def _rolled_up(cells: DataFrame, keys: Sequence[str], per: Sequence[str]) -> DataFrame:
+def _rolled_up(cells: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:
     """One row per line. A key is null exactly on the lines that total over it."""
+    keys = layout.keys
     levels = [[*per, *keys[:depth]] for depth in range(len(keys) + 1)]
+    is_grand_total = F.grouping(keys[0]) == 1
+    sums = _line_sums()
+    if layout.whole_subtotals:
+        sums = sums | {name: F.when(is_grand_total, sums[name]).otherwise(F.sum(name)) for name in MEASURES}
     return (
         (cells if per else with_blank_row(cells))
         .withColumn("listed", has_keys(keys))
         .groupingSets(levels, *per, *keys)
-        .agg((F.grouping(keys[0]) == 1).alias("is_grand_total"), *_line_sums())
+        .agg(is_grand_total, *sums.values())
+        .toDF(*per, *keys, "is_grand_total", *sums)
         .where(F.col("is_grand_total") | (F.col("details") > 0))
     )
 
 
 @cache
-def _line_sums() -> tuple[Column, ...]:
+def _line_sums() -> dict[str, Column]:
     """Aggregates over a line's listed cells: their number, their measures, and their means in whole tenths.
 
     Unlike a sum of rounded doubles, a sum of tenths is exact and so the same in any order.
@@ -114,7 +123,7 @@ def _line_sums() -> tuple[Column, ...]:
     values = {"details": F.lit(1)} | {name: F.col(name) for name in MEASURES}
     values |= {f"{name}_tenths": F.rint(F.try_divide(name, "accounts") * 10) for name in INTENSITIES}
     listed = F.col("listed")
-    return tuple(F.sum(F.when(listed, value).otherwise(0)).alias(name) for name, value in values.items())
+    return {name: F.sum(F.when(listed, value).otherwise(0)) for name, value in values.items()}
 
 
 def _numbered(lines: DataFrame, layout: Layout, per: Sequence[str]) -> DataFrame:

@@ -1,12 +1,15 @@
 -- Report lines over `reported`: accounts with a `major` and a `minor` key, supplied by the including
 -- statement. kind is 0 for a detail line, 1 for a subtotal and 2 for the grand total. Percentages are exact.
-WITH grouped AS (
+-- An account without a minor key counts in its subtotal only if it is marked `in_subtotal`.
+WITH marked AS (FROM reported UNION ALL BY NAME SELECT false AS in_subtotal WHERE false),
+grouped AS (
     SELECT grouping(minor) AS kind, major, minor, count(*) AS accounts,
         sum(COLUMNS('ftd|^(call|visit|total)_coverage'))::BIGINT,
         round_even(sum(COLUMNS('^(call|visit|total)_intensity'))::DOUBLE / count(*) * 10, 0)
-    FROM reported
-    WHERE major IS NOT NULL AND minor IS NOT NULL
+    FROM marked
+    WHERE major IS NOT NULL AND (minor IS NOT NULL OR in_subtotal)
     GROUP BY GROUPING SETS ((major, minor), (major))
+    HAVING count(minor) > 0
 ),
 with_total AS (
     SELECT *, count(*) OVER (PARTITION BY major) AS group_length FROM grouped

@@ -1,5 +1,5 @@
 WITH reported AS (
-    SELECT *, opening_bucket AS major, zone_name AS minor FROM ($open_field_accounts)
+    SELECT *, opening_bucket AS major, zone_name AS minor, true AS in_subtotal FROM ($open_field_accounts)
 )
 SELECT row_number() OVER (ORDER BY kind = 2, major, kind, minor) AS line_no,
     major_label AS opening_bucket, minor_label AS zone_name, accounts,

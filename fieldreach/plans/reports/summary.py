@@ -96,19 +96,25 @@ def heat_scores(reports: Mapping[str, DataFrame]) -> DataFrame:
     return _under_titles(reports, scores_of)
 
 
-def read_summary_reports(spark: SparkSession, input_dir: str, report_date: date) -> dict[str, DataFrame]:
+def read_summary_reports(
+    spark: SparkSession, input_dir: str, report_date: date, stored_table: str | None = None
+) -> dict[str, DataFrame]:
     """The summary's reports by title, from a single pass over the inputs."""
-    sums = checkpoint(tally(read_open_accounts(spark, input_dir, report_date), *ZONE_BUCKET.keys))
+    sums = checkpoint(tally(read_open_accounts(spark, input_dir, report_date, stored_table), *ZONE_BUCKET.keys))
     return {title: report_from_tally(sums, layout) for title, layout in SUMMARY_LAYOUTS.items()}
 
 
 @job
-def summary_tables(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def summary_tables(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The cells of the daily summary's two tables under their business headers."""
-    return summary_cells(read_summary_reports(spark, input_dir, report_date))
+    return summary_cells(read_summary_reports(spark, input_dir, report_date, stored_table))
 
 
 @job
-def summary_heat_scores(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def summary_heat_scores(
+    spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE, stored_table: str | None = None
+) -> DataFrame:
     """The summary tables' key measures scored from worst to best, for the heat map."""
-    return heat_scores(read_summary_reports(spark, input_dir, report_date))
+    return heat_scores(read_summary_reports(spark, input_dir, report_date, stored_table))

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fieldreach.plans.accounts.table import COLUMNS
-from fieldreach.plans.publishing import book, daily, extracts, lenders, message, monthly
+from fieldreach.jobs import all_jobs
+from fieldreach.plans.accounts.table import COLUMNS, account_table
+from fieldreach.plans.publishing import book, daily, extracts, heat, lenders, message, monthly
 from fieldreach.sources.tables import InputError
 from fieldreach.statements import statement
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     held,
     open_account,
     outage,
+    physical_plan,
     run_sql,
     tuples,
     visible,
@@ -43,6 +45,7 @@ def html_body(folder):
         extracts.extract_call_01,
         extracts.extract_visit_01,
         lenders.lender_packs,
+        heat.book_heat_scores,
     ],
 )
 def test_matches_sql(spark, query, input_dir):
@@ -143,6 +146,23 @@ def test_a_lender_without_any_zone_gets_an_empty_grand_total(spark, tmp_path):
     assert lines == [("X", 1, "Grand Total", 0, None)]
 
 
+def test_book_heat_runs_through_the_median_and_a_constant_column_has_none(spark):
+    rows = columns_frame(
+        spark, line_no=[1, 2, 3, 4, 5], call_intensity=[0, 1, 3, 10, None], visit_intensity=[2] * 5, east_pct=[0, 0, 0, 4, 8]
+    )
+    scores = tuples(heat.score_sheets([book.Sheet("Title", "name", rows)]), "measure_name", "line_no", "heat")
+    assert [score for *_, score in scores] == [0.0, 0.25, 0.5625, 1.0, 0.5, 0.5, 0.5, 0.75, 1.0, *[None] * 5]
+
+
+def test_reports_and_extracts_need_no_input_beside_a_stored_account_table(spark, messy_dir, tmp_path):
+    account_table(spark, messy_dir, output_dir=str(tmp_path))
+    jobs = all_jobs()
+    for name in ("report_zone", "report_manager", "report_pool_30", "report_disposition", "extract_call_01"):
+        result = jobs[name](spark, str(tmp_path / "absent"), stored_table=str(tmp_path / "account_table"))
+        assert "contact_log" not in physical_plan(result)
+        assert_matches_sql(result, name, messy_dir)
+
+
 def test_heat_is_blended_between_the_colours_of_the_scale(spark):
     colours = columns_frame(spark, heat=[0.0, 0.25, 0.5, 1.0, None]).select(message.heat_colour(F.col("heat")))
     assert [row[0] for row in colours.collect()] == ["#f8696b", "#fcaa76", "#ffeb82", "#63be7b", None]
