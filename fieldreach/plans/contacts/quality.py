@@ -33,17 +33,23 @@ def restate_days(contacts: DataFrame) -> DataFrame:
 
 
 def find_repeats(log: DataFrame) -> DataFrame:
-    """The accounts with more rows than contacts; a row is resent under the same id, or entered under two."""
-    entries = log.where(is_call_or_visit())
-    logged = per_account(entries, F.count("*").alias("logged_rows"), F.count_distinct("contact_id").alias("ids"))
-    made = per_account(entries.select("application_id", *_SAME_CONTACT).distinct(), F.count("*").alias("true_contacts"))
-    rows, ids, contacts = F.col("logged_rows"), F.col("ids"), F.col("true_contacts")
-    return (
-        logged.join(made, "application_id")
-        .where(rows > contacts)
-        .withColumns({"resent_rows": rows - ids, "double_entries": ids - contacts})
-        .drop("ids")
+    """The accounts with more rows than contacts; a row is resent under the same id, or entered under two.
+
+    Rows with one id are copies, so no id belongs to two contacts and one pass can count rows, ids and contacts.
+    """
+    made = (
+        log.where(is_call_or_visit())
+        .groupBy("application_id", *_SAME_CONTACT)
+        .agg(F.count("*").alias("rows"), F.count_distinct("contact_id").alias("ids"))
     )
+    rows, ids, contacts = F.sum("rows"), F.sum("ids"), F.count("*")
+    return per_account(
+        made,
+        rows.alias("logged_rows"),
+        contacts.alias("true_contacts"),
+        (rows - ids).alias("resent_rows"),
+        (ids - contacts).alias("double_entries"),
+    ).where(F.col("logged_rows") > F.col("true_contacts"))
 
 
 @job

@@ -7,6 +7,7 @@ import pytest
 from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.contacts.dialer import missed_call_followup
 from fieldreach.plans.contacts.promises import ptp_outcomes
+from fieldreach.plans.contacts.quality import repeated_contacts
 from fieldreach.plans.contacts.sequences import contact_gaps
 from fieldreach.plans.loads.key_audit import source_key_audit
 from fieldreach.plans.reports.coverage import report_bucket_zone, report_pool_30
@@ -59,6 +60,10 @@ def test_filtering_on_a_date_does_not_parse_it_again(plan_of, query):
     assert filters and not any("RLIKE" in condition for condition in filters)
 
 
+def test_repeats_are_found_in_one_scan(plan_of):
+    assert [table for table, _ in scans(plan_of(repeated_contacts))] == ["contact_log"]
+
+
 def test_a_pool_filters_at_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan_of(report_pool_30)))
     for condition in ("EqualTo(dpd_bucket,30)", "EqualNullSafe(paid_emi_count,0)", "EqualTo(pending_emi_count,0)"):
