@@ -2,32 +2,49 @@
 
 from collections.abc import Callable, Iterable
 from itertools import filterfalse, islice
-from typing import AnyStr, Generic
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fieldreach.llm.workers import as_lists
 
 ID_TYPE = np.dtype("<i4")
 # Stands between the ids of neighbouring pieces. Ids are not negative, so no run of their bytes looks like it.
 GAP = -1
 
+_NEW_AT_ONCE = 200
+
 
-class PieceCache(Generic[AnyStr]):
+class PieceCache:
     """Remembers the ids of a bounded number of pieces. ``encode_new`` gives the packed ids of each unknown one."""
 
-    def __init__(self, encode_new: Callable[[list[AnyStr]], Iterable[bytes]], capacity: int = 400_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], capacity: int = 400_000):
         self._encode_new = encode_new
         self._capacity = capacity
-        self._known: dict[AnyStr, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, pieces: list[AnyStr]) -> np.ndarray:
+    def encode(self, pieces: list[str]) -> np.ndarray:
         """The ids of all pieces, in order."""
+        return np.frombuffer(b"".join(self._look_up(pieces)), ID_TYPE)
+
+    def encode_lists(self, lists: pa.Array) -> pa.Array:
+        """The ids of each list of pieces. Python sees each different piece of the batch once."""
+        pieces = lists.flatten().dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(different), pa.binary()).take(pieces.indices)
+        joined = pc.binary_join(as_lists(encoded, lists.value_lengths()), b"").to_pylist()
+        return as_lists(np.frombuffer(b"".join(joined), ID_TYPE), [len(ids) // ID_TYPE.itemsize for ids in joined])
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
         if len(self._known) > self._capacity:
             # Common pieces are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         known = self._known
-        if new := list(set(filterfalse(known.__contains__, pieces))):
+        unknown = iter(set(filterfalse(known.__contains__, pieces)))
+        while new := list(islice(unknown, _NEW_AT_ONCE)):
             known.update(zip(new, self._encode_new(new), strict=True))
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), ID_TYPE)
+        return list(map(known.__getitem__, pieces))
 
 
 def packed(ids: Iterable[int] | np.ndarray) -> bytes:

@@ -2,17 +2,19 @@
 
 import json
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldreach.llm.corpus import whole_text
-from fieldreach.llm.piece_cache import GAP, ID_TYPE, PieceCache, packed, split_at_gaps
-from fieldreach.llm.workers import as_lists, prepare_workers
+from fieldreach.llm.piece_cache import PieceCache, packed
+from fieldreach.llm.workers import prepare_workers
 
 # The steps, as a tokenizer file states them, that cut a text into words and drop the white space between them, and
 # those that never look across white space.
@@ -29,8 +31,8 @@ _WORD_BY_WORD = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 )
-# A rare one-token word, which sets apart the words that go through the tokenizer in one call.
-_MARKER = "\x01"
+# That split always cuts between a Latin-1 letter and an ASCII sign. Cutting there first leaves fewer different words.
+_LETTER_THEN_SIGN = r"([A-Za-zÀ-ÖØ-öø-ÿ])([[:punct:]])"
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -44,11 +46,9 @@ def tokenize(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def tokenize_texts(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        encoded = [encoder.encode(text) for text in texts.to_pylist()]
-        return as_lists(np.concatenate([np.empty(0, ID_TYPE), *encoded]), list(map(len, encoded)))
+        return _encoder(definition).encode(texts)
 
-    return documents.withColumn("token_ids", tokenize_texts(whole_text().cast("binary")))
+    return documents.withColumn("token_ids", tokenize_texts(whole_text()))
 
 
 class _Encoder:
@@ -58,22 +58,36 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._marker = self._ids(_MARKER)
-        by_word = len(self._marker) == 1 and _encodes_word_by_word(json.loads(definition))
-        self._cache = PieceCache(self._encode_words) if by_word else None
-
-    def encode(self, text: bytes) -> np.ndarray:
-        return self._cache.encode(text.split()) if self._cache else self._ids(text.decode())
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(f" {_MARKER} ".encode().join(words).decode())
-        by_word = split_at_gaps(np.where(ids == self._marker, GAP, ids))
-        if len(by_word) == len(words):
-            return by_word
-        return [packed(self._ids(word.decode())) for word in words]
+        self._cache = None
+        if _encodes_word_by_word(json.loads(definition)):
+            vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+            self._cache = PieceCache(self._encode_words, capacity=1_200_000)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if self._cache is None:
+            return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
+        spaced = pc.replace_substring_regex(texts, _LETTER_THEN_SIGN, r"\1 \2")
+        for special in self._tokenizer.get_added_tokens_decoder().values():
+            spaced = pc.if_else(pc.match_substring(texts, special.content), texts, spaced)
+        return self._cache.encode_lists(pc.ascii_split_whitespace(spaced))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words of letters go through as one text. Each ends at least once, so with no further ends they part there."""
+        plain = list(filter(str.isalpha, words))
+        ids = np.array(self._ids([" ".join(plain)])[0], np.int32)
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        encoded = {}
+        if len(ends) == len(plain):
+            joined = packed(ids)
+            encoded = {word: joined[start:end] for word, (start, end) in zip(plain, pairwise([0, *ends.tolist()]))}
+        others = [word for word in words if word not in encoded]
+        encoded.update(zip(others, map(packed, self._ids(others))))
+        return [encoded[word] for word in words]
 
 
 @lru_cache(maxsize=1)
@@ -87,6 +101,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
     steps = [step for stage in stages for step in stage.get("normalizers") or stage.get("pretokenizers") or [stage]]
     return (
         _WORD_SPLIT in steps
+        and bool(definition["model"].get("end_of_word_suffix"))
         and all(step in _WORD_BY_WORD for step in steps)
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
     )

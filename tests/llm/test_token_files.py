@@ -1,4 +1,5 @@
 import itertools
+import random
 import struct
 import zlib
 
@@ -52,11 +53,13 @@ def test_sequences_survive_a_round_trip_and_each_block_decodes_alone(sizes, n_id
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_odd_texts_get_the_ids_of_the_whole_text(spark, tokenizer_dir, name):
+def test_odd_and_random_texts_get_the_ids_of_the_whole_text(spark, tokenizer_dir, name):
     plain = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
-    tokenized = tokenize(with_clashing_columns(documents(spark, enumerate(ODD_TEXTS))), f"{tokenizer_dir}/{name}")
+    rng, signs = random.Random(0), [*map(chr, range(0x370)), *"  \n'stre.,<" * 60, *"中한😀\u3000\u200b"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(signs, k=60)) for _ in range(1500))]
+    tokenized = tokenize(with_clashing_columns(documents(spark, enumerate(texts))), f"{tokenizer_dir}/{name}")
     found = tokenized.select("doc_id", "token_ids").toArrow().sort_by("doc_id")["token_ids"].to_pylist()
-    assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
+    assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def test_files_hold_all_rows_in_order_and_stay_within_their_size(spark, tmp_path):
