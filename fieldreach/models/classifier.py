@@ -1,9 +1,9 @@
 """What the classifiers share: a holdout, training on weighted cells, and answers for degenerate data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from fieldreach.storage.scratch import checkpoint
 
 HOLDOUT_ONE_IN = 5
-# A model answers with one of the commonest labels. With hashed features, this fixes the model's size.
-MAX_CLASSES = 64
 _TRAIT_SLOTS = 2**12
 
 
@@ -45,38 +43,19 @@ class Classifier:
         return self.model.transform(rows).select(*rows.columns, chance.alias(name))
 
 
-def train(
-    examples: DataFrame,
-    inputs: Sequence[str],
-    label: str,
-    encoder: Transformer,
-    learner_for: Callable[[int], Estimator],
-) -> Classifier:
-    """Learn ``label`` from all examples that have one.
+def train_on_traits(examples: DataFrame, traits: Sequence[str], label: str) -> Classifier:
+    """A logistic regression for every label, on text and number columns. Null and unseen values carry no weight.
 
-    ``encoder`` turns the inputs into ``features``. ``learner_for`` is told the number of examples and gives
-    a learner that weighs rows by ``weight``: equal examples are folded into one weighted cell first, so each
-    pass of the learner reads the distinct cases and not the whole table.
+    Equal examples are folded into one weighted cell first, so each pass of the learner reads the distinct cases and
+    not the whole table. The penalty amounts to a standard normal prior on each coefficient, so it fades as the
+    examples grow.
     """
-    cells = checkpoint(examples.dropna(subset=[label]).groupBy(*inputs, label).agg(F.count("*").alias("weight")))
-    commonest = cells.groupBy(label).agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), label)
-    sizes = dict(commonest.take(MAX_CLASSES))
-    classes = list(sizes)
+    cells = checkpoint(examples.dropna(subset=[label]).groupBy(*traits, label).agg(F.count("*").alias("weight")))
+    sizes = dict(cells.groupBy(label).agg(F.sum("weight")).collect())
+    classes = sorted(sizes, key=lambda name: (-sizes[name], name))
     if len(classes) < 2:
         return Classifier(classes, None)
-    indexed = cells.withColumn("label", F.array_position(F.lit(classes), F.col(label)) - 1)
-    steps = Pipeline(stages=[encoder, learner_for(sum(sizes.values()))])
-    return Classifier(classes, steps.fit(indexed.where(F.col("label") >= 0)))
-
-
-def train_on_traits(examples: DataFrame, traits: Sequence[str], label: str) -> Classifier:
-    """A logistic regression on text and number columns. Null and unseen values simply carry no weight.
-
-    The penalty amounts to a standard normal prior on each coefficient, so it fades as the examples grow.
-    """
-
-    def learner_for(size: int) -> Estimator:
-        return LogisticRegression(weightCol="weight", regParam=1 / size, standardization=False, tol=1e-4)
-
     encoder = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_TRAIT_SLOTS)
-    return train(examples, traits, label, encoder, learner_for)
+    learner = LogisticRegression(weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False, tol=1e-4)
+    indexed = cells.withColumn("label", F.array_position(F.lit(classes), F.col(label)) - 1)
+    return Classifier(classes, Pipeline(stages=[encoder, learner]).fit(indexed))

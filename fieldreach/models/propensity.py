@@ -1,5 +1,7 @@
 """Which accounts pay within the cycle, and how much a visit would change that."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from fieldreach.models.traits import BASE_EXTRAS, LOAN_TRAITS, RISK_TRAITS, doub
 from fieldreach.operators.ordering import number_rows
 from fieldreach.plans.accounts.activity import with_activity
 from fieldreach.plans.accounts.risk import with_risk
-from fieldreach.plans.accounts.table import is_in_field, is_unpaid, read_held_accounts
+from fieldreach.plans.accounts.table import is_in_field, is_open, is_unpaid, read_held_accounts
 from fieldreach.plans.contacts.log import read_contacts
+from fieldreach.plans.payments.trial import CONTROL_ARM, VISIT_ARM, read_participants
 from fieldreach.sources.schemas import LOAN_ACCOUNTS, RISK_SCRUB
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.scratch import checkpoint
@@ -21,6 +24,8 @@ from fieldreach.storage.scratch import checkpoint
 # Payments, dispositions and remarks are left out, since they would give the outcome away.
 _BACKGROUND = (*LOAN_TRAITS, *RISK_TRAITS, "calls")
 _DEVIATION_SCALE = 0.1
+_VISIT_LEVELS = (1, 2, 3)
+_SHOWN = ("application_no", "zone_name", "officer_emp_id", "opening_pos")
 
 
 def score_payment(accounts: DataFrame) -> DataFrame:
@@ -43,17 +48,19 @@ def score_payment(accounts: DataFrame) -> DataFrame:
 
 
 def _visit_traits(visits: Column) -> dict[str, Column]:
-    """Visits with diminishing returns: one effect for all accounts, and each risk tier's deviation from it.
+    """An effect of its own for one visit, for two or three and for more, and each risk tier's deviation from it.
 
-    The deviations are scaled down, which makes them dearer under the model's penalty: tiers are told apart
-    only as far as there are accounts to show a difference.
+    So what repeat visits do, or whom they go to, has no say in the effect of the first. The deviations are scaled
+    down, which makes them dearer under the model's penalty: tiers are told apart only as far as there are accounts
+    to show a difference.
     """
-    dose = doublings(visits)
-    deviations = {
-        f"visits_if_{tier.lower()}": F.when(F.col("risk_segment_1") == tier, dose * _DEVIATION_SCALE)
-        for tier in labels.RISK_TIERS.values()
-    }
-    return {"visits": dose, **deviations}
+    level, traits = F.least(doublings(visits), F.lit(_VISIT_LEVELS[-1])), {}
+    for number in _VISIT_LEVELS:
+        traits[f"visit_level_{number}"] = F.when(level == number, 1.0)
+        for tier in labels.RISK_TIERS.values():
+            in_tier = (level == number) & (F.col("risk_segment_1") == tier)
+            traits[f"visit_level_{number}_if_{tier.lower()}"] = F.when(in_tier, _DEVIATION_SCALE)
+    return traits
 
 
 def score_first_visit(field_accounts: DataFrame) -> DataFrame:
@@ -64,13 +71,13 @@ def score_first_visit(field_accounts: DataFrame) -> DataFrame:
     times the principal.
 
     Visits are not assigned at random. The estimate allows for loan traits, risk and calls, but not for what
-    officers know beyond those, so it is a guide to priorities rather than proof of an effect.
+    officers know beyond those, and it runs high where a first visit stays the only one because the account then
+    paid. It is a guide to priorities; ``score_from_trial`` is free of both faults.
     """
-    shown = ("application_no", "zone_name", "officer_emp_id", "opening_pos")
     cases = checkpoint(
         with_loan_traits(field_accounts, "opening_bucket")
         .withColumns({"calls": doublings(F.col("call_intensity")), "paid": (~is_unpaid()).cast("int")})
-        .select(*shown, *_BACKGROUND, "visit_intensity", "paid")
+        .select(*_SHOWN, *_BACKGROUND, "visit_intensity", "paid")
     )
     as_visited = _visit_traits(F.col("visit_intensity"))
     model = train_on_traits(cases.withColumns(as_visited), [*_BACKGROUND, *as_visited], "paid")
@@ -78,9 +85,27 @@ def score_first_visit(field_accounts: DataFrame) -> DataFrame:
     candidates = cases.where((F.col("paid") == 0) & (F.col("visit_intensity") == 0))
     for name, visits in (("chance_unvisited", 0), ("chance_visited", 1)):
         candidates = model.with_chance(candidates.withColumns(_visit_traits(F.lit(visits))), name, of=1)
+    return _ranked_by_gain(candidates)
+
+
+def score_from_trial(candidates: DataFrame, participants: DataFrame) -> DataFrame:
+    """As ``score_first_visit``, but with each chance learnt from the loan traits of one arm of the visit trial.
+
+    The arms were drawn at random, so the uplift is the effect of sending an officer, on paying within two weeks.
+    """
+    cases = with_loan_traits(participants, "dpd_bucket").select("arm", *LOAN_TRAITS, F.col("paid").cast("int"))
+    cases = checkpoint(cases)
+    candidates = checkpoint(with_loan_traits(candidates, "opening_bucket").select(*_SHOWN, *LOAN_TRAITS))
+    for name, arm in (("chance_unvisited", CONTROL_ARM), ("chance_visited", VISIT_ARM)):
+        model = train_on_traits(cases.where(F.col("arm") == arm), LOAN_TRAITS, "paid")
+        candidates = model.with_chance(candidates, name, of=1)
+    return _ranked_by_gain(candidates)
+
+
+def _ranked_by_gain(candidates: DataFrame) -> DataFrame:
     at_stake = F.greatest(finite(F.col("opening_pos")), F.lit(0.0))
     scored = (
-        candidates.select(*shown, "chance_unvisited", "chance_visited")
+        candidates.select(*_SHOWN, "chance_unvisited", "chance_visited")
         .withColumn("uplift", F.col("chance_visited") - F.col("chance_unvisited"))
         .withColumn("principal_uplift", F.col("uplift") * at_stake)
     )
@@ -105,3 +130,12 @@ def visit_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much a first visit would raise each unvisited open account's chance of paying, best first."""
     accounts = read_held_accounts(spark, input_dir, *BASE_EXTRAS).where(is_in_field())
     return score_first_visit(_with_risk_and_activity(accounts, input_dir))
+
+
+@job
+def trial_visit_uplift(spark: SparkSession, input_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """What sending an officer would add for each unvisited open account, as the randomised trial shows, best first."""
+    accounts = read_held_accounts(spark, input_dir, *BASE_EXTRAS).where(is_open())
+    active = with_activity(accounts, read_contacts(spark, input_dir), report_date)
+    participants = read_participants(spark, input_dir, report_date)
+    return score_from_trial(active.where(F.col("visit_intensity") == 0), participants)

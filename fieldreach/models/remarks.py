@@ -1,47 +1,69 @@
-"""A suggested disposition from the agent's note."""
+"""A suggested disposition from the agent's note, by naive Bayes.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+Dispositions are an open set. So the model is a table with a row for each word and disposition that occur together,
+and it is applied by a join: neither the words nor the dispositions have to fit one machine.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.functions.text import is_blank
 from fieldreach.jobs import job
-from fieldreach.models.classifier import is_holdout, train
-from fieldreach.operators.keyed import lookup
+from fieldreach.models.classifier import is_holdout
+from fieldreach.operators.keyed import lookup, sum_per_key
 from fieldreach.sources.schemas import CONTACT_LOG
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.scratch import checkpoint
 
 # Words are runs of letters; amounts and dates say nothing about the outcome.
 _WORD = r"[\p{L}\p{M}]+"
-_WORD_SLOTS = 2**13
+_SMOOTHING = 0.1
+
+
+def _each_word() -> Column:
+    """The words that occur in the remarks, in any case and however often."""
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("remarks"), F.lit(_WORD), 0))).alias("word")
+
 
+def _likeliest(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """For each text with a known word, the likeliest of the dispositions that any of its words was seen with."""
+    by_word = examples.select("disposition", "contacts", _each_word()).groupBy("word", "disposition")
+    counts = checkpoint(by_word.agg(F.sum("contacts").alias("contacts")))
+    vocabulary = counts.select("word").distinct().count()
+    sizes = sum_per_key(examples.drop("remarks"), ["disposition"]).join(
+        counts.groupBy("disposition").agg(F.sum("contacts").alias("words")), "disposition"
+    )
+    # In millionths, so that the order of a sum cannot break a tie.
+    gain = F.floor(1e6 * F.log1p(F.col("contacts") / _SMOOTHING)).alias("gain")
+    model = counts.groupBy("word").agg(F.collect_list(F.struct("disposition", gain)).alias("gains"))
 
-def _bag_of_words() -> PipelineModel:
-    """Which words occur in the remarks, in any case and however often."""
-    words = RegexTokenizer(inputCol="remarks", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True)
-    slots = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    return PipelineModel([words, slots])
+    gains = (
+        lookup(texts.select("remarks", _each_word()), model, "word")
+        .withColumn("known", F.count("gains").over(Window.partitionBy("remarks")))
+        .select("remarks", "known", F.inline("gains"))
+        .groupBy("remarks", "known", "disposition")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    if_all_unseen = F.col("known") * F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary))
+    score = F.log("contacts") + if_all_unseen + F.col("gain") / 1e6
+    best = F.min(F.struct(-score, "disposition"))["disposition"]
+    return lookup(gains, sizes, "disposition").groupBy("remarks").agg(best.alias("predicted_disposition"))
 
 
 def suggest_dispositions(log: DataFrame) -> DataFrame:
     """For each contact with remarks, the disposition that naive Bayes reads from all of their words.
 
-    Agents use stock phrases, so each different text is read once and its answer joined to the contacts.
+    Agents use stock phrases, so each different text is read once and its answer joined to the contacts. A text
+    without any known word gets the commonest disposition.
     """
     notes = log.where(~is_blank(F.col("remarks"))).select("contact_id", "disposition", "remarks").distinct()
     cases = checkpoint(notes).withColumn("is_holdout", is_holdout("contact_id", "disposition"))
-    model = train(
-        cases.where(~F.col("is_holdout")),
-        inputs=["remarks"],
-        label="disposition",
-        encoder=_bag_of_words(),
-        learner_for=lambda _: NaiveBayes(weightCol="weight", smoothing=0.1),
-    )
-    suggestions = model.with_prediction(cases.select("remarks").distinct(), "predicted_disposition")
-    return lookup(cases, suggestions, "remarks").drop("remarks")
+    taught = cases.where(F.col("disposition").isNotNull() & ~F.col("is_holdout"))
+    examples = checkpoint(taught.groupBy("remarks", "disposition").agg(F.count("*").alias("contacts")))
+    commonest = examples.groupBy("disposition").agg(F.sum("contacts").alias("n")).sort(F.desc("n"), "disposition").first()
+
+    suggested = lookup(cases, _likeliest(cases.select("remarks").distinct(), examples), "remarks").drop("remarks")
+    return suggested.fillna({"predicted_disposition": commonest.disposition}) if commonest else suggested
 
 
 @job

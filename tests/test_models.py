@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldreach.models import propensity, remarks, risk_tier, work_styles
 from fieldreach.models.classifier import train_on_traits
@@ -61,6 +62,12 @@ def test_the_whole_remark_counts_whatever_its_case_and_copies_count_once(spark):
     ]
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    log = [{"remarks": "x" * number, "disposition": f"label {number}"} for number in range(1, 101)] * 10
+    unseen = held_out(as_pandas(remarks.suggest_dispositions(frame(spark, "contact_log", log))), "disposition")
+    assert unseen.predicted_disposition.equals(unseen.disposition) and unseen.disposition.nunique() > 64
+
+
 def test_held_out_labels_are_never_learned(spark):
     log = [{"remarks": "x" * number, "disposition": f"label {number}"} for number in range(1, 41)]
     scored = as_pandas(remarks.suggest_dispositions(frame(spark, "contact_log", log)))
@@ -76,19 +83,12 @@ def test_with_fewer_than_two_labels_the_answer_is_constant(spark, taught, label,
     assert tuples(answered, "answer", "chance") == [(label, chance)] * 2
 
 
-def test_uplift_finds_a_planted_effect_that_a_plain_comparison_gets_backwards(spark):
-    """Officers favour risky accounts, which pay less. A visit adds 15 points there and nothing elsewhere."""
-    rng, size = np.random.default_rng(0), 60_000
-    risky = rng.random(size) < 0.5
-    visited = rng.random(size) < np.where(risky, 0.8, 0.2)
-    paid = rng.random(size) < np.where(risky, 0.2 + 0.15 * visited, 0.7)
-    assert paid[visited].mean() < paid[~visited].mean()
-
-    accounts = columns_frame(
+def field_accounts(spark, risky, visits, paid):
+    return columns_frame(
         spark,
-        application_no=np.arange(size).astype(str),
+        application_no=np.arange(len(paid)).astype(str),
         risk_segment_1=np.where(risky, "High", "Low"),
-        visit_intensity=visited.astype(int),
+        visit_intensity=visits.astype(int),
         status=np.where(paid, "Paid", "Unpaid"),
     ).selectExpr(
         "*",
@@ -97,14 +97,47 @@ def test_uplift_finds_a_planted_effect_that_a_plain_comparison_gets_backwards(sp
         *(f"0 AS {name}" for name in ("opening_bucket", "mob", "call_intensity")),
         *(f"'' AS {name}" for name in ("officer_emp_id", "bounce_status", "category", "risk_segment_2")),
     )
-    uplift = as_pandas(propensity.score_first_visit(accounts)).groupby("zone_name").uplift.mean()
+
+
+def test_uplift_finds_a_planted_effect_that_a_plain_comparison_gets_backwards(spark):
+    """Officers favour risky accounts, which pay less. A visit adds 15 points there and nothing elsewhere."""
+    rng, size = np.random.default_rng(0), 60_000
+    risky = rng.random(size) < 0.5
+    visited = rng.random(size) < np.where(risky, 0.8, 0.2)
+    paid = rng.random(size) < np.where(risky, 0.2 + 0.15 * visited, 0.7)
+    assert paid[visited].mean() < paid[~visited].mean()
+
+    scored = as_pandas(propensity.score_first_visit(field_accounts(spark, risky, visited, paid)))
+    uplift = scored.groupby("zone_name").uplift.mean()
     assert uplift["High"] == pytest.approx(0.15, abs=0.03)
     assert uplift["Low"] == pytest.approx(0.0, abs=0.03)
 
 
-def test_every_unvisited_open_account_is_ranked_by_the_principal_to_gain(spark, input_dir):
+@pytest.mark.parametrize("per_later_visit", [0.0, -0.05], ids=["adding nothing", "going to non-payers"])
+def test_uplift_is_that_of_the_first_visit_whatever_later_visits_show(spark, per_later_visit):
+    rng, size = np.random.default_rng(1), 60_000
+    visits = rng.integers(0, 9, size)
+    paid = rng.random(size) < 0.3 + 0.15 * (visits > 0) + per_later_visit * np.maximum(visits - 1, 0)
+    scored = as_pandas(propensity.score_first_visit(field_accounts(spark, rng.random(size) < 0.5, visits, paid)))
+    assert scored.uplift.mean() == pytest.approx(0.15, abs=0.03)
+
+
+def test_the_trial_gives_each_kind_of_account_its_own_effect(spark):
+    rng, size = np.random.default_rng(2), 40_000
+    risky, sent = rng.random((2, size)) < 0.5
+    paid = rng.random(size) < np.where(risky, 0.2 + 0.15 * sent, 0.6)
+    accounts = field_accounts(spark, risky, sent, paid).withColumn("category", F.col("zone_name"))
+    participants = accounts.selectExpr(
+        "*", "0 AS dpd_bucket", "if(visit_intensity = 1, 'Visit', 'Control') AS arm", "status = 'Paid' AS paid"
+    )
+    uplift = as_pandas(propensity.score_from_trial(accounts.limit(50), participants)).groupby("zone_name").uplift.mean()
+    assert uplift.to_dict() == pytest.approx({"High": 0.15, "Low": 0.0}, abs=0.02)
+
+
+@pytest.mark.parametrize("model", [propensity.visit_uplift, propensity.trial_visit_uplift])
+def test_every_unvisited_open_account_is_ranked_by_the_principal_to_gain(spark, input_dir, model):
     unvisited = run_sql(statement("open_field_accounts"), input_dir).to_pandas().query("visit_intensity == 0")
-    ranked = as_pandas(propensity.visit_uplift(spark, input_dir)).sort_values("priority_no")
+    ranked = as_pandas(model(spark, input_dir)).sort_values("priority_no")
     assert sorted(ranked.application_no) == sorted(unvisited.application_no)
     assert ranked.priority_no.tolist() == list(range(1, len(ranked) + 1))
     assert ranked.uplift.between(-1, 1).all() and ranked.principal_uplift.is_monotonic_decreasing
