@@ -1,11 +1,12 @@
 """A small convolutional text classifier in NumPy, after Kim, "Convolutional Neural Networks for Sentence
 Classification" (2014).
 
-A word's vector is looked up by two hashes, so there is no vocabulary and one collision does not confuse two words.
-Filters of several widths slide over the whole text, each keeps its strongest response, and a logistic layer scores
-those. One channel of the vectors is fixed before the descent: the word's smoothed log odds of occurring in a positive
-text. Max pooling passes a gradient to one place per filter, so without that start it would learn the training texts
-by heart long before it came upon their few telling words.
+A word's vector is looked up by hashes of the word and of its stem, so there is no vocabulary, one collision does not
+confuse two words, and what is learnt carries over to other forms. Filters of several widths slide over the whole text,
+each keeps its strongest response, and a logistic layer scores those. Two channels of the vectors are fixed before the
+descent: the smoothed log odds of the word, and of its stem, occurring in a positive text. Max pooling passes a gradient
+to one place per filter, so without that start it would learn the training texts by heart long before it came upon
+their few telling words.
 """
 
 import re
@@ -15,12 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from fieldreach.llm.shingles import scrambled
+
 _WIDE_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 _SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
+_STEM_BYTES = 6
 # A long text goes through the filters in overlapping stretches, so that memory does not grow with it.
 _STRETCH = 16_384
 # How many imagined texts draw a word's odds toward those of all words.
-_SMOOTHING = 8
+_SMOOTHING = 4
 
 
 @dataclass(frozen=True)
@@ -35,16 +39,18 @@ class Recipe:
     steps: int = 300
     batch_size: int = 16
     learning_rate: float = 0.02
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.01
     weight_decay: float = 0.002
     seed: int = 0
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """Two 32-bit hashes for each run of letters and digits, whatever its case."""
+    """A row for each run of letters and digits, whatever its case: two 32-bit hashes of it, and two of its stem."""
     plain = text.lower() if text.isascii() else _WIDE_SIGNS.sub(" ", text.lower())
     words = plain.encode().translate(_SIGNS_TO_SPACES).split()
-    return np.fromiter(map(xxh3_64_intdigest, words), "<u8", len(words)).view("<u4").reshape(-1, 2)
+    stems = np.array(words, f"S{_STEM_BYTES}").astype("S8").view("<u8")
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), "<u8", len(words)), scrambled(scrambled(stems))
+    return np.stack(hashes, axis=1).view("<u4")
 
 
 class ConvNet:
@@ -77,7 +83,7 @@ class ConvNet:
 
     def _count_words(self, texts: Sequence[np.ndarray], labels: Sequence[int]) -> None:
         """For each hash and bucket, the texts of either label that hold a word of that bucket."""
-        self._counts = np.zeros((2, self._recipe.count_buckets, 2), np.min_scalar_type(len(texts)))
+        self._counts = np.zeros((4, self._recipe.count_buckets, 2), np.min_scalar_type(len(texts)))
         for words, label in zip(texts, labels):
             for counts, buckets in zip(self._counts, (words % self._recipe.count_buckets).T):
                 counts[buckets, label] += 1
@@ -90,28 +96,28 @@ class ConvNet:
         # All filters span the greatest width; a narrower one has zeros beyond its own.
         self._in_use = np.repeat(np.arange(self._span) < widths[:, None], recipe.dimensions, axis=1)
         self._filters = (random.normal(0, 0.2, self._in_use.shape) * self._in_use).astype(np.float32)
-        self._filters[::2, 0] += 1
+        self._filters[0::4, 0] += 1
+        self._filters[1::4, 1] += 1
         self._biases = np.zeros(len(widths), np.float32)
         self._output = random.normal(0, 0.1, len(widths)).astype(np.float32)
         self._offset = np.zeros(1, np.float32)
-        self._embeddings = random.normal(0, 0.02, (recipe.embedding_buckets, recipe.dimensions)).astype(np.float32)
+        self._embeddings = random.normal(0, 0.01, (recipe.embedding_buckets, recipe.dimensions)).astype(np.float32)
 
     def _windows(self, words: np.ndarray, own_label: int | None = None) -> np.ndarray:
         """A row per word, with its vector and those of the next words; one row of zeros for a text without words.
 
         A training text is left out of the counts by its ``own_label``, so that it looks as an unseen one would.
         """
-        first, second = (words % self._recipe.count_buckets).T
-        counts = np.minimum(self._counts[0].take(first, 0), self._counts[1].take(second, 0)).astype(np.float32)
+        found = [table.take(rows, 0) for table, rows in zip(self._counts, (words % self._recipe.count_buckets).T)]
+        counts = np.minimum(found[0::2], found[1::2]).astype(np.float32)
         if own_label is not None:
-            counts[:, own_label] -= 1
+            counts[..., own_label] -= 1
         evidence = np.log1p(counts / self._imagined)
 
-        first, second = (words % self._recipe.embedding_buckets).T
         rows = max(len(words), 1)
         vectors = np.zeros((rows + self._span - 1, self._recipe.dimensions), np.float32)
-        vectors[: len(words)] = self._embeddings.take(first, 0) + self._embeddings.take(second, 0)
-        vectors[: len(words), 0] = evidence[:, 1] - evidence[:, 0]
+        vectors[: len(words)] = self._embeddings.take((words % self._recipe.embedding_buckets).T, 0).sum(axis=0)
+        vectors[: len(words), :2] = (evidence[..., 1] - evidence[..., 0]).T
         return np.concatenate([vectors[shift : shift + rows] for shift in range(self._span)], axis=1)
 
     def _descend(self, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:

@@ -15,6 +15,12 @@ SKETCH_WORDS = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit integers. Different values stay different."""
+    spread = values * _MULTIPLIER
+    return spread ^ (spread >> np.uint64(32))
+
+
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The distinct runs of ``width`` words; with fewer words, all of them as one run; with none, nothing.
 
@@ -25,9 +31,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     width = max(min(width, len(words)), 1)
     runs = np.zeros(len(words) - width + 1, np.uint64)
     for shift in range(width):
-        runs += hashes[shift : shift + len(runs)]
-        runs *= _MULTIPLIER
-        runs ^= runs >> np.uint64(32)
+        runs = scrambled(runs + hashes[shift : shift + len(runs)])
     runs = np.sort(runs.view(np.int64))
     return np.concatenate([runs[:1], runs[1:][runs[1:] != runs[:-1]]])
 

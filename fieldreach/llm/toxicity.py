@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,21 +115,20 @@ def _pick_sample(labelled: DataFrame, training: Training) -> DataFrame:
 
 def _fit(documents: DataFrame, sample: DataFrame, recipe: Recipe) -> ConvNet:
     """Fit on one text of each family of near copies, whose every rare word would otherwise look like evidence."""
-
-    @F.arrow_udf("binary")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([word_hashes(text).tobytes() for text in texts.to_pylist()], pa.binary())
-
     picked = join_on_document(documents.select("doc_id", "text"), F.broadcast(sample), "inner")
-    examples = picked.select("toxic", hashed(whole_text()).alias("words")).distinct().toArrow()
-    families = {}
-    for label, packed in sorted(zip(*examples.to_pydict().values())):
-        words = np.frombuffer(packed, "<u4").reshape(-1, 2)
-        families.setdefault((label, _family(words) or packed), words)
-    return ConvNet(list(families.values()), [label for label, _ in families], recipe)
-
-
-def _family(words: np.ndarray, run: int = 8) -> int | None:
-    """The least hash of any run of words, which near copies are likely to share. None for a shorter text."""
-    sums = np.cumsum(words.view("<u8").ravel())
-    return int((sums[run:] - sums[:-run]).min()) if len(sums) > run else None
+    examples = picked.select("toxic", whole_text().alias("text")).distinct().toArrow()
+    texts, labels, seen = [], [], set()
+    for row in pc.sort_indices(examples, [("text", "ascending"), ("toxic", "ascending")]).to_pylist():
+        label, words = examples["toxic"][row].as_py(), word_hashes(examples["text"][row].as_py())
+        marks = {(label, mark) for mark in _family_marks(words)}
+        if seen.isdisjoint(marks):
+            seen |= marks
+            texts.append(words)
+            labels.append(label)
+    return ConvNet(texts, labels, recipe)
+
+
+def _family_marks(words: np.ndarray, run: int = 8, marks: int = 3) -> list[int]:
+    """The least few hashes of a text's runs of words. Near copies are likely to share one."""
+    sums = np.cumsum(words.view("<u8")[:, 0])
+    return np.sort(sums[run:] - sums[:-run])[:marks].tolist()
