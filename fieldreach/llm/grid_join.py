@@ -187,7 +187,9 @@ def _join_blocks(sequence: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFram
     return spread.groupBy("left", "right").applyInArrow(join, "node long, links long, reaches long")
 
 
-def _linked_rows(vectors: np.ndarray, left: range, right: range, grid: _Grid) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _linked_rows(
+    vectors: np.ndarray, left: range, right: range, grid: _Grid
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of the linked rows of two intervals, each pair once."""
     units, squares = unit_rows(vectors), (vectors**2).sum(axis=1)
     for rows, columns in _near_leaves(grid.project(units), left, right, grid.epsilon):

@@ -27,8 +27,10 @@ def near_duplicate_groups(
 
     Sets of up to ``boundary`` shingles are light. It changes the cost alone, and by default is chosen for the least.
     """
-    return _grouped(documents, width, percent, boundary).select(
-        "document.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "component_size"
+    return (
+        _grouped(documents, width, percent, boundary)
+        .select("document.doc_id", "size", "first.doc_id", "component_size")
+        .toDF("doc_id", "n_shingles", "component_id", "component_size")
     )
 
 
@@ -52,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
 
 def _grouped(documents: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
-    """Every row's ``document`` and set ``size``, with the ``first`` document and the ``component_size`` of its group."""
+    """Every row's ``document`` and set ``size``, with its group's ``first`` document and ``component_size``."""
     if width < 1 or not 50 < percent <= 100:
         raise ValueError("width must be at least 1, and percent above 50 and at most 100")
     spark = documents.sparkSession
@@ -73,7 +75,8 @@ def _grouped(documents: DataFrame, width: int, percent: int, boundary: int | Non
         first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("first")
         groups = workspace.table(linkable.groupBy("component").agg(first, F.count("*").alias("component_size")))
         alone = rows.where(~F.col("may_link")).select("document", "size", "document", F.lit(1).cast("long"))
-        return lasting(linkable.join(groups, "component").select("document", "size", "first", "component_size").union(alone))
+        in_groups = linkable.join(groups, "component").select("document", "size", "first", "component_size")
+        return lasting(in_groups.union(alone))
 
 
 def _screened(texts: DataFrame, width: int, percent: int, workspace: Workspace) -> DataFrame:

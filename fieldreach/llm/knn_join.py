@@ -188,8 +188,10 @@ def _tiles(
         replicas.withColumn("is_query", F.lit(False))
     )
     # One row per group, so at most one per pivot.
-    sizes = workspace.table(rows.groupBy("group").agg(F.count_if(is_query).alias("q"), F.count_if(~is_query).alias("c")))
-    logger.info("Scoring %d pairs of query and candidate", sizes.agg(F.sum(F.col("q") * 1.0 * F.col("c"))).first()[0])
+    counts = F.count_if(is_query).alias("queries"), F.count_if(~is_query).alias("candidates")
+    sizes = workspace.table(rows.groupBy("group").agg(*counts))
+    pairs = sizes.agg(F.sum(F.col("queries").cast("double") * F.col("candidates"))).first()[0]
+    logger.info("Scoring %d pairs of query and candidate", pairs)
 
     def slices(count: str, per_task: int, own_side: Column) -> Column:
         n = F.greatest(F.ceil(F.col(count) / per_task), F.lit(1))
@@ -198,8 +200,8 @@ def _tiles(
 
     return (
         rows.join(F.broadcast(sizes), "group")
-        .withColumn("query_slice", slices("q", queries_per_task, is_query))
-        .withColumn("candidate_slice", slices("c", candidates_per_task, ~is_query))
+        .withColumn("query_slice", slices("queries", queries_per_task, is_query))
+        .withColumn("candidate_slice", slices("candidates", candidates_per_task, ~is_query))
         .select(*_TILE, "is_query", "vec_id", "vector")
     )
 

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldreach.llm.corpus import shuffle_partitions, stored_bytes
+from fieldreach.llm.corpus import shuffle_partitions, spare_name, stored_bytes
 from fieldreach.llm.workspace import broadcast_if_small, lasting
+from fieldreach.sources.schemas import quoted
 
 # A document that is due more copies than this has them made by several tasks.
 COPIES_PER_TASK = 1000
@@ -19,6 +20,7 @@ def mix_sources(
     exponent: float = 0.5,
     epochs: float = 1.0,
     seed: int = 0,
+    with_order: bool = True,
 ) -> DataFrame:
     """Repeat or leave out documents so that each ``source`` makes up its share of the bytes, and shuffle them all.
 
@@ -26,32 +28,35 @@ def mix_sources(
     source's rate, and follows from ``seed`` and ``doc_id`` alone (from the text, where the id is null). So a rerun or
     a retried task gives the same rows in the same order, and a higher rate only ever adds copies.
 
-    All columns stay. ``copy`` counts a document's copies from 0, and the rows are sorted by ``shuffle_key``; both
-    replace columns of their name. Null and empty texts are mixed like any other, and each of a repeated row gets the
-    same number of copies.
+    All columns stay. ``with_order`` adds ``copy``, which counts a document's copies from 0, and the ``shuffle_key``
+    that the rows are sorted by; both replace columns of their name. Null and empty texts are mixed like any other,
+    and each of a repeated row gets the same number of copies.
     """
-    documents = documents.drop("copy", "shuffle_key")
     tables = lasting(_poisson_tables(repetition_rates(documents, weights, exponent, epochs)))
     entries, most_copies = tables.agg(F.sum(F.size("steps")), F.max(F.col("fewest") + F.size("steps"))).first()
 
-    identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    uniform = F.shiftrightunsigned("identity", 11) / float(2**53)
-    copies = F.col("fewest") + F.size(F.filter("steps", lambda step: step <= uniform))
-    drawn = (
-        documents.select(F.struct("*").alias("row"), F.struct("source").alias("key"), identity.alias("identity"))
-        .join(broadcast_if_small(tables, entries or 0), "key")
-        .select("row", "identity", copies.alias("copies"))
+    key, fewest, steps, draw, last, first, copy = (
+        spare_name(documents, name) for name in ("key", "fewest", "steps", "draw", "last", "first", "copy")
     )
-
-    last = F.col("copies") - 1
-    runs = drawn.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))))
-    if (most_copies or 0) > COPIES_PER_TASK:
-        runs = runs.repartition(shuffle_partitions(documents.sparkSession), "identity", "first")
-    return (
-        runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + COPIES_PER_TASK - 1, last))))
-        .select("row.*", "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))
-        .orderBy("shuffle_key", "doc_id", "copy")
+    uniform = F.shiftrightunsigned(draw, 11) / float(2**53)
+    seeded = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    runs = (
+        documents.withColumns({key: F.struct("source"), draw: seeded})
+        .join(broadcast_if_small(tables.toDF(key, fewest, steps), entries or 0), key)
+        .withColumn(last, F.col(fewest) + F.size(F.filter(steps, lambda step: step <= uniform)) - 1)
+        .drop(key, fewest, steps)
+        .withColumn(first, F.explode(F.when(F.col(last) >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))))
     )
+    if (most_copies or 0) > COPIES_PER_TASK:
+        runs = runs.repartition(shuffle_partitions(documents.sparkSession), draw, first)
+
+    copies = runs.withColumn(copy, F.explode(F.sequence(first, F.least(F.col(first) + COPIES_PER_TASK - 1, last))))
+    order = {"shuffle_key": F.xxhash64(draw, copy), "copy": F.col(copy)}
+    shuffled = copies.orderBy(*order.values(), "doc_id")
+    if not with_order:
+        return shuffled.select(*map(quoted, documents.columns))
+    kept = map(quoted, documents.drop(*order).columns)
+    return shuffled.select(*kept, *(value.alias(name) for name, value in order.items()))
 
 
 def repetition_rates(

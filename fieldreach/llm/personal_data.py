@@ -58,11 +58,15 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(),
 def redact(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The same rows and columns, with each span in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans are replaced together, under the kind of the first. A text without spans stays as it is, null too.
+    Overlapping spans are replaced together, under the kind of the first. Where there is a column ``n_chars``, it gets
+    the new length. A row without spans stays as it is, also if its text is null.
     """
     spans = spare_name(documents, "spans")
-    text = F.when(F.size(spans) > 0, _without_spans(F.col(spans))).otherwise(F.col("text"))
-    return find_personal_data(documents, bootstrap, spans).withColumn("text", text).drop(spans)
+    rows = find_personal_data(documents, bootstrap, spans)
+    for name, value in {"text": _without_spans(F.col(spans)), "n_chars": F.length("text")}.items():
+        if name in documents.columns:
+            rows = rows.withColumn(name, F.when(F.size(spans) > 0, value).otherwise(F.col(name)))
+    return rows.drop(spans)
 
 
 def trusted_values(mentions: DataFrame, bootstrap: Bootstrap, workspace: Workspace) -> DataFrame:

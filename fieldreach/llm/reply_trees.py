@@ -21,7 +21,8 @@ def format_best_branches(messages: DataFrame, branches_per_tree: int = 1) -> Dat
     missing is a root. One that hangs on a loop of replies has no root and is in no branch. Of rows that repeat a
     message's ids, the best scored counts, and null is an id like any other. A null role or text is empty.
 
-    Paths are held as one narrow row per step; texts join only the chosen ones.
+    Paths are held as one narrow row per step; texts join only the chosen ones. A tree of any width is spread over
+    many tasks, and only what becomes one row, a single path, is ever gathered in one.
     """
     with Workspace(messages.sparkSession) as workspace:
         nodes = workspace.table(_distinct_messages(messages).withColumn("node", F.monotonically_increasing_id()))
@@ -100,8 +101,8 @@ def _best_branches(steps: DataFrame, nodes: DataFrame, links: DataFrame, branche
 
 def _formatted(turns: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("leaf").orderBy(F.desc("height"))
-    start = F.col("end") - F.length("turn")
-    loss_span = F.when(F.col("role") == ASSISTANT, F.struct(start.alias("start"), (F.col("end") - len(END)).alias("end")))
+    start, end = F.col("end") - F.length("turn"), F.col("end") - len(END)
+    loss_span = F.when(F.col("role") == ASSISTANT, F.struct(start.alias("start"), end.alias("end")))
     in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"]
     return (
         turns.withColumn("turn", formatted_turn(F.col("role"), F.col("text")))

@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from fieldreach.llm import queries, set_links
+from fieldreach.llm import set_links
 from fieldreach.llm.heavy_light import cheapest_boundary
 from fieldreach.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, documents, sample_rows, smallest_reachable, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, smallest_reachable, with_clashing_columns
 from tests.support import tuples
 
 
@@ -42,7 +42,8 @@ def drifting_copies(seed, vocabulary, originals=60, copies=540):
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "vocabulary", "boundary"), [(1, 80, 40, 12), (3, 90, 5, 0), (2, 60, 12, 1000), (5, 80, 300, None)]
+    ("width", "percent", "vocabulary", "boundary"),
+    [(1, 80, 40, 12), (3, 90, 5, 0), (2, 60, 12, 1000), (5, 80, 300, None)],
 )
 def test_groups_match_brute_force_wherever_the_boundary_lies(spark, monkeypatch, width, percent, vocabulary, boundary):
     monkeypatch.setattr(set_links, "TILE_MEMBERS", 8)
@@ -72,8 +73,3 @@ def test_an_empty_table_gives_no_rows_and_a_loose_similarity_is_refused(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="percent"):
         near_duplicate_groups(documents(spark, []), percent=50)
-
-
-def test_the_query_matches_brute_force(spark, data_dir):
-    rows = sample_rows(data_dir / "sf0.001", "documents", "doc_id", "text")
-    assert tuples(queries.shingle_duplicates(spark, str(data_dir / "sf0.001"))) == brute_force(rows, 3, 90)

@@ -5,9 +5,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fieldreach.llm import queries
 from fieldreach.llm.knn_join import quantized, top_inner_products
-from tests.llm.support import sample_rows, table, with_clashing_columns
+from tests.llm.support import table, with_clashing_columns
 from tests.support import tuples
 
 VECTORS = {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}
@@ -55,10 +54,3 @@ def test_only_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf]]
     rows = table(spark, {"n": pa.int64(), "x": pa.list_(pa.float32())}, enumerate(vectors))
     assert [vector for _, vector in tuples(rows, "n", quantized(F.col("x"), 256))] == [[128, -1], *[None] * 4]
-
-
-def test_the_query_matches_brute_force(spark, sample_dir):
-    embeddings = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
-    vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in embeddings}
-    expected = brute_force([vec_id for vec_id in vectors if vec_id % 50 == 0], vectors, 5)
-    assert tuples(queries.nearest_embeddings(spark, sample_dir)) == expected

@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     assert len(after["near_duplicates"]) == len(after["personal_data"]) == len(distinct)
     redacted = distinct | {2: texts[2].replace("me@example.org", "[EMAIL]")}
     assert {row["doc_id"]: row["text"] for row in after["personal_data"]} == redacted
-    assert all(row["n_chars"] == len(row["text"]) for row in after["source_mix"] if row["text"] is not None)
+    assert {row["doc_id"]: row["n_chars"] for row in after["personal_data"] if row["n_chars"]} == {2: len(redacted[2])}
     assert {row["copy"] for row in after["source_mix"]} == {"extra"}
 
     decoded = byte_bpe.decode(docs, f"{tokenizer_dir}/{queries.BYTE_RANKS}").drop("token_ids").collect()

@@ -42,7 +42,9 @@ def test_code_words_are_canonical():
 
 
 @examples
-@given(st.lists(st.integers(1, 3 * BLOCK_IDS), min_size=1, max_size=5), st.integers(1, 40), st.integers(6, MAX_CODE_BITS))
+@given(
+    st.lists(st.integers(1, 3 * BLOCK_IDS), min_size=1, max_size=5), st.integers(1, 40), st.integers(6, MAX_CODE_BITS)
+)
 def test_sequences_survive_a_round_trip_and_each_block_decodes_alone(sizes, n_ids, max_bits):
     sizes, ids = np.array(sizes), np.random.default_rng(n_ids).integers(n_ids, size=sum(sizes))
     code = CanonicalCode(code_lengths(2 ** np.arange(n_ids), max_bits))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from fieldreach.llm import convnet, queries, toxicity
-from fieldreach.llm.convnet import ConvNet, Recipe, word_hashes
+from fieldreach.llm.convnet import ConvNet, word_hashes
 from fieldreach.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, table, with_clashing_columns
 from tests.support import tuples
@@ -43,7 +43,8 @@ def test_with_one_label_or_none_the_score_is_constant(labels, score):
 
 
 def test_each_language_gets_the_threshold_that_misjudges_the_fewest(spark):
-    examples = [("low", 0.1, 0), ("low", 0.305, 1), ("high", 0.855, 0), ("high", 1.0, 1), (None, 0.0, 0), (None, 0.9, 1)]
+    examples = [("low", 0.1, 0), ("low", 0.305, 1), ("high", 0.855, 0), ("high", 1.0, 1)]
+    examples += [(None, 0.0, 0), (None, 0.9, 1)]
     rows = examples * 20 + [("low", 0.5, 0), ("rare", 0.1, 0), ("rare", 0.2, 1)]
     found = calibrate(table(spark, {"lang": pa.string(), "score": pa.float64(), "toxic": pa.int32()}, rows))
     assert tuples(found) == [(None, 0.7), ("high", 0.86), ("low", 0.3)]
