@@ -5,6 +5,9 @@ return the columns that they were given. Null and empty texts, null ids, repeate
 tables pass as each stage's operator states.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from fieldreach.llm.mixing import mix_sources
 from fieldreach.llm.personal_data import redact
 from fieldreach.llm.queries import BYTE_RANKS, training_labels
 from fieldreach.llm.toxicity import drop_toxic
-from fieldreach.sources.schemas import quoted
+from fieldreach.session import build_session
 from fieldreach.sources.tables import read_table
-from fieldreach.storage.scratch import materialize, scratch_folder
+from fieldreach.storage.publish import publish_table
+from fieldreach.storage.scratch import materialize, output_folder, scratch_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every document stays, and ``n_chars`` is the length of what is left."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by its kind. Every document stays."""
+    return redact(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source a share of the bytes by the square root of its size, and shuffle. Copies keep their id."""
-    return mix_sources(docs).select(*map(quoted, docs.columns))
+    return mix_sources(docs, with_order=False)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,17 +66,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and publish the last one's result as the table ``token_ids``.
 
-    Each stage's result is written as Parquet to the shared folder and read back, so a lost executor repeats tasks of
-    one stage only. It is removed once the next stage has been written.
+    Each earlier result is written as Parquet to the shared folder and read back, so a lost executor repeats tasks of
+    one stage only. It is removed once the next stage has been written, or has failed.
     """
-    docs, previous = read_table(spark, sf_dir, DOCUMENTS), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark)
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
-        if previous:
-            previous.discard()
-        previous = folder
-    return docs
+    *earlier, (_, last) = STAGES
+    docs = read_table(spark, sf_dir, DOCUMENTS)
+    with ExitStack() as cleanup:
+        previous = None
+        for name, stage in earlier:
+            folder = scratch_folder(spark)
+            docs = materialize(stage(spark, docs, sf_dir), f"{cleanup.enter_context(folder)}/{name}")
+            if previous:
+                previous.discard()
+            previous = folder
+        return publish_table(last(spark, docs, sf_dir), output_folder(spark, output_dir), "token_ids")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="DIR", help="the folder that holds documents and labels")
+    parser.add_argument("--output", required=True, metavar="DIR", help="the folder to publish token_ids in")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
