@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
@@ -10,6 +10,7 @@ from fieldreach.jobs import job
 from fieldreach.plans.contacts.log import NO_PROMISE_DAY, read_contacts, readable
 from fieldreach.sources.schemas import LOAN_ACCOUNTS
 from fieldreach.sources.tables import read_table
+from fieldreach.storage.scratch import checkpoint
 
 
 def settle_promises(accounts: DataFrame, contacts: DataFrame, report_date: date) -> DataFrame:
@@ -18,34 +19,45 @@ def settle_promises(accounts: DataFrame, contacts: DataFrame, report_date: date)
     It is ``kept`` if the newest payment fell within its term, ``renewed`` if a later day of its term brought
     a promise for a later date, ``open`` if it is not yet overdue, and else ``broken``.
 
-    Contacts shrink to promises before anything is gathered by account, so even the busiest account is bounded
-    by the calendar: its list of renewals has one entry per day.
+    Contacts shrink to promises first. Whether one was renewed then follows from a single day per account and date
+    promised, so even the busiest account never has its promises searched one by one.
     """
     made, due = F.col("contact_day"), F.col("ptp_day")
-    promises = (
-        readable(contacts.dropna(subset=["application_id", "ptp_date"]), "contact_day", "ptp_day")
-        .where((due >= made) & (due != NO_PROMISE_DAY))
-        .groupBy("application_id", "contact_day", "ptp_day")
-        .agg(F.count_distinct("contact_id").alias("contacts"))
-    )
-    account = Window.partitionBy("application_id")
-    same_day = account.orderBy(made).rangeBetween(Window.currentRow, Window.currentRow)
-    is_renewed = F.exists(
-        "renewals", lambda other: (other.contact_day > made) & (other.contact_day <= due) & (other.furthest > due)
-    )
+    promises = checkpoint(find_promises(contacts))
     outcome = (
         F.when(F.col("last_payment_date").between(made, due), "kept")
-        .when(F.col("renewed"), "renewed")
+        .when(F.col("last_renewal") > made, "renewed")
         .when(due >= report_date, "open")
         .otherwise("broken")
     )
+    due_dates = _due_dates(accounts, promises).hint("rebalance")
+    settled = promises.join(due_dates, ["application_id", "ptp_day"])
+    return settled.select(*promises.columns, outcome.alias("outcome"))
+
+
+def find_promises(contacts: DataFrame) -> DataFrame:
+    """Each account, day made and day promised, with the number of ``contacts`` that record it."""
+    due = F.col("ptp_day")
+    return (
+        readable(contacts.dropna(subset=["application_id", "ptp_date"]), "contact_day", "ptp_day")
+        .where((due >= F.col("contact_day")) & (due != NO_PROMISE_DAY))
+        .groupBy("application_id", "contact_day", "ptp_day")
+        .agg(F.count_distinct("contact_id").alias("contacts"))
+    )
+
+
+def _due_dates(accounts: DataFrame, promises: DataFrame) -> DataFrame:
+    """Each known account's promised dates, with the ``last_renewal``: the last day up to one that promised a later."""
+    due = F.col("ptp_day")
+    days = promises.groupBy("application_id", "contact_day").agg(F.max(due).alias("furthest"))
+    calendars = days.groupBy("application_id").agg(F.collect_list(F.struct("contact_day", "furthest")).alias("days"))
     payments = accounts.select(F.col("application_no").alias("application_id"), "last_payment_date")
+    renewals = F.filter("days", lambda day: (day.contact_day <= due) & (day.furthest > due))
     return (
-        promises.withColumn("furthest", F.max(due).over(same_day))
-        .withColumn("renewals", F.collect_set(F.struct(made, "furthest")).over(account))
-        .withColumn("renewed", is_renewed)
-        .join(payments, "application_id")
-        .select(*promises.columns, outcome.alias("outcome"))
+        promises.select("application_id", due)
+        .distinct()
+        .join(calendars.join(payments, "application_id"), "application_id")
+        .select("application_id", due, "last_payment_date", F.array_max(renewals["contact_day"]).alias("last_renewal"))
     )
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from fieldreach.plans.accounts.table import build_account_table
 from fieldreach.plans.contacts.dialer import missed_call_followup
-from fieldreach.plans.contacts.promises import ptp_outcomes
+from fieldreach.plans.contacts.log import read_contacts
+from fieldreach.plans.contacts.promises import find_promises
 from fieldreach.plans.contacts.quality import repeated_contacts
 from fieldreach.plans.contacts.sequences import contact_gaps
 from fieldreach.plans.loads.key_audit import source_key_audit
@@ -54,7 +55,11 @@ def test_a_report_of_counts_aggregates_without_sorting(plan_of):
     assert "SortAggregate" not in plan_of(report_bucket_zone)
 
 
-@pytest.mark.parametrize("query", [contact_gaps, ptp_outcomes, missed_call_followup])
+def promises(spark, input_dir):
+    return find_promises(read_contacts(spark, input_dir))
+
+
+@pytest.mark.parametrize("query", [contact_gaps, promises, missed_call_followup])
 def test_filtering_on_a_date_does_not_parse_it_again(plan_of, query):
     filters = re.findall(r"Filter .*", plan_of(query))
     assert filters and not any("RLIKE" in condition for condition in filters)
