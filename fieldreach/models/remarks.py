@@ -60,7 +60,7 @@ def suggest_dispositions(log: DataFrame) -> DataFrame:
     cases = checkpoint(notes).withColumn("is_holdout", is_holdout("contact_id", "disposition"))
     taught = cases.where(F.col("disposition").isNotNull() & ~F.col("is_holdout"))
     examples = checkpoint(taught.groupBy("remarks", "disposition").agg(F.count("*").alias("contacts")))
-    commonest = examples.groupBy("disposition").agg(F.sum("contacts").alias("n")).sort(F.desc("n"), "disposition").first()
+    commonest = sum_per_key(examples.drop("remarks"), ["disposition"]).sort(F.desc("contacts"), "disposition").first()
 
     suggested = lookup(cases, _likeliest(cases.select("remarks").distinct(), examples), "remarks").drop("remarks")
     return suggested.fillna({"predicted_disposition": commonest.disposition}) if commonest else suggested

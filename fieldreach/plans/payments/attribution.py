@@ -28,7 +28,8 @@ def credit_payments(payments: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count_distinct("contact_id").alias("candidates"),
         newest("contact_id", "feedback_type", "agent_emp_id").alias("contact"),
     )
-    payments = checkpoint(payments.select("payment_id", F.struct("application_no", "paid_on").alias("payday"), "amount"))
+    payday = F.struct("application_no", "paid_on").alias("payday")
+    payments = checkpoint(payments.select("payment_id", payday, "amount"))
     days_before = F.explode(F.sequence(F.lit(0), F.lit(CREDIT_DAYS))).alias("days_before")
     credits = (
         payments.select("payday")

@@ -21,4 +21,6 @@ counted AS (
 )
 SELECT * EXCLUDE (p, q), p - q AS effect,
     sqrt(p * (1 - p) / visit_accounts + q * (1 - q) / control_accounts) AS std_error
-FROM (SELECT *, visit_paid / nullif(visit_accounts, 0) AS p, control_paid / nullif(control_accounts, 0) AS q FROM counted)
+FROM (
+    SELECT *, visit_paid / nullif(visit_accounts, 0) AS p, control_paid / nullif(control_accounts, 0) AS q FROM counted
+)

@@ -43,7 +43,7 @@ def plan_moves(open_accounts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def _officers(held: DataFrame) -> DataFrame:
-    """Each officer as ``new``, with their ``load`` and home cluster. Name and mobile are their commonest in the sheet."""
+    """Each officer's ``load``, home cluster, and as ``new`` the id, name and mobile that they mostly go by."""
     accounts = F.col("count")
     by_cells = held.groupBy(*_OFFICER_CELLS, "cluster_name").count()
     cells = F.struct(F.col("officer_name").isNull(), -accounts, F.struct(*_OFFICER_CELLS).alias("new"))

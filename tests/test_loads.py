@@ -110,14 +110,16 @@ def test_what_a_spreadsheet_saves_is_loaded_for_the_counts_and_the_models(spark,
         (tmp_path / f"{export_name(export, REPORT_DATE)}.csv").write_text("\n".join(lines[export.title]))
 
     inputs = str(tmp_path / "inputs")
-    counts = {name: rest for name, *rest in tuples(text_exports.load_desk_exports(spark, str(tmp_path), output_dir=inputs))}
+    summary = text_exports.load_desk_exports(spark, str(tmp_path), output_dir=inputs)
+    counts = {name: rest for name, *rest in tuples(summary)}
     assert (counts["loan_accounts"], counts["contact_log"]) == ([1, 1, 1], [5, 0, 1])
     (faulty,) = pq.read_table(f"{inputs}/quarantine/loan_accounts").to_pylist()
     assert faulty["reason"] == "bad_number" and '"30-60"' in faulty["cells"]
     table = build_account_table(spark, inputs)
     assert tuples(table, "opening_bucket", "opening_pos", "total_ftd_calls") == [(30, 12345.6, 4)]
     assert tuples(ptp_outcomes(spark, inputs), "contacts", "outcome") == [(4, "kept")]
-    assert [model(spark, inputs).count() for model in (payment_propensity, risk_tier_imputation, visit_uplift)] == [1] * 3
+    for model in (payment_propensity, risk_tier_imputation, visit_uplift):
+        assert model(spark, inputs).count() == 1
 
 
 def test_respelt_cells_are_repaired_once_and_the_rest_are_counted(spark, tmp_path):

@@ -147,9 +147,8 @@ def test_a_lender_without_any_zone_gets_an_empty_grand_total(spark, tmp_path):
 
 
 def test_book_heat_runs_through_the_median_and_a_constant_column_has_none(spark):
-    rows = columns_frame(
-        spark, line_no=[1, 2, 3, 4, 5], call_intensity=[0, 1, 3, 10, None], visit_intensity=[2] * 5, east_pct=[0, 0, 0, 4, 8]
-    )
+    measures = {"call_intensity": [0, 1, 3, 10, None], "east_pct": [0, 0, 0, 4, 8], "visit_intensity": [2] * 5}
+    rows = columns_frame(spark, line_no=[1, 2, 3, 4, 5], **measures)
     scores = tuples(heat.score_sheets([book.Sheet("Title", "name", rows)]), "measure_name", "line_no", "heat")
     assert [score for *_, score in scores] == [0.0, 0.25, 0.5625, 1.0, 0.5, 0.5, 0.5, 0.75, 1.0, *[None] * 5]
 

@@ -63,7 +63,8 @@ def test_subtotals_follow_their_details_and_shorter_groups_come_first(spark):
 
 def test_a_buckets_subtotal_counts_accounts_without_a_zone_but_the_grand_total_does_not(spark):
     report = coverage_report(placed(spark, ("East", 0), (None, 0), (None, 30), ("East", None)), coverage.BUCKET_ZONE)
-    assert tuples(report, "line_no", "opening_bucket", "accounts") == [(1, "0", 1), (2, "0 Total", 2), (3, "Grand Total", 1)]
+    lines = tuples(report, "line_no", "opening_bucket", "accounts")
+    assert lines == [(1, "0", 1), (2, "0 Total", 2), (3, "Grand Total", 1)]
 
 
 def test_the_grand_total_is_the_plain_mean_of_the_printed_lines(spark):

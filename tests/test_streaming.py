@@ -213,7 +213,8 @@ def test_the_zone_report_survives_a_stop_between_its_tables_and_an_open_reader_s
 
 
 def test_a_batch_of_one_day_writes_only_that_day_and_reading_opens_no_slots(spark, tmp_path):
-    calls = [contact("A", f"2025-02-0{day}", time) for day in (1, 2, 3) for time in ("10:00", "10:10", "10:20", "15:00")]
+    times = "10:00", "10:10", "10:20", "15:00"
+    calls = [contact("A", f"2025-02-0{day}", time) for day in (1, 2, 3) for time in times]
     inputs = write_inputs(tmp_path / "in", contact_log=calls)
     bursts.stream_call_bursts(spark, inputs, str(tmp_path))
     deliver(inputs, "contact_log", [contact("A", "2025-02-02", "10:50", contact_id=99)])
