@@ -8,7 +8,6 @@ from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldreach.storage.files import Files, OwnFolder
@@ -86,9 +85,7 @@ class RunningTable:
             return False
         crowded = [name for name, parts in Counter(map(_section_of, self._parts)).items() if parts >= rewrite_every]
         if crowded:
-            joins_them = F.lit(True) if self._section is None else self._section.isin(crowded)
-            rewritten = self._combine(self._rows_in(self._parts_of(crowded)).unionByName(rows.where(joins_them)))
-            rows = rewritten.unionByName(rows.where(~joins_them))
+            rows = self._combine(self._rows_in(self._parts_of(crowded)).unionByName(rows))
         self.replace(batch, rows, crowded, **notes)
         return True
 

@@ -20,9 +20,9 @@ from fieldreach.operators.keyed import sum_per_key
 from fieldreach.plans.contacts.log import is_call, is_connected, readable
 from fieldreach.sources.schemas import ddl
 from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import materialize, output_folder, scratch_folder
+from fieldreach.storage.scratch import output_folder
 from fieldreach.streaming.contacts import stream_contacts
-from fieldreach.streaming.sinks import CATCH_UP, Pace, run_batches
+from fieldreach.streaming.sinks import CATCH_UP, Pace, run_summaries
 
 # The gap divides a day, so that no slot crosses midnight.
 BURST_GAP = timedelta(minutes=30)
@@ -114,13 +114,11 @@ def stream_call_bursts(
     folder = output_folder(spark, output_dir)
     slots, runs = _stored_slots(spark, folder), _stored_runs(spark, folder)
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        with scratch_folder(spark) as scratch:
-            new_slots = materialize(_per_slot(batch), f"{scratch}/slots")
-            days = new_slots.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
-            # The runs go first: if the job stops in between, the slots are still those that they were worked out from.
-            runs.merge(str(batch_no), _changed_runs(slots.read(days), new_slots), pace.rewrite_every)
-            slots.merge(str(batch_no), new_slots, pace.rewrite_every)
+    def merge(new_slots: DataFrame, batch: str) -> None:
+        days = new_slots.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+        # The runs go first: if the job stops in between, the slots are still those that they were worked out from.
+        runs.merge(batch, _changed_runs(slots.read(days), new_slots), pace.rewrite_every)
+        slots.merge(batch, new_slots, pace.rewrite_every)
 
-    run_batches(spans, merge, slots.path, pace)
+    run_summaries(spans, _per_slot, merge, slots, pace)
     return read_live_bursts(spark, folder)

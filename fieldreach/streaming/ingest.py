@@ -15,7 +15,7 @@ from fieldreach.jobs import job
 from fieldreach.sources.schemas import ddl
 from fieldreach.storage.files import Files, OwnFolder
 from fieldreach.storage.publish import write_partitioned
-from fieldreach.storage.scratch import output_folder
+from fieldreach.storage.scratch import materialize, output_folder, scratch_folder
 from fieldreach.streaming.contacts import stream_contacts
 from fieldreach.streaming.sinks import CATCH_UP, Pace, run_batches
 
@@ -36,22 +36,23 @@ _FOLDER = "landed_contacts"
 _DAY = "received_day"
 
 
-def _unseen(entries: DataFrame, path: str) -> DataFrame:
+def _unseen(entries: DataFrame, path: str, scratch: str) -> DataFrame:
     """The entries whose ``contact_id`` is not yet in the table, once each.
 
     Copies agree in every column, so only the batch's own days of arrival and range of ids need to be searched.
+    The batch is read and parsed once, into ``scratch``, where finding those takes just two of its columns.
     """
     spark = entries.sparkSession
-    once_each = entries.dropDuplicates(["contact_id"])
     stored_days = set(Files(spark).names_in(path))
     if not stored_days:
-        return once_each
+        return entries.dropDuplicates(["contact_id"])
+    entries = materialize(entries, f"{scratch}/entries")
     day_folder = F.concat(F.lit(f"{_DAY}="), F.col(_DAY).cast("string"))
     days, lowest, highest = entries.agg(F.collect_set(day_folder), F.min("contact_id"), F.max("contact_id")).first()
     folders = [f"{path}/{day}" for day in stored_days.intersection(days)]
     stored = spark.read.schema("contact_id bigint").option("recursiveFileLookup", True).parquet(*folders)
     nearby = stored.where(F.col("contact_id").between(lowest, highest))
-    return once_each.join(nearby, "contact_id", "anti")
+    return entries.dropDuplicates(["contact_id"]).join(nearby, "contact_id", "anti")
 
 
 def land_batch(path: str, entries: DataFrame, batch_no: int) -> None:
@@ -62,8 +63,9 @@ def land_batch(path: str, entries: DataFrame, batch_no: int) -> None:
     """
     files = Files(entries.sparkSession)
     staging = OwnFolder(files, path, "_staging")
-    with staging as stage:
-        write_partitioned(_unseen(entries.withColumn(_DAY, utc_day(F.col("received_at"))), path), stage, _DAY)
+    with staging as stage, scratch_folder(entries.sparkSession) as scratch:
+        dated = entries.withColumn(_DAY, utc_day(F.col("received_at")))
+        write_partitioned(_unseen(dated, path, scratch), stage, _DAY)
         for day in files.names_in(stage):
             files.rename(f"{stage}/{day}", f"{path}/{day}/delivery={batch_no}-{staging.unique_id}")
     logger.info("Landed batch %s in %s", batch_no, path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldreach.operators.keyed import last_per_key
 from fieldreach.sources.schemas import ddl
 from fieldreach.storage.running_table import REWRITE_EVERY, RunningTable
+from fieldreach.storage.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,7 @@ def merge_summaries(
 ) -> None:
     """Summarise each batch and combine it into the table.
 
-    The table is the only state. That suits a summary which joins after aggregating, so that a busy key never
-    reaches the join, or whose keys would pile up in a state store for ever.
+    The table is the only state. That suits a summary whose keys would pile up in a state store for ever.
     """
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -65,6 +65,27 @@ def merge_summaries(
     run_batches(stream, merge, table.path, pace)
 
 
+def run_summaries(
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    handle: Callable[[DataFrame, str], None],
+    table: RunningTable,
+    pace: Pace,
+) -> None:
+    """Hand each batch's summary and name to ``handle``, whose last step must be to merge that name into the table.
+
+    The summary is stored for the time being. So it can be used often at the cost of one pass over the batch, and
+    Spark knows its size when it plans a join.
+    """
+
+    def store_and_handle(batch: DataFrame, batch_no: int) -> None:
+        if str(batch_no) not in table.batches:
+            with scratch_folder(batch.sparkSession) as scratch:
+                handle(materialize(summarise(batch), f"{scratch}/summary"), str(batch_no))
+
+    run_batches(stream, store_and_handle, table.path, pace)
+
+
 class StoredAggregate:
     """A stored copy of a streaming aggregate, kept current by upserting the rows that each batch changed."""
 

@@ -18,10 +18,10 @@ from fieldreach.sources.deliveries import fingerprint
 from fieldreach.sources.schemas import ALLOCATIONS, DELINQUENCY_BASE, LOAN_ACCOUNTS, ddl
 from fieldreach.sources.tables import read_table
 from fieldreach.storage.running_table import RunningTable
-from fieldreach.storage.scratch import checkpoint, materialize, output_folder, scratch_folder
+from fieldreach.storage.scratch import checkpoint, output_folder
 from fieldreach.streaming.contacts import stream_contacts
 from fieldreach.streaming.counts import CYCLE, count_by_day, countable, stored_counts
-from fieldreach.streaming.sinks import CATCH_UP, Pace, merge_summaries, run_batches
+from fieldreach.streaming.sinks import CATCH_UP, Pace, run_summaries
 
 _ACTIVITY_COLUMNS = "contact_day date, zone_name string, calls bigint, dialer_calls bigint, visits bigint"
 
@@ -34,17 +34,22 @@ def _per_day_and_zone(counts: DataFrame) -> DataFrame:
     return sum_per_key(counts, ["contact_day", "zone_name"])
 
 
-def daily_zone_activity(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Count dated calls and visits per day and zone; those of unknown accounts go under a null zone.
-
-    They are counted per account and day first, so the busiest account meets the join with a row per day.
-    """
-    account_days = contacts.groupBy("application_id", "contact_day").agg(
+def _per_account_and_day(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("application_id", "contact_day").agg(
         F.count_if(is_call()).alias("calls"),
         F.count_if(is_call() & is_from_dialer()).alias("dialer_calls"),
         F.count_if(is_visit()).alias("visits"),
     )
-    return _per_day_and_zone(account_days.join(_zones_of(accounts), "application_id", "left").drop("application_id"))
+
+
+def daily_zone_activity(account_days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Sum counts per account and day up by day and zone; those of unknown accounts go under a null zone.
+
+    The busiest account meets the join with a row per day. The base is first cut to the accounts that occur, which for
+    a small batch Spark does by broadcast, so that the base is not shuffled.
+    """
+    zones = _zones_of(accounts).join(account_days, "application_id", "semi")
+    return _per_day_and_zone(account_days.join(zones, "application_id", "left").drop("application_id"))
 
 
 def _stored_activity(spark: SparkSession, output_dir: str) -> RunningTable:
@@ -66,7 +71,11 @@ def stream_daily_zone_activity(
     contacts = dated.select("application_id", "contact_day", "feedback_type", "disposition")
     folder = output_folder(spark, output_dir)
     table = _stored_activity(spark, folder)
-    merge_summaries(contacts, lambda batch: daily_zone_activity(batch, accounts), table, pace)
+
+    def merge(account_days: DataFrame, batch: str) -> None:
+        table.merge(batch, daily_zone_activity(account_days, accounts), pace.rewrite_every)
+
+    run_summaries(contacts, _per_account_and_day, merge, table, pace)
     return table.read()
 
 
@@ -125,15 +134,11 @@ def stream_zone_coverage(
     if tally.notes.get("accounts") != edition:
         tally.replace("accounts", _whole_tally(accounts, counts.read()), accounts=edition, start=len(tally.batches))
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        if str(batch_no) in counts.batches:
-            return
-        with scratch_folder(spark) as scratch:
-            arrived = materialize(count_by_day(batch), f"{scratch}/counts")
-            # The sums go first, while the counts still lack the batch. Sums that are taken anew lack it again.
-            change = _tally_change(accounts, counts.read([CYCLE]), arrived)
-            tally.merge(f"{batch_no} after {tally.notes['start']}", change, pace.rewrite_every)
-            counts.merge(str(batch_no), arrived, pace.rewrite_every)
-
-    run_batches(contacts, merge, counts.path, pace)
+    def merge(arrived: DataFrame, batch: str) -> None:
+        # The sums go first, while the counts still lack the batch. Sums that are taken anew lack it again.
+        change = _tally_change(accounts, counts.read([CYCLE]), arrived)
+        tally.merge(f"{batch} after {tally.notes['start']}", change, pace.rewrite_every)
+        counts.merge(batch, arrived, pace.rewrite_every)
+
+    run_summaries(contacts, count_by_day, merge, counts, pace)
     return read_live_zone_report(spark, folder, report_date)
