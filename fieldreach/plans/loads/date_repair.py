@@ -39,15 +39,14 @@ def repair_log_dates(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     source = f"{input_dir}/{CONTACT_LOG.file_name}"
     check_table(spark, source, CONTACT_LOG.core, may_be_empty=False)
-    repaired = repair_dates(spark.read.parquet(source))
+    repaired = repair_dates(spark.read.parquet(source)).drop("unreadable")
     folder = output_folder(spark, output_dir)
     with replacing(spark, folder, [CONTACT_LOG.file_name, "unreadable_cells"]) as stage:
-        written = materialize(repaired, f"{stage}/{CONTACT_LOG.file_name}")
+        written = repair_dates(materialize(repaired, f"{stage}/{CONTACT_LOG.file_name}"))
         counts = written.agg(*(F.count_if(F.array_contains("unreadable", name)).alias(name) for name in _CELLS))
         counts.unpivot([], list(_CELLS), "column_name", "unreadable_cells").write.parquet(f"{stage}/unreadable_cells")
     return (
-        spark.read.schema(repaired.schema)
-        .parquet(f"{folder}/{CONTACT_LOG.file_name}")
+        repair_dates(spark.read.schema(repaired.schema).parquet(f"{folder}/{CONTACT_LOG.file_name}"))
         .withColumn("unreadable_cells", F.size("unreadable"))
         .select("contact_id", "contact_date", "contact_time", "ptp_date", "unreadable_cells")
     )

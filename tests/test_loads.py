@@ -138,7 +138,7 @@ def test_respelt_cells_are_repaired_once_and_the_rest_are_counted(spark, tmp_pat
         assert sum(row[4] for row in repaired) == 12
     counts = spark.read.parquet(str(tmp_path / "unreadable_cells"))
     assert tuples(counts) == [("contact_date", 5), ("contact_time", 2), ("ptp_date", 5)]
-    assert "remarks" in spark.read.parquet(str(tmp_path / "contact_log.parquet")).columns
+    assert len({spark.read.parquet(f"{folder}/contact_log.parquet").schema for folder in (inputs, tmp_path)}) == 1
 
 
 def test_contacts_are_stored_by_day_or_quarantined_raw_and_a_rerun_adds_none(spark, tmp_path):
