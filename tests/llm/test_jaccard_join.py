@@ -52,6 +52,20 @@ def test_groups_match_brute_force_wherever_the_boundary_lies(spark, monkeypatch,
     assert tuples(found) == brute_force(rows, width, percent)
 
 
+def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
+    compared, verified = [], set_links._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(set_links, "_verified", counting)
+    words, copies = [f"w{number}" for number in range(200)], 3000
+    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(copies)]
+    groups = near_duplicate_groups(documents(spark, rows)).select("component_id", "component_size").distinct()
+    assert tuples(groups) == [(0, copies)] and sum(compared) < 20 * copies
+
+
 def test_long_inverted_lists_move_the_boundary_up(spark):
     def boundary(list_length):
         entry = f"named_struct('sets', {list_length}L)"
