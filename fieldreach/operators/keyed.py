@@ -29,6 +29,15 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).sum(*summed).toDF(*keys, *summed)
 
 
+def before_and_after(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the keys that a batch touches: with the ``sign`` -1 those stored, with 1 those and the batch's.
+
+    Whatever is worked out from either side and summed with that sign is the change that the batch makes.
+    """
+    touched = stored.join(arrived, list(keys), "semi").withColumn("sign", F.explode(F.lit([-1, 1])))
+    return touched.unionByName(arrived.withColumn("sign", F.lit(1)))
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Left-join rows, in which one key may be very common, to an aggregate that has one row per key.
 

@@ -17,7 +17,7 @@ from fieldreach.storage.running_table import RunningTable
 from fieldreach.storage.scratch import output_folder
 
 # The stored ledger is cut by ranges of ids. Entries are numbered in booking order, so a day touches few ranges.
-IDS_PER_RANGE = 2**24
+IDS_PER_RANGE = 2**22
 _RANGES = 4096
 
 # Beside the accepted payments, the store keeps all other entries, and the ids that so far only a reversal has named.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.functions.dates import utc_day
 from fieldreach.jobs import job
-from fieldreach.operators.keyed import sum_per_key
+from fieldreach.operators.keyed import before_and_after, sum_per_key
 from fieldreach.plans.contacts.log import is_call, is_connected, readable
 from fieldreach.sources.schemas import ddl
 from fieldreach.storage.running_table import RunningTable
@@ -82,9 +82,7 @@ def find_runs(spans: DataFrame, *within: str) -> DataFrame:
 
 
 def _changed_runs(stored_slots: DataFrame, new_slots: DataFrame) -> DataFrame:
-    touched = stored_slots.join(new_slots, ["application_id", "day"], "semi")
-    before_and_after = touched.withColumn("sign", F.explode(F.lit([-1, 1])))
-    runs = find_runs(before_and_after.unionByName(new_slots.withColumn("sign", F.lit(1))), "day", "sign")
+    runs = find_runs(before_and_after(stored_slots, new_slots, ["application_id", "day"]), "day", "sign")
     return _net_runs(runs.where((F.col("calls") >= BURST_CALLS) | _is_beside_midnight()))
 
 

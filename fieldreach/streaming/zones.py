@@ -2,13 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.cycle import REPORT_DATE
 from fieldreach.jobs import job
-from fieldreach.operators.frames import stacked
-from fieldreach.operators.keyed import sum_per_key
+from fieldreach.operators.keyed import before_and_after, sum_per_key
 from fieldreach.plans.accounts.table import is_open, read_held_accounts
 from fieldreach.plans.contacts.log import is_call, is_call_or_visit, is_from_dialer, is_visit, readable
 from fieldreach.plans.contacts.profile import with_coverage
@@ -85,25 +84,24 @@ def _stored_tally(spark: SparkSession, output_dir: str) -> RunningTable:
     return RunningTable(spark, f"{output_dir}/live_zone_report/tally", schema, _per_day_and_zone)
 
 
-def _tally(counts: DataFrame, sign: int = 1) -> DataFrame:
-    """The measures of stored counts that have a zone. Coverage shows in the cycle's rows alone."""
+def _tally(counts: DataFrame, sign: Column) -> DataFrame:
+    """The measures of stored counts that have a zone, times ``sign``. Coverage shows in the cycle's rows alone."""
     covered = with_coverage(counts).withColumn("accounts", F.lit(0).cast("long"))
     return covered.select("contact_day", "zone_name", *((sign * F.col(name)).alias(name) for name in MEASURES))
 
 
 def _whole_tally(accounts: DataFrame, counts: DataFrame) -> DataFrame:
     heads = accounts.select("zone_name", F.lit(1).alias("accounts"))
-    measured = _tally(counts.join(accounts, "application_id")).unionByName(heads, allowMissingColumns=True)
-    return _per_day_and_zone(measured.fillna(0))
+    measured = _tally(counts.join(accounts, "application_id"), F.lit(1))
+    return _per_day_and_zone(measured.unionByName(heads, allowMissingColumns=True).fillna(0))
 
 
 def _tally_change(accounts: DataFrame, cycle_counts: DataFrame, arrived: DataFrame) -> DataFrame:
     """What a batch adds: the measures of the open accounts that it reaches, less those that they had before."""
+    touched = before_and_after(cycle_counts, arrived, ["application_id"])
+    counts = sum_per_key(touched, ["application_id", "contact_day", "sign"])
     reached = accounts.join(arrived, "application_id", "semi")
-    before = cycle_counts.join(arrived, "application_id", "semi")
-    after = sum_per_key(before.unionByName(arrived), ["application_id", "contact_day"])
-    changes = (_tally(counts.join(reached, "application_id"), sign) for counts, sign in ((after, 1), (before, -1)))
-    return _per_day_and_zone(stacked(changes))
+    return _per_day_and_zone(_tally(counts.join(reached, "application_id"), F.col("sign")))
 
 
 def read_live_zone_report(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
