@@ -27,7 +27,7 @@ class Bootstrap:
     it passes that confidence to its other values. ``seeds`` names further values that are known to be identifiers.
     """
 
-    min_confidence: float = 0.75
+    min_confidence: float = 0.8
     caution: float = 1.96
     max_passes: int = 5
     seeds: tuple[str, ...] = ()
