@@ -9,6 +9,8 @@ model is written out straight from the ranks; nothing is trained.
 import base64
 import codecs
 import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fieldreach.llm.corpus import whole_text
+from fieldreach.llm.corpus import spare_name, whole_text
 from fieldreach.llm.piece_cache import GAP, ID_TYPE, PieceCache, packed, split_at_gaps
 from fieldreach.llm.workers import as_lists, flattened, prepare_workers
 
@@ -46,10 +48,8 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ranks = Path(ranks_path).read_bytes()
 
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks, pattern)
-        encoded = [codec.encode(text) for text in texts.to_pylist()]
-        return as_lists(np.concatenate([np.empty(0, ID_TYPE), *encoded]), list(map(len, encoded)))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _vocabulary(ranks).encode(batches, pattern)
 
     # Spark would repeat a deterministic function within each later one that reads its result.
     return documents.withColumn("token_ids", encode_texts.asNondeterministic()(whole_text()))
@@ -65,11 +65,26 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode_ids(ids: pa.Array) -> pa.Array:
-        return _codec(ranks, SPLIT_PATTERN).decode(ids)
+        return _vocabulary(ranks).decode(ids)
 
     return encoded.withColumn("decoded", decode_ids("token_ids"))
 
 
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python process for each task instead of two."""
+    prepare_workers(documents.sparkSession)
+    ranks = Path(ranks_path).read_bytes()
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _vocabulary(ranks).encode(batches, pattern):
+            yield pa.StructArray.from_arrays([ids, _vocabulary(ranks).decode(ids)], ["token_ids", "decoded"])
+
+    both = spare_name(documents, "both")
+    coded = documents.withColumn(both, encode_and_decode.asNondeterministic()(whole_text()))
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
+
+
 def serialise_model(ranks: dict[bytes, int]) -> bytes:
     """A SentencePiece ``ModelProto`` with the ranked pieces in the given order, then the gap and unknown pieces."""
     normal, unknown, bpe = 1, 2, 2
@@ -85,44 +100,48 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
-class _Codec:
-    def __init__(self, rank_file: bytes, pattern: str):
-        lines = filter(None, map(bytes.split, rank_file.splitlines()))
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        if sum(len(token) == 1 for token in ranks) != 256:
-            raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
-        self._ranks = ranks
-        self._split = regex.compile(pattern).findall
-        self._model = SentencePieceProcessor(model_proto=serialise_model(ranks))
-        self._rank_of_piece = np.array([*ranks.values(), GAP], ID_TYPE)
-        self._cache = PieceCache(self._encode_pre_tokens)
+@dataclass(frozen=True)
+class _Vocabulary:
+    ranks: dict[bytes, int]
+    model: bytes
+    bytes_of_rank: pa.Array
 
-        tokens = [None] * (max(ranks.values()) + 1)
-        for piece, rank in enumerate(ranks.values()):
-            tokens[rank] = bytes(ord(letter) - _FIRST_LETTER for letter in self._model.id_to_piece(piece))
-        self._bytes_of_rank = pa.array(tokens, pa.binary())
+    def encode(self, batches: Iterator[pa.Array], pattern: str) -> Iterator[pa.Array]:
+        """Encode a task's texts. Model and cache go with the task, so an idle worker holds neither."""
+        split, model = regex.compile(pattern).findall, SentencePieceProcessor(model_proto=self.model)
+        ranks, rank_of_piece = self.ranks, np.array([*self.ranks.values(), GAP], ID_TYPE)
 
-    def encode(self, text: str) -> np.ndarray:
-        return self._cache.encode(self._split(text, concurrent=False))
+        def encode_pre_tokens(pre_tokens: list[str]) -> list[bytes]:
+            raw = [pre_token.encode() for pre_token in pre_tokens]
+            merged = split_at_gaps(rank_of_piece[model.encode(_spelt(b"\xff".join(raw), _LETTERS_WITH_GAP))])
+            # A pre-token that has a rank of its own is that token, even if no chain of merges leads to it.
+            return [packed([ranks[token]]) if token in ranks else ids for token, ids in zip(raw, merged)]
+
+        cache = PieceCache(encode_pre_tokens, capacity=200_000)
+        for texts in batches:
+            encoded = [cache.encode(split(text, concurrent=False)) for text in texts.to_pylist()]
+            yield as_lists(np.concatenate([np.empty(0, ID_TYPE), *encoded]), list(map(len, encoded)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, lengths = flattened(lists)
-        known = (ids >= 0) & (ids < len(self._bytes_of_rank))
-        tokens = self._bytes_of_rank.take(pa.array(np.where(known, ids, 0).astype(ID_TYPE), mask=~known))
+        known = (ids >= 0) & (ids < len(self.bytes_of_rank))
+        tokens = self.bytes_of_rank.take(pa.array(np.where(known, ids, 0).astype(ID_TYPE), mask=~known))
         return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, lengths), b""), None)
 
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
-        raw = [pre_token.encode() for pre_token in pre_tokens]
-        pieces = self._model.encode(_spelt(b"\xff".join(raw), _LETTERS_WITH_GAP))
-        merged = split_at_gaps(self._rank_of_piece[pieces])
-        # A pre-token that has a rank of its own is that token, even if no chain of merges leads to it.
-        return [packed([self._ranks[token]]) if token in self._ranks else ids for token, ids in zip(raw, merged)]
-
 
 @lru_cache(maxsize=1)
-def _codec(rank_file: bytes, pattern: str) -> _Codec:
-    """One codec per worker process, so that its model and cache serve many tasks."""
-    return _Codec(rank_file, pattern)
+def _vocabulary(rank_file: bytes) -> _Vocabulary:
+    lines = filter(None, map(bytes.split, rank_file.splitlines()))
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    if sum(len(token) == 1 for token in ranks) != 256:
+        raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
+    model = serialise_model(ranks)
+
+    tokens = [None] * (max(ranks.values()) + 1)
+    pieces = SentencePieceProcessor(model_proto=model).id_to_piece(list(range(len(ranks))))
+    for piece, rank in zip(pieces, ranks.values()):
+        tokens[rank] = bytes(ord(letter) - _FIRST_LETTER for letter in piece)
+    return _Vocabulary(ranks, model, pa.array(tokens, pa.binary()))
 
 
 def _spelt(raw: bytes, letters: str) -> str:

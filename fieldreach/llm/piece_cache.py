@@ -19,7 +19,7 @@ _NEW_AT_ONCE = 200
 class PieceCache:
     """Remembers the ids of a bounded number of pieces. ``encode_new`` gives the packed ids of each unknown one."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], capacity: int = 400_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], capacity: int):
         self._encode_new = encode_new
         self._capacity = capacity
         self._known: dict[str, bytes] = {}

@@ -31,6 +31,7 @@ def test_odd_and_random_texts_get_tiktokens_ids_and_decode_to_themselves(spark,
     rows = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     coded = byte_bpe.decode(byte_bpe.encode(rows, ranks_path), ranks_path)
     assert coded.columns == rows.columns
+    assert byte_bpe.round_trip(rows, ranks_path).toArrow() == coded.toArrow()
 
     expected, found = plain_encoder(ranks_path), coded.select("text", "token_ids", "decoded").toArrow().to_pylist()
     assert len(found) == len(texts)
