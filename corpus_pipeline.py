@@ -46,8 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether decoding them gives back its text."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, tokenizer_file(BYTE_RANKS)).select(
         "doc_id",
         "lang",
         "source",
