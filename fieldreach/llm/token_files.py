@@ -52,7 +52,7 @@ def write_token_files(
         used = np.flatnonzero(lengths)
         code = pa.table({"token_id": used.astype(np.int32), "code_bits": lengths[used].astype(np.int32)})
         spark.createDataFrame(code, _CODE).coalesce(1).write.parquet(f"{stage}/code")
-        sequences = _with_starts(_coded(plain, lengths.tobytes(), shards))
+        sequences = _with_starts(_coded(plain, lengths.tobytes(), shards), shards.num_rows)
         sequences.write.partitionBy("shard").parquet(f"{stage}/sequences", compression="none")
 
 
@@ -128,20 +128,20 @@ def _coded(plain: DataFrame, lengths: bytes, shards: pa.Table) -> DataFrame:
                     "n_tokens": sizes,
                     "checkpoints": as_lists(checkpoints, blocks_in(sizes)),
                     "bits": pa.array(bits, pa.binary()),
-                    "shard": shard,
+                    "shard": shard.astype(np.int32),
                 }
             )
 
-    coded = plain.withColumn("position", _position()).mapInArrow(encode, f"{_SEQUENCES}, shard long")
-    return coded.withColumn("shard", F.lpad("shard", 8, "0"))
+    return plain.withColumn("position", _position()).mapInArrow(encode, f"{_SEQUENCES}, shard int")
 
 
-def _with_starts(coded: DataFrame) -> DataFrame:
-    """Gather and order each shard's rows, and move each ``start`` on from that of its shard."""
+def _with_starts(coded: DataFrame, n_shards: int) -> DataFrame:
+    """Order each shard's rows in a task of its own, and move each ``start`` on from that of its shard."""
     order = ("doc_id", "bits")
     so_far = Window.partitionBy("shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("start") + F.sum("n_tokens").over(so_far) - F.col("n_tokens")
-    return coded.withColumn("start", start).sortWithinPartitions("shard", *order)
+    placed = coded.repartitionById(max(n_shards, 1), "shard").withColumn("start", start)
+    return placed.withColumn("shard", F.lpad("shard", 8, "0")).sortWithinPartitions("shard", "start")
 
 
 def _position() -> Column:
