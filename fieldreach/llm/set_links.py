@@ -39,7 +39,7 @@ def similar_components(sets: DataFrame, members: DataFrame, percent: int, worksp
     crossing = workspace.table(_crossing_pairs(members, components, sets, percent, workspace))
     if crossing.count() == 0:
         return components
-    more_links = _verified(crossing, sets, percent, blocks)
+    more_links = workspace.table(_verified(crossing, sets, percent, blocks))
     return connected_components(components.union(more_links), workspace).toDF("set_id", "component")
 
 
