@@ -54,12 +54,13 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 class ConvNet:
-    """A network fitted to texts, given as their ``word_hashes``, and their labels of 0 or 1.
+    """A network fitted to texts and their labels of 0 or 1.
 
     Its size follows from the recipe alone. With one label or none to learn from, it gives every text that label or 0.
+    Texts are hashed anew whenever they are needed, as their hashes would take more than twice their room.
     """
 
-    def __init__(self, texts: Sequence[np.ndarray], labels: Sequence[int], recipe: Recipe = Recipe()):
+    def __init__(self, texts: Sequence[str], labels: Sequence[int], recipe: Recipe = Recipe()):
         self._recipe = recipe
         self._span = max(recipe.widths)
         self._only_label = None if len(set(labels)) == 2 else float(max(labels, default=0))
@@ -69,10 +70,11 @@ class ConvNet:
             self._initialise(random)
             self._descend(texts, np.asarray(labels), random)
 
-    def score(self, words: np.ndarray) -> float:
+    def score(self, text: str) -> float:
         """The chance, from 0 to 1, that a text has label 1 where both labels are equally common."""
         if self._only_label is not None:
             return self._only_label
+        words = word_hashes(text)
         starts = range(0, max(len(words), 1), _STRETCH)
         stretches = (self._windows(words[start : start + _STRETCH + self._span])[:_STRETCH] for start in starts)
         strongest = np.max([(self._filters @ windows.T).max(axis=1) for windows in stretches], axis=0)
@@ -81,11 +83,11 @@ class ConvNet:
     def _chance(self, pooled: np.ndarray) -> float:
         return float(0.5 + 0.5 * np.tanh(float(pooled @ self._output + self._offset[0]) / 2))
 
-    def _count_words(self, texts: Sequence[np.ndarray], labels: Sequence[int]) -> None:
+    def _count_words(self, texts: Sequence[str], labels: Sequence[int]) -> None:
         """For each hash and bucket, the texts of either label that hold a word of that bucket."""
         self._counts = np.zeros((4, self._recipe.count_buckets, 2), np.min_scalar_type(len(texts)))
-        for words, label in zip(texts, labels):
-            for counts, buckets in zip(self._counts, (words % self._recipe.count_buckets).T):
+        for text, label in zip(texts, labels):
+            for counts, buckets in zip(self._counts, (word_hashes(text) % self._recipe.count_buckets).T):
                 counts[buckets, label] += 1
         totals = self._counts[0].sum(axis=0) + 1
         self._imagined = (_SMOOTHING * totals / totals.sum()).astype(np.float32)
@@ -120,14 +122,14 @@ class ConvNet:
         vectors[: len(words), :2] = (evidence[..., 1] - evidence[..., 0]).T
         return np.concatenate([vectors[shift : shift + rows] for shift in range(self._span)], axis=1)
 
-    def _descend(self, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
+    def _descend(self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator) -> None:
         """Adam with a falling rate, on batches that hold as many texts of either label."""
         recipe, parameters = self._recipe, [self._filters, self._biases, self._output, self._offset]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(1, recipe.steps + 1):
             batch = np.concatenate([random.choice(rows, recipe.batch_size // 2) for rows in by_label])
-            gradients = zip(*(self._backpropagate(texts[row], labels[row]) for row in batch))
+            gradients = zip(*(self._backpropagate(word_hashes(texts[row]), labels[row]) for row in batch))
             rate = recipe.learning_rate * (1 - (step - 1) / recipe.steps)
             for values, mean, square, by_text in zip(parameters, means, squares, gradients):
                 gradient = np.mean(by_text, axis=0) + recipe.weight_decay * values

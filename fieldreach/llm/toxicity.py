@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +87,7 @@ def _verdicts(documents: DataFrame, labels: DataFrame, training: Training) -> Da
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            return pa.array([network.value.score(word_hashes(text)) for text in texts.to_pylist()], pa.float64())
+            return pa.array([network.value.score(text) for text in texts.to_pylist()], pa.float64())
 
         scores = workspace.table(documents.select(document_key(), "lang", score(whole_text()).alias("score")))
         unseen = labelled.join(F.broadcast(sample), "document", "left_anti").join(scores, "document")
@@ -116,14 +115,13 @@ def _pick_sample(labelled: DataFrame, training: Training) -> DataFrame:
 def _fit(documents: DataFrame, sample: DataFrame, recipe: Recipe) -> ConvNet:
     """Fit on one text of each family of near copies, whose every rare word would otherwise look like evidence."""
     picked = join_on_document(documents.select("doc_id", "text"), F.broadcast(sample), "inner")
-    examples = picked.select("toxic", whole_text().alias("text")).distinct().toArrow()
+    examples = picked.select(whole_text().alias("text"), "toxic").distinct()
     texts, labels, seen = [], [], set()
-    for row in pc.sort_indices(examples, [("text", "ascending"), ("toxic", "ascending")]).to_pylist():
-        label, words = examples["toxic"][row].as_py(), word_hashes(examples["text"][row].as_py())
-        marks = {(label, mark) for mark in _family_marks(words)}
+    for text, label in sorted(examples.toLocalIterator()):
+        marks = {(label, mark) for mark in _family_marks(word_hashes(text))}
         if seen.isdisjoint(marks):
             seen |= marks
-            texts.append(words)
+            texts.append(text)
             labels.append(label)
     return ConvNet(texts, labels, recipe)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from fieldreach.llm import convnet, queries, toxicity
-from fieldreach.llm.convnet import ConvNet, word_hashes
+from fieldreach.llm.convnet import ConvNet
 from fieldreach.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, table, with_clashing_columns
 from tests.support import tuples
@@ -27,11 +27,10 @@ def made_up_texts(count, toxic_phrases, clean_phrases=("",)):
 
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone(monkeypatch):
     texts, labels = made_up_texts(1500, ["grum blat"], ["blat grum", "grum w1 w2 blat"])
-    hashed = list(map(word_hashes, texts))
-    network = ConvNet(hashed[:1200], labels[:1200])
-    assert np.mean([(network.score(words) >= 0.7) == y for words, y in zip(hashed[1200:], labels[1200:])]) > 0.95
+    network = ConvNet(texts[:1200], labels[:1200])
+    assert np.mean([(network.score(text) >= 0.7) == y for text, y in zip(texts[1200:], labels[1200:])]) > 0.95
 
-    long_text = word_hashes("w7 " * 99_999 + "“GRUM, blat”!")
+    long_text = "w7 " * 99_999 + "“GRUM, blat”!"
     whole = network.score(long_text)
     monkeypatch.setattr(convnet, "_STRETCH", 50_000)
     assert whole > 0.7 and network.score(long_text) == pytest.approx(whole, abs=1e-5)
@@ -39,7 +38,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone(monkeypatch)
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([0, 0], 0), ([1], 1)])
 def test_with_one_label_or_none_the_score_is_constant(labels, score):
-    assert ConvNet([word_hashes("some text")] * len(labels), labels).score(word_hashes("any")) == score
+    assert ConvNet(["some text"] * len(labels), labels).score("any") == score
 
 
 def test_each_language_gets_the_threshold_that_misjudges_the_fewest(spark):
