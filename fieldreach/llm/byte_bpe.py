@@ -17,13 +17,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fieldreach.llm.corpus import spare_name, whole_text
 from fieldreach.llm.piece_cache import GAP, ID_TYPE, PieceCache, packed, split_at_gaps
+from fieldreach.llm.pre_tokens import split_texts
 from fieldreach.llm.workers import as_lists, flattened, prepare_workers
 
 # The pre-tokens that the public rank files were made for: contractions, words, numbers, other signs, white space.
@@ -108,7 +108,7 @@ class _Vocabulary:
 
     def encode(self, batches: Iterator[pa.Array], pattern: str) -> Iterator[pa.Array]:
         """Encode a task's texts. Model and cache go with the task, so an idle worker holds neither."""
-        split, model = regex.compile(pattern).findall, SentencePieceProcessor(model_proto=self.model)
+        model = SentencePieceProcessor(model_proto=self.model)
         ranks, rank_of_piece = self.ranks, np.array([*self.ranks.values(), GAP], ID_TYPE)
 
         def encode_pre_tokens(pre_tokens: list[str]) -> list[bytes]:
@@ -119,7 +119,7 @@ class _Vocabulary:
 
         cache = PieceCache(encode_pre_tokens, capacity=200_000)
         for texts in batches:
-            encoded = [cache.encode(split(text, concurrent=False)) for text in texts.to_pylist()]
+            encoded = list(map(cache.encode, split_texts(texts, pattern)))
             yield as_lists(np.concatenate([np.empty(0, ID_TYPE), *encoded]), list(map(len, encoded)))
 
     def decode(self, lists: pa.Array) -> pa.Array:

@@ -40,6 +40,15 @@ def test_odd_and_random_texts_get_tiktokens_ids_and_decode_to_themselves(spark,
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_character_is_a_letter_digit_space_or_sign_just_as_for_tiktoken(spark, ranks_path):
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    runs = (characters[first : first + 16] for first in range(0, len(characters), 16))
+    texts = ["".join(f"a{character}'s 1{character}  " for character in run) for run in runs]
+    encoded = byte_bpe.encode(documents(spark, enumerate(texts)), ranks_path).toArrow().sort_by("doc_id")
+    expected = map(plain_encoder(ranks_path), texts)
+    assert [text for text, ids, wanted in zip(texts, encoded["token_ids"].to_pylist(), expected) if ids != wanted] == []
+
+
 def test_gaps_in_the_ranks_ties_and_a_token_that_no_merge_reaches(spark, tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aab", b"xyz"]
     path = tmp_path / "small.tiktoken"
