@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreach.llm.convnet import ConvNet, Recipe, word_hashes
-from fieldreach.llm.corpus import document_key, join_on_document, stored_bytes, whole_text
+from fieldreach.llm.corpus import document_key, join_on_document, spare_name, stored_bytes, whole_text
 from fieldreach.llm.workers import prepare_workers
-from fieldreach.llm.workspace import Workspace, broadcast_if_small, lasting
+from fieldreach.llm.workspace import MAX_BROADCAST_ENTRIES, Workspace, broadcast_if_small, lasting
 from fieldreach.operators.frames import stacked
 
 # Thresholds are multiples of one part in so many.
@@ -35,21 +36,66 @@ class Training:
     recipe: Recipe = Recipe()
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """For every row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and whether it is ``rejected``.
+@dataclass(frozen=True)
+class ToxicityFilter:
+    """A fitted network with its thresholds. It judges any documents where they are read, also those of a stream.
 
-    The score, from 0 to 1, follows from the whole ``text`` alone; a null text is scored as an empty one. ``labels``
-    has ``doc_id`` and ``toxic``. Labels other than 0 and 1 and labels of unknown documents are ignored, and of
-    conflicting ones 1 counts. Without a toxic example every score is 0, and without a clean one 1. Null is a language
-    of its own. Repeated rows each get their row, and other columns are ignored.
+    The score, from 0 to 1, follows from the whole ``text`` alone; a null text is scored as an empty one. Null is a
+    language of its own. Repeated rows are each judged, and other columns play no part.
     """
-    return _verdicts(documents, labels, training).select("document.doc_id", "lang", "score", "threshold", "rejected")
+
+    network: Broadcast[ConvNet]
+    # One row per calibrated language: ``lang`` and ``threshold``.
+    thresholds: DataFrame
+    default_threshold: float
+
+    def verdicts(self, documents: DataFrame) -> DataFrame:
+        """For every row: ``doc_id``, ``lang``, ``score``, its ``threshold``, and whether it is ``rejected``."""
+        rows = self._with_threshold(documents.select("doc_id", "lang", "text"), "threshold")
+        scored = rows.select("doc_id", "lang", _score(self.network).alias("score"), "threshold")
+        return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
+
+    def keep_clean(self, documents: DataFrame) -> DataFrame:
+        """The rows that are not rejected, with all their columns."""
+        threshold = spare_name(documents, "threshold")
+        return self._with_threshold(documents, threshold).where(_score(self.network) < F.col(threshold)).drop(threshold)
+
+    def _with_threshold(self, documents: DataFrame, name: str) -> DataFrame:
+        lang = spare_name(documents, "calibrated_lang")
+        thresholds = broadcast_if_small(self.thresholds.toDF(lang, name))
+        joined = documents.join(thresholds, F.col("lang").eqNullSafe(F.col(lang)), "left").drop(lang)
+        return joined.withColumn(name, F.coalesce(name, F.lit(self.default_threshold)))
+
+
+def fit_filter(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityFilter:
+    """Fit the network on a bounded sample of the labelled documents, and set the thresholds on all the others.
+
+    ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1 and labels of unknown documents are ignored, and
+    of conflicting ones 1 counts. Without a toxic example every score is 0, and without a clean one 1. Of the texts,
+    only those of the sample are ever shuffled.
+    """
+    spark = documents.sparkSession
+    prepare_workers(spark)
+    with Workspace(spark) as workspace:
+        valid = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+        labels = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        sized = documents.select("doc_id", document_key(), stored_bytes().alias("bytes"))
+        labelled = workspace.table(sized.join(labels, "doc_id").drop("doc_id").distinct())
+        sample = workspace.table(_pick_sample(labelled, training))
+        network = spark.sparkContext.broadcast(_fit(documents, sample, training.recipe))
+        unseen = labelled.join(F.broadcast(sample), "document", "left_anti")
+        thresholds = lasting(calibrate(_scored_examples(documents, unseen, network), training))
+    return ToxicityFilter(network, thresholds, training.default_threshold)
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+    """The ``ToxicityFilter.verdicts`` on all documents, as learnt by ``fit_filter`` from those that have a label."""
+    return fit_filter(documents, labels, training).verdicts(documents)
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """The rows that ``score_toxicity`` does not reject, with all their columns."""
-    rejected = _verdicts(documents, labels, training).where("rejected").select("document")
-    return join_on_document(documents, broadcast_if_small(rejected.distinct(), rejected.count()), "left_anti")
+    return fit_filter(documents, labels, training).keep_clean(documents)
 
 
 def calibrate(examples: DataFrame, training: Training = Training()) -> DataFrame:
@@ -73,32 +119,25 @@ def calibrate(examples: DataFrame, training: Training = Training()) -> DataFrame
     )
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """Texts are scored where they are read. Only narrow rows are ever shuffled."""
-    spark = documents.sparkSession
-    prepare_workers(spark)
-    with Workspace(spark) as workspace:
-        valid = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-        labels = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        sized = documents.select("doc_id", document_key(), stored_bytes().alias("bytes"))
-        labelled = workspace.table(sized.join(labels, "doc_id").drop("doc_id").distinct())
-        sample = workspace.table(_pick_sample(labelled, training))
-        network = spark.sparkContext.broadcast(_fit(documents, sample, training.recipe))
+def _score(network: Broadcast[ConvNet]) -> Column:
+    @F.arrow_udf("double")
+    def score_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([network.value.score(text) for text in texts.to_pylist()], pa.float64())
 
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            return pa.array([network.value.score(text) for text in texts.to_pylist()], pa.float64())
-
-        scores = workspace.table(documents.select(document_key(), "lang", score(whole_text()).alias("score")))
-        unseen = labelled.join(F.broadcast(sample), "document", "left_anti").join(scores, "document")
-        thresholds = workspace.table(calibrate(unseen, training).toDF("calibrated_lang", "calibrated"))
-        threshold = F.coalesce("calibrated", F.lit(training.default_threshold))
-        same_language = F.col("lang").eqNullSafe(F.col("calibrated_lang"))
-        return lasting(
-            scores.join(broadcast_if_small(thresholds), same_language, "left").select(
-                *scores.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
-            )
-        )
+    # Spark would repeat a deterministic function for a later filter on its result.
+    return score_texts.asNondeterministic()(whole_text())
+
+
+def _scored_examples(documents: DataFrame, labelled: DataFrame, network: Broadcast[ConvNet]) -> DataFrame:
+    """The labelled rows with their ``lang`` and ``score``.
+
+    Where they are too many to be picked out by a broadcast, all texts are scored rather than shuffled to meet them.
+    """
+    texts = documents.select("doc_id", "lang", "text")
+    if labelled.count() <= MAX_BROADCAST_ENTRIES:
+        examples = join_on_document(texts, F.broadcast(labelled), "inner")
+        return examples.select("lang", _score(network).alias("score"), "toxic")
+    return texts.select(document_key(), "lang", _score(network).alias("score")).join(labelled, "document")
 
 
 def _pick_sample(labelled: DataFrame, training: Training) -> DataFrame:

@@ -7,9 +7,9 @@ import pytest
 
 from fieldreach.llm import convnet, queries, toxicity
 from fieldreach.llm.convnet import ConvNet
-from fieldreach.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity
+from fieldreach.llm.toxicity import Training, calibrate, drop_toxic, fit_filter, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, table, with_clashing_columns
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 
@@ -68,6 +68,33 @@ def test_a_bounded_sample_is_enough_to_drop_just_the_toxic_rows(spark, monkeypat
     assert 150 < len(fitted_on) <= 200
 
 
+def test_a_fitted_filter_judges_new_batches_and_streams_in_one_pass(spark, tmp_path):
+    texts, labels = made_up_texts(300, ["snarg"])
+    fitted = fit_filter(documents(spark, enumerate(texts)), table(spark, LABELS, enumerate(labels)))
+    documents(spark, [(1, "w1 snarg w2", "xx"), (2, "w1 w2", "xx"), (3, None)]).write.parquet(str(tmp_path / "new"))
+    new = spark.read.parquet(str(tmp_path / "new"))
+    for result, doc_ids in (fitted.keep_clean(new), [(2,), (3,)]), (fitted.verdicts(new).where("rejected"), [(1,)]):
+        assert physical_plan(result).count("score_texts") == 1 and "hashpartitioning" not in physical_plan(result)
+        assert tuples(result, "doc_id") == doc_ids
+
+    arriving = fitted.keep_clean(spark.readStream.schema(new.schema).parquet(str(tmp_path / "new")))
+    writer = arriving.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "clean")).awaitTermination()
+    assert tuples(spark.read.parquet(str(tmp_path / "clean")), "doc_id") == [(2,), (3,)]
+
+
+def test_thresholds_are_the_same_where_the_labels_are_too_many_to_broadcast(spark, monkeypatch):
+    # The invented word is an insult in one language and harmless in the other.
+    texts, labels = made_up_texts(900, ["snarg", "vlorp"])
+    rows = [(n, text, "aa") for n, text in enumerate(texts)]
+    more_texts, more_labels = made_up_texts(900, ["snarg"], ["vlorp"])
+    rows += [(n, text, "bb") for n, text in enumerate(more_texts, start=len(rows))]
+    inputs = documents(spark, rows), table(spark, LABELS, enumerate(labels + more_labels)), Training(200)
+    thresholds = dict(tuples(fit_filter(*inputs).thresholds))
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ENTRIES", 0)
+    assert dict(tuples(fit_filter(*inputs).thresholds)) == thresholds and thresholds["aa"] < thresholds["bb"]
+
+
 def test_without_labels_nothing_is_rejected_and_without_rows_nothing_is_returned(spark):
     no_labels = table(spark, LABELS, [])
     assert tuples(score_toxicity(documents(spark, [(1, None)] * 2), no_labels)) == [(1, None, 0.0, 0.7, False)] * 2
