@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldreach.llm.components import connected_components, unite
 from fieldreach.llm.corpus import shuffle_partitions
-from fieldreach.llm.vectors import as_matrix, is_finite, one_per_id, squared_length, unit_rows
+from fieldreach.llm.vectors import as_matrix, is_finite, one_per_id, rows_per_tile, squared_length, unit_rows
 from fieldreach.llm.workers import as_lists, prepare_workers
 from fieldreach.llm.workspace import Workspace, lasting
 from fieldreach.operators.ordering import number_rows
@@ -34,7 +34,7 @@ _MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.9, grid_axes: int = 8, block_rows: int = 8192
+    embeddings: DataFrame, min_cosine: float = 0.9, grid_axes: int = 8, block_rows: int | None = None
 ) -> DataFrame:
     """Link all pairs of ``embedding`` with a cosine of at least ``min_cosine``, in double precision.
 
@@ -44,6 +44,7 @@ def near_duplicate_vectors(
     with their least usable vector; rows without an id and other columns are ignored.
 
     Equal vectors are joined as one. Tasks send on counts and a spanning forest, never the pairs themselves.
+    ``block_rows`` changes the cost alone, and by default grows with the data up to a bound on a task's memory.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -56,6 +57,7 @@ def near_duplicate_vectors(
         distinct = workspace.table(by_vector.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
         grid = _fit_grid(distinct, min_cosine, grid_axes)
+        block_rows = block_rows or rows_per_tile(embeddings.sparkSession, distinct.count(), len(grid.mean))
         sequence = workspace.table(_in_grid_order(distinct, grid, block_rows))
         found = workspace.table(_join_blocks(sequence, _near_block_pairs(sequence, grid, workspace), grid))
 
@@ -192,11 +194,13 @@ def _linked_rows(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of the linked rows of two intervals, each pair once."""
     units, squares = unit_rows(vectors), (vectors**2).sum(axis=1)
+    # Single precision is twice as fast, and rules out most leaves even with its worst rounding error allowed for.
+    rough, rough_least = units.astype(np.float32), grid.min_cosine - (units.shape[1] + 4) * np.finfo(np.float32).eps
     for rows, columns in _near_leaves(grid.project(units), left, right, grid.epsilon):
+        if (rough[rows.start : rows.stop] @ rough[columns.start : columns.stop].T).max() < rough_least:
+            continue
         cosines = units[rows.start : rows.stop] @ units[columns.start : columns.stop].T
         close = np.flatnonzero(cosines >= grid.min_cosine - _MARGIN)
-        if not len(close):
-            continue
         cosines = cosines.flat[close]
         first, second = close // len(columns) + rows.start, close % len(columns) + columns.start
         # At the very threshold the plain formula decides, whose rounding does not depend on how rows were batched.

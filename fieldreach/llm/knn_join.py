@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreach.llm.corpus import shuffle_partitions
-from fieldreach.llm.vectors import as_matrix, is_finite, one_per_id, squared_length, unit_rows
+from fieldreach.llm.vectors import as_matrix, is_finite, one_per_id, rows_per_tile, squared_length, unit_rows
 from fieldreach.llm.workers import as_lists, prepare_workers
 from fieldreach.llm.workspace import Workspace, lasting
 
@@ -28,7 +28,7 @@ MAX_PIVOTS = 1024
 _FITS_LONG, _FITS_DOUBLE = 2.0**62, 2.0**52
 # Far more than the rounding error of a distance on the unit sphere, so that no bound is too tight.
 _MARGIN = 1e-5
-_ROWS_AT_ONCE = 256
+_SCORES_AT_ONCE = 2**21
 _TILE = ("group", "query_slice", "candidate_slice")
 
 
@@ -38,7 +38,11 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, queries_per_task: int = 4096, candidates_per_task: int = 8192
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    queries_per_task: int | None = None,
+    candidates_per_task: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates other than itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -49,7 +53,8 @@ def top_inner_products(
 
     Queries and candidates fall into the cells of pivots. Summaries of the cells bound how far a cell's queries have
     to look, and a candidate is sent only to the groups of cells that it is within reach of. Large groups are cut into
-    tiles of about the given sizes, so no task grows with the data even where nothing can be ruled out.
+    tiles of about the given sizes. By default those grow with the data up to a bound on a task's memory, which holds
+    even where nothing can be ruled out.
     """
     spark = queries.sparkSession
     prepare_workers(spark)
@@ -62,6 +67,8 @@ def top_inner_products(
 
         queries = workspace.table(_in_cells(queries, space, as_queries=True))
         n_queries, reach = _reach_of_cells(queries, _in_cells(candidates, space, as_queries=False), space, k)
+        queries_per_task = queries_per_task or rows_per_tile(spark, int(n_queries.sum()), space.width)
+        candidates_per_task = candidates_per_task or rows_per_tile(spark, candidates.count(), space.width)
         group_of_cell = _group_cells(space.pivots, n_queries, queries_per_task)
         queries = queries.withColumn("group", F.lit(group_of_cell)[F.col("cell")])
         routed = workspace.table(_with_groups_in_reach(candidates, space, reach, group_of_cell))
@@ -216,8 +223,9 @@ def _best_of_tiles(tiles: DataFrame, space: _Space, k: int) -> DataFrame:
         vectors = as_matrix(tile["vector"], width, number_type)
         query_rows, candidate_ids, candidates = np.flatnonzero(is_query), ids[~is_query], vectors[~is_query]
         found = [np.empty((3, 0), np.int64)]
-        for first in range(0, len(query_rows), _ROWS_AT_ONCE):
-            rows = query_rows[first : first + _ROWS_AT_ONCE]
+        rows_at_once = math.ceil(_SCORES_AT_ONCE / max(len(candidates), 1))
+        for first in range(0, len(query_rows), rows_at_once):
+            rows = query_rows[first : first + rows_at_once]
             scores = (vectors[rows] @ candidates.T).astype(np.int64)
             scores[ids[rows, None] == candidate_ids] = taken
             for _ in range(min(k, len(candidates))):

@@ -1,12 +1,19 @@
 """Vector columns: which are usable, and how tasks see them."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.llm.workers import flattened
 
+# One side of a tile holds at most so many components, 32 MB as doubles.
+_TILE_COMPONENTS = 2**22
+# Smaller tiles are not worth a task.
+_FEWEST_TILE_ROWS = 8192
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has neither a null nor a non-finite component."""
@@ -23,6 +30,16 @@ def one_per_id(rows: DataFrame, vector: Column) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min(vector).alias("vector"))
 
 
+def rows_per_tile(spark: SparkSession, n_vectors: int, width: int) -> int:
+    """How many of one side's vectors a task should compare with those of the other.
+
+    A vector is shuffled once for each tile that it is in. So tiles are as large as a task's memory allows, while
+    still leaving a few for every core.
+    """
+    slices = math.sqrt(8 * spark.sparkContext.defaultParallelism)
+    return min(max(math.ceil(n_vectors / slices), _FEWEST_TILE_ROWS), math.ceil(_TILE_COMPONENTS / max(width, 1)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
     """The vectors as rows, shorter ones filled up with zeros."""
     values, lengths = flattened(vectors)

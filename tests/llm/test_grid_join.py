@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from fieldreach.llm.grid_join import near_duplicate_vectors
+from fieldreach.llm.vectors import rows_per_tile
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
 from tests.support import tuples
 
@@ -42,5 +43,20 @@ def test_unusable_vectors_link_with_nothing_and_a_cosine_at_the_threshold_links(
     assert tuples(near_duplicate_vectors(embeddings)) == [(1, 1, 1, True), (2, 1, 1, False), *alone]
 
 
+def test_links_that_single_precision_cannot_tell_from_misses_match_brute_force(spark):
+    rng = np.random.default_rng(0)
+    planes = np.linalg.qr(rng.normal(size=(40, 64, 2)))[0]
+    points = np.concatenate([planes @ [1, 0], planes @ [0.9, math.sqrt(0.19)]]).astype(np.float32)
+    expected = brute_force(points, 0.9)
+    assert {n_links for _, n_links, *_ in expected} == {0, 1}
+    assert tuples(near_duplicate_vectors(table(spark, EMBEDDINGS, enumerate(points)), block_rows=1)) == expected
+
+
+@pytest.mark.parametrize("width", [64, 4096])
+def test_tiles_grow_with_the_data_but_never_beyond_32_mb_a_side(spark, width):
+    sizes = [rows_per_tile(spark, 10**power, width) for power in range(12)]
+    assert sizes == sorted(sizes) and sizes[-1] * width * 8 == 2**25
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(near_duplicate_vectors(table(spark, EMBEDDINGS, []))) == []
