Shuffle each account's days less often in stream_zone_coverage

Symptom: stream_zone_coverage wrote and read 248 MB of shuffle for 0.096 GB of input.
Evidence: A row per account and day crossed six shuffles. The rollup to cycle totals doubled those rows before its shuffle (65 MB), and the before-and-after step sent them all through a sum, a semi join and a join (96 MB), though only the cycle's rows need the first two.
Fix: Total an account's counted days in a window and make its cycle row after that shuffle, which stream_contact_profile shares. Compare only cycle rows with the stored ones; day rows go straight to the join that finds their zone.
Effect: at 1 GB of input CPU 531 -> 480 s, shuffle 2.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 2303 -> 1597 s, shuffle 15.62 -> 9.64 GB, spill 4.67 -> 0.00 GB, read 4.83 -> 3.52 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 1242 -> 738 MB; with hot keys, at 1 GB of input CPU 503 -> 466 s, shuffle 2.33 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -6,7 +6,7 @@ A row without ``contact_day`` holds an account's counts for the cycle. A row wit
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreach.operators.keyed import sum_per_key
@@ -25,18 +25,25 @@ def countable(contacts: DataFrame) -> DataFrame:
 
 
 def count_by_day(contacts: DataFrame) -> DataFrame:
-    """Each account's row for the cycle, and one for each day on which it was called or visited."""
-    days = contacts.groupBy(*_KEYS).agg(*cycle_counts(), *day_counts(F.lit(True)))
-    is_cycle = F.grouping("contact_day") == 1
+    """Each account's row for the cycle, and one for each day on which it was called or visited.
+
+    Days are counted first, so the window sees one row per day even of the busiest account. An account's first day also
+    yields its row for the cycle, which is thus made after the last shuffle.
+    """
+    calendar = Window.partitionBy("application_id").orderBy("contact_day")
+    all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_cycle = F.col("is_cycle")
     return (
-        days.groupingSets([["application_id"], list(_KEYS)], *_KEYS)
-        .agg(
-            is_cycle.alias("is_cycle"),
-            *(F.when(is_cycle, F.sum(name)).otherwise(0).alias(name) for name in CYCLE_COUNTS),
-            *(F.when(is_cycle, 0).otherwise(F.sum(name)).alias(name) for name in PREVIOUS_DAY_COUNTS),
-        )
-        .where(F.col("is_cycle") | (F.col("contact_day").isNotNull() & (F.greatest(*PREVIOUS_DAY_COUNTS) > 0)))
-        .drop("is_cycle")
+        contacts.groupBy(*_KEYS)
+        .agg(*cycle_counts(), *day_counts(F.lit(True)))
+        .withColumns({name: F.sum(name).over(all_days) for name in CYCLE_COUNTS})
+        .withColumn("is_first", F.row_number().over(calendar) == 1)
+        .withColumn("is_cycle", F.explode(F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))))
+        .where(is_cycle | (F.col("contact_day").isNotNull() & (F.greatest(*PREVIOUS_DAY_COUNTS) > 0)))
+        .withColumn("contact_day", F.when(~is_cycle, F.col("contact_day")))
+        .withColumns({name: F.when(is_cycle, F.col(name)).otherwise(0) for name in CYCLE_COUNTS})
+        .withColumns({name: F.when(is_cycle, 0).otherwise(F.col(name)) for name in PREVIOUS_DAY_COUNTS})
+        .drop("is_first", "is_cycle")
     )
 
 

@@ -97,10 +97,16 @@ def _whole_tally(accounts: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _tally_change(accounts: DataFrame, cycle_counts: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What a batch adds: the measures of the open accounts that it reaches, less those that they had before."""
-    touched = before_and_after(cycle_counts, arrived, ["application_id"])
-    counts = sum_per_key(touched, ["application_id", "contact_day", "sign"])
-    reached = accounts.join(arrived, "application_id", "semi")
+    """What a batch adds: the measures of the open accounts that it reaches, less those that they had before.
+
+    Only coverage depends on what came before, and it shows in the cycle's rows alone. The far more numerous rows of
+    single days simply add up, so they go straight to the join that finds their zone.
+    """
+    is_cycle = F.col("contact_day").isNull()
+    totals, days = arrived.where(is_cycle), arrived.where(~is_cycle).withColumn("sign", F.lit(1))
+    touched = before_and_after(cycle_counts, totals, ["application_id"])
+    counts = sum_per_key(touched, ["application_id", "contact_day", "sign"]).unionByName(days)
+    reached = accounts.join(totals, "application_id", "semi")
     return _per_day_and_zone(_tally(counts.join(reached, "application_id"), F.col("sign")))
 
 

@@ -8,9 +8,10 @@ from time import monotonic, sleep
 import pytest
 
 from fieldreach.cycle import REPORT_DATE
+from fieldreach.plans.contacts.log import with_times
 from fieldreach.plans.reports.coverage import report_zone
 from fieldreach.storage.files import Files
-from fieldreach.streaming import bursts, contacts, ingest, payments, sinks, zones
+from fieldreach.streaming import bursts, contacts, counts, ingest, payments, sinks, zones
 from fieldreach.streaming.sinks import Pace
 from tests.messy import messy_tables
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_tables,
     contact,
     deliver,
+    frame,
     held,
     open_account,
     outage,
@@ -212,6 +214,32 @@ def test_the_zone_report_survives_a_stop_between_its_tables_and_an_open_reader_s
     assert tuples(earlier, "accounts", "call_coverage") == [(1, 1)] * 2
 
 
+def test_every_account_gets_one_row_for_the_cycle_whatever_its_days(spark):
+    def counted(rows):
+        return tuples(counts.count_by_day(counts.countable(with_times(frame(spark, "contact_log", rows)))))
+
+    resent = contact("A", disposition="Connected", contact_id=0)
+    odd = [contact("A", None, channel="Visit"), contact("", None), contact("B", channel=None), contact(None)]
+    assert counted([resent, resent, *odd]) == [
+        ("", None, 1, 0, 0, 0, 0, 0, 0),
+        ("A", None, 2, 1, 2, 2, 0, 0, 0),
+        ("A", date(2025, 2, 1), 0, 0, 0, 0, 2, 2, 0),
+        ("B", None, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    assert counted([]) == []
+
+
+def test_later_batches_add_to_a_zones_day_but_cover_no_account_twice(spark, tmp_path):
+    resent = contact("A", "2025-02-04", contact_id=0)
+    accounts = {"loan_accounts": [open_account("A"), open_account("B", zone_name=None)], "allocations": map(held, "AB")}
+    inputs = write_inputs(tmp_path / "in", **accounts, contact_log=[contact("A", None), contact("B"), contact(None)])
+    deliver(inputs, "contact_log", [resent])
+    deliver(inputs, "contact_log", [])
+    deliver(inputs, "contact_log", [resent])
+    report = zones.stream_zone_coverage(spark, inputs, output_dir=str(tmp_path), pace=FILE_BY_FILE)
+    assert tuples(report, "accounts", "call_coverage", "total_ftd_calls", "call_intensity") == [(1, 1, 2, 3.0)] * 2
+
+
 def test_a_batch_of_one_day_writes_only_that_day_and_reading_opens_no_slots(spark, tmp_path):
     times = "10:00", "10:10", "10:20", "15:00"
     calls = [contact("A", f"2025-02-0{day}", time) for day in (1, 2, 3) for time in times]
