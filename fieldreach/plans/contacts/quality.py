@@ -1,16 +1,13 @@
 """How late and repeated log entries distort the reported counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreach.functions.dates import utc_day
 from fieldreach.jobs import job
-from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts, readable
+from fieldreach.plans.contacts.log import is_call, is_call_or_visit, read_contacts, readable
 from fieldreach.plans.contacts.profile import per_account
 
-# Two entries of an account are the same contact if these raw cells agree.
-_SAME_CONTACT = ("contact_date", "contact_time", "feedback_type", "disposition", "agent_emp_id")
-
 
 def restate_days(contacts: DataFrame) -> DataFrame:
     """Per day and channel: the entries that came on the day and those that came later.
@@ -32,6 +29,15 @@ def restate_days(contacts: DataFrame) -> DataFrame:
     )
 
 
+def _same_contact() -> list[Column | str]:
+    """Two calls or visits of an account are the same contact if their channel and these raw cells agree.
+
+    Nearly every row of the log is shuffled under this key, so it is kept small: the channel is a flag, and the texts
+    with few values stand together at the end, where the shuffle compresses them as one.
+    """
+    return ["agent_emp_id", "contact_time", is_call().alias("is_call"), "disposition", "contact_date"]
+
+
 def find_repeats(log: DataFrame) -> DataFrame:
     """The accounts with more rows than contacts; a row is resent under the same id, or entered under two.
 
@@ -39,7 +45,7 @@ def find_repeats(log: DataFrame) -> DataFrame:
     """
     made = (
         log.where(is_call_or_visit())
-        .groupBy("application_id", *_SAME_CONTACT)
+        .groupBy("application_id", *_same_contact())
         .agg(F.count("*").alias("rows"), F.count_distinct("contact_id").alias("ids"))
     )
     rows, ids, contacts = F.sum("rows"), F.sum("ids"), F.count("*")

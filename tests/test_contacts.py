@@ -33,6 +33,17 @@ def contacts_frame(spark, rows):
     return log.with_times(frame(spark, "contact_log", rows))
 
 
+def test_repeats_compare_every_cell_raw_and_null_only_with_null(spark):
+    resent = contact("A", contact_id=0)
+    blank = contact("", None, None, "Visit")
+    cells = {"contact_date": "01-Feb-2025", "contact_time": "10:00:00", "disposition": "", "agent_emp_id": ""}
+    others = [contact("A", channel="Visit"), *(contact("A") | {name: cell} for name, cell in cells.items())]
+    ignored = [contact(None), contact("A", channel=None), contact("A", channel="call")] * 2
+    rows = [resent, resent, resent, contact("A"), *others, blank, blank, contact("B"), *ignored]
+    assert tuples(quality.find_repeats(contacts_frame(spark, rows))) == [("", 2, 1, 0, 1), ("A", 9, 6, 2, 1)]
+    assert tuples(quality.find_repeats(contacts_frame(spark, []))) == []
+
+
 def test_a_follow_up_counts_up_to_exactly_three_days_but_not_in_the_same_second(spark):
     rows = [
         contact("A", "2025-02-01", "09:59:59", disposition="Missed"),

@@ -1,10 +1,14 @@
-"""How much a job sends through its shuffles: measured from Spark's event log, on made-up inputs."""
+"""How much a job sends through its shuffles: measured from Spark's event log, on samples and made-up inputs."""
 
 import json
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
+from fieldreach.plans.contacts.profile import per_account
+from fieldreach.plans.contacts.quality import repeated_contacts
 from fieldreach.streaming.zones import stream_zone_coverage
 from tests.support import contact, held, open_account, settings, write_inputs
 
@@ -45,3 +49,16 @@ def test_the_zone_stream_moves_a_day_only_to_count_total_place_and_store_it(shuf
     accounts = {"loan_accounts": map(open_account, ACCOUNTS), "allocations": map(held, ACCOUNTS)}
     inputs = write_inputs(tmp_path, **accounts, contact_log=log)
     assert shuffled(stream_zone_coverage, inputs).rows < 5 * len(log)
+
+
+def test_repeats_are_shuffled_under_a_smaller_key_than_the_logged_cells(shuffled, sample_dir):
+    def by_logged_cells(spark, input_dir):
+        made = (
+            read_contacts(spark, input_dir, "agent_emp_id")
+            .where(is_call_or_visit())
+            .groupBy("application_id", "contact_date", "contact_time", "feedback_type", "disposition", "agent_emp_id")
+            .agg(F.count("*").alias("rows"), F.count_distinct("contact_id").alias("ids"))
+        )
+        return per_account(made, F.sum("rows"), F.count("*"), F.sum("ids"))
+
+    assert shuffled(repeated_contacts, sample_dir).size < 0.95 * shuffled(by_logged_cells, sample_dir).size
