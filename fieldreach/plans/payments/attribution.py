@@ -17,6 +17,21 @@ from fieldreach.storage.scratch import checkpoint
 CREDIT_DAYS = 7
 
 
+def _contact_days(contacts: DataFrame) -> DataFrame:
+    """Per account and day: how many ``candidates`` there are once resent rows are merged, and the newest ``contact``.
+
+    Nearly every row crosses both shuffles, so it carries its id just once: first as a key, then as the ``tie_break``.
+    """
+    shown = ("feedback_type", "agent_emp_id")
+    return (
+        contacts.groupBy(F.col("application_id").alias("application_no"), "contact_day", "contact_id")
+        .agg(F.max(F.struct("contact_second", *shown)).alias("entry"))
+        .select("application_no", "contact_day", "contact_id", "entry.*")
+        .groupBy("application_no", "contact_day")
+        .agg(F.count("contact_id").alias("candidates"), newest(*shown).alias("contact"))
+    )
+
+
 def credit_payments(payments: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add each payment's number of ``candidates`` and the newest of them: the calls and visits that got through.
 
@@ -24,28 +39,25 @@ def credit_payments(payments: DataFrame, contacts: DataFrame) -> DataFrame:
     busiest account costs a row per day of the calendar, not its payments times its contacts.
     """
     got_through = contacts.where(is_call_or_visit() & ~F.col("disposition").eqNullSafe(labels.MISSED))
-    contact_days = got_through.groupBy(F.col("application_id").alias("application_no"), "contact_day").agg(
-        F.count_distinct("contact_id").alias("candidates"),
-        newest("contact_id", "feedback_type", "agent_emp_id").alias("contact"),
-    )
     payday = F.struct("application_no", "paid_on").alias("payday")
     payments = checkpoint(payments.select("payment_id", payday, "amount"))
     days_before = F.explode(F.sequence(F.lit(0), F.lit(CREDIT_DAYS))).alias("days_before")
     credits = (
-        payments.select("payday")
+        payments.select("payday.*")
         .distinct()
-        .select("payday", "payday.application_no", days_before)
-        .withColumn("contact_day", F.date_sub("payday.paid_on", F.col("days_before")))
-        .join(contact_days, ["application_no", "contact_day"])
-        .groupBy("payday")
+        .select("application_no", "paid_on", days_before)
+        .select("application_no", F.date_sub("paid_on", F.col("days_before")).alias("contact_day"), "days_before")
+        .join(_contact_days(got_through), ["application_no", "contact_day"])
+        .groupBy("application_no", F.date_add("contact_day", F.col("days_before")).alias("paid_on"))
         .agg(F.sum("candidates").alias("candidates"), F.max("contact").alias("contact"))
+        .select(payday, "candidates", "contact")
     )
     return lookup(payments, credits, "payday").select(
         "payment_id",
         "payday.*",
         "amount",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
-        "contact.contact_id",
+        F.bitwise_not("contact.tie_break").alias("contact_id"),
         "contact.feedback_type",
         "contact.agent_emp_id",
         F.datediff("payday.paid_on", "contact.contact_day").alias("days_to_pay"),

@@ -85,5 +85,26 @@ def test_a_payment_goes_to_the_newest_contact_of_its_week_that_got_through(spark
     assert credited == [(0, None, None), (2, 2, 7)]
 
 
+def test_a_resent_contact_is_one_candidate_and_the_credited_one_keeps_its_id_and_nulls(spark, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    resent = contact("A", time=None, channel="Visit", contact_id=lowest)
+    log = [resent, resent, contact("A", time=None, agent_emp_id="E1"), contact("A", None), contact(None)]
+    log += [contact("B", contact_id=highest, agent_emp_id=""), contact("C", contact_id=None)]
+    payments = [payment("A", 1), payment("A", 1), payment("A", 3), payment("B", 2), payment("C", 1), payment(None)]
+    inputs = write_inputs(tmp_path, contact_log=log, payments=payments)
+    assert tuples(attribution.payment_attribution(spark, inputs).drop("application_no", "paid_on", "amount")) == [
+        (1, 2, lowest, "Visit", None, 0),
+        (2, 2, lowest, "Visit", None, 0),
+        (3, 2, lowest, "Visit", None, 2),
+        (4, 1, highest, "Call", "", 1),
+        (5, 0, None, "Call", None, 0),
+    ]
+
+
+def test_with_an_empty_log_every_payment_stays_uncredited(spark, tmp_path):
+    credited = attribution.payment_attribution(spark, write_inputs(tmp_path, payments=[payment("A")]))
+    assert tuples(credited, "payment_id", "candidates", "contact_id") == [(1, 0, None)]
+
+
 def test_a_trial_without_participants_has_only_its_overall_row(spark, empty_dir):
     assert tuples(trial.visit_trial_effect(spark, empty_dir)) == [("all", None, *[0] * 6, None, None)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldreach.plans.contacts.log import is_call_or_visit, read_contacts
 from fieldreach.plans.contacts.profile import per_account
 from fieldreach.plans.contacts.quality import repeated_contacts
+from fieldreach.plans.payments.attribution import payment_attribution
 from fieldreach.streaming.zones import stream_zone_coverage
 from tests.support import contact, held, open_account, settings, write_inputs
 
@@ -62,3 +63,11 @@ def test_repeats_are_shuffled_under_a_smaller_key_than_the_logged_cells(shuffled
         return per_account(made, F.sum("rows"), F.count("*"), F.sum("ids"))
 
     assert shuffled(repeated_contacts, sample_dir).size < 0.95 * shuffled(by_logged_cells, sample_dir).size
+
+
+def test_attribution_shuffles_little_more_than_the_contacts_twice(shuffled, sample_dir):
+    def contacts_once(spark, input_dir):
+        needed = "application_id", "contact_day", "contact_id", "contact_second", "feedback_type", "agent_emp_id"
+        return read_contacts(spark, input_dir, "agent_emp_id").select(*needed).distinct()
+
+    assert shuffled(payment_attribution, sample_dir).size < 2.5 * shuffled(contacts_once, sample_dir).size

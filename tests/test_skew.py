@@ -140,6 +140,13 @@ def test_an_account_with_a_third_of_all_payments_on_one_day_is_spread(busiest_ta
     assert busiest_task(all_jobs()[name], str(tmp_path)) < sizes["payments"] / 3 / 2
 
 
+def test_a_third_of_all_contacts_on_the_day_before_a_payment_is_spread(busiest_task, sample_dir, tmp_path):
+    one_day = every_third(application_id="fallback", contact_date="2025-01-31", feedback_type="Call", disposition=None)
+    paid = {"payment_id": -1, "application_no": "fallback", "paid_on": date(2025, 2, 1), "amount": 1.0}
+    sizes = lopsided(sample_dir, tmp_path, payments=lambda rows: [*rows, paid], contact_log=one_day)
+    assert busiest_task(all_jobs()["payment_attribution"], str(tmp_path)) < sizes["contact_log"] / 3 / 2
+
+
 def test_a_cluster_with_all_accounts_is_reallocated_across_tasks(busiest_task):
     accounts = 12_000
 
